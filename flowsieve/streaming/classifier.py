@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.deployment import Deployment
+from flowsieve.functions.expressions import evaluated_once
 from flowsieve.functions.flows import is_scorable
 from flowsieve.functions.verdicts import verdict_columns
 from flowsieve.jobs.routing import route_batch
