@@ -12,7 +12,7 @@ from flowsieve.model.registry import ModelRegistry
 from flowsieve.session import new_workspace
 from flowsieve.sources.reporting import ParquetRollupTable, RollupTable
 from flowsieve.sources.stores import CaptureTable, HarmfulStore, NormalStore, RejectedFlows, SearchIndex
-from flowsieve.sources.tables import BatchTable, KeyedTable
+from flowsieve.sources.tables import BatchTable, Bookmark, KeyedTable
 from flowsieve.sources.topics import FolderTopic, Topic
 
 
@@ -39,7 +39,6 @@ class Deployment:
     rollup: RollupTable
     rejected_groups: BatchTable
     """Hourly totals that the reporting table cannot hold."""
-    touched_hours: BatchTable
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **parts: Any) -> Deployment:
@@ -63,7 +62,6 @@ class Deployment:
             "outbox": table("outbox", schemas.ALERT),
             "rollup": ParquetRollupTable(spark, f"{root}/rollup"),
             "rejected_groups": table("rejected_groups", schemas.ROLLUP),
-            "touched_hours": table("touched_hours", {"rollup_hour": "timestamp_ntz"}),
         }
         return cls(spark, root, **(defaults | parts))
 
@@ -78,3 +76,11 @@ class Deployment:
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress."""
         return self.path(f"checkpoints/{stream}")
+
+    def bookmark(self, job: str) -> Bookmark:
+        """Where an incremental batch job keeps its progress."""
+        return Bookmark(self.spark, self.path(f"bookmarks/{job}"))
+
+    def tables(self) -> list[BatchTable]:
+        """The parts that are kept as Parquet tables."""
+        return [part for part in vars(self).values() if isinstance(part, BatchTable)]

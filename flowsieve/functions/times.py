@@ -6,6 +6,7 @@ time zone, which moves them when clocks change. Nothing here depends on that zon
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -24,9 +25,18 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _time_sql(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{in_utc(moment).replace(tzinfo=None).isoformat()}'"
+
+
 def time_literal(moment: datetime) -> Column:
     """Turn a datetime into a constant."""
-    return F.lit(in_utc(moment).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return F.expr(_time_sql(moment))
+
+
+def is_one_of(time: str, moments: Collection[datetime]) -> Column:
+    """Whether a time column equals one of some constants."""
+    return F.expr(f"{time} IN ({', '.join(map(_time_sql, moments))})") if moments else F.lit(False)
 
 
 def interval(span: timedelta) -> Column:

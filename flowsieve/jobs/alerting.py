@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from flowsieve.functions.alerts import alert_columns, is_unsendable
 from flowsieve.functions.verdicts import ALERT_SEVERITY, is_pending
 from flowsieve.operators.deliveries import with_delivery_time
+from flowsieve.operators.joins import with_keys
 from flowsieve.operators.ranking import with_position
-from flowsieve.session import checkpoint
+from flowsieve.session import cached, checkpoint
 from flowsieve.sources.stores import HarmfulStore
 from flowsieve.sources.tables import BatchTable
 
@@ -46,8 +47,11 @@ class AlertService:
         if not self.store.exists():
             logger.info("There is no harmful store yet, and so nothing to alert.")
             return 0
-        written = self.write_messages(whole_backlog)
-        self.mark_alerted()
+        with cached(self.pending()) as pending:
+            if pending.isEmpty():
+                return 0
+            written = self.write_messages(pending, whole_backlog)
+            self.mark_alerted(pending)
         logger.info("Processed %d alerts.", written)
         return written
 
@@ -66,39 +70,42 @@ class AlertService:
             except Exception:
                 logger.exception("The poll failed; its alerts stay pending.")
 
-    def write_messages(self, whole_backlog: bool = False) -> int:
+    def pending(self) -> DataFrame:
+        """The documents that wait for their alert."""
+        return self.store.scan().where(is_pending(self.severity))
+
+    def write_messages(self, pending: DataFrame, whole_backlog: bool = False) -> int:
         """Append messages to the outbox, oldest first, continuing its positions and poll numbers.
 
         A whole backlog is numbered and written by all executors at once, not poll by poll.
         """
-        messages = self._sendable_messages()
+        due = self._sendable(self.outbox.lacking(pending, ["log_id"]))
         if whole_backlog:
-            numbered = with_position(messages, "position", _OLDEST_FIRST)
+            numbered = with_position(due, "position", _OLDEST_FIRST)
         else:
-            oldest = messages.orderBy(*_OLDEST_FIRST).limit(self.poll_size)
+            oldest = due.orderBy(*_OLDEST_FIRST).limit(self.poll_size)
             numbered = oldest.withColumn("position", F.row_number().over(Window.orderBy(*_OLDEST_FIRST)))
         last_position, last_poll = self.outbox.read().agg(F.max("position"), F.max("poll_no")).first()
-        own_poll = F.expr(f"(position - 1) div {self.poll_size} + 1")
         numbers = {
             "position": F.col("position").cast("bigint") + (last_position or 0),
-            "poll_no": own_poll + (last_poll or 0),
+            "poll_no": F.expr(f"(position - 1) div {self.poll_size} + 1") + (last_poll or 0),
             "arrival_no": F.lit(None),
         }
-        return self.outbox.append(numbered.withColumns(numbers))
+        return self.outbox.append(numbered.withColumns(numbers | alert_columns(self.recipient)))
 
-    def mark_alerted(self) -> int:
+    def mark_alerted(self, pending: DataFrame) -> int:
         """Set ``alerted`` on the pending documents whose message is in the outbox."""
-        pending = self.store.scan().where(is_pending(self.severity))
-        done = pending.join(self.outbox.read(), "log_id", "left_semi")
+        done = with_keys(pending, self.outbox.read(), ["log_id"])
         return self.store.revise(done.withColumn("alerted", F.lit(True)))
 
-    def _sendable_messages(self) -> DataFrame:
-        """Unsendable messages are left out before the oldest are picked, so they block nothing."""
-        pending = self.store.read().where(is_pending(self.severity))
-        messages = self.outbox.lacking(pending, ["log_id"]).withColumns(alert_columns(self.recipient))
+    def _sendable(self, documents: DataFrame) -> DataFrame:
+        """Leave out what cannot be mailed before the oldest are picked, so that it blocks nothing."""
+        if not self.recipient:
+            return documents
+        messages = documents.withColumns(alert_columns(self.recipient))
         if unsendable := messages.where(is_unsendable()).count():
             logger.error("%d alerts cannot be mailed and stay pending.", unsendable)
-        return messages.where(~is_unsendable())
+        return messages.where(~is_unsendable()).select(*documents.columns)
 
 
 def mark_delivered(store: HarmfulStore, attempts: DataFrame) -> DataFrame:

@@ -8,13 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.deployment import Deployment
+from flowsieve.functions.times import time_literal
 from flowsieve.functions.verdicts import is_pending
-from flowsieve.operators.store_audit import regraded
+from flowsieve.operators.store_audit import regraded, whole_row
 from flowsieve.session import checkpoint
 from flowsieve.sources.stores import HarmfulStore, NormalStore
+from flowsieve.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
+# A keyed table is rewritten as a whole once readers have to merge this many folds into it.
+MAX_FOLDS = 24
+
 
 class CompactionReport(NamedTuple):
     files_before: int
@@ -23,27 +29,56 @@ class CompactionReport(NamedTuple):
     rows_after: int
 
 
-def compact_normal(store: NormalStore) -> CompactionReport:
+def compact_normal(store: NormalStore, whole: bool = False) -> CompactionReport:
     """Rewrite the store's small batch files into few, keeping one of each set of identical rows.
 
-    Readers see the old files until the new ones are complete, and the stream may go on appending.
+    What an earlier run has compacted stays as it is, unless ``whole`` is set. Readers see the old
+    files until the new ones are complete, and the stream may go on appending.
     """
+    before = store.snapshot()
+    settled = before._replace(batches=())
 
     def without_copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*store.schema).agg(F.min("arrival_no").alias("arrival_no"))
 
-    before = store.read()
-    files_before, rows_before = len(before.inputFiles()), before.count()
-    rows_after = store.rewrite(without_copies)
-    report = CompactionReport(files_before, rows_before, len(store.read().inputFiles()), rows_after)
+    def without_settled_copies(rows: DataFrame) -> DataFrame:
+        # Copies share their ingestion time, so only that stretch of the history is read.
+        first, last = rows.agg(F.min("ingestion_time"), F.max("ingestion_time")).first()
+        nearby = store.read(settled).where(F.col("ingestion_time").between(time_literal(first), time_literal(last)))
+        distinct = without_copies(rows).select(whole_row(store.schema), "arrival_no")
+        known = nearby.select(whole_row(store.schema)).distinct()
+        return distinct.join(known, "row", "left_anti").select("row.*", "arrival_no")
+
+    old_rows = store.read(before)
+    if whole:
+        store.rewrite(without_copies)
+    else:
+        store.fold(without_settled_copies if settled.writes else without_copies)
+    new_rows = store.read()
+    report = CompactionReport(
+        len(old_rows.inputFiles()), old_rows.count(), len(new_rows.inputFiles()), new_rows.count()
+    )
     logger.info("Compacted the normal store: %s", report)
     return report
 
 
+def compact_all(site: Deployment, whole: bool = False) -> CompactionReport:
+    """Compact every table that grows by small batches, and report on the normal store."""
+    for table in site.tables():
+        if table is site.normal or not table.snapshot().additions:
+            continue
+        if whole or (isinstance(table, KeyedTable) and len(table.snapshot().folded) >= MAX_FOLDS):
+            table.rewrite()
+        else:
+            table.fold()
+    return compact_normal(site.normal, whole)
+
+
 def regrade(store: HarmfulStore) -> DataFrame:
     """Apply the current severity rule to the stored documents, and return those that it changed."""
     changed = checkpoint(regraded(store.scan()))
-    store.revise(changed)
+    if not changed.isEmpty():
+        store.revise(changed)
     return changed.select(
         "log_id",
         "ingestion_time",

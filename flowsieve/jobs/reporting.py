@@ -5,20 +5,19 @@ from __future__ import annotations
 import functools
 import logging
 import operator
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
-from flowsieve.functions.times import hour_start, time_literal
-from flowsieve.jobs.routing import append_normal, keyed_harmful_flows, normal_flows, upsert_harmful
+from flowsieve.functions.times import hour_start, is_one_of, time_literal
 from flowsieve.operators.rollup import hourly_totals, key_problem, reportable, threat_summary
 from flowsieve.schemas import ROLLUP_KEY
 from flowsieve.session import checkpoint
 from flowsieve.sources.files import write_file
+from flowsieve.sources.tables import Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +25,9 @@ logger = logging.getLogger(__name__)
 REPORT_HEADING = "=== THREAT SUMMARY (last 24h) ==="
 NO_DATA_LINE = "  No rollup data yet."
 
-MAX_PUSHED_HOURS = 200
+MAX_TIME_RANGES = 100
+
+_HOUR = timedelta(hours=1)
 
 
 class RollupReport(NamedTuple):
@@ -34,79 +35,93 @@ class RollupReport(NamedTuple):
     groups_set_aside: int
 
 
-def stored_flows(site: Deployment) -> DataFrame:
-    """All rows of both stores. An absent store counts as empty; any other error is raised."""
-    for name, store in (("normal", site.normal), ("harmful", site.harmful)):
+def store_snapshots(site: Deployment) -> dict[str, Snapshot]:
+    """Both stores as they are now. An absent store counts as empty; any other error is raised."""
+    stores = {"normal": site.normal, "harmful": site.harmful}
+    for name, store in stores.items():
         if not store.exists():
             logger.warning("There is no %s store at %s; it counts as empty.", name, store.folder.path)
-    return site.normal.read().unionByName(site.harmful.read())
+    return {name: store.snapshot() for name, store in stores.items()}
+
+
+def stored_flows(site: Deployment, snapshots: dict[str, Snapshot] | None = None) -> DataFrame:
+    """All rows of both stores."""
+    snapshots = snapshots or store_snapshots(site)
+    return site.normal.read(snapshots["normal"]).union(site.harmful.read(snapshots["harmful"]))
 
 
 def refresh_rollup(site: Deployment) -> RollupReport:
     """Replace the reporting table by the totals of all history. Without flows it stays as it is."""
     site.rollup.create()
-    totals = checkpoint(hourly_totals(stored_flows(site)))
+    now = store_snapshots(site)
+    totals = checkpoint(hourly_totals(stored_flows(site, now)))
     if totals.isEmpty():
         logger.info("Both stores are empty; the reporting table is unchanged.")
         return RollupReport(0, 0)
     set_aside = site.rejected_groups.replace(totals.where(key_problem().isNotNull()))
     report = RollupReport(site.rollup.replace(reportable(totals)), set_aside)
+    site.bookmark("rollup").save(now)
     logger.info("Refreshed the reporting table: %s", report)
     return report
 
 
-def refresh_hours(site: Deployment, hours: DataFrame) -> int:
-    """Recompute the given ``rollup_hour`` values alone, and remove their groups that have emptied."""
+def refresh_changed_hours(site: Deployment) -> list[datetime]:
+    """Redo only the hours that writes to the stores have touched since the last refresh.
+
+    Returns those hours. The refresh is noted last, so one that fails is made up for by the next.
+    """
     site.rollup.create()
-    totals = reportable(hourly_totals(_prune_to_hours(stored_flows(site), hours)))
-    current = totals.join(hours, "rollup_hour", "left_semi")
-    reported = site.rollup.read().join(hours, "rollup_hour", "left_semi").select(*ROLLUP_KEY)
-    changes = current.join(reported, list(ROLLUP_KEY), "full").fillna({"total_events": 0})
-    return site.rollup.upsert(checkpoint(changes))
-
-
-def _prune_to_hours(flows: DataFrame, hours: DataFrame) -> DataFrame:
-    """Add constant time ranges that let the Parquet reader skip files outside the hours."""
-    starts: Sequence[datetime] = [row.rollup_hour for row in hours.take(MAX_PUSHED_HOURS + 1)]
-    spans = [(start, start) for start in starts]
-    if len(spans) > MAX_PUSHED_HOURS:
-        spans = [hours.agg(F.min("rollup_hour"), F.max("rollup_hour")).first()]
-    time = F.col("ingestion_time")
-    ranges = (
-        (time >= time_literal(first)) & (time < time_literal(last + timedelta(hours=1)))
-        for first, last in spans
-    )
-    return flows.where(functools.reduce(operator.or_, ranges, F.lit(False)))
+    bookmark, now = site.bookmark("rollup"), store_snapshots(site)
+    hours = _changed_hours(site, dict.fromkeys(now, Snapshot()) | bookmark.read(), now)
+    if hours:
+        touched = is_one_of("rollup_hour", hours)
+        flows = stored_flows(site, now).where(_covering_ranges(hours))
+        totals = checkpoint(hourly_totals(flows).where(touched))
+        # A group that has emptied is upserted without events, which removes it.
+        reported = site.rollup.read().where(touched).select(*ROLLUP_KEY)
+        changes = reportable(totals).join(reported, list(ROLLUP_KEY), "full")
+        site.rollup.upsert(changes.fillna({"total_events": 0}))
+        refused = totals.where(key_problem().isNotNull())
+        site.rejected_groups.rewrite(lambda groups: groups.where(~touched).union(refused))
+        bookmark.save(now)
+    logger.info("Refreshed %d hours of the reporting table.", len(hours))
+    return hours
 
 
-def load_and_refresh(site: Deployment, arrivals: DataFrame, load: str) -> DataFrame:
-    """Store labelled arrivals, refresh the hours that this changes, and return those hours.
+def _changed_hours(site: Deployment, then: dict[str, Snapshot], now: dict[str, Snapshot]) -> list[datetime]:
+    """The hours of rows written or compacted since, and of the documents that they replaced.
 
-    A replaced document shrinks its old hour, which cannot be seen once it is gone. So the hours
-    are first noted under the name of the ``load``, where a rerun after a failure finds them.
+    The calendar bounds their number: a year has under 9,000.
     """
-    arrivals = checkpoint(arrivals)
-    winners = (
-        keyed_harmful_flows(arrivals)
-        .groupBy("log_id")
-        .agg(F.max_by("ingestion_time", "arrival_no").alias("ingestion_time"))
+    normal_writes, harmful_writes = (then[name].writes ^ now[name].writes for name in ("normal", "harmful"))
+    if not normal_writes and not harmful_writes:
+        return []
+    harmful = site.harmful.load(harmful_writes)
+    replaced = site.harmful.read(then["harmful"]).join(harmful, "log_id", "left_semi")
+    hour = hour_start("ingestion_time")
+    hours = site.normal.load(normal_writes).select(hour).union(harmful.select(hour)).union(replaced.select(hour))
+    return sorted(start for (start,) in hours.distinct().dropna().collect())
+
+
+def _covering_ranges(hours: list[datetime]) -> Column:
+    """A few constant time ranges around sorted hours, which let Parquet skip the rest of history."""
+    gaps = sorted(range(1, len(hours)), key=lambda at: hours[at - 1] - hours[at])[: MAX_TIME_RANGES - 1]
+    cuts = sorted(at for at in gaps if hours[at] - hours[at - 1] > _HOUR)
+    time = F.col("ingestion_time")
+    ranges = (
+        (time >= time_literal(hours[first])) & (time < time_literal(hours[end - 1] + _HOUR))
+        for first, end in zip([0, *cuts], [*cuts, len(hours)], strict=True)
     )
-    replaced = site.harmful.read().join(winners, "log_id", "left_semi")
-    hour = hour_start("ingestion_time").alias("rollup_hour")
-    touched = normal_flows(arrivals).select(hour).union(winners.select(hour)).union(replaced.select(hour))
-    site.touched_hours.append(checkpoint(touched.distinct()), load)
-
-    append_normal(site, arrivals)
-    upsert_harmful(site, arrivals)
-    hours = site.touched_hours.read_batch(load)
-    refresh_hours(site, hours)
-    return hours
+    return functools.reduce(operator.or_, ranges)
 
 
-def write_threat_report(site: Deployment, as_of: datetime, path: str) -> DataFrame:
+def write_threat_report(site: Deployment, as_of: datetime, path: str, incremental: bool = False) -> DataFrame:
     """Refresh the reporting table, then write and return its events per threat of the last day."""
-    refresh_rollup(site)
+    if incremental:
+        refresh_changed_hours(site)
+    else:
+        refresh_rollup(site)
     summary = threat_summary(site.rollup.read(), as_of)
-    lines = [row.summary_line for row in summary.orderBy("position").collect()]
+    lines = [line for _, line in sorted(summary.select("position", "summary_line").collect())]
     write_file(site.spark, path, "\n".join([REPORT_HEADING, *(lines or [NO_DATA_LINE]), ""]))
     return summary

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
-from flowsieve.operators.labeling import arrival_order, with_mapping_status
-from flowsieve.schemas import ARRIVAL, STORED_FLOW, conform
-from flowsieve.session import checkpoint
+from flowsieve.operators.labeling import arrival_order
+from flowsieve.schemas import ARRIVAL
+from flowsieve.session import cached
 
 logger = logging.getLogger(__name__)
 
@@ -23,31 +23,36 @@ class RoutingCounts(NamedTuple):
     """Those of the harmful flows that were set aside."""
 
 
-def normal_flows(flows: DataFrame) -> DataFrame:
-    return flows.where(~F.col("is_harmful"))
+def _is_normal() -> Column:
+    return ~F.col("is_harmful")
 
 
-def keyed_harmful_flows(flows: DataFrame) -> DataFrame:
-    return flows.where(F.col("is_harmful") & F.col("log_id").isNotNull())
+def _is_keyed() -> Column:
+    return F.col("is_harmful") & F.col("log_id").isNotNull()
 
 
 def _lacks_id() -> Column:
     return F.col("is_harmful") & F.col("log_id").isNull()
 
 
-def _unkeyed_harmful_flows(flows: DataFrame) -> DataFrame:
+def _count(flows: DataFrame) -> RoutingCounts:
+    counts = flows.agg(F.count_if(_is_normal()), F.count_if("is_harmful"), F.count_if(_lacks_id()))
+    return RoutingCounts(*counts.first())
+
+
+def _without_id(flows: DataFrame) -> DataFrame:
     return flows.where(_lacks_id()).withColumn("status", F.lit("no_id"))
 
 
 def route_batch(site: Deployment, flows: DataFrame, version: Column, batch: str) -> RoutingCounts:
     """Store one micro-batch. Each write is named after it, so a replay does only what is left."""
-    counts = RoutingCounts(
-        *flows.agg(F.count_if(~F.col("is_harmful")), F.count_if("is_harmful"), F.count_if(_lacks_id())).first()
-    )
-    site.normal.append(normal_flows(flows), batch)
-    site.harmful.upsert(keyed_harmful_flows(flows), version, batch)
+    counts = _count(flows)
+    if counts.normal:
+        site.normal.append(flows.where(_is_normal()), batch)
+    if counts.harmful > counts.without_id:
+        site.harmful.upsert(flows.where(_is_keyed()), version, batch)
     if counts.without_id:
-        site.rejected_flows.append(_unkeyed_harmful_flows(flows), batch)
+        site.rejected_flows.append(_without_id(flows), batch)
     logger.info("Routed batch %s: %s", batch, counts)
     return counts
 
@@ -57,7 +62,7 @@ def append_normal(site: Deployment, arrivals: DataFrame) -> int:
 
     The store remembers arrival numbers, so loads may be repeated or overlap.
     """
-    return site.normal.append_new(normal_flows(arrivals), ARRIVAL)
+    return site.normal.append_new(arrivals.where(_is_normal()), ARRIVAL)
 
 
 def upsert_harmful(site: Deployment, arrivals: DataFrame) -> DataFrame:
@@ -66,23 +71,13 @@ def upsert_harmful(site: Deployment, arrivals: DataFrame) -> DataFrame:
     Returns each ``log_id`` that came in, with ``inserted`` or ``replaced`` as ``merge_action``.
     """
     site.harmful.create()
-    stored_before = site.harmful.read().select("log_id", F.lit("replaced").alias("merge_action"))
-    incoming = keyed_harmful_flows(arrivals)
-    site.harmful.upsert(incoming, arrival_order())
-    site.rejected_flows.append_new(_unkeyed_harmful_flows(arrivals), ARRIVAL)
-    incoming_ids = incoming.select("log_id").distinct()
-    return incoming_ids.join(stored_before, "log_id", "left").fillna({"merge_action": "inserted"})
-
-
-def index_harmful(site: Deployment, arrivals: DataFrame) -> DataFrame:
-    """Write the harmful arrivals that fit the document mapping, and set the others aside.
-
-    Returns them all with ``producer_time`` and ``status``. Fails if a mapped column is missing.
-    """
-    harmful = conform(arrivals, ARRIVAL | STORED_FLOW).where("is_harmful")
-    checked = checkpoint(with_mapping_status(harmful))
-    fits = F.col("status") == "ok"
-    documents = checked.where(fits).withColumn("producer_timestamp", F.col("producer_time"))
-    site.documents.upsert(documents, arrival_order())
-    site.rejected_flows.append_new(checked.where(~fits), ARRIVAL)
-    return checked
+    before = site.harmful.snapshot()
+    with cached(arrivals.where("is_harmful")) as harmful:
+        counts = _count(harmful)
+        if counts.harmful > counts.without_id:
+            site.harmful.upsert(harmful.where(_is_keyed()), arrival_order())
+        if counts.without_id:
+            site.rejected_flows.append_new(_without_id(harmful), ARRIVAL)
+    incoming = arrivals.where(_is_keyed()).select("log_id").distinct()
+    stored = site.harmful.read(before).select("log_id", F.lit("replaced").alias("merge_action"))
+    return incoming.join(stored, "log_id", "left").fillna({"merge_action": "inserted"})

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -17,8 +21,14 @@ from flowsieve.functions.flows import is_complete
 from flowsieve.functions.verdicts import NORMAL, UNKNOWN
 from flowsieve.operators.categories import commonest
 from flowsieve.operators.evaluation import overall_metrics
-from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES, names_of_type
-from flowsieve.session import cached
+from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES
+from flowsieve.session import cached, small_table
+
+# Every training task sends histograms of a fixed, large size, so it should have many rows to show
+# for them; but no more than an executor can cache and quickly recompute.
+MIN_ROWS_PER_TASK = 1 << 16
+MAX_ROWS_PER_TASK = 1 << 22
+MAX_GROVES = 10
 
 # Splits lie midway between two values, so training clamps infinities to where that is finite.
 _LARGEST_FEATURE = 1e300
@@ -30,6 +40,8 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 200
     seed: int = 42
+    histogram_megabytes: int = 256
+    """Memory per task for split statistics. More of it means fewer passes over a large training set."""
 
 
 STANDARD_FOREST = ForestParams()
@@ -87,7 +99,7 @@ class ThreatModel:
         shares = zip(FEATURES, self.forest.featureImportances.toArray().tolist(), strict=True)
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
-        return spark.createDataFrame(rows, "feature_name string, importance double, position int")
+        return small_table(spark, rows, {"feature_name": "string", "importance": "double", "position": "int"})
 
 
 def fit(flows: DataFrame, params: ForestParams = STANDARD_FOREST) -> ThreatModel:
@@ -96,58 +108,97 @@ def fit(flows: DataFrame, params: ForestParams = STANDARD_FOREST) -> ThreatModel
 
 
 def fit_each(flows: DataFrame, candidates: Sequence[ForestParams]) -> list[ThreatModel]:
-    """Fit several forests to the same flows, which are encoded only once.
+    """Fit several forests to the same flows. Those that differ only in size share their trees.
 
     Categories and labels are numbered by their frequency in all the flows, but only complete flows
     are learned from. A tree can tell ``max_bins`` values of a column apart, so values beyond the
     commonest share the last index with null and unseen ones.
     """
+    complete = flows.where(is_complete())
+    rows, cores = complete.count(), flows.sparkSession.sparkContext.defaultParallelism
+    if not rows:
+        raise ValueError("No training flow has every numeric feature.")
+    tasks = max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
+    groves = min(math.ceil(cores / tasks), MAX_GROVES)
+
     capacity = min(params.max_bins for params in candidates) - 1
     vocabulary = commonest(flows, [*CATEGORICAL_FEATURES, "attack_cat"], capacity)
     labels = vocabulary.pop("attack_cat")
-    if not labels:
-        raise ValueError("No training flow has an attack category.")
-    encoder = [_indexer(name, values) for name, values in vocabulary.items()]
-    inputs = [*NUMERIC_FEATURES, *(indexer.getOutputCol() for indexer in encoder)]
-    encoder.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-
-    labeling = PipelineModel([*encoder, _indexer("attack_cat", labels)])
-    examples = labeling.transform(_learnable(flows)).select("features", "attack_cat_index")
-    with cached(examples):
-        forests = [_classifier(params).fit(examples) for params in candidates]
-    return [ThreatModel(PipelineModel([*encoder, forest]), tuple(labels)) for forest in forests]
-
-
-def _indexer(column: str, values: list[str]) -> StringIndexerModel:
-    return StringIndexerModel.from_labels(values, column, f"{column}_index", handleInvalid="keep")
-
-
-def _classifier(params: ForestParams) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        labelCol="attack_cat_index",
-        numTrees=params.num_trees,
-        maxDepth=params.max_depth,
-        maxBins=params.max_bins,
-        seed=params.seed,
+    indexer = _indexer(vocabulary)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indexer.getOutputCols()], outputCol="features")
+    encoded = PipelineModel([indexer, assembler, _indexer({"attack_cat": labels})]).transform(
+        _in_fixed_order(complete, tasks)
     )
 
+    def largest_like(params: ForestParams) -> ForestParams:
+        alike = (other for other in candidates if dataclasses.replace(other, num_trees=params.num_trees) == params)
+        return max(alike, key=lambda other: other.num_trees)
+
+    with cached(encoded.select("features", "attack_cat_index")) as examples:
+        grown = {params: _grow(examples, params, groves) for params in set(map(largest_like, candidates))}
+    forests = (_as_one_forest(grown[largest_like(params)], params.num_trees) for params in candidates)
+    return [ThreatModel(PipelineModel([indexer, assembler, forest]), tuple(labels)) for forest in forests]
+
+
+def _indexer(values_by_column: dict[str, list[str]]) -> StringIndexerModel:
+    # An indexer needs at least one value, even for a column that holds only nulls.
+    values = [values or [UNKNOWN] for values in values_by_column.values()]
+    outputs = [f"{column}_index" for column in values_by_column]
+    return StringIndexerModel.from_arrays_of_labels(values, list(values_by_column), outputs, "keep")
+
 
-def _learnable(flows: DataFrame) -> DataFrame:
-    """The complete flows, spread evenly over all cores in an order that is always the same.
+def _in_fixed_order(flows: DataFrame, tasks: int) -> DataFrame:
+    """Spread flows evenly over tasks, in an order that is always the same.
 
     Each tree samples rows by their position in a partition, so a partition that is recomputed
-    after an executor's loss must come back in the same order. Every task also sends statistics of
-    a fixed, large size per pass, which makes one partition per core the cheapest layout.
+    after an executor's loss must come back in the same order.
     """
-    clamped = {
-        name: F.expr(f"greatest(least({name}, {_LARGEST_FEATURE}), -{_LARGEST_FEATURE})")
-        for name in names_of_type(FLOW, "double")
-    }
     columns = [*FEATURES, "attack_cat"]
-    return (
-        flows.where(is_complete())
-        .select(*columns)
-        .withColumns(clamped)
-        .repartition(flows.sparkSession.sparkContext.defaultParallelism)
-        .sortWithinPartitions(F.xxhash64(*columns))
+    clamped = (
+        f"greatest(least({name}, {_LARGEST_FEATURE}), -{_LARGEST_FEATURE}) AS {name}"
+        if FLOW[name] == "double"
+        else name
+        for name in columns
     )
+    return flows.selectExpr(*clamped).repartition(tasks).sortWithinPartitions(F.xxhash64(*columns))
+
+
+def _grow(examples: DataFrame, params: ForestParams, groves: int) -> list[RandomForestClassificationModel]:
+    """Grow a forest's trees in groves, side by side.
+
+    Trees are independent of each other. So when the rows fill too few tasks to keep the cluster
+    busy, the trees are divided among the cores instead. A large training set makes one grove.
+    """
+    groves = min(groves, params.num_trees)
+    classifiers = [
+        RandomForestClassifier(
+            labelCol="attack_cat_index",
+            numTrees=len(range(grove, params.num_trees, groves)),
+            maxDepth=params.max_depth,
+            maxBins=params.max_bins,
+            seed=params.seed + grove,
+            maxMemoryInMB=max(params.histogram_megabytes // groves, 1),
+        )
+        for grove in range(groves)
+    ]
+    fit_grove = inheritable_thread_target(examples.sparkSession)(lambda classifier: classifier.fit(examples))
+    with ThreadPoolExecutor(groves) as pool:
+        return list(pool.map(fit_grove, classifiers))
+
+
+def _as_one_forest(
+    groves: Sequence[RandomForestClassificationModel], num_trees: int
+) -> RandomForestClassificationModel:
+    """Put the first trees of some groves together as an ordinary MLlib forest."""
+    first = groves[0]
+    if first.getNumTrees == num_trees:
+        return first
+    context = SparkSession.active().sparkContext
+    java = context._jvm.org.apache.spark.ml.classification
+    trees = context._gateway.new_array(java.DecisionTreeClassificationModel, num_trees)
+    trees[:] = [tree for grove in groves for tree in grove._java_obj.trees()][:num_trees]
+    joined = java.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses)
+    forest = first._copyValues(RandomForestClassificationModel(joined))
+    forest.set(forest.numTrees, num_trees)
+    forest._transfer_params_to_java()
+    return forest

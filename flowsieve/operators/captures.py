@@ -13,9 +13,7 @@ from flowsieve.functions.flow_json import encode_flow
 from flowsieve.functions.times import in_utc
 from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.operators.ranking import block_of, with_position
-from flowsieve.schemas import CAPTURE_LINE, FLOW, LINE_ID
-
-OK = "ok"
+from flowsieve.schemas import CAPTURE_LINE, FLOW, LINE_ID, OK
 
 
 def _split_data_lines(lines: DataFrame) -> DataFrame:

@@ -14,12 +14,16 @@ HOT_KEY_SHARE = 0.001
 MIN_HOT_KEY_ROWS = 50_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether flat rows are small enough to copy to every executor."""
+def _total_bytes(rows: DataFrame) -> Column:
     texts = (F.octet_length(name) for name, kind in rows.dtypes if kind == "string")
     fixed_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
     row_bytes = sum((F.coalesce(length, F.lit(0)) for length in texts), fixed_bytes)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether flat rows are small enough to copy to every executor."""
+    return rows.agg(_total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -28,17 +32,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key occurs in ``known``, a history that may be very large.
+    """Drop the rows whose key occurs in ``known``, a history that may be very large."""
+    return rows.join(_known_keys(rows, known, list(key)), list(key), "left_anti")
+
+
+def with_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``known``, a history that may be very large."""
+    return rows.join(_known_keys(rows, known, list(key)), list(key), "left_semi")
+
+
+def _known_keys(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct keys of a history that may be among those of the rows.
 
-    A plain anti join would shuffle the history. While the rows have few keys, those are broadcast
-    instead, and the history is only scanned.
+    The range of the rows' keys lets Parquet skip most of a history that grows in key order. While
+    the rows are few their keys are broadcast, so that the rest of it is scanned but not shuffled.
     """
-    key = list(key)
-    wanted, known = rows.select(*key), known.select(*key)
-    if not fits_broadcast(wanted):
-        return rows.join(known.distinct(), key, "left_anti")
-    matches = known.join(F.broadcast(wanted), key, "left_semi").distinct()
-    return rows.join(F.broadcast(matches), key, "left_anti")
+    wanted = rows.select(*key)
+    size, least, greatest = wanted.agg(_total_bytes(wanted), F.min(key[0]), F.max(key[0])).first()
+    nearby = known.where(F.col(key[0]).between(F.lit(least), F.lit(greatest))).select(*key)
+    if size > MAX_BROADCAST_BYTES:
+        return nearby.distinct()
+    return F.broadcast(nearby.join(F.broadcast(wanted), key, "left_semi").distinct())
 
 
 def join_skewed(many: DataFrame, one: DataFrame, key: str, spread_by: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.times import cut_to_millis, epoch_micros, parse_instant
 from flowsieve.functions.verdicts import UNKNOWN, verdict_columns
+from flowsieve.schemas import OK
 
 MAX_INLINE_LABELS = 500
 
@@ -69,7 +70,7 @@ def with_mapping_status(flows: DataFrame) -> DataFrame:
     (else ``bad_date``).
     """
     bad_date = F.col("producer_timestamp").isNotNull() & F.col("producer_time").isNull()
-    status = F.when(F.col("log_id").isNull(), "no_id").when(bad_date, "bad_date").otherwise("ok")
+    status = F.when(F.col("log_id").isNull(), "no_id").when(bad_date, "bad_date").otherwise(OK)
     return (
         flows.withColumn("producer_time", parse_instant("producer_timestamp"))
         .withColumn("producer_time", cut_to_millis(F.col("producer_time")))

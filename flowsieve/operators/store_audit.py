@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.verdicts import is_pending, severity_of
@@ -29,12 +31,16 @@ def store_summary(flows: DataFrame) -> DataFrame:
     )
 
 
+def whole_row(columns: Iterable[str]) -> Column:
+    """Pack columns into the struct ``row``, as a join key in which nulls compare as equal."""
+    return F.struct(*columns).alias("row")
+
+
 def with_former_copies(compacted: DataFrame, former: DataFrame) -> DataFrame:
     """Add ``copies`` to each row of a compacted store: how often the store held it before."""
-    # Packed in a struct, nulls compare as equal.
-    whole_row = F.struct(*compacted.columns).alias("row")
-    copies = former.groupBy(whole_row).agg(F.count("*").alias("copies"))
-    return compacted.select(whole_row).join(copies, "row", "left").select("row.*", "copies")
+    row = whole_row(compacted.columns)
+    copies = former.groupBy(row).agg(F.count("*").alias("copies"))
+    return compacted.select(row).join(copies, "row", "left").select("row.*", "copies")
 
 
 def regraded(flows: DataFrame) -> DataFrame:

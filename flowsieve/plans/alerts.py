@@ -57,7 +57,8 @@ def alert_service_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     The first service writes one poll's messages and does not get to mark their flows.
     """
     site = site_with_stores(spark, data_dir)
-    AlertService(site.harmful, site.outbox).write_messages()
+    stopped = AlertService(site.harmful, site.outbox)
+    stopped.write_messages(stopped.pending())
     AlertService(site.harmful, site.outbox).poll(whole_backlog=True)
     return site.outbox.read().select(
         "log_id", "position", "poll_no", "ingestion_time", "threat_label", "subject"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsieve.deployment import Deployment
 from flowsieve.functions.flows import is_complete, is_scorable
 from flowsieve.functions.verdicts import ALERT_SEVERITY, severity_of
-from flowsieve.jobs.bring_up import BringUpReport, bring_up
+from flowsieve.jobs.bring_up import bring_up
 from flowsieve.jobs.ingestion import backfill_scores
 from flowsieve.jobs.training import train, tune
 from flowsieve.model.clusters import cluster_by_shape
@@ -16,28 +16,26 @@ from flowsieve.model.explain import with_reasons
 from flowsieve.model.forest import fit
 from flowsieve.model.novelty import with_novelty
 from flowsieve.model.split import TRAIN, part, with_split
-from flowsieve.operators.messages import scorable
+from flowsieve.operators.messages import decode, scorable, spread
 from flowsieve.operators.ranking import with_position
 from flowsieve.plans.common import decoded_messages
-from flowsieve.schemas import MESSAGE_ID, ddl
-from flowsieve.session import checkpoint
+from flowsieve.schemas import MESSAGE_ID
+from flowsieve.session import checkpoint, small_table
 from flowsieve.sources.inputs import read_table
 
+_QUALITY = {"accuracy": "double", "weighted_f1": "double"}
+
 
 def train_threat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the captures and save the model; one row of counts and held-out quality."""
     report = train(read_table(spark, data_dir, "flow_csv_lines"), Deployment.scratch(spark).models)
-    return spark.createDataFrame(
-        [report],
-        "total_rows bigint, complete_rows bigint, train_rows bigint, test_rows bigint, "
-        "accuracy double, weighted_f1 double",
-    )
+    return small_table(spark, [report], dict.fromkeys(report._fields, "bigint") | _QUALITY)
 
 
 def end_to_end_bring_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, start the classifier and publish the captures; one row that accounts for every flow."""
     report = bring_up(Deployment.scratch(spark), read_table(spark, data_dir, "flow_csv_lines"))
-    return spark.createDataFrame([report], ddl(dict.fromkeys(BringUpReport._fields, "bigint")))
+    return small_table(spark, [report], dict.fromkeys(report._fields, "bigint"))
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,17 +63,14 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality of the standard forest and three smaller ones, the best of them saved."""
     trials = tune(read_table(spark, data_dir, "labeled_flows"), Deployment.scratch(spark).models)
-    return spark.createDataFrame(
-        trials,
-        "num_trees int, max_depth int, complete_rows bigint, accuracy double, weighted_f1 double, "
-        "is_best boolean",
-    )
+    sizes = {"num_trees": "int", "max_depth": "int", "complete_rows": "bigint"}
+    return small_table(spark, trials, sizes | _QUALITY | {"is_best": "boolean"})
 
 
 def explain_alert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message judged high-severity, the five features that spoke most for that verdict."""
     model = fit(read_table(spark, data_dir, "labeled_flows"))
-    verdicts = model.score(scorable(decoded_messages(spark, data_dir)))
+    verdicts = model.score(scorable(decode(spread(read_table(spark, data_dir, "flow_messages")))))
     alerts = verdicts.where(severity_of(F.col("threat_label")) == ALERT_SEVERITY)
     return with_reasons(alerts, model).select(
         *MESSAGE_ID,

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
-from flowsieve.jobs import reporting
+from flowsieve.functions.times import is_one_of
+from flowsieve.jobs import reporting, routing
+from flowsieve.operators.labeling import arrival_order
 from flowsieve.operators.rollup import key_problems
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import arrivals, given_stores, site_with_stores
+from flowsieve.session import checkpoint
 from flowsieve.sources.inputs import read_table
 
 
@@ -93,9 +96,9 @@ def rollup_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting table after new flows were stored and only the hours they touch were redone."""
     site = site_with_stores(spark, data_dir)
     reporting.refresh_rollup(site)
-    hours = reporting.load_and_refresh(site, arrivals(spark, data_dir), load="predicted_flows")
-    touched = hours.withColumn("hour_touched", F.lit(True))
-    return site.rollup.read().join(touched, "rollup_hour", "left").fillna({"hour_touched": False})
+    routing.route_batch(site, checkpoint(arrivals(spark, data_dir)), arrival_order(), batch="predicted")
+    hours = reporting.refresh_changed_hours(site)
+    return site.rollup.read().withColumn("hour_touched", is_one_of("rollup_hour", hours))
 
 
 ROLLUP_INCREMENTAL_REFRESH_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.deployment import Deployment
 from flowsieve.jobs import routing
+from flowsieve.jobs.indexing import index_arrivals
 from flowsieve.jobs.maintenance import regrade
 from flowsieve.operators import store_audit
 from flowsieve.operators.labeling import routing_counts, with_verdict
@@ -72,7 +73,7 @@ UPSERT_HARMFUL_STORE_SQL = f"""
 
 def harmful_mapping_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new harmful flow, and whether it could be indexed as a document."""
-    checked = routing.index_harmful(Deployment.scratch(spark), arrivals(spark, data_dir))
+    checked = index_arrivals(Deployment.scratch(spark), arrivals(spark, data_dir))
     return checked.select("arrival_no", "log_id", "threat_label", "ingestion_time", "producer_time", "status")
 
 

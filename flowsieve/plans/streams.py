@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
@@ -25,19 +25,19 @@ from flowsieve.streaming.replay import in_stages, replay
 from flowsieve.streaming.runner import StreamRun
 
 
-def _message_stages(spark: SparkSession, data_dir: str, stages: int = 2) -> list[DataFrame]:
-    return in_stages(read_table(spark, data_dir, "flow_messages"), epoch_micros(F.col("msg_time")), stages)
+def _messages_by_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    return read_table(spark, data_dir, "flow_messages"), epoch_micros(F.col("msg_time"))
 
 
-def _prediction_stages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_stages(read_table(spark, data_dir, "predicted_flows"), F.col("arrival_no"))
+def _predictions_by_arrival(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    return read_table(spark, data_dir, "predicted_flows"), F.col("arrival_no")
 
 
 def stream_classify_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every verdict of the classifying stream, across a restart, and whether a store holds its flow."""
     site = Deployment.scratch(spark)
     site.models.save(fit(read_table(spark, data_dir, "labeled_flows")))
-    replay(_message_stages(spark, data_dir), lambda messages, run: start_classifier(site, messages, run))
+    replay(*_messages_by_time(spark, data_dir), lambda messages, run: start_classifier(site, messages, run))
     return verdicts_with_fate(site)
 
 
@@ -73,7 +73,7 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting table as kept current from the stream of predictions, across a restart."""
     table, label_map = Deployment.scratch(spark).rollup, read_table(spark, data_dir, "label_map")
     replay(
-        _prediction_stages(spark, data_dir),
+        *_predictions_by_arrival(spark, data_dir),
         lambda predictions, run: start_hourly_rollup(predictions, label_map, table, run),
     )
     return table.read()
@@ -88,7 +88,7 @@ def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     label_map = read_table(spark, data_dir, "label_map")
     attempts = read_table(spark, data_dir, "alert_attempts")
     replay(
-        _prediction_stages(spark, data_dir),
+        *_predictions_by_arrival(spark, data_dir),
         lambda predictions, run: start_alert_outbox(predictions, label_map, attempts, outbox, run),
     )
     return outbox.read().select(
@@ -108,7 +108,7 @@ STREAM_ALERT_OUTBOX_SQL = f"""
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without the copies that publisher retries put on it, also across a restart."""
     path = Deployment.scratch(spark).path("distinct_messages")
-    replay(_message_stages(spark, data_dir), lambda messages, run: start_retry_filter(messages, path, run))
+    replay(*_messages_by_time(spark, data_dir), lambda messages, run: start_retry_filter(messages, path, run))
     return read_copy(spark, path).select("msg_key", "msg_value", *MESSAGE_ID, "msg_time")
 
 
@@ -183,7 +183,7 @@ STREAM_OVERDUE_ALERTS_SQL = f"""
 def stream_progress_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Rows, rate, duration and backlog of each trigger while a decoding stream catches up."""
     site = Deployment.scratch(spark)
-    for messages in _message_stages(spark, data_dir, batches):
+    for messages in in_stages(*_messages_by_time(spark, data_dir), batches):
         site.topic.deliver(messages)
     files_per_batch = math.ceil(len(site.topic.read().inputFiles()) / batches)
 

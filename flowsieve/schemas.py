@@ -78,6 +78,9 @@ QUARANTINED_MESSAGE = MESSAGE | {"reason": "string", "missing_features": "string
 LINE_ID = {"file_name": "string", "line_no": "bigint"}
 CAPTURE_LINE = LINE_ID | {"line_text": "string"}
 
+# The status of a capture line or a document that has passed its checks.
+OK = "ok"
+
 # The part of a flow that is kept once it has been classified.
 RECORD = {
     "log_id": "string",

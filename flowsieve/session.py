@@ -5,11 +5,14 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.schemas import Schema, ddl
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SESSION_DEFAULTS = {
@@ -58,8 +61,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are recomputed from their lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: Schema) -> DataFrame:
+    """Turn a job's few result rows into a DataFrame that needs no Python worker to be read."""
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(schema)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))

@@ -22,8 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
     def _locate(self, name: str = "") -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self / name)
+        return self._java("org.apache.hadoop.fs.Path")(self / name)
 
     @functools.cached_property
     def _fs(self) -> Any:
@@ -41,11 +44,22 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """List the entries that are not hidden, in order; none if the folder is absent."""
-        if not self.exists(subfolder):
+        location = self._locate(subfolder)
+        if not self._fs.exists(location):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._locate(subfolder)))
+        # Joined in the JVM, a listing of any length reaches Python in one call.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (posixpath.basename(path) for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name. Fails if that name is taken."""
+        target = self._locate(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._locate(name), target):
+            raise FileExistsError(f"Another writer has published {self / new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._locate(name))
         try:
@@ -67,10 +81,7 @@ class Folder:
         """Make a new file appear whole or not at all. Fails if the name is taken."""
         draft = f".draft-{uuid.uuid4().hex}"
         self.write_text(draft, json.dumps(value, ensure_ascii=False, indent=2))
-        target = self._locate(name)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._locate(draft), target):
-            raise FileExistsError(f"Another writer has published {self / name}")
+        self.move(draft, name)
 
     def remember(self, name: str, first_value: Callable[[], Any]) -> Any:
         """Return the value saved under a name, saving ``first_value()`` if there is none."""

@@ -9,9 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import format_millis
-from flowsieve.operators.captures import OK
 from flowsieve.operators.ranking import latest_per_key
-from flowsieve.schemas import ARRIVAL, CAPTURE_LINE, DOCUMENT, FLOW, LINE_ID, STORED_FLOW, conform, names_of_type
+from flowsieve.schemas import (
+    ARRIVAL,
+    CAPTURE_LINE,
+    DOCUMENT,
+    FLOW,
+    LINE_ID,
+    OK,
+    STORED_FLOW,
+    conform,
+    names_of_type,
+)
 from flowsieve.sources.tables import BatchTable, KeyedTable
 
 

@@ -1,11 +1,12 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
-Every write goes to a new folder and counts only once a small file points to it::
+Spark's own append doubles the rows of a retried job, and its overwrite deletes before it writes.
+Here every write goes to a new folder, and counts only once a small file names it::
 
-    _definition.json     columns and key
-    data/write=<id>/     one write's Parquet files, never changed
-    batches/<name>       an appended batch; its name makes a repeated append a no-op
-    versions/<number>    a full rewrite, and the batches that it covers
+    _definition.json      columns and key
+    data/write=<id>/      one write's Parquet files, never changed
+    batches/<name>@<id>   an appended batch; its name makes a repeated append a no-op
+    versions/<number>     a rewrite, and the batches that it covers
 
 Readers therefore never see half a write, and a DataFrame keeps showing the table as it was when
 it was read. Nothing is ever deleted here; ``obsolete_paths`` lists what retention may expire.
@@ -13,9 +14,10 @@ it was read. Nothing is ever deleted here; ``obsolete_paths`` lists what retenti
 
 from __future__ import annotations
 
+import functools
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,23 +26,40 @@ from pyspark.sql import functions as F
 from flowsieve.operators.joins import without_keys
 from flowsieve.operators.ranking import latest_per_key
 from flowsieve.schemas import Schema, conform, ddl
+from flowsieve.session import cached
 from flowsieve.sources.files import Folder
 
 VERSION = "row_version"
 
 _DEFINITION = "_definition.json"
-_OLDEST_VERSION = [-(2**63)]
+_WRITE = "data/write="
 
+Transform = Callable[[DataFrame], DataFrame]
 
-class _State(NamedTuple):
-    version: int
-    base: list[str]
-    batches: list[str]
-    covered: list[str]
+
+class Snapshot(NamedTuple):
+    """The writes that make up a table at one moment."""
+
+    version: int = 0
+    base: Sequence[str] = ()
+    """The last rewrite of the whole table, if there was one."""
+    folded: Sequence[str] = ()
+    """Later rewrites of batches alone."""
+    batches: Sequence[str] = ()
+    covered: Sequence[str] = ()
+    """Batches whose rows have gone into a rewrite."""
+
+    @property
+    def additions(self) -> list[str]:
+        return [*self.folded, *self.batches]
+
+    @property
+    def writes(self) -> set[str]:
+        return {*self.base, *self.additions}
 
 
 class BatchTable:
-    """A table that grows by named batches and can be rewritten as a whole.
+    """A table that grows by named batches and can be rewritten.
 
     A location that holds plain Parquet can be read but not written; ``adopt`` it from a new one.
     """
@@ -69,98 +88,106 @@ class BatchTable:
     def adopt(self, location: str) -> None:
         """Take plain Parquet that lies elsewhere as the first content, without copying it."""
         self.create()
-        self.folder.publish_version(1, {"location": Folder(self.spark, location).uri(), "covers": []})
+        self._publish(Snapshot(), base=[Folder(self.spark, location).uri()])
 
-    def scan(self) -> DataFrame:
-        """The current rows with their bookkeeping columns."""
-        return self._scan(self._state())
+    def snapshot(self) -> Snapshot:
+        if self._is_plain_parquet():
+            return Snapshot(base=[self.folder.uri()])
+        number, version = self.folder.latest_version()
+        rewritten = Snapshot(number, **(version or {}))
+        batches = set(self._batches().values())
+        covered = batches.intersection(rewritten.covered)
+        return rewritten._replace(batches=sorted(batches - covered), covered=sorted(covered))
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table does not exist."""
-        return self.scan().select(*self.schema)
+    def scan(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows with their bookkeeping columns, now or as they were in a snapshot."""
+        return self.load((snapshot or self.snapshot()).writes)
 
-    def has_batch(self, batch: str) -> bool:
-        return self.folder.exists(f"batches/{batch}")
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows; none if the table does not exist."""
+        return self.scan(snapshot).select(*self.schema)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows appended under a name; none if there were none."""
-        return self._load_batches([batch] if self.has_batch(batch) else []).select(*self.schema)
+        write = self._batches().get(batch)
+        return self.load([write] if write else []).select(*self.schema)
+
+    def load(self, writes: Collection[str]) -> DataFrame:
+        """The rows in some writes of a snapshot, as they were written."""
+        columns = {**self.schema, **self.bookkeeping}
+        if not writes:
+            nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        own = sorted(self.folder / write for write in writes if write.startswith(_WRITE))
+        adopted = (write for write in writes if not write.startswith(_WRITE))
+        reader = self.spark.read.schema(ddl(columns))
+        parts = [reader.parquet(location) for location in adopted]
+        if own:
+            parts.append(reader.option("basePath", self.folder / "data").parquet(*own))
+        return functools.reduce(lambda a, b: a.union(b), (part.selectExpr(*columns) for part in parts))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add rows, unless there are none or this batch is already in. Return how many were added."""
-        batch = batch or uuid.uuid4().hex
-        if self.has_batch(batch) or rows.isEmpty():
+        """Add rows, unless a batch of this name is already in. Return how many were added."""
+        if batch is not None and batch in self._batches():
             return 0
-        folder, count = self._write(self._reduce_batch(rows))
-        self.folder.publish_json(f"batches/{batch}", folder)
+        write, count = self._write(rows)
+        if count:
+            write_id = write.removeprefix(_WRITE)
+            self.folder.write_text(f"batches/{batch or write_id}@{write_id}", "")
         return count
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Add the rows whose key the table does not hold yet."""
-        return self.append(self.lacking(rows, key))
+        """Add the rows whose key the table does not hold yet. If there are none, write nothing."""
+        with cached(rows):
+            new = self.lacking(rows, key)
+            return 0 if new.isEmpty() else self.append(new)
 
     def lacking(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Keep the rows whose key the table does not hold."""
-        state = self._state()
-        return without_keys(rows, self._scan(state), key) if state.base or state.batches else rows
+        writes = self.snapshot().writes
+        return without_keys(rows, self.load(writes), key) if writes else rows
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows the whole content, and return their number."""
-        return self.rewrite(lambda _: rows)
-
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the rows by a function of them. Batches that arrive meanwhile stay."""
-        state = self._state()
-        folder, count = self._write(transform(self._scan(state)))
-        version = {"folder": folder, "covers": state.covered + state.batches}
-        self.folder.publish_version(state.version + 1, version)
-        return count
+        return self._rewrite(self.snapshot(), rows)
+
+    def rewrite(self, transform: Transform = lambda rows: rows) -> int:
+        """Replace all rows by a function of them. Batches that arrive meanwhile stay."""
+        before = self.snapshot()
+        return self._rewrite(before, transform(self.scan(before)))
 
-    def compact(self) -> int:
-        """Fold all batches into one write, and return its number of rows."""
-        return self.rewrite(lambda rows: rows)
+    def fold(self, transform: Transform = lambda rows: rows) -> int:
+        """Rewrite only the batches since the last rewrite, so the cost does not grow with history."""
+        before = self.snapshot()
+        if not before.batches:
+            return 0
+        write, count = self._write(transform(self.scan(Snapshot(batches=before.batches))))
+        self._publish(before, before.base, [*before.folded, write])
+        return count
 
     def obsolete_paths(self) -> list[str]:
         """List what no new reader needs. Expire a path only once it is older than any running job."""
-        state = self._state()
-        live = {*state.base, *map(self._batch_folder, state.batches)}
-        written = (self.folder / f"data/{name}" for name in self.folder.names("data"))
-        markers = [self.folder / f"batches/{batch}" for batch in state.covered]
-        return [path for path in written if path not in live] + markers
+        now = self.snapshot()
+        unused = {f"data/{name}" for name in self.folder.names("data")} - now.writes
+        covered = {write.removeprefix(_WRITE) for write in now.covered}
+        markers = (name for name in self.folder.names("batches") if name.rpartition("@")[2] in covered)
+        return [self.folder / name for name in (*sorted(unused), *(f"batches/{name}" for name in markers))]
 
     def _is_plain_parquet(self) -> bool:
         return not self.folder.exists(_DEFINITION) and bool(self.folder.names())
 
-    def _state(self) -> _State:
-        if self._is_plain_parquet():
-            return _State(0, [self.folder.path], [], [])
-        number, version = self.folder.latest_version()
-        batches = set(self.folder.names("batches"))
-        if version is None:
-            return _State(0, [], sorted(batches), [])
-        base = version.get("location") or self.folder / version["folder"]
-        covered = batches.intersection(version["covers"])
-        return _State(number, [base], sorted(batches - covered), sorted(covered))
-
-    def _scan(self, state: _State) -> DataFrame:
-        return self._load(state.base).unionByName(self._load_batches(state.batches))
+    def _batches(self) -> dict[str, str]:
+        markers = (name.rpartition("@") for name in self.folder.names("batches"))
+        return {batch: _WRITE + write_id for batch, _, write_id in markers}
 
-    def _batch_folder(self, batch: str) -> str:
-        return self.folder / self.folder.read_json(f"batches/{batch}")
-
-    def _load_batches(self, batches: Sequence[str]) -> DataFrame:
-        return self._load([self._batch_folder(batch) for batch in batches], basePath=self.folder / "data")
-
-    def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
-        columns = {**self.schema, **self.bookkeeping}
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(ddl(columns)).options(**options).parquet(*paths).drop("write")
+    def _rewrite(self, before: Snapshot, rows: DataFrame) -> int:
+        write, count = self._write(rows)
+        self._publish(before, base=[write])
+        return count
 
-    def _reduce_batch(self, rows: DataFrame) -> DataFrame:
-        """Leave out the rows of a batch that no reader would ever see."""
-        return rows
+    def _publish(self, before: Snapshot, base: Sequence[str], folded: Sequence[str] = ()) -> None:
+        version = {"base": base, "folded": folded, "covered": [*before.covered, *before.batches]}
+        self.folder.publish_version(before.version + 1, version)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows over the files of a write."""
@@ -168,19 +195,20 @@ class BatchTable:
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         self.create()
-        kept = {name: kind for name, kind in self.bookkeeping.items() if name in rows.columns}
+        present = set(rows.columns)
+        kept = {name: kind for name, kind in self.bookkeeping.items() if name in present}
         arranged = self._arrange(conform(rows, {**self.schema, **kept}))
-        folder, written = f"data/write={uuid.uuid4()}", Observation()
+        write, written = f"{_WRITE}{uuid.uuid4()}", Observation()
         observed = arranged.observe(written, F.count("*").alias("rows"))
-        observed.write.parquet(self.folder / folder, partitionBy=list(self.partition_by))
-        return folder, written.get["rows"]
+        observed.write.parquet(self.folder / write, partitionBy=list(self.partition_by))
+        return write, written.get["rows"]
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which the row with the greatest version wins.
 
     An upsert only appends, so its cost does not grow with the table, and upserts may be repeated
-    or arrive in any order. Reading merges the batches; ``compact`` makes that merge permanent.
+    or arrive in any order. Reading merges the batches; ``rewrite`` makes that merge permanent.
     """
 
     bookkeeping = {VERSION: "array<bigint>"}
@@ -190,31 +218,60 @@ class KeyedTable(BatchTable):
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, version: Column | None = None, batch: str | None = None) -> int:
-        """Insert or replace whole rows. ``version`` is an integer array, by default the clock."""
-        version = F.lit([time.time_ns()]) if version is None else version
-        return self.append(rows.withColumn(VERSION, version), batch)
+        """Insert or replace whole rows, and return the number of their keys.
+
+        ``version`` is an integer array. Without one the clock decides, and keys must not repeat.
+        """
+        if version is None:
+            return self.append(rows.withColumn(VERSION, F.lit([time.time_ns()])), batch)
+        versioned = rows.select(*self.schema, version.alias(VERSION))
+        return self.append(latest_per_key(versioned, self.key, VERSION), batch)
 
     def revise(self, rows: DataFrame) -> int:
         """Write back rows of ``scan`` with changed values.
 
         A revision beats the row that it was made from, but no row that replaced it meanwhile.
         """
-        return self.upsert(rows, F.array_append(VERSION, 0))
-
-    def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
-        rows = super()._load(paths, **options)
-        return rows.withColumn(VERSION, F.coalesce(VERSION, F.lit(_OLDEST_VERSION)))
-
-    def _scan(self, state: _State) -> DataFrame:
-        base = self._load(state.base)
-        if not state.batches:
-            return base
-        # Only the keys that have changed are shuffled; Spark broadcasts them while they are few.
-        changes = self._load_batches(state.batches)
-        changed_keys = changes.select(*self.key)
-        contested = changes.unionByName(base.join(changed_keys, self.key, "left_semi"))
-        untouched = base.join(changed_keys, self.key, "left_anti")
-        return latest_per_key(contested, self.key, VERSION).unionByName(untouched)
-
-    def _reduce_batch(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows.select(*self.schema, VERSION), self.key, VERSION)
+        return self.append(rows.withColumn(VERSION, F.array_append(VERSION, time.time_ns())))
+
+    def scan(self, snapshot: Snapshot | None = None) -> DataFrame:
+        snapshot = snapshot or self.snapshot()
+        if not snapshot.additions:
+            return self.load(snapshot.base)
+        changes = self.load(snapshot.additions)
+        if len(snapshot.additions) > 1:
+            changes = latest_per_key(changes, self.key, VERSION)
+        return self._merge(self.load(snapshot.base), changes) if snapshot.base else changes
+
+    def load(self, writes: Collection[str]) -> DataFrame:
+        # Rows that were stored without a version are older than any other.
+        return super().load(writes).withColumn(VERSION, F.coalesce(VERSION, F.lit([-(2**63)])))
+
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Decide the changed keys on keys and versions alone.
+
+        A reader's filters thus reach the files of the base, which is not shuffled as long as Spark
+        can broadcast the changed keys.
+        """
+        changed = changes.select(*self.key, F.col(VERSION).alias("_changed_at"))
+        outdated = base.join(changed, self.key).where(F.col(VERSION) > F.col("_changed_at"))
+        kept = base.join(changed, self.key, "left").where(f"({VERSION} <= _changed_at) IS NOT TRUE")
+        return changes.join(outdated.select(*self.key), self.key, "left_anti").unionByName(
+            kept.drop("_changed_at")
+        )
+
+
+class Bookmark:
+    """How far a job has worked through some tables, so that its next run reads only what is new."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.folder = Folder(spark, path)
+
+    def read(self) -> dict[str, Snapshot]:
+        """The snapshots that were saved last, by table name; none before the first run."""
+        _, saved = self.folder.latest_version()
+        return {name: Snapshot(**fields) for name, fields in (saved or {}).items()}
+
+    def save(self, snapshots: dict[str, Snapshot]) -> None:
+        saved = {name: snapshot._replace(covered=())._asdict() for name, snapshot in snapshots.items()}
+        self.folder.publish_version(self.folder.latest_version()[0] + 1, saved)

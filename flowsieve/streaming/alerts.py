@@ -16,7 +16,7 @@ from flowsieve.operators.labeling import with_verdict
 from flowsieve.operators.ranking import latest_per_key
 from flowsieve.session import cached
 from flowsieve.sources.tables import BatchTable
-from flowsieve.streaming.runner import StreamRun
+from flowsieve.streaming.runner import StreamRun, thin_copies
 
 ALERT_DEADLINE = timedelta(minutes=5)
 
@@ -80,7 +80,7 @@ class OverdueAlerts:
             "attempt_id",
             "attempted_at",
             is_delivery().alias("delivered"),
-        )
+        ).transform(thin_copies, "attempt_id")
         matches = F.expr(
             "attempted_id = log_id AND attempt_cell = cell AND attempted_at BETWEEN ingestion_time AND deadline"
         )

@@ -12,8 +12,8 @@ from flowsieve.functions.flows import is_scorable
 from flowsieve.functions.verdicts import verdict_columns
 from flowsieve.jobs.routing import route_batch
 from flowsieve.operators.labeling import arrival_order, message_order, with_verdict
-from flowsieve.operators.messages import decode, scorable, unscorable
-from flowsieve.schemas import ARRIVAL, MESSAGE_ID, STORED_FLOW
+from flowsieve.operators.messages import decode, scorable, spread, unscorable
+from flowsieve.schemas import MESSAGE_ID, STORED_FLOW
 from flowsieve.sources.tables import VERSION
 from flowsieve.streaming.runner import StreamRun
 
@@ -28,18 +28,25 @@ def start_classifier(site: Deployment, messages: DataFrame, run: StreamRun) -> S
     model = site.models.load()
     verdict = verdict_columns() | {"model_version": F.lit(model.version)}
 
+    def decoded(batch: DataFrame) -> DataFrame:
+        # Only the quarantine needs the raw text, so the cached batch does without it for the rest.
+        text_if_needed = evaluated_once(F.when(~is_scorable(), F.col("msg_value")))
+        return decode(spread(batch)).withColumn("msg_value", text_if_needed)
+
     def classify(flows: DataFrame, batch: str) -> None:
-        site.quarantine.append(unscorable(flows), batch)
-        site.verdicts.append(model.score(scorable(flows)).withColumns(verdict), batch)
-        route_batch(site, site.verdicts.read_batch(batch), message_order(), batch)
+        scored, set_aside = flows.agg(F.count_if(is_scorable()), F.count_if(~is_scorable())).first()
+        if set_aside:
+            site.quarantine.append(unscorable(flows), batch)
+        if scored:
+            site.verdicts.append(model.score(scorable(flows)).withColumns(verdict), batch)
+            route_batch(site, site.verdicts.read_batch(batch), message_order(), batch)
 
-    # Only the quarantine needs the raw text, so the cached batch does without it for the rest.
-    text_if_needed = evaluated_once(F.when(~is_scorable(), F.col("msg_value")))
-    return run.for_each_batch(decode(messages).withColumn("msg_value", text_if_needed), classify)
+    return run.for_each_batch(messages, classify, prepare=decoded)
 
 
 def verdicts_with_fate(site: Deployment) -> DataFrame:
     """Every verdict of the classifier, with ``is_stored``: whether a store holds that flow now."""
+    # A document's version is the time, partition and offset of the message that it came from.
     kept = site.harmful.scan().select(
         F.get(VERSION, 1).alias("msg_partition"),
         F.get(VERSION, 2).alias("msg_offset"),
@@ -52,7 +59,7 @@ def verdicts_with_fate(site: Deployment) -> DataFrame:
 
 def labeled_arrivals(predictions: DataFrame, label_map: DataFrame, run: StreamRun) -> DataFrame:
     """Give each arrival in a stream of predictions its verdict once, however late it is replayed."""
-    return with_verdict(run.drop_copies(predictions, ARRIVAL), label_map)
+    return with_verdict(run.drop_copies(predictions, "arrival_no"), label_map)
 
 
 def start_router(

@@ -35,4 +35,4 @@ def start_retry_filter(messages: DataFrame, path: str, run: StreamRun) -> Stream
     """
     pair = F.to_json(F.struct("msg_key", "msg_value"))
     digested = messages.select(*MESSAGE, F.unhex(F.sha2(pair, 256)).alias("digest"))
-    return _start_copy(run.drop_copies(digested, ["digest"]).drop("digest"), path, run)
+    return _start_copy(run.drop_copies(digested, "digest").drop("digest"), path, run)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +27,21 @@ _STATE_DEFAULTS = {
 }
 
 
+def thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a key that lie close together, without a shuffle.
+
+    Spark's streaming deduplication and joins shuffle every row to its key's state. This plays the
+    part of a partial aggregation, so that a flood of copies does not land on one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress and how often it looks for rows."""
@@ -56,9 +73,13 @@ class StreamRun:
                 spark.conf.unset(name)
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        output_mode: str = "append",
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """Pass each micro-batch that has rows to ``handle``, cached, along with its name.
+        """Pass each micro-batch that has rows to ``handle``, prepared and cached, with its name.
 
         A replayed batch keeps its name. A stream with another checkpoint never uses it, although
         its batch ids also start at 0.
@@ -66,8 +87,8 @@ class StreamRun:
         spark = stream.sparkSession
         stream_id = Folder(spark, self.checkpoint).remember("stream_id", lambda: uuid.uuid4().hex[:12])
 
-        def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows):
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with cached(prepare(batch)) as rows:
                 # Counting reads every partition, which stateful operators need in order to commit.
                 if rows.count():
                     handle(rows, f"{stream_id}-{batch_id:010d}")
@@ -79,9 +100,9 @@ class StreamRun:
         stamped = stream.withColumn(name, F.current_timestamp())
         return stamped.withWatermark(name, f"{self.forget_after.total_seconds()} seconds")
 
-    def drop_copies(self, stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    def drop_copies(self, stream: DataFrame, key: str) -> DataFrame:
         """Keep the first row of each key, across batches and restarts."""
+        thinned = thin_copies(stream, key)
         if self.forget_after is None:
-            return stream.dropDuplicates(list(key))
-        stamped = self.with_read_time(stream, "_read_at")
-        return stamped.dropDuplicatesWithinWatermark(list(key)).drop("_read_at")
+            return thinned.dropDuplicates([key])
+        return self.with_read_time(thinned, "_read_at").dropDuplicatesWithinWatermark([key]).drop("_read_at")
