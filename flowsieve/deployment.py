@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from flowsieve import schemas
 from flowsieve.model.registry import ModelRegistry
 from flowsieve.session import new_workspace
+from flowsieve.sources.files import Folder
 from flowsieve.sources.reporting import ParquetRollupTable, RollupTable
 from flowsieve.sources.stores import CaptureTable, HarmfulStore, NormalStore, RejectedFlows, SearchIndex
 from flowsieve.sources.tables import BatchTable, Bookmark, KeyedTable
@@ -81,6 +82,9 @@ class Deployment:
         """Where an incremental batch job keeps its progress."""
         return Bookmark(self.spark, self.path(f"bookmarks/{job}"))
 
+    def bookmarks(self) -> list[Bookmark]:
+        return [self.bookmark(job) for job in Folder(self.spark, self.path("bookmarks")).names()]
+
     def tables(self) -> list[BatchTable]:
         """The parts that are kept as Parquet tables."""
         return [part for part in vars(self).values() if isinstance(part, BatchTable)]

@@ -26,3 +26,13 @@ def text_at(texts: Iterable[str], index: Column) -> Column:
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row."""
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+
+
+def array_sum(numbers: Column, kind: str = "double") -> Column:
+    """Add up an array of numbers of the given type."""
+    return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
+
+
+def position_of_max(numbers: Column) -> Column:
+    """The position from 0 of an array's greatest number; the first one on a tie."""
+    return (F.array_position(numbers, F.array_max(numbers)) - 1).cast("int")

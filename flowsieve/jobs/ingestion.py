@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.model.registry import ModelRegistry
+from flowsieve.operators.balance import spread
 from flowsieve.operators.captures import parse_lines
-from flowsieve.operators.messages import decode, scorable, spread, unscorable
+from flowsieve.operators.messages import decode, scorable, unscorable
 from flowsieve.schemas import LINE_ID, MESSAGE_ID, OK, REQUIRED_FEATURES
 from flowsieve.sources.stores import CaptureTable
 from flowsieve.sources.tables import BatchTable
@@ -34,4 +35,4 @@ def quarantine_messages(messages: DataFrame, quarantine: BatchTable) -> dict[str
 
 def backfill_scores(messages: DataFrame, models: ModelRegistry, scores: BatchTable) -> int:
     """Score all messages with the saved model, replacing earlier scores. Return their number."""
-    return scores.replace(models.load().score(scorable(decode(spread(messages)))))
+    return scores.replace(models.load().score(scorable(decode(spread(messages, MESSAGE_ID)))))

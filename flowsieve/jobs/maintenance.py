@@ -74,6 +74,13 @@ def compact_all(site: Deployment, whole: bool = False) -> CompactionReport:
     return compact_normal(site.normal, whole)
 
 
+def obsolete_paths(site: Deployment) -> list[str]:
+    """List the files that compaction has superseded and that no incremental job has yet to compare."""
+    snapshots = [snapshot for bookmark in site.bookmarks() for snapshot in bookmark.read().values()]
+    still_read = {write for snapshot in snapshots for write in snapshot.writes}
+    return [path for table in site.tables() for path in table.obsolete_paths(still_read)]
+
+
 def regrade(store: HarmfulStore) -> DataFrame:
     """Apply the current severity rule to the stored documents, and return those that it changed."""
     changed = checkpoint(regraded(store.scan()))

@@ -16,7 +16,7 @@ from flowsieve.model.split import TEST, TRAIN, part, with_split
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.categories import label_changes
 from flowsieve.schemas import LINE_ID
-from flowsieve.session import checkpoint
+from flowsieve.session import checkpoint, in_parallel
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def tune(flows: DataFrame, models: ModelRegistry, grid: Sequence[ForestParams] =
     complete = with_split(flows.where(is_complete()))
     grid = sorted(grid, key=lambda params: (params.num_trees, params.max_depth))
     fitted = fit_each(part(complete, TRAIN), grid)
-    qualities = [model.evaluate(part(complete, TEST)) for model in fitted]
+    qualities = in_parallel(flows.sparkSession, lambda model: model.evaluate(part(complete, TEST)), fitted)
     f1_scores = [weighted_f1 or 0 for _, weighted_f1 in qualities]
     best = f1_scores.index(max(f1_scores))
     models.save(fitted[best])

@@ -43,6 +43,8 @@ def fit_centres(
             seed=seed,
             weightCol="weight",
             predictionCol="cluster_id",
+            # The block solver fails when there are fewer distinct points than centres.
+            solver="row",
             maxIter=_MAX_ITERATIONS,
             tol=tolerance * math.sqrt(sum(variances)),
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.expressions import text_at
 from flowsieve.model.forest import ThreatModel
 from flowsieve.schemas import FEATURES
-from flowsieve.session import new_workspace
+from flowsieve.session import in_parallel, new_workspace
 
 
 def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> DataFrame:
@@ -27,7 +27,7 @@ def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> Dat
 
     Adds ``base_rate``, ``position``, ``feature_name``, ``feature_value`` and ``contribution``.
     """
-    credit = _credit_function(verdicts.sparkSession, model.forest, count)
+    credit = _credit_function(verdicts.sparkSession, model, count)
     values = F.array(*(F.col(name).cast("string") for name in FEATURES))
     return (
         model.encode(verdicts)
@@ -44,18 +44,17 @@ def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> Dat
     )
 
 
-def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -> dict[str, np.ndarray]:
-    """The nodes of all trees as flat arrays. Their size follows from the trees and depth alone."""
+def _nodes(spark: SparkSession, grove: RandomForestClassificationModel) -> pd.DataFrame:
+    """A grove's nodes tree by tree, which MLlib shows to Python only in their saved form."""
     path = new_workspace(spark)
-    forest.save(path)
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*", "nodeData.split.*")
-        .drop("split")
-        .toArrow()
-        .to_pandas()
-        .sort_values(["treeID", "id"], ignore_index=True)
-    )
+    grove.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*", "nodeData.split.*").drop("split")
+    return nodes.toArrow().to_pandas().sort_values(["treeID", "id"])
+
+
+def _node_arrays(spark: SparkSession, model: ThreatModel) -> dict[str, np.ndarray]:
+    """The nodes of all trees as flat arrays. The number of trees and their depth bound the size."""
+    nodes = pd.concat(in_parallel(spark, lambda grove: _nodes(spark, grove), model.groves), ignore_index=True)
     root = nodes.index.to_numpy() - nodes["id"].to_numpy()
     is_leaf = nodes["leftChild"].to_numpy() < 0
     on_category = nodes["numCategories"].to_numpy() > 0
@@ -79,10 +78,8 @@ def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -
     }
 
 
-def _credit_function(
-    spark: SparkSession, forest: RandomForestClassificationModel, count: int
-) -> Callable[[Column, Column], Column]:
-    shared = spark.sparkContext.broadcast(_node_arrays(spark, forest))
+def _credit_function(spark: SparkSession, model: ThreatModel, count: int) -> Callable[[Column, Column], Column]:
+    shared = spark.sparkContext.broadcast(_node_arrays(spark, model))
 
     @F.pandas_udf("base_rate double, features array<int>, contributions array<double>")
     def credit(features: pd.Series, label_index: pd.Series) -> pd.DataFrame:

@@ -1,33 +1,37 @@
-"""The random forest that names the attack category of a flow."""
+"""The random forest that names the attack category of a flow.
+
+MLlib divides a forest's work by rows, and every task sends histograms of a fixed, large size
+however few rows it has. So each task here gets many rows, and cores that would then stand idle
+share out the trees instead. Trees are independent of each other: each such grove is an ordinary
+MLlib forest, and their votes add up. A training set that fills the cluster makes a single grove.
+"""
 
 from __future__ import annotations
 
 import dataclasses
+import functools
+import itertools
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import evaluated_once, text_at
+from flowsieve.functions.expressions import array_sum, evaluated_once, position_of_max, text_at
 from flowsieve.functions.flows import is_complete
 from flowsieve.functions.verdicts import NORMAL, UNKNOWN
 from flowsieve.operators.categories import commonest
 from flowsieve.operators.evaluation import overall_metrics
 from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES
-from flowsieve.session import cached, small_table
+from flowsieve.session import cached, in_parallel, small_table
 
-# Every training task sends histograms of a fixed, large size, so it should have many rows to show
-# for them; but no more than an executor can cache and quickly recompute.
 MIN_ROWS_PER_TASK = 1 << 16
-MAX_ROWS_PER_TASK = 1 << 22
+# No more than an executor can cache, and quickly recompute if another one is lost.
+MAX_ROWS_PER_TASK = 1 << 21
 MAX_GROVES = 10
 
 # Splits lie midway between two values, so training clamps infinities to where that is finite.
@@ -49,22 +53,19 @@ STANDARD_FOREST = ForestParams()
 
 @dataclass(frozen=True)
 class ThreatModel:
-    """A fitted pipeline and the labels of its classes.
+    """A fitted forest, the encoding of its features and the labels of its classes.
 
     The class after the last label stands for flows without a known category, and is ``UNKNOWN``.
     """
 
-    pipeline: PipelineModel
+    encoder: PipelineModel
+    groves: tuple[RandomForestClassificationModel, ...]
     labels: tuple[str, ...]
     version: int | None = None
 
-    @property
-    def forest(self) -> RandomForestClassificationModel:
-        return self.pipeline.stages[-1]
-
     def encode(self, flows: DataFrame) -> DataFrame:
         """Add the ``features`` vector that the forest sees."""
-        return PipelineModel(self.pipeline.stages[:-1]).transform(flows).select(*flows.columns, "features")
+        return self.encoder.transform(flows).select(*flows.columns, "features")
 
     def score(self, flows: DataFrame) -> DataFrame:
         """Classify a batch or stream of flows that have every numeric feature.
@@ -72,20 +73,22 @@ class ThreatModel:
         Adds ``label_index``, its ``threat_label``, that class's probability as ``confidence``, and
         the probability of anything but normal traffic as ``harm_score``.
         """
-        # Every output derives from one walk through the trees, however it is filtered later.
-        probabilities = evaluated_once(vector_to_array(F.col("probability")))
-        confidence = F.array_max("_probabilities")
-        label_index = (F.array_position("_probabilities", confidence) - 1).cast("int")
-        normal = F.get("_probabilities", self.labels.index(NORMAL)) if NORMAL in self.labels else F.lit(0.0)
+        by_grove = (F.unwrap_udt(grove.getRawPredictionCol())["values"] for grove in self.groves)
+        votes = functools.reduce(lambda some, more: F.zip_with(some, more, lambda a, b: a + b), by_grove)
+        label_index, all_votes = position_of_max(F.col("_votes")), F.col("_all_votes")
+        normal_votes = F.get("_votes", self.labels.index(NORMAL)) if NORMAL in self.labels else F.lit(0.0)
         return (
-            self.pipeline.transform(flows)
-            .withColumn("_probabilities", probabilities)
+            PipelineModel([self.encoder, *self.groves])
+            .transform(flows)
+            # Every output derives from one walk through the trees, however it is filtered later.
+            .withColumn("_votes", evaluated_once(votes))
+            .withColumn("_all_votes", array_sum(F.col("_votes")))
             .select(
                 *flows.columns,
                 label_index.alias("label_index"),
                 F.coalesce(text_at(self.labels, label_index), F.lit(UNKNOWN)).alias("threat_label"),
-                confidence.alias("confidence"),
-                (1 - normal).alias("harm_score"),
+                (F.array_max("_votes") / all_votes).alias("confidence"),
+                (1 - normal_votes / all_votes).alias("harm_score"),
             )
         )
 
@@ -96,7 +99,8 @@ class ThreatModel:
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Rank the features by their share of the forest's decrease in Gini impurity."""
-        shares = zip(FEATURES, self.forest.featureImportances.toArray().tolist(), strict=True)
+        weights = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        shares = zip(FEATURES, (weights / (weights.sum() or 1)).tolist(), strict=True)
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
         return small_table(spark, rows, {"feature_name": "string", "importance": "double", "position": "int"})
@@ -119,25 +123,26 @@ def fit_each(flows: DataFrame, candidates: Sequence[ForestParams]) -> list[Threa
     if not rows:
         raise ValueError("No training flow has every numeric feature.")
     tasks = max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
-    groves = min(math.ceil(cores / tasks), MAX_GROVES)
+    side_by_side = min(math.ceil(cores / tasks), MAX_GROVES)
 
     capacity = min(params.max_bins for params in candidates) - 1
     vocabulary = commonest(flows, [*CATEGORICAL_FEATURES, "attack_cat"], capacity)
     labels = vocabulary.pop("attack_cat")
     indexer = _indexer(vocabulary)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indexer.getOutputCols()], outputCol="features")
-    encoded = PipelineModel([indexer, assembler, _indexer({"attack_cat": labels})]).transform(
-        _in_fixed_order(complete, tasks)
-    )
-
-    def largest_like(params: ForestParams) -> ForestParams:
-        alike = (other for other in candidates if dataclasses.replace(other, num_trees=params.num_trees) == params)
-        return max(alike, key=lambda other: other.num_trees)
+    encoder = PipelineModel([indexer, assembler])
+    encoded = _indexer({"attack_cat": labels}).transform(encoder.transform(_in_fixed_order(complete, tasks)))
 
+    sizes_by_shape: dict[ForestParams, set[int]] = {}
+    for params in candidates:
+        sizes_by_shape.setdefault(_shape(params), set()).add(params.num_trees)
     with cached(encoded.select("features", "attack_cat_index")) as examples:
-        grown = {params: _grow(examples, params, groves) for params in set(map(largest_like, candidates))}
-    forests = (_as_one_forest(grown[largest_like(params)], params.num_trees) for params in candidates)
-    return [ThreatModel(PipelineModel([indexer, assembler, forest]), tuple(labels)) for forest in forests]
+        grown = {shape: _grow(examples, shape, sizes, side_by_side) for shape, sizes in sizes_by_shape.items()}
+    return [ThreatModel(encoder, grown[_shape(params)][params.num_trees], tuple(labels)) for params in candidates]
+
+
+def _shape(params: ForestParams) -> ForestParams:
+    return dataclasses.replace(params, num_trees=0)
 
 
 def _indexer(values_by_column: dict[str, list[str]]) -> StringIndexerModel:
@@ -163,42 +168,26 @@ def _in_fixed_order(flows: DataFrame, tasks: int) -> DataFrame:
     return flows.selectExpr(*clamped).repartition(tasks).sortWithinPartitions(F.xxhash64(*columns))
 
 
-def _grow(examples: DataFrame, params: ForestParams, groves: int) -> list[RandomForestClassificationModel]:
-    """Grow a forest's trees in groves, side by side.
-
-    Trees are independent of each other. So when the rows fill too few tasks to keep the cluster
-    busy, the trees are divided among the cores instead. A large training set makes one grove.
-    """
-    groves = min(groves, params.num_trees)
+def _grow(
+    examples: DataFrame, shape: ForestParams, sizes: set[int], side_by_side: int
+) -> dict[int, tuple[RandomForestClassificationModel, ...]]:
+    """Grow the largest forest in groves, and return the first groves that make up each size."""
+    even_ends = (math.ceil(max(sizes) * grove / side_by_side) for grove in range(1, side_by_side))
+    ends = sorted({*sizes, *even_ends})
     classifiers = [
         RandomForestClassifier(
             labelCol="attack_cat_index",
-            numTrees=len(range(grove, params.num_trees, groves)),
-            maxDepth=params.max_depth,
-            maxBins=params.max_bins,
-            seed=params.seed + grove,
-            maxMemoryInMB=max(params.histogram_megabytes // groves, 1),
+            rawPredictionCol=f"_votes_from_tree_{first_tree}",
+            probabilityCol="",
+            predictionCol="",
+            numTrees=end - first_tree,
+            maxDepth=shape.max_depth,
+            maxBins=shape.max_bins,
+            featureSubsetStrategy="sqrt",
+            seed=shape.seed + first_tree,
+            maxMemoryInMB=max(shape.histogram_megabytes // side_by_side, 1),
         )
-        for grove in range(groves)
+        for first_tree, end in itertools.pairwise([0, *ends])
     ]
-    fit_grove = inheritable_thread_target(examples.sparkSession)(lambda classifier: classifier.fit(examples))
-    with ThreadPoolExecutor(groves) as pool:
-        return list(pool.map(fit_grove, classifiers))
-
-
-def _as_one_forest(
-    groves: Sequence[RandomForestClassificationModel], num_trees: int
-) -> RandomForestClassificationModel:
-    """Put the first trees of some groves together as an ordinary MLlib forest."""
-    first = groves[0]
-    if first.getNumTrees == num_trees:
-        return first
-    context = SparkSession.active().sparkContext
-    java = context._jvm.org.apache.spark.ml.classification
-    trees = context._gateway.new_array(java.DecisionTreeClassificationModel, num_trees)
-    trees[:] = [tree for grove in groves for tree in grove._java_obj.trees()][:num_trees]
-    joined = java.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses)
-    forest = first._copyValues(RandomForestClassificationModel(joined))
-    forest.set(forest.numTrees, num_trees)
-    forest._transfer_params_to_java()
-    return forest
+    groves = in_parallel(examples.sparkSession, lambda classifier: classifier.fit(examples), classifiers)
+    return {size: tuple(groves[: ends.index(size) + 1]) for size in sizes}

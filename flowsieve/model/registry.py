@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from flowsieve.model.forest import ThreatModel
+from flowsieve.session import in_parallel
 from flowsieve.sources.files import Folder, read_file, write_file
 
 
@@ -39,7 +41,8 @@ class ModelRegistry:
     def save(self, model: ThreatModel) -> int:
         """Make this the current model, and return its version number."""
         name = f"model-{uuid.uuid4().hex}"
-        model.pipeline.save(self.folder / f"{name}/pipeline")
+        parts = {"encoder": model.encoder} | {f"groves/{at:03d}": grove for at, grove in enumerate(model.groves)}
+        in_parallel(self.spark, lambda part: parts[part].save(self.folder / f"{name}/{part}"), list(parts))
         save_labels(self.spark, self.folder / f"{name}/labels.json", model.labels)
         version = self.folder.latest_version()[0] + 1
         self.folder.publish_version(version, name)
@@ -49,5 +52,8 @@ class ModelRegistry:
         version, name = self.folder.latest_version()
         if name is None:
             raise FileNotFoundError(f"There is no model at {self.folder.path}. Train one first.")
-        pipeline = PipelineModel.load(self.folder / f"{name}/pipeline")
-        return ThreatModel(pipeline, load_labels(self.spark, self.folder / f"{name}/labels.json"), version)
+        groves = (f"groves/{grove}" for grove in self.folder.names(f"{name}/groves"))
+        kinds = {"encoder": PipelineModel} | dict.fromkeys(groves, RandomForestClassificationModel)
+        parts = in_parallel(self.spark, lambda part: kinds[part].load(self.folder / f"{name}/{part}"), list(kinds))
+        labels = load_labels(self.spark, self.folder / f"{name}/labels.json")
+        return ThreatModel(parts[0], tuple(parts[1:]), labels, version)

@@ -34,8 +34,11 @@ def with_verdict(predictions: DataFrame, label_map: DataFrame) -> DataFrame:
 
 
 def label_arrivals(predictions: DataFrame, label_map: DataFrame) -> DataFrame:
-    """Give each arrival its verdict once, however often a replayed batch repeated it."""
-    return with_verdict(predictions.dropDuplicates(["arrival_no"]), label_map)
+    """Give each arrival its verdict once, however often a replayed batch repeated it.
+
+    Replays are exact copies. Dropping them as whole rows lets a later filter reach the scan.
+    """
+    return with_verdict(predictions.distinct(), label_map)
 
 
 def arrival_order() -> Column:

@@ -27,15 +27,6 @@ DEFAULTS = dict.fromkeys(BASIC_MEASURES, 0) | {
 }
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Deal messages to all cores before they are scored, unless they already come in many splits.
-
-    Scoring a message costs far more than moving it, and a topic may have only a few partitions.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages if messages.rdd.getNumPartitions() > cores else messages.repartition(cores, *MESSAGE_ID)
-
-
 def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
     """Add ``ingestion_time`` and the given JSON fields to each message. No message is dropped."""
     decoded = evaluated_once(decode_flow(F.col("msg_value"), fields))

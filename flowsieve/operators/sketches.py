@@ -32,12 +32,12 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = lanes.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total"
+    # Without a key to group by, Spark would try to merge an empty partition, and fail.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
     )
     return (
-        merged.where(F.col("total") > 0)
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
         .toDF(column, "estimate", "total")
         .where(F.col("estimate") >= 0.75 * share * F.col("total"))
     )

@@ -4,3 +4,37 @@ A query that runs a writing job does so in a fresh workspace under ``spark.check
 never changes its input. Where plain SQL can state a query's result, a ``*_SQL`` constant beside
 it does so in DuckDB's dialect, and the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+SUBJECTS = (
+    "captures",
+    "messages",
+    "stores",
+    "rollups",
+    "dashboards",
+    "alerts",
+    "evaluation",
+    "features",
+    "models",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by its name: the public functions of the modules in ``SUBJECTS``."""
+    modules = (importlib.import_module(f"{__name__}.{subject}") for subject in SUBJECTS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -14,6 +14,7 @@ from flowsieve.jobs.publishing import publish, publish_passes
 from flowsieve.operators.captures import infer_types
 from flowsieve.operators.messages import decode
 from flowsieve.plans import common_sql as sql
+from flowsieve.plans.common import lines_to_parse
 from flowsieve.schemas import FLOW, LINE_ID
 from flowsieve.sources.inputs import read_table
 from flowsieve.sources.topics import Topic
@@ -26,7 +27,7 @@ REPLAY_TIMES = tuple(
 def load_flow_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line after loading: a typed flow, or the status with which it was quarantined."""
     captures = Deployment.scratch(spark).captures
-    load_captures(read_table(spark, data_dir, "flow_csv_lines"), captures)
+    load_captures(lines_to_parse(spark, data_dir), captures)
     return captures.read().drop("line_text")
 
 
@@ -76,7 +77,7 @@ def _published(topic: Topic, fields: Sequence[str]) -> DataFrame:
 def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after every good capture line was published to it, with fields decoded again."""
     topic = Deployment.scratch(spark).topic
-    publish(read_table(spark, data_dir, "flow_csv_lines"), topic)
+    publish(lines_to_parse(spark, data_dir), topic)
     fields = ["log_id", "id", "dur", "proto", "service", "dpkts", "sbytes", "attack_cat"]
     return _published(topic, fields).select(*LINE_ID, "msg_key", "msg_value", *fields)
 
@@ -86,7 +87,7 @@ def publish_replay_loop(
 ) -> DataFrame:
     """The topic after the captures were published in several passes, each with keys of its own."""
     topic = Deployment.scratch(spark).topic
-    publish_passes(read_table(spark, data_dir, "flow_csv_lines"), topic, pass_times)
+    publish_passes(lines_to_parse(spark, data_dir), topic, pass_times)
     fields = ["log_id", "producer_timestamp", "id", "proto", "sbytes"]
     pass_no = F.col("msg_headers")["pass_no"].cast("int").alias("pass_no")
     return _published(topic, fields).select(pass_no, *LINE_ID, "msg_key", *fields)

@@ -7,15 +7,24 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.deployment import Deployment
+from flowsieve.operators.balance import spread
 from flowsieve.operators.labeling import label_arrivals
 from flowsieve.operators.messages import decode
-from flowsieve.schemas import MESSAGE_FIELDS
+from flowsieve.schemas import LINE_ID, MESSAGE_FIELDS, MESSAGE_ID
 from flowsieve.sources.inputs import read_table, table_path
 from flowsieve.sources.stores import HarmfulStore, NormalStore
 
 
+def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "flow_csv_lines"), LINE_ID)
+
+
+def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "flow_messages"), MESSAGE_ID)
+
+
 def decoded_messages(spark: SparkSession, data_dir: str, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
-    return decode(read_table(spark, data_dir, "flow_messages"), fields)
+    return decode(messages_to_parse(spark, data_dir), fields)
 
 
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

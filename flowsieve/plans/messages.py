@@ -11,7 +11,7 @@ from flowsieve.operators import topic_health
 from flowsieve.operators.messages import clean, recover
 from flowsieve.operators.sketches import frequent_values
 from flowsieve.plans import common_sql as sql
-from flowsieve.plans.common import decoded_messages
+from flowsieve.plans.common import decoded_messages, messages_to_parse
 from flowsieve.schemas import MESSAGE, MESSAGE_FIELDS, MESSAGE_ID, NUMERIC_FEATURES, REQUIRED_FEATURES
 from flowsieve.sources.inputs import read_stored_flows, read_table
 
@@ -38,7 +38,7 @@ CLEAN_FLOW_MESSAGES_SQL = f"WITH {sql.DECODED} SELECT * FROM cleaned"
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of messages that get no verdict, with the reason for each."""
     quarantine = Deployment.scratch(spark).quarantine
-    quarantine_messages(read_table(spark, data_dir, "flow_messages"), quarantine)
+    quarantine_messages(messages_to_parse(spark, data_dir), quarantine)
     return quarantine.read()
 
 
@@ -79,7 +79,7 @@ RECOVER_UNSCORABLE_FLOWS_SQL = f"""
 
 def message_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per schema field, how often it is absent, null, mistyped, NaN or valid."""
-    return topic_health.field_quality(read_table(spark, data_dir, "flow_messages"))
+    return topic_health.field_quality(messages_to_parse(spark, data_dir))
 
 
 MESSAGE_FIELD_QUALITY_SQL = f"WITH {sql.DECODED}" + " UNION ALL ".join(
@@ -97,7 +97,7 @@ MESSAGE_FIELD_QUALITY_SQL = f"WITH {sql.DECODED}" + " UNION ALL ".join(
 
 def unknown_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that publishers send and the flow schema drops."""
-    return topic_health.unknown_fields(read_table(spark, data_dir, "flow_messages"))
+    return topic_health.unknown_fields(messages_to_parse(spark, data_dir))
 
 
 UNKNOWN_MESSAGE_FIELDS_SQL = f"""

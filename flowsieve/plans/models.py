@@ -16,9 +16,10 @@ from flowsieve.model.explain import with_reasons
 from flowsieve.model.forest import fit
 from flowsieve.model.novelty import with_novelty
 from flowsieve.model.split import TRAIN, part, with_split
-from flowsieve.operators.messages import decode, scorable, spread
+from flowsieve.operators.balance import spread
+from flowsieve.operators.messages import scorable
 from flowsieve.operators.ranking import with_position
-from flowsieve.plans.common import decoded_messages
+from flowsieve.plans.common import decoded_messages, lines_to_parse
 from flowsieve.schemas import MESSAGE_ID
 from flowsieve.session import checkpoint, small_table
 from flowsieve.sources.inputs import read_table
@@ -28,20 +29,20 @@ _QUALITY = {"accuracy": "double", "weighted_f1": "double"}
 
 def train_threat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the captures and save the model; one row of counts and held-out quality."""
-    report = train(read_table(spark, data_dir, "flow_csv_lines"), Deployment.scratch(spark).models)
+    report = train(lines_to_parse(spark, data_dir), Deployment.scratch(spark).models)
     return small_table(spark, [report], dict.fromkeys(report._fields, "bigint") | _QUALITY)
 
 
 def end_to_end_bring_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, start the classifier and publish the captures; one row that accounts for every flow."""
-    report = bring_up(Deployment.scratch(spark), read_table(spark, data_dir, "flow_csv_lines"))
+    report = bring_up(Deployment.scratch(spark), lines_to_parse(spark, data_dir))
     return small_table(spark, [report], dict.fromkeys(report._fields, "bigint"))
 
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict for every complete labelled flow, from a forest that never saw the test rows."""
     flows = with_split(read_table(spark, data_dir, "labeled_flows").where(is_complete()))
-    verdicts = fit(part(flows, TRAIN)).score(flows)
+    verdicts = fit(part(flows, TRAIN)).score(spread(flows))
     return verdicts.selectExpr(
         "id", "proto", "sbytes", "attack_cat", "split_name", "threat_label AS predicted_label"
     )
@@ -70,7 +71,7 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_alert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message judged high-severity, the five features that spoke most for that verdict."""
     model = fit(read_table(spark, data_dir, "labeled_flows"))
-    verdicts = model.score(scorable(decode(spread(read_table(spark, data_dir, "flow_messages")))))
+    verdicts = model.score(scorable(decoded_messages(spark, data_dir)))
     alerts = verdicts.where(severity_of(F.col("threat_label")) == ALERT_SEVERITY)
     return with_reasons(alerts, model).select(
         *MESSAGE_ID,

@@ -13,6 +13,7 @@ from flowsieve.functions.times import epoch_micros, time_literal
 from flowsieve.model.forest import fit
 from flowsieve.operators.captures import good_flows
 from flowsieve.plans import common_sql as sql
+from flowsieve.plans.common import lines_to_parse
 from flowsieve.schemas import MESSAGE_ID
 from flowsieve.session import checkpoint
 from flowsieve.sources.inputs import read_table, stream_table
@@ -55,7 +56,7 @@ def retrain_and_restart_stream(
     is_early = F.col("msg_time") < time_literal(switch_at)
     eras = [
         (read_table(spark, data_dir, "labeled_flows"), messages.where(is_early)),
-        (checkpoint(good_flows(read_table(spark, data_dir, "flow_csv_lines"))), messages.where(~is_early)),
+        (checkpoint(good_flows(lines_to_parse(spark, data_dir))), messages.where(~is_early)),
     ]
 
     site = Deployment.scratch(spark)

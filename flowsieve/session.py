@@ -5,16 +5,22 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schemas import Schema, ddl
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -71,6 +77,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run a few independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [action.result() for action in running]
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: Schema) -> DataFrame:
     """Turn a job's few result rows into a DataFrame that needs no Python worker to be read."""
     columns = {name: [row[at] for row in rows] for at, name in enumerate(schema)}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.schemas import ROLLUP, ROLLUP_KEY, ROLLUP_TEXT_LENGTH, conform
-from flowsieve.sources.tables import KeyedTable
+from flowsieve.sources.tables import KeyedTable, Snapshot
 
 _TEXT = f"VARCHAR({ROLLUP_TEXT_LENGTH})"
 _SQL_TYPES = {"timestamp_ntz": "TIMESTAMP", "string": _TEXT, "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
@@ -37,11 +37,13 @@ class RollupTable(Protocol):
 
 
 class ParquetRollupTable(KeyedTable):
+    """The table as Parquet, for dashboards that query Spark."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, ROLLUP, ROLLUP_KEY)
 
-    def read(self) -> DataFrame:
-        return super().read().where(F.col("total_events") > 0)
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        return super().read(snapshot).where(F.col("total_events") > 0)
 
 
 @dataclass(frozen=True)

@@ -165,10 +165,13 @@ class BatchTable:
         self._publish(before, before.base, [*before.folded, write])
         return count
 
-    def obsolete_paths(self) -> list[str]:
-        """List what no new reader needs. Expire a path only once it is older than any running job."""
+    def obsolete_paths(self, still_read: Collection[str] = ()) -> list[str]:
+        """List what no new reader needs, sparing the writes in ``still_read``.
+
+        Expire a path only once it is older than any running job and any batch that awaits a replay.
+        """
         now = self.snapshot()
-        unused = {f"data/{name}" for name in self.folder.names("data")} - now.writes
+        unused = {f"data/{name}" for name in self.folder.names("data")} - now.writes - set(still_read)
         covered = {write.removeprefix(_WRITE) for write in now.covered}
         markers = (name for name in self.folder.names("batches") if name.rpartition("@")[2] in covered)
         return [self.folder / name for name in (*sorted(unused), *(f"batches/{name}" for name in markers))]

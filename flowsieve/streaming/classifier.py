@@ -11,8 +11,9 @@ from flowsieve.functions.expressions import evaluated_once
 from flowsieve.functions.flows import is_scorable
 from flowsieve.functions.verdicts import verdict_columns
 from flowsieve.jobs.routing import route_batch
+from flowsieve.operators.balance import spread
 from flowsieve.operators.labeling import arrival_order, message_order, with_verdict
-from flowsieve.operators.messages import decode, scorable, spread, unscorable
+from flowsieve.operators.messages import decode, scorable, unscorable
 from flowsieve.schemas import MESSAGE_ID, STORED_FLOW
 from flowsieve.sources.tables import VERSION
 from flowsieve.streaming.runner import StreamRun
@@ -31,7 +32,7 @@ def start_classifier(site: Deployment, messages: DataFrame, run: StreamRun) -> S
     def decoded(batch: DataFrame) -> DataFrame:
         # Only the quarantine needs the raw text, so the cached batch does without it for the rest.
         text_if_needed = evaluated_once(F.when(~is_scorable(), F.col("msg_value")))
-        return decode(spread(batch)).withColumn("msg_value", text_if_needed)
+        return decode(spread(batch, MESSAGE_ID)).withColumn("msg_value", text_if_needed)
 
     def classify(flows: DataFrame, batch: str) -> None:
         scored, set_aside = flows.agg(F.count_if(is_scorable()), F.count_if(~is_scorable())).first()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.functions.expressions import array_sum
 from flowsieve.functions.times import as_utc
 from flowsieve.operators.ranking import with_running_total
 from flowsieve.sources.files import Folder
@@ -80,8 +81,7 @@ class ProgressLog:
 
 def _offset_sum(name: str) -> Column:
     by_partition = F.map_values(F.from_json(F.get("sources", 0)[name], _KAFKA_OFFSETS))
-    offsets = F.flatten(F.transform(by_partition, F.map_values))
-    return F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, offset: total + offset)
+    return array_sum(F.flatten(F.transform(by_partition, F.map_values)), "bigint")
 
 
 def _with_backlog(batches: DataFrame, arrivals: DataFrame) -> DataFrame:
