@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 from argparse import Namespace
 from datetime import datetime, timezone
 
@@ -20,6 +21,7 @@ from flowsieve.session import checkpoint
 from flowsieve.sources.captures import read_capture_lines
 from flowsieve.sources.files import read_file
 from flowsieve.sources.inputs import read_table
+from flowsieve.sources.stores import SearchIndex
 
 commands = Commands()
 
@@ -140,6 +142,28 @@ def index(site: Deployment, args: Namespace) -> None:
     print(indexing.sync_index(site))
 
 
+@commands.add("index-mapping")
+def index_mapping(site: Deployment, args: Namespace) -> None:
+    """Print the mapping with which to create the search index."""
+    print(json.dumps(SearchIndex.mapping(), indent=2))
+
+
+@commands.add(
+    "adopt",
+    option("--normal", "Parquet folder of flows judged normal; it is read in place"),
+    option("--harmful", "Parquet folder of harmful flows, one per log id; it is read in place"),
+    switch("--from-index", "copy the harmful flows from the search index"),
+)
+def adopt(site: Deployment, args: Namespace) -> None:
+    """Start new stores from the flows that another system has kept."""
+    if args.normal:
+        site.normal.adopt(args.normal)
+    if args.harmful:
+        site.harmful.adopt(args.harmful)
+    if args.from_index:
+        print(f"Copied {indexing.import_index(site)} documents.")
+
+
 @commands.add("regrade")
 def regrade(site: Deployment, args: Namespace) -> None:
     """Apply the current severity rule to the harmful store."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,11 +18,26 @@ def evaluated_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def evaluated_apart(value: Column) -> Column:
+    """Like ``evaluated_once``, for an expression with a part for each of dozens of fields.
+
+    Fused with its stage it would make a method too long for the JVM to compile, which slows down
+    the whole stage. Spark leaves the body of a lambda out of that method.
+    """
+    return F.explode_outer(F.transform(F.array(F.lit(0)), lambda _: value))
+
+
 def text_at(texts: Iterable[str], index: Column) -> Column:
     """Pick a constant text by its position from 0; null beyond the list."""
     return F.get(F.lit(list(texts)).cast("array<string>"), index)
 
 
+def looked_up(constants: Mapping[object, object], key: Column, map_type: str) -> Column:
+    """Pick a constant by its key; null if there is none."""
+    entries = F.create_map(*(F.lit(part) for entry in constants.items() for part in entry))
+    return F.try_element_at(entries.cast(map_type), key)
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row."""
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

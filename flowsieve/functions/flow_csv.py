@@ -7,6 +7,8 @@ and typed here.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +16,13 @@ TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
-_DIGITS = r"\A[+-]?\d++\z"
-_INTEGER = r"\A[+-]?\d++(?:\.0)?\z"
-_DOUBLE = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
+_DIGITS = r"[+-]?\d++"
+_INTEGER = rf"{_DIGITS}(?:\.0)?"
+_DOUBLE = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN"
+
+
+def _is(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def split_fields(line: Column) -> Column:
@@ -27,16 +33,23 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
+    return F.when(_is(field, _QUOTED), inner).otherwise(field)
+
+
+def is_well_formed(line: Column, kinds: Iterable[str]) -> Column:
+    """Whether a line has one field per type, each empty or written as that type. One pass tests all."""
+
+    def field_and_comma(kind: str) -> str:
+        number = _DOUBLE if kind == "double" else _INTEGER
+        return _FIELD_AND_COMMA if kind == "string" else f'(?:{number}|"(?:{number})?"|),'
+
+    return _is(F.concat(line, F.lit(",")), "".join(f"(?>{field_and_comma(kind)})" for kind in kinds))
 
 
-def typed_field(field: Column, kind: str) -> Column:
-    """Read a field as the given type; null if it is empty, malformed or out of range."""
-    if kind == "string":
-        return F.when(field != "", field)
-    if kind == "double":
-        return F.when(field.rlike(_DOUBLE), field.try_cast(kind))
-    return F.when(field.rlike(_INTEGER), F.substring_index(field, ".", 1).try_cast(kind))
+def typed_field(field: str, kind: str) -> Column:
+    """Read a field of a well-formed line as the given type; null if it is empty or out of range."""
+    text = f"substring_index({field}, '.', 1)" if kind in ("int", "bigint") else field
+    return F.expr(f"if({field} = '', NULL, try_cast({text} AS {kind}))")
 
 
 def narrowest_type(field: Column) -> Column:
@@ -48,7 +61,7 @@ def narrowest_type(field: Column) -> Column:
         .otherwise(TYPES_BY_WIDTH.index("double"))
     )
     return (
-        F.when(field.rlike(_DIGITS), width_of_digits)
-        .when(field.rlike(_DOUBLE), TYPES_BY_WIDTH.index("double"))
+        F.when(_is(field, _DIGITS), width_of_digits)
+        .when(_is(field, _DOUBLE), TYPES_BY_WIDTH.index("double"))
         .when(field != "", TYPES_BY_WIDTH.index("string"))
     )

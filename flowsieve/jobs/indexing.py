@@ -12,7 +12,7 @@ from flowsieve.deployment import Deployment
 from flowsieve.operators.labeling import arrival_order, with_mapping_status
 from flowsieve.schemas import ARRIVAL, OK, STORED_FLOW, conform
 from flowsieve.session import checkpoint
-from flowsieve.sources.tables import VERSION, Snapshot
+from flowsieve.sources.tables import VERSION, Snapshot, oldest_version
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,11 @@ def sync_index(site: Deployment) -> IndexReport:
     return report
 
 
+def import_index(site: Deployment) -> int:
+    """Copy the index's documents into the harmful store, where they yield to any classified flow."""
+    return site.harmful.upsert(site.documents.read(), oldest_version())
+
+
 def _index_fitting(site: Deployment, checked: DataFrame, version: Column) -> None:
     fitting = checked.where(F.col("status") == OK)
     site.documents.upsert(fitting.withColumn("producer_timestamp", F.col("producer_time")), version)

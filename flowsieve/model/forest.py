@@ -29,7 +29,7 @@ from flowsieve.operators.evaluation import overall_metrics
 from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES
 from flowsieve.session import cached, in_parallel, small_table
 
-MIN_ROWS_PER_TASK = 1 << 16
+MIN_ROWS_PER_TASK = 1 << 17
 # No more than an executor can cache, and quickly recompute if another one is lost.
 MAX_ROWS_PER_TASK = 1 << 21
 MAX_GROVES = 10

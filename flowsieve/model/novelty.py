@@ -7,16 +7,17 @@ and a flow is measured against the nearest one. No label is used.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import evaluated_once, text_at
-from flowsieve.functions.flows import finite, is_complete
+from flowsieve.functions.expressions import array_sum, evaluated_once, position_of_max, text_at
+from flowsieve.functions.flows import finite, is_complete, numeric_features
 from flowsieve.model.clusters import fit_centres
 from flowsieve.operators.categories import index_categories, with_category_indices
-from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from flowsieve.session import checkpoint
+from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES
+from flowsieve.session import cached, checkpoint
 
 # Added to each prototype's variance, so that a feature that is constant there cannot dominate.
 VARIANCE_FLOOR = 0.05
@@ -33,63 +34,63 @@ def with_novelty(live: DataFrame, training: DataFrame, prototypes: int = 64, see
     """
     complete = training.where(is_complete())
     point = _standardized_point(complete)
-    known_points = complete.select(_zero_for_missing(point).alias("point"))
-    model = fit_centres(known_points, prototypes, seed, tolerance=0.05)
-    if model is None:
-        raise ValueError("No training flow has every numeric feature.")
-
-    axes = range(len(NUMERIC_FEATURES))
-    spreads = (
-        model.transform(known_points.withColumn("features", array_to_vector(F.col("point"))))
-        .select("cluster_id", F.posexplode("point").alias("axis", "value"))
-        .groupBy("cluster_id", "axis")
-        .agg(F.avg("value").alias("mean"), (F.var_pop("value") + VARIANCE_FLOOR).alias("variance"))
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean", "variance"))).alias("usual"))
-    )
-    numeric = (
-        F.expr(f"coalesce(pow(point[{axis}] - usual[{axis}].mean, 2) / usual[{axis}].variance, 0)")
-        for axis in axes
-    )
-    categorical = (
+    with cached(complete.select(_zero_for_missing(point).alias("point"))) as known_points:
+        model = fit_centres(known_points, prototypes, seed, tolerance=0.05)
+        if model is None:
+            raise ValueError("No training flow has every numeric feature.")
+        profiles = checkpoint(_profiles(_with_prototype(known_points, model)))
+
+    def squared_deviation(value: Column, usual: Column) -> Column:
+        return F.coalesce((value - usual["mean"]) ** 2 / usual["variance"], F.lit(0.0))
+
+    unseen = (
         F.expr(f"if({name} IS NOT NULL AND {name}_index IS NULL, {UNSEEN_DEVIATION**2}D, 0)")
         for name in CATEGORICAL_FEATURES
     )
-    located = (
+    squares = F.concat(F.zip_with("point", "usual", squared_deviation), F.array(*unseen))
+    return (
         with_category_indices(live, checkpoint(index_categories(training)))
         .withColumn("point", evaluated_once(point))
-        .withColumn("features", array_to_vector(_zero_for_missing(F.col("point"))))
-    )
-    squares = F.col("squares")
-    mean_square = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / len(FEATURES)
-    oddest = (F.array_position(squares, F.array_max(squares)) - 1).cast("int")
-    return (
-        model.transform(located)
+        .transform(_with_prototype, model)
         # One row per prototype.
-        .join(F.broadcast(checkpoint(spreads)), "cluster_id", "left")
-        .withColumn("squares", F.array(*numeric, *categorical))
+        .join(F.broadcast(profiles), "cluster_id", "left")
+        .withColumn("squares", evaluated_once(squares))
         .select(
             *live.columns,
-            F.sqrt(mean_square).alias("novelty_score"),
-            text_at(FEATURES, oddest).alias("oddest_feature"),
+            F.sqrt(array_sum(F.col("squares")) / len(FEATURES)).alias("novelty_score"),
+            text_at(FEATURES, position_of_max(F.col("squares"))).alias("oddest_feature"),
         )
     )
 
 
 def _standardized_point(training: DataFrame) -> Column:
     """The numeric features on a signed log scale, as deviations from the training mean."""
-    values = [finite(F.col(name)) for name in NUMERIC_FEATURES]
-    logs = [F.signum(value) * F.log1p(F.abs(value)) for value in values]
+    logs = F.transform(numeric_features(), lambda value: F.signum(finite(value)) * F.log(F.abs(value) + 1))
     scales = (
-        training.select(F.posexplode(F.array(*logs)).alias("axis", "value"))
+        training.select(F.posexplode_outer(logs).alias("axis", "value"))
         .groupBy("axis")
         # Rounding hides the order in which tasks happened to add up their values.
         .agg(F.round(F.avg("value"), 6), F.round(F.stddev_pop("value"), 6))
     )
-    by_axis = {axis: (mean or 0, deviation or 1) for axis, mean, deviation in scales.collect()}
-    centred = ((log, *by_axis.get(axis, (0, 1))) for axis, log in enumerate(logs))
-    return F.array(*((log - mean) / deviation for log, mean, deviation in centred))
+    by_axis = [[mean or 0.0, deviation or 1.0] for _, mean, deviation in sorted(scales.collect())]
+    constants = F.lit(by_axis).cast("array<array<double>>")
+    return F.zip_with(logs, constants, lambda value, scale: (value - scale[0]) / scale[1])
 
 
 def _zero_for_missing(point: Column) -> Column:
     return F.transform(point, lambda value: F.coalesce(value, F.lit(0.0)))
+
+
+def _with_prototype(points: DataFrame, model: KMeansModel) -> DataFrame:
+    return model.transform(points.withColumn("features", array_to_vector(_zero_for_missing(F.col("point")))))
+
+
+def _profiles(points: DataFrame) -> DataFrame:
+    """Per prototype, what is ``usual``: the mean and variance of its points along each axis."""
+    return (
+        points.select("cluster_id", F.posexplode("point").alias("axis", "value"))
+        .groupBy("cluster_id", "axis")
+        .agg(F.avg("value").alias("mean"), (F.var_pop("value") + VARIANCE_FLOOR).alias("variance"))
+        .groupBy("cluster_id")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean", "variance"))).alias("usual"))
+    )

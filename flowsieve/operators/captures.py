@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import evaluated_once, text_at
-from flowsieve.functions.flow_csv import TYPES_BY_WIDTH, narrowest_type, split_fields, typed_field
+from flowsieve.functions.expressions import evaluated_apart, evaluated_once, text_at
+from flowsieve.functions.flow_csv import TYPES_BY_WIDTH, is_well_formed, narrowest_type, split_fields, typed_field
 from flowsieve.functions.flow_json import encode_flow
 from flowsieve.functions.times import in_utc
 from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.operators.ranking import block_of, with_position
-from flowsieve.schemas import CAPTURE_LINE, FLOW, LINE_ID, OK
+from flowsieve.schemas import CAPTURE_LINE, FLOW, LINE_ID, OK, names_of_type
 
 
 def _split_data_lines(lines: DataFrame) -> DataFrame:
@@ -27,20 +27,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``field_count`` for a line of the wrong length, ``bad_number`` if a numeric field
     holds something else, and otherwise ``ok``. Only then are the flow columns filled.
     """
-    typed = F.struct(
-        *(
-            typed_field(F.expr(f"fields[{at}]"), kind).alias(name)
-            for at, (name, kind) in enumerate(FLOW.items())
-        )
+    typed = F.struct(*(typed_field(f"fields[{at}]", FLOW[name]).alias(name) for at, name in enumerate(FLOW)))
+    integers = names_of_type(FLOW, "int", "bigint")
+    out_of_range = F.expr(
+        " OR ".join(f"flow.{name} IS NULL AND fields[{at}] != ''" for at, name in enumerate(FLOW) if name in integers)
     )
-    lost_a_value = F.expr(
-        " OR ".join(f"flow.{name} IS NULL AND fields[{at}] != ''" for at, name in enumerate(FLOW))
+    status = (
+        F.when(F.size("fields") != len(FLOW), "field_count")
+        .when(F.col("flow").isNull() | out_of_range, "bad_number")
+        .otherwise(OK)
     )
-    status = F.when(F.col("flow").isNull(), "field_count").when(lost_a_value, "bad_number").otherwise(OK)
     return (
         _split_data_lines(lines)
-        .withColumn("flow", evaluated_once(F.when(F.size("fields") == len(FLOW), typed)))
-        .withColumn("status", evaluated_once(status))
+        .withColumn("flow", evaluated_apart(F.when(is_well_formed(F.col("line_text"), FLOW.values()), typed)))
+        .withColumn("status", evaluated_apart(status))
         .select(*CAPTURE_LINE, "status", F.inline_outer(F.when(F.col("status") == OK, F.array("flow"))))
     )
 

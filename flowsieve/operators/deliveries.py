@@ -84,6 +84,23 @@ def delivery_history(attempts: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(attempts: DataFrame) -> DataFrame:
+    """Count per day and cause the failed attempts, and the log ids whose alert they held up.
+
+    An error names its cause in a headline, which a trace of that one attempt may follow. The latest
+    error of each cause is given in full.
+    """
+    cause = F.substring_index("error_text", "\n", 1).alias("cause")
+    failures = attempts.where(~is_delivery()).distinct()
+    return failures.groupBy(F.col("attempted_at").cast("date").alias("attempt_day"), cause).agg(
+        F.count("*").alias("failed_attempts"),
+        F.count_distinct("log_id").alias("log_ids"),
+        F.min("attempted_at").alias("first_seen"),
+        F.max("attempted_at").alias("last_seen"),
+        F.max_by("error_text", F.struct(*_ATTEMPT_ORDER)).alias("last_error"),
+    )
+
+
 def daily_latency(harmful: DataFrame, attempts: DataFrame, severity: str = ALERT_SEVERITY) -> DataFrame:
     """Measure per day and threat how many seconds documents of a severity waited for their alert."""
     group = ["alert_day", "threat_label"]

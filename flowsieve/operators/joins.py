@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.expressions import looked_up
 from flowsieve.operators.sketches import frequent_values
 
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEY_SHARE = 0.001
-MIN_HOT_KEY_ROWS = 50_000
+MIN_HOT_KEY_ROWS = 10_000
+
+_LANES_PER_TASK = 32
 
 
 def _total_bytes(rows: DataFrame) -> Column:
@@ -58,17 +62,19 @@ def _known_keys(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
 def join_skewed(many: DataFrame, one: DataFrame, key: str, spread_by: Column) -> DataFrame:
     """Inner-join rows to the single row of their key, splitting hot keys over many tasks.
 
-    A sketch finds the hot keys, of which there can be at most ``2 / HOT_KEY_SHARE``. Their rows
-    are dealt into lanes by the hash of ``spread_by``, and their one partner joins every lane.
+    A sketch finds the hot keys, of which there can be at most ``2 / HOT_KEY_SHARE``. Each gets lanes
+    in proportion to its rows. These are dealt by the hash of ``spread_by``, and their one partner
+    joins every lane.
     """
     digest = F.xxhash64(key)
     frequent = frequent_values(many.select(digest.alias("digest")), "digest", HOT_KEY_SHARE)
-    hot = [row.digest for row in frequent.where(F.col("estimate") >= MIN_HOT_KEY_ROWS).collect()]
+    hot = frequent.where(F.col("estimate") >= MIN_HOT_KEY_ROWS).collect()
     if not hot:
         return many.join(one, key)
 
-    lanes = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes_of_key = F.when(digest.isin(hot), lanes).otherwise(1)
+    all_lanes = _LANES_PER_TASK * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = {row.digest: math.ceil(all_lanes * row.estimate / row.total) for row in hot}
+    lanes_of_key = F.when(digest.isin(*lanes), looked_up(lanes, digest, "map<bigint,int>")).otherwise(1)
     dealt = many.withColumn("_lane", F.pmod(F.hash(spread_by), lanes_of_key))
     copied = one.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
     return dealt.join(copied, [key, "_lane"]).drop("_lane")

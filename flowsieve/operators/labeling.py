@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.functions.expressions import looked_up
 from flowsieve.functions.times import cut_to_millis, epoch_micros, parse_instant
 from flowsieve.functions.verdicts import UNKNOWN, verdict_columns
 from flowsieve.schemas import OK
@@ -20,8 +21,7 @@ def with_verdict(predictions: DataFrame, label_map: DataFrame) -> DataFrame:
     """
     entries = label_map.select("label_index", "threat_label").take(MAX_INLINE_LABELS + 1)
     if len(entries) <= MAX_INLINE_LABELS:
-        dictionary = F.create_map(*(F.lit(part) for entry in entries for part in entry))
-        label = F.try_element_at(dictionary.cast("map<bigint,string>"), "prediction")
+        label = looked_up(dict(entries), F.col("prediction"), "map<bigint,string>")
         labeled = predictions.withColumn("threat_label", label)
     else:
         dictionary = label_map.selectExpr("label_index AS prediction", "threat_label")

@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.expressions import count_true, evaluated_once
 from flowsieve.functions.flow_json import decode_flow, decode_lenient_integers, top_level_entries
 from flowsieve.functions.flows import any_missing, is_scorable
-from flowsieve.schemas import (
-    BASIC_MEASURES,
-    MESSAGE,
-    MESSAGE_FIELDS,
-    MESSAGE_ID,
-    REQUIRED_FEATURES,
-    names_of_type,
-)
+from flowsieve.schemas import BASIC_MEASURES, MESSAGE, MESSAGE_FIELDS, REQUIRED_FEATURES, names_of_type
 
 # What cleaning puts in place of a missing value.
 DEFAULTS = dict.fromkeys(BASIC_MEASURES, 0) | {

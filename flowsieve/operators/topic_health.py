@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import evaluated_once, text_at
+from flowsieve.functions.expressions import evaluated_apart, evaluated_once, text_at
 from flowsieve.functions.flow_json import top_level_entries
-from flowsieve.functions.times import hour_start, parse_instant, seconds_between
+from flowsieve.functions.times import hour_start, parse_instant, seconds_between, time_cell
 from flowsieve.operators.messages import decode
 from flowsieve.operators.quantiles import exact_percentiles
 from flowsieve.operators.ranking import block_of
-from flowsieve.schemas import MESSAGE_FIELDS
+from flowsieve.schemas import MESSAGE_FIELDS, names_of_type
 
 FIELD_STATES = ("absent", "json_null", "mistyped", "nan_values", "valid")
 
 
 def field_quality(messages: DataFrame) -> DataFrame:
     """Count, for every schema field, the JSON objects in which it is in each of ``FIELD_STATES``."""
-    # Only a message in which some field decodes to null is parsed again to find out why.
-    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in MESSAGE_FIELDS))
-    entries = evaluated_once(F.when(has_null, top_level_entries(F.col("msg_value"))))
+    # Only a message in which some field decodes to null or NaN is parsed again to find out why.
+    flaws = [f"{name} IS NULL" for name in MESSAGE_FIELDS]
+    flaws += [f"isnan({name})" for name in names_of_type(MESSAGE_FIELDS, "double")]
+    is_flawed, all_valid = F.col("_is_flawed"), F.lit([FIELD_STATES.index("valid")] * len(MESSAGE_FIELDS))
+    states = F.when(is_flawed, F.array(*map(_field_state, MESSAGE_FIELDS))).otherwise(all_valid)
     patterns = (
         decode(messages)
-        .withColumn("_entries", entries)
-        .where(~has_null | F.col("_entries").isNotNull())
-        .groupBy(F.array(*map(_field_state, MESSAGE_FIELDS)).alias("states"))
+        .withColumn("_is_flawed", evaluated_once(F.expr(" OR ".join(flaws))))
+        .withColumn("_entries", evaluated_once(F.when(is_flawed, top_level_entries(F.col("msg_value")))))
+        .where(~is_flawed | F.col("_entries").isNotNull())
+        .select(evaluated_apart(states).alias("states"))
+        .groupBy("states")
         .count()
         .select(F.posexplode("states").alias("field", "state"), "count")
     )
@@ -43,12 +49,12 @@ def field_quality(messages: DataFrame) -> DataFrame:
 
 def _field_state(name: str) -> Column:
     absent, json_null, mistyped, nan, valid = range(len(FIELD_STATES))
-    decoded = F.when(F.isnan(name), nan).otherwise(valid) if MESSAGE_FIELDS[name] == "double" else valid
-    return (
-        F.when(F.col(name).isNotNull(), decoded)
-        .when(F.col("_entries")[name].isNotNull(), mistyped)
-        .when(F.map_contains_key("_entries", name), json_null)
-        .otherwise(absent)
+    decoded = f"if(isnan({name}), {nan}, {valid})" if MESSAGE_FIELDS[name] == "double" else valid
+    return F.expr(
+        f"""CASE WHEN {name} IS NOT NULL THEN {decoded}
+                 WHEN _entries['{name}'] IS NOT NULL THEN {mistyped}
+                 WHEN map_contains_key(_entries, '{name}') THEN {json_null}
+                 ELSE {absent} END"""
     )
 
 
@@ -64,8 +70,11 @@ def sightings() -> list[Column]:
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """List the top-level keys that decoding ignores because the schema lacks them."""
     keys = F.explode_outer(F.map_keys(top_level_entries(F.col("msg_value"))))
+    # Listing keys costs half of reading the entries, but fails on a bare NaN. So it only screens.
+    other_keys = F.array_except(F.json_object_keys("msg_value"), F.lit(list(MESSAGE_FIELDS)))
     return (
-        messages.select("msg_time", keys.alias("field_name"))
+        messages.where(~F.array_size(other_keys).eqNullSafe(0))
+        .select("msg_time", keys.alias("field_name"))
         .where(~F.col("field_name").isin(*MESSAGE_FIELDS))
         .groupBy("field_name")
         .agg(*sightings())
@@ -109,6 +118,41 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Give each partition's load per hour, its share of that hour, and the key that weighs most on it."""
+    place = ["hour_start", "msg_partition"]
+    per_key = (
+        messages.withColumn("hour_start", hour_start("msg_time"))
+        .groupBy(*place, "msg_key")
+        .agg(F.count("*").alias("count"), F.sum(F.octet_length("msg_value")).alias("bytes"))
+    )
+    heaviest = F.min(F.when(F.col("msg_key").isNotNull(), F.struct((-F.col("count")).alias("rank"), "msg_key")))
+    return per_key.groupBy(*place).agg(
+        F.sum("count").alias("messages"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("value_bytes"),
+        (F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy("hour_start"))).alias("hour_share"),
+        heaviest["msg_key"].alias("top_key"),
+        F.coalesce(-heaviest["rank"], F.lit(0)).alias("top_key_messages"),
+    )
+
+
+def outages(flows: DataFrame, longer_than: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """List the silences between two stored flows that exceed a length.
+
+    Such a silence cannot lie within a time cell of that length. So only the first and last time of
+    each cell are compared, and the calendar bounds their number.
+    """
+    cells = flows.groupBy(time_cell(F.col("ingestion_time"), longer_than).alias("cell")).agg(
+        F.min("ingestion_time").alias("first_time"), F.max("ingestion_time").alias("last_time")
+    )
+    silent_since = F.lag("last_time").over(Window.orderBy("cell"))
+    return (
+        cells.select(silent_since.alias("silent_since"), F.col("first_time").alias("resumed_at"))
+        .withColumn("silent_seconds", seconds_between(F.col("silent_since"), F.col("resumed_at")))
+        .where(F.col("silent_seconds") > longer_than.total_seconds())
+    )
+
+
 def hourly_lag(flows: DataFrame) -> DataFrame:
     """Measure per hour the seconds from publishing to ingestion.
 

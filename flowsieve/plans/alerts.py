@@ -121,6 +121,20 @@ ALERT_DELIVERY_HISTORY_SQL = f"""
 """
 
 
+def alert_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the errors that kept alerts from going out, and how many flows each affected."""
+    return deliveries.failure_causes(read_table(spark, data_dir, "alert_attempts"))
+
+
+ALERT_FAILURE_CAUSES_SQL = f"""
+    SELECT attempted_at::DATE AS attempt_day, string_split(error_text, chr(10))[1] AS cause,
+           count(DISTINCT attempt_id) AS failed_attempts, count(DISTINCT log_id) AS log_ids,
+           min(attempted_at) AS first_seen, max(attempted_at) AS last_seen,
+           last(error_text ORDER BY attempted_at, attempt_id) AS last_error
+    FROM alert_attempts WHERE NOT {sql.IS_DELIVERY} GROUP BY attempt_day, cause
+"""
+
+
 def alert_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and threat, how long high-severity flows waited for their alert."""
     return deliveries.daily_latency(*_documents_and_attempts(spark, data_dir))

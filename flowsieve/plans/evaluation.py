@@ -1,4 +1,4 @@
-"""Queries that judge the deployed model by the verdicts in both stores."""
+"""Queries that measure the deployed model by the verdicts in both stores."""
 
 from __future__ import annotations
 

@@ -97,7 +97,7 @@ MESSAGE_FIELD_QUALITY_SQL = f"WITH {sql.DECODED}" + " UNION ALL ".join(
 
 def unknown_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that publishers send and the flow schema drops."""
-    return topic_health.unknown_fields(messages_to_parse(spark, data_dir))
+    return topic_health.unknown_fields(read_table(spark, data_dir, "flow_messages"))
 
 
 UNKNOWN_MESSAGE_FIELDS_SQL = f"""
@@ -122,6 +122,38 @@ TOPIC_OFFSET_GAPS_SQL = """
 """
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how evenly the topic's partitions are loaded, and which key weighs most on each."""
+    return topic_health.partition_load(read_table(spark, data_dir, "flow_messages"))
+
+
+TOPIC_PARTITION_LOAD_SQL = """
+    WITH keyed AS (
+        SELECT *, date_trunc('hour', msg_time) AS hour_start,
+               count(msg_key) OVER (PARTITION BY hour_start, msg_partition, msg_key) AS key_messages
+        FROM flow_messages)
+    SELECT hour_start, msg_partition, count(*) AS messages,
+           coalesce(sum(strlen(msg_value)), 0)::BIGINT AS value_bytes,
+           messages / sum(messages) OVER (PARTITION BY hour_start) AS hour_share,
+           first(msg_key ORDER BY key_messages DESC, msg_key) AS top_key,
+           max(key_messages) AS top_key_messages
+    FROM keyed GROUP BY hour_start, msg_partition
+"""
+
+
+def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over half an hour in which no flow reached either store."""
+    return topic_health.outages(read_stored_flows(spark, data_dir))
+
+
+INGESTION_OUTAGES_SQL = f"""
+    WITH {sql.STORED}
+    SELECT lag(ingestion_time) OVER (ORDER BY ingestion_time) AS silent_since, ingestion_time AS resumed_at,
+           (epoch_us(resumed_at) - epoch_us(silent_since)) / 1e6 AS silent_seconds
+    FROM stored QUALIFY silent_seconds > 1800
+"""
+
+
 def ingestion_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how long the stored flows took from their publisher to ingestion."""
     return topic_health.hourly_lag(read_stored_flows(spark, data_dir))

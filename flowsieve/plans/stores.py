@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.deployment import Deployment
 from flowsieve.jobs import routing
-from flowsieve.jobs.indexing import index_arrivals
+from flowsieve.jobs.indexing import index_arrivals, sync_index
 from flowsieve.jobs.maintenance import regrade
 from flowsieve.operators import store_audit
 from flowsieve.operators.labeling import routing_counts, with_verdict
@@ -88,6 +88,20 @@ HARMFUL_MAPPING_CHECK_SQL = f"""
 """
 
 
+def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searchable documents after the harmful store was indexed, with both times as dates."""
+    site = site_with_stores(spark, data_dir)
+    sync_index(site)
+    return site.documents.read()
+
+
+SEARCH_INDEX_SYNC_SQL = f"""
+    SELECT * EXCLUDE (sent) REPLACE (date_trunc('millisecond', make_timestamp(sent)) AS producer_timestamp)
+    FROM (SELECT *, {sql.PRODUCER_MICROS} AS sent FROM harmful_logs) h
+    WHERE sent IS NOT NULL OR h.producer_timestamp IS NULL
+"""
+
+
 def regrade_stored_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents whose severity the current rule changed, and which of them now need an alert."""
     return regrade(site_with_stores(spark, data_dir).harmful)

@@ -25,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

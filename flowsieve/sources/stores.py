@@ -23,6 +23,18 @@ from flowsieve.schemas import (
 )
 from flowsieve.sources.tables import BatchTable, KeyedTable
 
+COMMON_PROTOCOLS = ("tcp", "udp")
+
+# The search index's name for each column type. Text is a keyword, so that it matches exactly.
+_INDEX_TYPES = {
+    "string": "keyword",
+    "int": "integer",
+    "bigint": "long",
+    "double": "double",
+    "boolean": "boolean",
+    "timestamp_ntz": "date",
+}
+
 
 def proto_key(proto: Column) -> Column:
     """The folder name for a protocol: itself if it is plain, otherwise a digest.
@@ -50,14 +62,22 @@ class NormalStore(BatchTable):
         return self.scan().where(in_its_folder & F.col("proto").eqNullSafe(wanted)).select(*self.schema)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each rare protocol in one file, and split TCP and UDP over many tasks."""
-        keyed = rows.withColumn("proto_key", proto_key(F.col("proto")))
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            spread = keyed.hint("rebalance", "proto_key")
-        else:
-            # Stateful streams turn adaptive execution off, and rebalancing with it.
-            spread = keyed.repartitionByRange("proto_key", "ingestion_time", "id")
-        return spread.sortWithinPartitions("proto_key", "ingestion_time")
+        """Gather each rare protocol in one file, and cut the common ones into stretches of time.
+
+        All tasks thus write about as much, and a reader of a few hours skips most files. The input
+        split ends the sort key, so that even a flood of identical rows is divided.
+        """
+        return (
+            rows.withColumns({"proto_key": proto_key(F.col("proto")), "_split": F.spark_partition_id()})
+            .repartitionByRange("proto_key", "ingestion_time", "id", "_split")
+            .drop("_split")
+            .sortWithinPartitions("proto_key", "ingestion_time")
+        )
+
+    def _open(self, paths: tuple[str, ...]) -> DataFrame:
+        """Scan the common protocols apart: among many tiny files, Spark packs the large ones together."""
+        flows, is_common = super()._open(paths), F.col("proto_key").isin(*COMMON_PROTOCOLS)
+        return flows.where(is_common).union(flows.where(~is_common))
 
 
 class HarmfulStore(KeyedTable):
@@ -103,6 +123,11 @@ class SearchIndex:
     options: Mapping[str, str] = field(default_factory=dict)
     source: str = "es"
 
+    @staticmethod
+    def mapping() -> dict[str, dict]:
+        """The body of the request that creates the index. Without it, field types would be guessed."""
+        return {"mappings": {"properties": {name: {"type": _INDEX_TYPES[kind]} for name, kind in DOCUMENT.items()}}}
+
     def read(self) -> DataFrame:
         """The documents as stored flows, with dates left as the text that was indexed."""
         options = {"es.mapping.date.rich": "false", **self.options}

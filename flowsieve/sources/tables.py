@@ -37,6 +37,11 @@ _WRITE = "data/write="
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def oldest_version() -> Column:
+    """The version of a row that any other row of its key replaces."""
+    return F.lit([-(2**63)])
+
+
 class Snapshot(NamedTuple):
     """The writes that make up a table at one moment."""
 
@@ -73,6 +78,9 @@ class BatchTable:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, path)
+        self._columns = {**schema, **self.bookkeeping}
+        # A write never changes, so the files that were listed last need not be listed again.
+        self._open_again = functools.lru_cache(maxsize=1)(self._open)
 
     def exists(self) -> bool:
         return self.folder.exists()
@@ -114,17 +122,14 @@ class BatchTable:
 
     def load(self, writes: Collection[str]) -> DataFrame:
         """The rows in some writes of a snapshot, as they were written."""
-        columns = {**self.schema, **self.bookkeeping}
         if not writes:
-            nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
+            nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self._columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        own = sorted(self.folder / write for write in writes if write.startswith(_WRITE))
         adopted = (write for write in writes if not write.startswith(_WRITE))
-        reader = self.spark.read.schema(ddl(columns))
-        parts = [reader.parquet(location) for location in adopted]
-        if own:
-            parts.append(reader.option("basePath", self.folder / "data").parquet(*own))
-        return functools.reduce(lambda a, b: a.union(b), (part.selectExpr(*columns) for part in parts))
+        parts = [self.spark.read.schema(ddl(self._columns)).parquet(location) for location in adopted]
+        if own := tuple(sorted(self.folder / write for write in writes if write.startswith(_WRITE))):
+            parts.append(self._open_again(own))
+        return functools.reduce(lambda a, b: a.union(b), (part.selectExpr(*self._columns) for part in parts))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows, unless a batch of this name is already in. Return how many were added."""
@@ -192,6 +197,9 @@ class BatchTable:
         version = {"base": base, "folded": folded, "covered": [*before.covered, *before.batches]}
         self.folder.publish_version(before.version + 1, version)
 
+    def _open(self, paths: tuple[str, ...]) -> DataFrame:
+        return self.spark.read.schema(ddl(self._columns)).option("basePath", self.folder / "data").parquet(*paths)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows over the files of a write."""
         return rows
@@ -247,8 +255,7 @@ class KeyedTable(BatchTable):
         return self._merge(self.load(snapshot.base), changes) if snapshot.base else changes
 
     def load(self, writes: Collection[str]) -> DataFrame:
-        # Rows that were stored without a version are older than any other.
-        return super().load(writes).withColumn(VERSION, F.coalesce(VERSION, F.lit([-(2**63)])))
+        return super().load(writes).withColumn(VERSION, F.coalesce(VERSION, oldest_version()))
 
     def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         """Decide the changed keys on keys and versions alone.

@@ -20,7 +20,12 @@ from flowsieve.streaming.runner import StreamRun, thin_copies
 
 ALERT_DEADLINE = timedelta(minutes=5)
 
-_WATCHED = {"log_id": "string", "ingestion_time": "timestamp_ntz", "deadline": "timestamp_ntz", "threat_label": "string"}
+_WATCHED = {
+    "log_id": "string",
+    "ingestion_time": "timestamp_ntz",
+    "deadline": "timestamp_ntz",
+    "threat_label": "string",
+}
 _WATCH_EVENT = _WATCHED | {"attempt_id": "bigint", "delivered": "boolean"}
 
 

@@ -95,8 +95,8 @@ def test_a_flow_that_is_sent_again_is_not_alerted_again(site):
 
 
 def test_only_a_delivery_since_ingestion_marks_a_document(site):
-    store(site, harmful("timely"), harmful("earlier"), harmful("failed"))
-    log = [attempt(1, "timely", "logged"), attempt(2, "earlier", "sent", at(seconds=-1)), attempt(3, "failed", "failed")]
+    store(site, harmful("timely"), harmful("earlier"), harmful("tried"))
+    log = [attempt(1, "timely", "logged"), attempt(2, "earlier", "sent", at(seconds=-1)), attempt(3, "tried", "failed")]
     for is_new in (True, False):
         marks = mark_delivered(site.harmful, frame(site.spark, log, ALERT_ATTEMPT))
         assert marks.collect() == [("timely", at(), is_new)]

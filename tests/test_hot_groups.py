@@ -21,7 +21,8 @@ from tests.builders import values
 @pytest.mark.parametrize("given_slices", [False, True])
 def test_running_totals_carry_over_slices(spark, given_slices):
     random = Random(1)
-    rows = [(random.choice("aaab"), step, random.randrange(-5, 9)) for step in random.sample(range(-(2**18), 2**18), 500)]
+    steps = random.sample(range(-(2**18), 2**18), 500)
+    rows = [(random.choice("aaab"), step, random.randrange(-5, 9)) for step in steps]
     table = small_table(spark, rows, {"key": "string", "step": "bigint", "value": "int"})
     totals = with_running_total(
         table, "total", F.col("value"), ["step"], ["key"], block_of("step") if given_slices else None
