@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from flowsieve.cli import batch, streams
 from flowsieve.cli.options import add_site_options, open_site
+from flowsieve.deployment import Deployment
 from flowsieve.session import build_session
 
 
@@ -16,10 +17,11 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
     for command in (*batch.commands, *streams.commands):
         subparser = subparsers.add_parser(command.name, help=command.run.__doc__, description=command.run.__doc__)
-        subparser.set_defaults(run=command.run)
+        subparser.set_defaults(command=command)
         for flag, settings in command.options:
             subparser.add_argument(flag, **settings)
-        add_site_options(subparser)
+        if command.needs_site:
+            add_site_options(subparser)
     return parser
 
 
@@ -27,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowsieve").setLevel(logging.INFO)
+    spark = build_session(f"flowsieve {args.name}")
+    site = open_site(spark, args) if args.command.needs_site else Deployment.scratch(spark)
     try:
-        args.run(open_site(build_session(f"flowsieve {args.name}"), args), args)
+        args.command.run(site, args)
     except FileNotFoundError as error:
         raise SystemExit(f"flowsieve {args.name}: {error}") from error

@@ -4,29 +4,35 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 from argparse import Namespace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from flowsieve import plans
-from flowsieve.cli.options import ALERT_OPTIONS, DATA, Commands, option, positive, switch
+from flowsieve.cli.options import ALERT_OPTIONS, DATA, Commands, attempts_option, option, positive, switch
 from flowsieve.deployment import Deployment
 from flowsieve.jobs import alerting, indexing, ingestion, maintenance, publishing, reporting, training
 from flowsieve.jobs.bring_up import bring_up
 from flowsieve.model.forest import STANDARD_FOREST, ForestParams
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.store_audit import by_store, store_summary
+from flowsieve.schemas import ALERT_ATTEMPT
 from flowsieve.session import checkpoint
 from flowsieve.sources.captures import read_capture_lines
 from flowsieve.sources.files import read_file
-from flowsieve.sources.inputs import read_table
+from flowsieve.sources.parquet import read_parquet
 from flowsieve.sources.stores import SearchIndex
 
 commands = Commands()
 
 _CAPTURES = option("--captures", "CSV capture file, folder or pattern", required=True)
 _INCREMENTAL = switch("--incremental", "redo only the hours that changed since the last refresh")
+_OUTPUT = (
+    option("--output", "write the result to this new folder instead of showing its first rows"),
+    option("--format", "format of the written result", default="parquet"),
+)
 _FOREST = (
     option("--trees", "number of trees", type=positive, default=STANDARD_FOREST.num_trees),
     option("--depth", "greatest depth of a tree", type=positive, default=STANDARD_FOREST.max_depth),
@@ -43,6 +49,13 @@ def _forest(args: Namespace) -> ForestParams:
     return ForestParams(args.trees, args.depth, args.bins, args.seed)
 
 
+def _hand_over(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.save(args.output, args.format)
+    else:
+        result.show(truncate=False)
+
+
 @commands.add("bring-up", _CAPTURES, *_FOREST)
 def start_from_nothing(site: Deployment, args: Namespace) -> None:
     """Train, start the classifier, publish the captures and count what was stored."""
@@ -129,10 +142,10 @@ def alerts(site: Deployment, args: Namespace) -> None:
         service.serve(args.interval, whole_backlog=args.whole_backlog)
 
 
-@commands.add("mark-delivered", DATA)
+@commands.add("mark-delivered", attempts_option(required=True))
 def mark_delivered(site: Deployment, args: Namespace) -> None:
-    """Mark as alerted the documents that the table alert_attempts shows as delivered."""
-    marks = alerting.mark_delivered(site.harmful, read_table(site.spark, args.data, "alert_attempts"))
+    """Mark as alerted the documents that the delivery log shows as delivered."""
+    marks = alerting.mark_delivered(site.harmful, read_parquet(site.spark, args.attempts, ALERT_ATTEMPT))
     print(f"Marked {marks.where('newly_marked').count()} documents.")
 
 
@@ -142,7 +155,7 @@ def index(site: Deployment, args: Namespace) -> None:
     print(indexing.sync_index(site))
 
 
-@commands.add("index-mapping")
+@commands.add("index-mapping", needs_site=False)
 def index_mapping(site: Deployment, args: Namespace) -> None:
     """Print the mapping with which to create the search index."""
     print(json.dumps(SearchIndex.mapping(), indent=2))
@@ -189,16 +202,20 @@ def status(site: Deployment, args: Namespace) -> None:
     by_store(store_summary(site.normal.read()), store_summary(site.harmful.read())).show(truncate=False)
 
 
+@commands.add("sql", option("statement", "for example: SELECT subject FROM outbox WHERE position > 100"), *_OUTPUT)
+def sql(site: Deployment, args: Namespace) -> None:
+    """Run Spark SQL over the deployment's tables, such as normal, harmful, rollup and outbox."""
+    site.create_views(re.findall(r"\w+", args.statement.lower()))
+    _hand_over(site.spark.sql(args.statement), args)
+
+
 @commands.add(
     "query",
     option("query", "one of: %(choices)s", choices=sorted(plans.catalog()), metavar="QUERY"),
     DATA,
-    option("--output", "write the result to this new Parquet folder instead of showing its first rows"),
+    *_OUTPUT,
+    needs_site=False,
 )
 def query(site: Deployment, args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = plans.catalog()[args.query](site.spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _hand_over(plans.catalog()[args.query](site.spark, args.data), args)

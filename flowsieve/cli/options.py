@@ -24,14 +24,15 @@ class Command(NamedTuple):
     name: str
     run: Handler
     options: Sequence[Option]
+    needs_site: bool
 
 
 class Commands(list[Command]):
-    def add(self, name: str, *options: Option) -> Callable[[Handler], Handler]:
+    def add(self, name: str, *options: Option, needs_site: bool = True) -> Callable[[Handler], Handler]:
         """Declare the decorated function as a command. Its docstring is the help text."""
 
         def declare(run: Handler) -> Handler:
-            self.append(Command(name, run, options))
+            self.append(Command(name, run, options, needs_site))
             return run
 
         return declare
@@ -47,6 +48,10 @@ def switch(flag: str, description: str) -> Option:
     return option(flag, description, action="store_true")
 
 
+def attempts_option(required: bool) -> Option:
+    return option("--attempts", "Parquet folder with the mailer's delivery log", required=required)
+
+
 def positive(text: str) -> int:
     if int(text) < 1:
         raise ArgumentTypeError("must be at least 1")

@@ -9,14 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.cli.options import ALERT_OPTIONS, DATA, Commands, Handler, Option, option, switch
+from flowsieve.cli.options import ALERT_OPTIONS, DATA, Commands, Handler, Option, attempts_option, option, switch
 from flowsieve.deployment import Deployment
-from flowsieve.schemas import MESSAGE
+from flowsieve.operators.labeling import with_verdict
+from flowsieve.schemas import ALERT_ATTEMPT, MESSAGE
 from flowsieve.sources.inputs import read_table, stream_table
-from flowsieve.sources.topics import stream_parquet
-from flowsieve.streaming.aggregates import AttackBursts, HarmfulShare, start_hourly_rollup
-from flowsieve.streaming.alerts import OverdueAlerts, start_alert_outbox
-from flowsieve.streaming.classifier import start_classifier, start_router
+from flowsieve.sources.parquet import read_parquet, stream_parquet
+from flowsieve.streaming.aggregates import start_hourly_rollup
+from flowsieve.streaming.alerts import start_alert_outbox
+from flowsieve.streaming.classifier import classified_arrivals, start_classifier, start_router
 from flowsieve.streaming.intake import start_archiver, start_retry_filter
 from flowsieve.streaming.progress import ProgressLog
 from flowsieve.streaming.runner import TRIGGER_SECONDS, StreamRun
@@ -61,10 +62,6 @@ def _topic(site: Deployment, args: Namespace, run: StreamRun) -> DataFrame:
     return site.topic.stream(run.checkpoint, from_latest=not args.from_earliest)
 
 
-def _predictions(site: Deployment, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return stream_table(site.spark, args.data, "predicted_flows"), read_table(site.spark, args.data, "label_map")
-
-
 @_stream("classifier", _FROM_EARLIEST, switch("--after-retry-filter", "read what retry-filter has kept"))
 def classifier(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Decode, clean and classify the topic's messages, and route each flow to its store."""
@@ -87,41 +84,41 @@ def archiver(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuer
 
 @_stream("router", DATA, _FORGET)
 def router(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Follow the table predicted_flows, and route each flow to its store."""
-    return start_router(site, *_predictions(site, args), run)
+    """Follow a table predicted_flows that another system fills, and route each flow to its store."""
+    predictions = stream_table(site.spark, args.data, "predicted_flows")
+    return start_router(site, with_verdict(predictions, read_table(site.spark, args.data, "label_map")), run)
 
 
-@_stream("live-rollup", DATA, _FORGET)
+@_stream("live-rollup", _FORGET)
 def live_rollup(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Follow the table predicted_flows, and keep the reporting table current."""
-    return start_hourly_rollup(*_predictions(site, args), site.rollup, run)
+    """Follow the classifier, and keep the reporting table current in place of rollup."""
+    return start_hourly_rollup(classified_arrivals(site), site.rollup, run)
 
 
-@_stream("live-alerts", DATA, *ALERT_OPTIONS)
+@_stream("live-alerts", attempts_option(required=False), *ALERT_OPTIONS)
 def live_alerts(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Follow the table predicted_flows, and write one alert per log id to the outbox."""
-    attempts = read_table(site.spark, args.data, "alert_attempts")
-    return start_alert_outbox(*_predictions(site, args), attempts, site.outbox, run, args.severity, args.recipient)
+    """Follow the classifier, and write one alert per log id to the outbox."""
+    attempts = read_parquet(site.spark, args.attempts, ALERT_ATTEMPT) if args.attempts else None
+    return start_alert_outbox(classified_arrivals(site), attempts, site.outbox, run, args.severity, args.recipient)
 
 
-@_stream("harmful-share", DATA, _FORGET)
+@_stream("harmful-share", _FORGET)
 def harmful_share(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Follow the table predicted_flows, and keep the harmful share of every ten minutes."""
-    return HarmfulShare(site.spark, site.path("harmful_share")).start(*_predictions(site, args), run)
+    """Follow the classifier, and keep the harmful share of every ten minutes."""
+    return site.harmful_share.start(classified_arrivals(site), run)
 
 
-@_stream("attack-bursts", DATA)
+@_stream("attack-bursts", _FORGET)
 def attack_bursts(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Follow the table harmful_logs, and group close flows of one kind into incidents."""
-    harmful = stream_table(site.spark, args.data, "harmful_logs")
-    return AttackBursts(site.spark, site.path("attack_bursts")).start(harmful, run)
+    """Follow the classifier, and group close harmful flows of one kind into incidents."""
+    return site.attack_bursts.start(run.drop_copies(classified_arrivals(site).where("is_harmful"), "arrival_no"), run)
 
 
-@_stream("overdue-alerts", DATA, _FORGET)
+@_stream("overdue-alerts", attempts_option(required=True), _FORGET)
 def overdue_alerts(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
-    """Follow the tables harmful_logs and alert_attempts, and note which alerts went out in time."""
-    harmful, attempts = (stream_table(site.spark, args.data, name) for name in ("harmful_logs", "alert_attempts"))
-    return OverdueAlerts(site.spark, site.path("overdue_alerts")).start(harmful, attempts, run)
+    """Follow the classifier and the delivery log, and note which alerts went out in time."""
+    attempts = stream_parquet(site.spark, args.attempts, ALERT_ATTEMPT)
+    return site.overdue_alerts.start(classified_arrivals(site), attempts, run)
 
 
 @commands.add("progress", option("stream", "the command that runs the stream, such as classifier"))

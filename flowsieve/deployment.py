@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +16,8 @@ from flowsieve.sources.reporting import ParquetRollupTable, RollupTable
 from flowsieve.sources.stores import CaptureTable, HarmfulStore, NormalStore, RejectedFlows, SearchIndex
 from flowsieve.sources.tables import BatchTable, Bookmark, KeyedTable
 from flowsieve.sources.topics import FolderTopic, Topic
+from flowsieve.streaming.aggregates import AttackBursts, HarmfulShare
+from flowsieve.streaming.alerts import OverdueAlerts
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,9 @@ class Deployment:
     rollup: RollupTable
     rejected_groups: BatchTable
     """Hourly totals that the reporting table cannot hold."""
+    harmful_share: HarmfulShare
+    attack_bursts: AttackBursts
+    overdue_alerts: OverdueAlerts
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, **parts: Any) -> Deployment:
@@ -63,6 +69,9 @@ class Deployment:
             "outbox": table("outbox", schemas.ALERT),
             "rollup": ParquetRollupTable(spark, f"{root}/rollup"),
             "rejected_groups": table("rejected_groups", schemas.ROLLUP),
+            "harmful_share": HarmfulShare(spark, f"{root}/harmful_share"),
+            "attack_bursts": AttackBursts(spark, f"{root}/attack_bursts"),
+            "overdue_alerts": OverdueAlerts(spark, f"{root}/overdue_alerts"),
         }
         return cls(spark, root, **(defaults | parts))
 
@@ -87,4 +96,11 @@ class Deployment:
 
     def tables(self) -> list[BatchTable]:
         """The parts that are kept as Parquet tables."""
-        return [part for part in vars(self).values() if isinstance(part, BatchTable)]
+        watched = (self.harmful_share.table, self.attack_bursts.table, self.overdue_alerts.table)
+        return [part for part in (*vars(self).values(), *watched) if isinstance(part, BatchTable)]
+
+    def create_views(self, names: Container[str]) -> None:
+        """Show to Spark SQL those readable parts that are among the names, as they are now."""
+        for name, part in vars(self).items():
+            if name in names and hasattr(part, "read"):
+                part.read().createOrReplaceTempView(name)

@@ -113,10 +113,12 @@ def mark_delivered(store: HarmfulStore, attempts: DataFrame) -> DataFrame:
 
     Returns the documents that have a delivery, with ``delivered_at`` and ``newly_marked``.
     """
-    delivered = checkpoint(
-        with_delivery_time(store.scan(), attempts)
+    documents = store.scan()
+    marks = checkpoint(
+        with_delivery_time(documents, attempts)
         .where(F.col("delivered_at").isNotNull())
-        .withColumns({"newly_marked": ~F.col("alerted"), "alerted": F.lit(True)})
+        .selectExpr("log_id", "delivered_at", "NOT alerted AS newly_marked")
     )
-    store.revise(delivered.where("newly_marked"))
-    return delivered.select("log_id", "delivered_at", "newly_marked")
+    changed = documents.where(~F.col("alerted")).join(marks.where("newly_marked"), "log_id", "left_semi")
+    store.revise(changed.withColumn("alerted", F.lit(True)))
+    return marks

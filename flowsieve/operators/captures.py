@@ -53,22 +53,29 @@ def good_flows(lines: DataFrame) -> DataFrame:
 def infer_types(lines: DataFrame) -> DataFrame:
     """Find the narrowest type of each file's columns, and whether it exceeds the declared one.
 
-    Every line of the right length counts, except repetitions of the file's own header.
+    Every line of the right length counts, except repetitions of the file's own header. Files may be
+    many but share few header texts. So lines that equal one are totalled apart, and only these totals
+    are matched with their file's header.
     """
-    headers = lines.where(F.col("line_no") == 1).select("file_name", "line_text")
+    headers = lines.where(F.col("line_no") == 1).selectExpr("file_name", "line_text AS header", "true AS is_own")
+    header_texts = broadcast_if_small(headers.select("header").distinct())
     declared_type = text_at(FLOW.values(), F.col("at"))
     width = F.coalesce("width", F.lit(TYPES_BY_WIDTH.index("string")))
     declared_width = F.array_position(F.lit(list(TYPES_BY_WIDTH)), declared_type) - 1
     return (
-        lines.join(broadcast_if_small(headers), ["file_name", "line_text"], "left_anti")
+        lines.join(header_texts, F.col("line_text") == F.col("header"), "left")
         .transform(_split_data_lines)
         .where(F.size("fields") == len(FLOW))
-        .select("file_name", F.posexplode("fields").alias("at", "field"))
-        .groupBy("file_name", "at")
+        .select("file_name", "header", F.posexplode("fields").alias("at", "field"))
+        .groupBy("file_name", "header", "at")
         .agg(
             F.max(narrowest_type(F.col("field"))).alias("width"),
             F.count_if(F.col("field") == "").alias("empty_fields"),
         )
+        .join(headers, ["file_name", "header"], "left")
+        .where(F.col("is_own").isNull())
+        .groupBy("file_name", "at")
+        .agg(F.max("width").alias("width"), F.sum("empty_fields").alias("empty_fields"))
         .select(
             "file_name",
             text_at(FLOW, F.col("at")).alias("column_name"),

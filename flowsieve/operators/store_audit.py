@@ -38,9 +38,11 @@ def whole_row(columns: Iterable[str]) -> Column:
 
 def with_former_copies(compacted: DataFrame, former: DataFrame) -> DataFrame:
     """Add ``copies`` to each row of a compacted store: how often the store held it before."""
-    row = whole_row(compacted.columns)
-    copies = former.groupBy(row).agg(F.count("*").alias("copies"))
-    return compacted.select(row).join(copies, "row", "left").select("row.*", "copies")
+    both = compacted.withColumn("is_former", F.lit(False)).unionByName(former.withColumn("is_former", F.lit(True)))
+    counted = both.groupBy(*compacted.columns).agg(
+        F.count_if("is_former").alias("copies"), F.count_if(~F.col("is_former")).cast("int").alias("kept")
+    )
+    return counted.select(*compacted.columns, F.explode(F.array_repeat("copies", F.col("kept"))).alias("copies"))
 
 
 def regraded(flows: DataFrame) -> DataFrame:

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.deployment import Deployment
 from flowsieve.functions.times import epoch_micros, time_literal
 from flowsieve.model.forest import fit
 from flowsieve.operators.captures import good_flows
+from flowsieve.operators.labeling import with_verdict
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import lines_to_parse
-from flowsieve.schemas import MESSAGE_ID
+from flowsieve.schemas import MESSAGE, MESSAGE_ID
 from flowsieve.session import checkpoint
 from flowsieve.sources.inputs import read_table, stream_table
-from flowsieve.streaming.aggregates import AttackBursts, HarmfulShare, start_hourly_rollup
-from flowsieve.streaming.alerts import OverdueAlerts, start_alert_outbox
+from flowsieve.sources.parquet import read_parquet
+from flowsieve.streaming.aggregates import start_hourly_rollup
+from flowsieve.streaming.alerts import start_alert_outbox
 from flowsieve.streaming.classifier import start_classifier, verdicts_with_fate
-from flowsieve.streaming.intake import read_copy, start_archiver, start_retry_filter
+from flowsieve.streaming.intake import start_archiver, start_retry_filter
 from flowsieve.streaming.progress import ProgressLog
 from flowsieve.streaming.replay import in_stages, replay
 from flowsieve.streaming.runner import StreamRun
@@ -30,8 +34,11 @@ def _messages_by_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Co
     return read_table(spark, data_dir, "flow_messages"), epoch_micros(F.col("msg_time"))
 
 
-def _predictions_by_arrival(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    return read_table(spark, data_dir, "predicted_flows"), F.col("arrival_no")
+def _replay_arrivals(
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, StreamRun], StreamingQuery]
+) -> None:
+    predictions, label_map = read_table(spark, data_dir, "predicted_flows"), read_table(spark, data_dir, "label_map")
+    replay(predictions, F.col("arrival_no"), lambda stream, run: start(with_verdict(stream, label_map), run))
 
 
 def stream_classify_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +79,8 @@ def retrain_and_restart_stream(
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting table as kept current from the stream of predictions, across a restart."""
-    table, label_map = Deployment.scratch(spark).rollup, read_table(spark, data_dir, "label_map")
-    replay(
-        *_predictions_by_arrival(spark, data_dir),
-        lambda predictions, run: start_hourly_rollup(predictions, label_map, table, run),
-    )
+    table = Deployment.scratch(spark).rollup
+    _replay_arrivals(spark, data_dir, lambda arrivals, run: start_hourly_rollup(arrivals, table, run))
     return table.read()
 
 
@@ -86,12 +90,8 @@ STREAM_HOURLY_ROLLUP_SQL = f"WITH {sql.ARRIVALS} {sql.rollup_of('arrivals')}"
 def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised from the stream of predictions, one per log id also across a restart."""
     outbox = Deployment.scratch(spark).outbox
-    label_map = read_table(spark, data_dir, "label_map")
     attempts = read_table(spark, data_dir, "alert_attempts")
-    replay(
-        *_predictions_by_arrival(spark, data_dir),
-        lambda predictions, run: start_alert_outbox(predictions, label_map, attempts, outbox, run),
-    )
+    _replay_arrivals(spark, data_dir, lambda arrivals, run: start_alert_outbox(arrivals, attempts, outbox, run))
     return outbox.read().select(
         "log_id", "arrival_no", "ingestion_time", "threat_label", "proto", "service", "subject"
     )
@@ -110,19 +110,15 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without the copies that publisher retries put on it, also across a restart."""
     path = Deployment.scratch(spark).path("distinct_messages")
     replay(*_messages_by_time(spark, data_dir), lambda messages, run: start_retry_filter(messages, path, run))
-    return read_copy(spark, path).select("msg_key", "msg_value", *MESSAGE_ID, "msg_time")
+    return read_parquet(spark, path, MESSAGE).select("msg_key", "msg_value", *MESSAGE_ID, "msg_time")
 
 
 def stream_harmful_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harmful share of traffic in ten-minute windows that start every minute."""
     site = Deployment.scratch(spark)
-    share = HarmfulShare(spark, site.path("harmful_share"))
-    share.start(
-        stream_table(spark, data_dir, "predicted_flows"),
-        read_table(spark, data_dir, "label_map"),
-        StreamRun.until_caught_up(site.checkpoint("harmful_share")),
-    ).awaitTermination()
-    return share.read()
+    arrivals = with_verdict(stream_table(spark, data_dir, "predicted_flows"), read_table(spark, data_dir, "label_map"))
+    site.harmful_share.start(arrivals, StreamRun.until_caught_up(site.checkpoint("harmful_share"))).awaitTermination()
+    return site.harmful_share.read()
 
 
 STREAM_HARMFUL_SHARE_SQL = f"""
@@ -139,10 +135,9 @@ STREAM_HARMFUL_SHARE_SQL = f"""
 def stream_attack_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmful flows of one threat and protocol at most five minutes apart, as one incident each."""
     site = Deployment.scratch(spark)
-    bursts = AttackBursts(spark, site.path("attack_bursts"))
     run = StreamRun.until_caught_up(site.checkpoint("attack_bursts"))
-    bursts.start(stream_table(spark, data_dir, "harmful_logs"), run).awaitTermination()
-    return bursts.read()
+    site.attack_bursts.start(stream_table(spark, data_dir, "harmful_logs"), run).awaitTermination()
+    return site.attack_bursts.read()
 
 
 STREAM_ATTACK_BURSTS_SQL = """
@@ -163,13 +158,12 @@ STREAM_ATTACK_BURSTS_SQL = """
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-severity flows that had no delivery within five minutes of their ingestion."""
     site = Deployment.scratch(spark)
-    overdue = OverdueAlerts(spark, site.path("overdue_alerts"))
-    overdue.start(
+    site.overdue_alerts.start(
         stream_table(spark, data_dir, "harmful_logs"),
         stream_table(spark, data_dir, "alert_attempts"),
         StreamRun.until_caught_up(site.checkpoint("overdue_alerts")),
     ).awaitTermination()
-    return overdue.read()
+    return site.overdue_alerts.read()
 
 
 STREAM_OVERDUE_ALERTS_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve import schemas
-from flowsieve.sources.topics import stream_parquet
+from flowsieve.sources.parquet import read_parquet, stream_parquet
 
 TABLES = {
     "flow_messages": schemas.MESSAGE,
@@ -25,7 +25,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -28,6 +28,7 @@ from flowsieve.operators.ranking import latest_per_key
 from flowsieve.schemas import Schema, conform, ddl
 from flowsieve.session import cached
 from flowsieve.sources.files import Folder
+from flowsieve.sources.parquet import read_parquet, stream_parquet
 
 VERSION = "row_version"
 
@@ -126,16 +127,21 @@ class BatchTable:
             nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in self._columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         adopted = (write for write in writes if not write.startswith(_WRITE))
-        parts = [self.spark.read.schema(ddl(self._columns)).parquet(location) for location in adopted]
+        parts = [read_parquet(self.spark, location, self._columns) for location in adopted]
         if own := tuple(sorted(self.folder / write for write in writes if write.startswith(_WRITE))):
             parts.append(self._open_again(own))
         return functools.reduce(lambda a, b: a.union(b), (part.selectExpr(*self._columns) for part in parts))
 
+    def stream(self) -> DataFrame:
+        """Follow what is appended to an unpartitioned table. An append that was retried may come twice."""
+        self.create()
+        return stream_parquet(self.spark, self.folder / f"{_WRITE}append-*", self.schema)
+
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows, unless a batch of this name is already in. Return how many were added."""
         if batch is not None and batch in self._batches():
             return 0
-        write, count = self._write(rows)
+        write, count = self._write(rows, "append")
         if count:
             write_id = write.removeprefix(_WRITE)
             self.folder.write_text(f"batches/{batch or write_id}@{write_id}", "")
@@ -166,7 +172,7 @@ class BatchTable:
         before = self.snapshot()
         if not before.batches:
             return 0
-        write, count = self._write(transform(self.scan(Snapshot(batches=before.batches))))
+        write, count = self._write(transform(self.scan(Snapshot(batches=before.batches))), "fold")
         self._publish(before, before.base, [*before.folded, write])
         return count
 
@@ -189,7 +195,7 @@ class BatchTable:
         return {batch: _WRITE + write_id for batch, _, write_id in markers}
 
     def _rewrite(self, before: Snapshot, rows: DataFrame) -> int:
-        write, count = self._write(rows)
+        write, count = self._write(rows, "rewrite")
         self._publish(before, base=[write])
         return count
 
@@ -204,12 +210,12 @@ class BatchTable:
         """Distribute rows over the files of a write."""
         return rows
 
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, purpose: str) -> tuple[str, int]:
         self.create()
         present = set(rows.columns)
         kept = {name: kind for name, kind in self.bookkeeping.items() if name in present}
         arranged = self._arrange(conform(rows, {**self.schema, **kept}))
-        write, written = f"{_WRITE}{uuid.uuid4()}", Observation()
+        write, written = f"{_WRITE}{purpose}-{uuid.uuid4().hex}", Observation()
         observed = arranged.observe(written, F.count("*").alias("rows"))
         observed.write.parquet(self.folder / write, partitionBy=list(self.partition_by))
         return write, written.get["rows"]

@@ -10,22 +10,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import as_utc
-from flowsieve.schemas import MESSAGE, Schema, ddl
+from flowsieve.schemas import MESSAGE, Schema
 from flowsieve.sources.files import Folder
+from flowsieve.sources.parquet import read_parquet, stream_parquet
 
-_BYTES_PER_CORE_AND_TRIGGER = 64 << 20
 _ROWS_PER_TASK_BITS = 33
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: Schema, max_files: int | None = None) -> DataFrame:
-    """Stream Parquet files, in batches of ``max_files`` or else of a size that suits the cluster."""
-    if max_files is None:
-        limit = {"maxBytesPerTrigger": _BYTES_PER_CORE_AND_TRIGGER * spark.sparkContext.defaultParallelism}
-    else:
-        limit = {"maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(ddl(schema)).options(**limit).parquet(path)
-
-
 class Topic(Protocol):
     """A log of keyed messages, seen through the columns of ``schemas.MESSAGE``."""
 
@@ -59,7 +50,7 @@ class FolderFeed:
 
     def read(self) -> DataFrame:
         self.folder.create()
-        return self.spark.read.schema(ddl(self._schema)).parquet(self.folder.path).drop("delivery")
+        return read_parquet(self.spark, self.folder.path, self._schema).drop("delivery")
 
     def stream(self, checkpoint: str, from_latest: bool = False, max_files: int | None = None) -> DataFrame:
         self.folder.create()

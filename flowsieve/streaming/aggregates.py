@@ -16,7 +16,6 @@ from flowsieve.operators.bursts import BURST_GAP, BURST_KIND, burst_cells, chain
 from flowsieve.operators.rollup import hourly_totals, reportable
 from flowsieve.sources.reporting import RollupTable
 from flowsieve.sources.tables import KeyedTable
-from flowsieve.streaming.classifier import labeled_arrivals
 from flowsieve.streaming.runner import StreamRun
 
 _SHARE = {
@@ -43,12 +42,14 @@ def _keep_current(totals: DataFrame, table: KeyedTable | RollupTable, run: Strea
     return run.for_each_batch(totals, lambda changed, _: table.upsert(changed), "update")
 
 
-def start_hourly_rollup(
-    predictions: DataFrame, label_map: DataFrame, table: RollupTable, run: StreamRun
-) -> StreamingQuery:
-    """Keep a reporting table current from a stream of predictions."""
-    needed = predictions.select("arrival_no", "prediction", "ingestion_time", "proto", "sbytes", "dbytes", "dur")
-    return _keep_current(reportable(hourly_totals(labeled_arrivals(needed, label_map, run))), table, run)
+def _each_once(arrivals: DataFrame, run: StreamRun, *columns: str) -> DataFrame:
+    return run.drop_copies(arrivals.select("arrival_no", "ingestion_time", *columns), "arrival_no")
+
+
+def start_hourly_rollup(arrivals: DataFrame, table: RollupTable, run: StreamRun) -> StreamingQuery:
+    """Keep a reporting table current from a stream of arrivals, in place of the scheduled rollup."""
+    flows = _each_once(arrivals, run, "proto", "threat_label", "sbytes", "dbytes", "dur")
+    return _keep_current(reportable(hourly_totals(flows)), table, run)
 
 
 class HarmfulShare:
@@ -58,10 +59,9 @@ class HarmfulShare:
         self.table = KeyedTable(spark, path, _SHARE, ["window_start"])
         self.length, self.step = length, step
 
-    def start(self, predictions: DataFrame, label_map: DataFrame, run: StreamRun) -> StreamingQuery:
-        needed = predictions.select("arrival_no", "prediction", "ingestion_time")
+    def start(self, arrivals: DataFrame, run: StreamRun) -> StreamingQuery:
         shares = (
-            labeled_arrivals(needed, label_map, run)
+            _each_once(arrivals, run, "is_harmful")
             .groupBy(F.window("ingestion_time", self.length, self.step))
             .agg(F.count("*").alias("flows"), F.count_if("is_harmful").alias("harmful_flows"))
             .selectExpr(

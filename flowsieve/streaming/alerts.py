@@ -12,7 +12,6 @@ from flowsieve.functions.alerts import alert_columns, is_delivery, is_unsendable
 from flowsieve.functions.times import interval, time_cell, time_literal
 from flowsieve.functions.verdicts import ALERT_SEVERITY
 from flowsieve.operators.joins import without_keys
-from flowsieve.operators.labeling import with_verdict
 from flowsieve.operators.ranking import latest_per_key
 from flowsieve.session import cached
 from flowsieve.sources.tables import BatchTable
@@ -30,29 +29,29 @@ _WATCH_EVENT = _WATCHED | {"attempt_id": "bigint", "delivered": "boolean"}
 
 
 def start_alert_outbox(
-    predictions: DataFrame,
-    label_map: DataFrame,
-    attempts: DataFrame,
+    arrivals: DataFrame,
+    attempts: DataFrame | None,
     outbox: BatchTable,
     run: StreamRun,
     severity: str = ALERT_SEVERITY,
     recipient: str | None = None,
 ) -> StreamingQuery:
-    """Write a message for the first flow of this severity under each log id.
+    """Write a message for the first arrival of this severity under each log id.
 
-    Ids that the delivery log ``attempts`` shows as delivered get none. The outbox itself is the
+    Ids that a delivery log ``attempts`` shows as delivered get none. The outbox itself is the
     memory of alerted ids, so it is shared with the polling service and outlives the checkpoint.
     """
-    delivered = attempts.where(is_delivery())
     message = alert_columns(recipient) | {"position": F.lit(None), "poll_no": F.lit(None)}
 
     def raise_alerts(flows: DataFrame, batch: str) -> None:
         with cached(latest_per_key(flows, ["log_id"], -F.col("arrival_no"))) as earliest:
-            new = without_keys(outbox.lacking(earliest, ["log_id"]), delivered, ["log_id"])
+            new = outbox.lacking(earliest, ["log_id"])
+            if attempts is not None:
+                new = without_keys(new, attempts.where(is_delivery()), ["log_id"])
             outbox.append(new.withColumns(message).where(~is_unsendable()), batch)
 
     qualifies = (F.col("severity") == severity) & F.col("log_id").isNotNull()
-    return run.for_each_batch(with_verdict(predictions, label_map).where(qualifies), raise_alerts)
+    return run.for_each_batch(arrivals.where(qualifies), raise_alerts)
 
 
 class OverdueAlerts:

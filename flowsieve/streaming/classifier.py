@@ -12,12 +12,14 @@ from flowsieve.functions.flows import is_scorable
 from flowsieve.functions.verdicts import verdict_columns
 from flowsieve.jobs.routing import route_batch
 from flowsieve.operators.balance import spread
-from flowsieve.operators.labeling import arrival_order, message_order, with_verdict
+from flowsieve.operators.labeling import arrival_order, message_order
 from flowsieve.operators.messages import decode, scorable, unscorable
 from flowsieve.schemas import MESSAGE_ID, STORED_FLOW
 from flowsieve.sources.tables import VERSION
 from flowsieve.streaming.runner import StreamRun
 
+_MAX_PARTITIONS = 1 << 20
+
 
 def start_classifier(site: Deployment, messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """Decode, clean and classify a stream of messages, and route each flow to its store.
@@ -58,16 +60,18 @@ def verdicts_with_fate(site: Deployment) -> DataFrame:
     return verdicts.select(*MESSAGE_ID, *STORED_FLOW, is_stored.alias("is_stored"))
 
 
-def labeled_arrivals(predictions: DataFrame, label_map: DataFrame, run: StreamRun) -> DataFrame:
-    """Give each arrival in a stream of predictions its verdict once, however late it is replayed."""
-    return with_verdict(run.drop_copies(predictions, "arrival_no"), label_map)
+def classified_arrivals(site: Deployment) -> DataFrame:
+    """The classifier's verdicts as a stream of arrivals, which the other streams can follow.
+
+    An arrival is a stored flow with an ``arrival_no`` that only its replayed copies share.
+    """
+    arrival_no = F.col("msg_offset") * _MAX_PARTITIONS + F.col("msg_partition")
+    return site.verdicts.stream().select(arrival_no.alias("arrival_no"), *STORED_FLOW)
 
 
-def start_router(
-    site: Deployment, predictions: DataFrame, label_map: DataFrame, run: StreamRun
-) -> StreamingQuery:
-    """Label a stream of flows that a model has already seen, and route each to its store."""
+def start_router(site: Deployment, arrivals: DataFrame, run: StreamRun) -> StreamingQuery:
+    """Route a stream of arrivals that were classified elsewhere, each once however late it is replayed."""
     return run.for_each_batch(
-        labeled_arrivals(predictions, label_map, run),
+        run.drop_copies(arrivals.select("arrival_no", *STORED_FLOW), "arrival_no"),
         lambda flows, batch: route_batch(site, flows, arrival_order(), batch),
     )

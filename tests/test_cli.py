@@ -6,12 +6,29 @@ import pytest
 
 from flowsieve.cli import build_parser, main
 from flowsieve.cli.options import open_site
+from flowsieve.schemas import ALERT_ATTEMPT, MESSAGE
+from flowsieve.sources.inputs import table_path
 from flowsieve.sources.reporting import JdbcRollupTable
 from flowsieve.sources.stores import SearchIndex
 from flowsieve.sources.topics import KafkaTopic
-from flowsieve.streaming.aggregates import AttackBursts, HarmfulShare
-from flowsieve.streaming.alerts import OverdueAlerts
-from tests.builders import HEADER, LABEL_MAP, csv_line, flow, harmful, predicted, training_flows, values, write_tables
+from tests.builders import (
+    HEADER,
+    LABEL_MAP,
+    at,
+    attempt,
+    csv_line,
+    flow,
+    frame,
+    harmful,
+    message,
+    normal,
+    payload,
+    predicted,
+    training_flows,
+    typical,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -50,21 +67,41 @@ def test_a_day_in_the_life_of_a_deployment(site, run, tmp_path):
     assert run("load", "--captures", captures) == "Loaded 103 new lines.\n"
 
 
-def test_streams_follow_the_tables_of_a_data_folder(spark, site, run, tmp_path):
+def test_live_streams_follow_the_classifier(spark, site, model, run, tmp_path):
+    categories = ["Normal", "Normal", "DoS", "DoS"]
+    sent = [message(offset, payload(typical(name), log_id=offset)) for offset, name in enumerate(categories)]
+    site.topic.deliver(frame(spark, [*sent, sent[3] | {"msg_offset": 4}], MESSAGE))
+    site.models.save(model)
+    log = tmp_path / "attempts"
+    frame(spark, [attempt(1, "2", "sent", at(minutes=1))], ALERT_ATTEMPT).write.parquet(str(log))
+
+    run("retry-filter", "--from-earliest", "--once")
+    run("classifier", "--after-retry-filter", "--once")
+    site.verdicts.fold()
+    for stream in ("live-rollup", "harmful-share", "attack-bursts"):
+        run(stream, "--once")
+    for stream in ("live-alerts", "overdue-alerts"):
+        run(stream, "--attempts", log, "--once")
+    assert values(site.rollup.read(), "threat_label", "total_events") == [("DoS", 2), ("Normal", 2)]
+    assert values(site.harmful_share.read(), "harmful_share") == [0.5] * 10
+    assert values(site.attack_bursts.read(), "flows") == [2]
+    assert values(site.outbox.read(), "log_id") == values(site.overdue_alerts.read(), "log_id") == ["3"]
+    assert run("mark-delivered", "--attempts", log) == "Marked 1 documents.\n"
+
+
+def test_adopted_stores_take_flows_that_were_classified_elsewhere(spark, run, tmp_path):
+    old = {"normal_logs": [normal(log_id="old")], "harmful_logs": [harmful("2", threat_label="Worms")]}
     predictions = [predicted(1, "Normal"), predicted(2, "DoS")]
-    data_dir = write_tables(tmp_path, predicted_flows=predictions, label_map=LABEL_MAP, harmful_logs=[harmful("2")])
-    for stream in ("router", "live-rollup", "live-alerts", "harmful-share", "attack-bursts", "overdue-alerts"):
-        run(stream, "--data", data_dir, "--once")
-    assert values(site.harmful.read(), "log_id") == values(site.outbox.read(), "log_id") == ["2"]
-    assert values(site.rollup.read(), "threat_label") == ["DoS", "Normal"]
-    assert values(HarmfulShare(spark, site.path("harmful_share")).read(), "harmful_share") == [0.5] * 10
-    assert values(AttackBursts(spark, site.path("attack_bursts")).read(), "flows") == [1]
-    assert values(OverdueAlerts(spark, site.path("overdue_alerts")).read(), "log_id") == ["2"]
-    assert run("mark-delivered", "--data", data_dir) == "Marked 0 documents.\n"
-
-
-def test_a_query_writes_its_result(spark, run, small_dir, tmp_path):
-    run("query", "store_counts", "--data", small_dir, "--output", tmp_path / "counts")
+    data_dir = write_tables(tmp_path, predicted_flows=predictions, label_map=LABEL_MAP, **old)
+    run("adopt", "--normal", table_path(data_dir, "normal_logs"), "--harmful", table_path(data_dir, "harmful_logs"))
+    run("router", "--data", data_dir, "--once")
+    run("sql", "SELECT * FROM normal UNION ALL SELECT * FROM harmful", "--output", tmp_path / "all", "--format", "json")
+    stored = values(spark.read.json(str(tmp_path / "all")), "log_id", "threat_label")
+    assert stored == [("1", "Normal"), ("2", "DoS"), ("old", "Normal")]
+
+
+def test_a_query_needs_no_deployment(spark, small_dir, tmp_path):
+    main(["query", "store_counts", "--data", small_dir, "--output", str(tmp_path / "counts")])
     assert values(spark.read.parquet(str(tmp_path / "counts")), "store_name") == ["harmful", "normal"]
 
 

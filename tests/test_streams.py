@@ -12,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowsieve import schemas
+from flowsieve.operators.labeling import with_verdict
 from flowsieve.plans import streams as plans
 from flowsieve.sources.inputs import read_table
 from flowsieve.sources.topics import FolderFeed
-from flowsieve.streaming.aggregates import AttackBursts, HarmfulShare, start_hourly_rollup
-from flowsieve.streaming.alerts import OverdueAlerts
+from flowsieve.streaming.aggregates import start_hourly_rollup
 from flowsieve.streaming.classifier import start_classifier, start_router, verdicts_with_fate
-from flowsieve.streaming.intake import read_copy, start_archiver
+from flowsieve.streaming.intake import start_archiver
 from flowsieve.streaming.progress import ProgressLog
 from flowsieve.streaming.runner import StreamRun
 from tests.builders import LABEL_MAP, at, attempt, frame, harmful, message, payload, predicted, typical, values
@@ -30,11 +30,6 @@ def run(site):
     return StreamRun.until_caught_up(site.checkpoint("test"))
 
 
-@pytest.fixture
-def label_map(spark):
-    return frame(spark, LABEL_MAP, schemas.LABEL_MAP)
-
-
 @pytest.fixture
 def stream_of(site, run):
     """Deliver more rows to the feed of their schema, and return its stream."""
@@ -48,6 +43,12 @@ def stream_of(site, run):
     return deliver
 
 
+@pytest.fixture
+def arrivals(spark, stream_of):
+    label_map = frame(spark, LABEL_MAP, schemas.LABEL_MAP)
+    return lambda *predictions: with_verdict(stream_of(schemas.PREDICTED_FLOW, *predictions), label_map)
+
+
 def sent(offset, category, log_id, **changes):
     return message(offset, payload(typical(category, id=offset), log_id=log_id), **changes)
 
@@ -79,9 +80,9 @@ def test_the_classifier_routes_each_message_once_across_a_failure(site, model, r
     assert values(site.verdicts.read().where("model_version = 2"), "id") == [8]
 
 
-def test_the_router_ignores_replays_and_survives_a_failure(site, run, label_map, stream_of, monkeypatch):
+def test_the_router_ignores_replays_and_survives_a_failure(site, run, arrivals, monkeypatch):
     def route(*predictions):
-        start_router(site, stream_of(schemas.PREDICTED_FLOW, *predictions), label_map, run).awaitTermination()
+        start_router(site, arrivals(*predictions), run).awaitTermination()
 
     first_batch = [predicted(1, "Normal"), predicted(9, "DoS", log_id="a")]
     fail_once(monkeypatch, site.harmful, "upsert")
@@ -95,37 +96,35 @@ def test_the_router_ignores_replays_and_survives_a_failure(site, run, label_map,
 
 
 @pytest.mark.parametrize("forget_after", [None, timedelta(hours=1)])
-def test_late_and_replayed_flows_count_once_in_the_rollup(site, run, label_map, stream_of, forget_after):
+def test_late_and_replayed_flows_count_once_in_the_rollup(site, run, arrivals, forget_after):
     early, much_later = predicted(1, "DoS", dur=1.0), predicted(2, "DoS", ingestion_time=at(days=90))
     run = dataclasses.replace(run, forget_after=forget_after)
     for batch in ([early, early, much_later], [early, predicted(3, "DoS", dur=3.0)]):
-        start_hourly_rollup(stream_of(schemas.PREDICTED_FLOW, *batch), label_map, site.rollup, run).awaitTermination()
+        start_hourly_rollup(arrivals(*batch), site.rollup, run).awaitTermination()
     totals = values(site.rollup.read(), "rollup_hour", "total_events", "avg_duration")
     assert totals == [(at(), 2, 2.0), (at(days=90), 1, 1.0)]
 
 
-def test_a_late_flow_updates_its_ten_windows(spark, site, run, label_map, stream_of):
-    share = HarmfulShare(spark, site.path("share"))
+def test_a_late_flow_updates_its_ten_windows(site, run, arrivals):
     for flow in (predicted(1, "Normal", ingestion_time=at(minutes=9)), predicted(2, "DoS")):
-        share.start(stream_of(schemas.PREDICTED_FLOW, flow), label_map, run).awaitTermination()
-    shares = [row.harmful_share for row in share.read().orderBy("window_start").collect()]
+        site.harmful_share.start(arrivals(flow), run).awaitTermination()
+    shares = [row.harmful_share for row in site.harmful_share.read().orderBy("window_start").collect()]
     assert shares == [1.0] * 9 + [0.5] + [0.0] * 9
 
 
-def test_a_late_flow_unites_two_bursts(spark, site, run, stream_of):
+def test_a_late_flow_unites_two_bursts(site, run, stream_of):
     def bursts_after(*minutes):
         documents = (harmful(str(minute), ingestion_time=at(minutes=minute)) for minute in minutes)
-        bursts = AttackBursts(spark, site.path("bursts"))
-        bursts.start(stream_of(schemas.STORED_FLOW, *documents), run).awaitTermination()
-        return values(bursts.read(), "burst_start", "flows")
+        site.attack_bursts.start(stream_of(schemas.STORED_FLOW, *documents), run).awaitTermination()
+        return values(site.attack_bursts.read(), "burst_start", "flows")
 
     assert bursts_after(1, 11, 16.01) == [(at(minutes=1), 1), (at(minutes=11), 1), (at(minutes=16.01), 1)]
     assert bursts_after(6) == [(at(minutes=1), 3), (at(minutes=16.01), 1)]
 
 
 @pytest.mark.parametrize("forget_after", [None, timedelta(hours=1)])
-def test_either_side_of_the_alert_watch_may_run_ahead(spark, site, run, stream_of, forget_after):
-    overdue = OverdueAlerts(spark, site.path("overdue"))
+def test_either_side_of_the_alert_watch_may_run_ahead(site, run, stream_of, forget_after):
+    overdue = site.overdue_alerts
 
     def watch(documents, attempts):
         both = stream_of(schemas.STORED_FLOW, *documents), stream_of(schemas.ALERT_ATTEMPT, *attempts)
@@ -143,7 +142,7 @@ def test_a_consumer_skips_only_what_came_before_its_first_start(spark, site, run
     for offset in range(3):
         site.topic.deliver(frame(spark, [message(offset, None)], schemas.MESSAGE))
         start_archiver(site.topic.stream(run.checkpoint, from_latest=True), site.path("copy"), run).awaitTermination()
-    assert values(read_copy(spark, site.path("copy")), "msg_offset") == [1, 2]
+    assert values(spark.read.parquet(site.path("copy")), "msg_offset") == [1, 2]
 
 
 def test_one_message_is_kept_per_key_and_value(spark, odd_dir):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.session import small_table
 from flowsieve.sources.tables import BatchTable, KeyedTable
+from flowsieve.streaming.runner import StreamRun
 from tests.builders import values
 
 SCHEMA = {"key": "string", "number": "bigint"}
@@ -95,6 +96,14 @@ def test_obsolete_paths_hold_nothing_that_is_still_read(table, rows):
     assert table.obsolete_paths(still_read=[folded_write]) == obsolete[1:]
 
 
+def test_a_stream_sees_appended_rows_but_not_their_rewrites(table, rows, tmp_path):
+    seen, run = [], StreamRun.until_caught_up(str(tmp_path / "checkpoint"))
+    for change in (table.create, lambda: table.append(rows(a=1)), table.fold, lambda: table.append(rows(b=2))):
+        change()
+        run.for_each_batch(table.stream(), lambda batch, _: seen.extend(batch.collect())).awaitTermination()
+    assert seen == [("a", 1), ("b", 2)]
+
+
 def test_a_table_keeps_its_definition(spark, table, rows):
     table.create()
     with pytest.raises(ValueError, match="other columns"):
