@@ -16,10 +16,11 @@ from flowsieve.deployment import Deployment
 from flowsieve.jobs import alerting, indexing, ingestion, maintenance, publishing, reporting, training
 from flowsieve.jobs.bring_up import bring_up
 from flowsieve.model.forest import STANDARD_FOREST, ForestParams
+from flowsieve.model.registry import load_pipeline
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.store_audit import by_store, store_summary
 from flowsieve.schemas import ALERT_ATTEMPT
-from flowsieve.session import checkpoint
+from flowsieve.session import as_table
 from flowsieve.sources.captures import read_capture_lines
 from flowsieve.sources.files import read_file
 from flowsieve.sources.parquet import read_parquet
@@ -71,7 +72,7 @@ def train(site: Deployment, args: Namespace) -> None:
 @commands.add("tune", _CAPTURES)
 def tune(site: Deployment, args: Namespace) -> None:
     """Compare four forest sizes on held-out flows, and make the best the current model."""
-    print(*training.tune(checkpoint(good_flows(_lines(site, args))), site.models), sep="\n")
+    print(*training.tune(as_table(good_flows(_lines(site, args))), site.models), sep="\n")
 
 
 @commands.add("load", _CAPTURES)
@@ -177,6 +178,16 @@ def adopt(site: Deployment, args: Namespace) -> None:
         print(f"Copied {indexing.import_index(site)} documents.")
 
 
+@commands.add(
+    "adopt-model",
+    option("--pipeline", "folder of a saved MLlib pipeline that ends in a random forest", required=True),
+    option("--labels", "JSON object from its class indices to labels", required=True),
+)
+def adopt_model(site: Deployment, args: Namespace) -> None:
+    """Make a model that was trained elsewhere the current one."""
+    print(f"Saved model {site.models.save(load_pipeline(site.spark, args.pipeline, args.labels))}.")
+
+
 @commands.add("regrade")
 def regrade(site: Deployment, args: Namespace) -> None:
     """Apply the current severity rule to the harmful store."""

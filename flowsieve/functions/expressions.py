@@ -7,6 +7,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's row ids hold the task's number above this many bits, and the row's within them.
+_ROW_BITS = 33
+
 
 def evaluated_once(value: Column) -> Column:
     """Keep a costly expression from being copied into every later filter that uses its result.
@@ -27,6 +30,11 @@ def evaluated_apart(value: Column) -> Column:
     return F.explode_outer(F.transform(F.array(F.lit(0)), lambda _: value))
 
 
+def row_in_task() -> Column:
+    """Number the rows of each task from 0, as they pass."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
 def text_at(texts: Iterable[str], index: Column) -> Column:
     """Pick a constant text by its position from 0; null beyond the list."""
     return F.get(F.lit(list(texts)).cast("array<string>"), index)

@@ -51,7 +51,7 @@ def as_utc(instant: Column) -> Column:
 
 def at_hour(day: Column, hour: Column) -> Column:
     """The start of the given hour of a date."""
-    return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
+    return day.cast("timestamp_ntz") + interval(timedelta(hours=1)) * hour
 
 
 def hour_start(time: str) -> Column:
@@ -96,5 +96,5 @@ def parse_instant(column: str) -> Column:
     wall_clock = F.left(text, F.length(text) - F.when(is_utc, 1).otherwise(6))
     sign = F.when(F.substring(text, -6, 1) == "-", -1).otherwise(1)
     minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    offset = F.make_dt_interval(mins=F.when(is_utc, 0).otherwise(sign * minutes))
+    offset = interval(timedelta(minutes=1)) * F.when(is_utc, 0).otherwise(sign * minutes)
     return F.when(text.rlike(_ISO_INSTANT), wall_clock.try_cast("timestamp_ntz") - offset)

@@ -19,7 +19,7 @@ from flowsieve.functions.alerts import alert_columns, is_unsendable
 from flowsieve.functions.verdicts import ALERT_SEVERITY, is_pending
 from flowsieve.operators.deliveries import with_delivery_time
 from flowsieve.operators.joins import with_keys
-from flowsieve.operators.ranking import with_position
+from flowsieve.operators.ranking import with_overall_position
 from flowsieve.session import cached, checkpoint
 from flowsieve.sources.stores import HarmfulStore
 from flowsieve.sources.tables import BatchTable
@@ -81,7 +81,7 @@ class AlertService:
         """
         due = self._sendable(self.outbox.lacking(pending, ["log_id"]))
         if whole_backlog:
-            numbered = with_position(due, "position", _OLDEST_FIRST)
+            numbered = with_overall_position(due, "position", _OLDEST_FIRST)
         else:
             oldest = due.orderBy(*_OLDEST_FIRST).limit(self.poll_size)
             numbered = oldest.withColumn("position", F.row_number().over(Window.orderBy(*_OLDEST_FIRST)))

@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
 from flowsieve.operators.labeling import arrival_order, with_mapping_status
 from flowsieve.schemas import ARRIVAL, OK, STORED_FLOW, conform
-from flowsieve.session import checkpoint
-from flowsieve.sources.tables import VERSION, Snapshot, oldest_version
+from flowsieve.session import cached, checkpoint
+from flowsieve.sources.tables import Snapshot, oldest_version
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def index_arrivals(site: Deployment, arrivals: DataFrame) -> DataFrame:
     Returns them all with ``producer_time`` and ``status``. Fails if a mapped column is missing.
     """
     checked = checkpoint(with_mapping_status(conform(arrivals, ARRIVAL | STORED_FLOW).where("is_harmful")))
-    _index_fitting(site, checked, arrival_order())
+    site.documents.upsert(_as_documents(checked), arrival_order())
     site.rejected_flows.append_new(checked.where(F.col("status") != OK), ARRIVAL)
     return checked
 
@@ -43,14 +43,16 @@ def sync_index(site: Deployment) -> IndexReport:
     new_writes = now.writes - bookmark.read().get("harmful", Snapshot()).writes
     if not new_writes:
         return IndexReport(0, 0)
-    changed = site.harmful.scan(now).join(site.harmful.load(new_writes), "log_id", "left_semi")
-    checked = checkpoint(with_mapping_status(changed))
+    changed = site.harmful.scan(now)
+    if new_writes != now.writes:
+        changed = changed.join(site.harmful.load(new_writes), "log_id", "left_semi")
     unfit = F.col("status") != OK
-    report = IndexReport(*checked.agg(F.count_if(~unfit), F.count_if(unfit)).first())
-    if report.indexed:
-        _index_fitting(site, checked, F.col(VERSION))
-    if report.set_aside:
-        site.rejected_flows.append_new(checked.where(unfit), ["log_id", "ingestion_time"])
+    with cached(with_mapping_status(changed)) as checked:
+        report = IndexReport(*checked.agg(F.count_if(~unfit), F.count_if(unfit)).first())
+        if report.indexed:
+            site.documents.upsert(_as_documents(checked))
+        if report.set_aside:
+            site.rejected_flows.append_new(checked.where(unfit), ["log_id", "ingestion_time"])
     bookmark.save({"harmful": now})
     logger.info("Synchronized the search index: %s", report)
     return report
@@ -61,6 +63,5 @@ def import_index(site: Deployment) -> int:
     return site.harmful.upsert(site.documents.read(), oldest_version())
 
 
-def _index_fitting(site: Deployment, checked: DataFrame, version: Column) -> None:
-    fitting = checked.where(F.col("status") == OK)
-    site.documents.upsert(fitting.withColumn("producer_timestamp", F.col("producer_time")), version)
+def _as_documents(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("status") == OK).withColumn("producer_timestamp", F.col("producer_time"))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from flowsieve.operators.captures import good_flows, to_messages, with_row_index
-from flowsieve.session import checkpoint
+from flowsieve.session import as_table
 from flowsieve.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ class Progress(NamedTuple):
 
 
 def _prepare(lines: DataFrame) -> tuple[DataFrame, int]:
-    flows = checkpoint(good_flows(lines))
+    flows = as_table(good_flows(lines))
     return with_row_index(flows), flows.count()
 
 

@@ -16,7 +16,7 @@ from flowsieve.model.split import TEST, TRAIN, part, with_split
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.categories import label_changes
 from flowsieve.schemas import LINE_ID
-from flowsieve.session import checkpoint, in_parallel
+from flowsieve.session import as_table, checkpoint, in_parallel
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def train(
 
     The label dictionary is saved with the model, and also copied to ``labels_path`` if given.
     """
-    flows = checkpoint(with_split(good_flows(lines), by=LINE_ID, seed=params.seed))
+    flows = as_table(with_split(good_flows(lines), by=LINE_ID, seed=params.seed))
     total_rows, complete_rows, test_rows = flows.agg(
         F.count("*"), F.count_if(is_complete()), F.count_if(F.col("split_name") == TEST)
     ).first()

@@ -11,6 +11,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from flowsieve.model.forest import ThreatModel
+from flowsieve.schemas import FEATURES
 from flowsieve.session import in_parallel
 from flowsieve.sources.files import Folder, read_file, write_file
 
@@ -27,6 +28,18 @@ def load_labels(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(by_index[str(index)] for index in range(len(by_index)))
 
 
+def load_pipeline(spark: SparkSession, path: str, labels_path: str) -> ThreatModel:
+    """Load an MLlib pipeline that was trained elsewhere, with the dictionary of its classes.
+
+    It must assemble ``schemas.FEATURES`` in that order as ``features``, and end in a random forest.
+    """
+    *encoders, forest = PipelineModel.load(path).stages
+    if not isinstance(forest, RandomForestClassificationModel) or forest.numFeatures != len(FEATURES):
+        raise ValueError(f"The pipeline at {path} does not end in a forest over {len(FEATURES)} features.")
+    grove = forest.setRawPredictionCol("_votes_from_tree_0").setProbabilityCol("").setPredictionCol("")
+    return ThreatModel(PipelineModel(encoders), (grove,), load_labels(spark, labels_path))
+
+
 class ModelRegistry:
     """The current model in a folder.
 

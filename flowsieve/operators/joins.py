@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.expressions import looked_up
 from flowsieve.operators.sketches import frequent_values
+from flowsieve.session import SHUFFLE_PARTITIONS
 
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEY_SHARE = 0.001
@@ -72,7 +73,7 @@ def join_skewed(many: DataFrame, one: DataFrame, key: str, spread_by: Column) ->
     if not hot:
         return many.join(one, key)
 
-    all_lanes = _LANES_PER_TASK * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_lanes = _LANES_PER_TASK * int(many.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     lanes = {row.digest: math.ceil(all_lanes * row.estimate / row.total) for row in hot}
     lanes_of_key = F.when(digest.isin(*lanes), looked_up(lanes, digest, "map<bigint,int>")).otherwise(1)
     dealt = many.withColumn("_lane", F.pmod(F.hash(spread_by), lanes_of_key))

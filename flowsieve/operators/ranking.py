@@ -11,15 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.functions.expressions import row_in_task
 from flowsieve.session import checkpoint
 
 Order = Sequence[Column | str]
 
-_BLOCK_BITS = 16
+_BLOCK_BITS = 13
 
 
 def block_of(number: str) -> Column:
-    """Slice a column of distinct integers into blocks of at most 65,536 rows, in order."""
+    """Slice a column of distinct integers into blocks of at most 8,192 rows, in order."""
     return F.shiftright(number, _BLOCK_BITS)
 
 
@@ -44,22 +45,24 @@ def with_running_total(
         sliced = rows.withColumn("_slice", slices)
 
     place = [*group, "_slice"]
-    earlier_slices = (
-        Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.groupBy(*place)
-        .agg(F.sum(value).alias("_total"))
-        .select(*place, F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_carry"))
-    )
     within_slice = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         sliced.withColumn(name, F.sum(value).over(within_slice))
-        .join(carried, place)
+        .join(_carries(sliced, value, group), place)
         .select(*rows.columns, (F.col(name) + F.col("_carry")).alias(name))
     )
 
 
+def _carries(sliced: DataFrame, value: Column, group: Sequence[str] = ()) -> DataFrame:
+    """Per group and slice, the total of the slices before it."""
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.sum(value).alias("_total"))
+        .select(*group, "_slice", F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_carry"))
+    )
+
+
 def with_position(
     rows: DataFrame,
     name: str,
@@ -73,6 +76,15 @@ def with_position(
     return numbered.withColumn(name, F.col(name) + (first - 1))
 
 
+def with_overall_position(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number all rows in order from 1. Without groups, the one shuffle that sorts them is enough."""
+    place = {"_slice": F.spark_partition_id(), "_row": row_in_task()}
+    sliced = checkpoint(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(place))
+    # One row per task.
+    carries = F.broadcast(_carries(sliced, F.lit(1)))
+    return sliced.join(carries, "_slice").select(*rows.columns, F.expr("_carry + _row + 1").alias(name))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """Keep each group's first ``count`` rows and number them from 1 as ``position``.
 

@@ -18,7 +18,7 @@ from flowsieve.model.novelty import with_novelty
 from flowsieve.model.split import TRAIN, part, with_split
 from flowsieve.operators.balance import spread
 from flowsieve.operators.messages import scorable
-from flowsieve.operators.ranking import with_position
+from flowsieve.operators.ranking import with_overall_position
 from flowsieve.plans.common import decoded_messages, lines_to_parse
 from flowsieve.schemas import MESSAGE_ID
 from flowsieve.session import checkpoint, small_table
@@ -99,4 +99,4 @@ def novel_flow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *MESSAGE_ID, "log_id", "proto", "service", "attack_cat", "novelty_score", "oddest_feature"
     )
     # Ranking samples its input before it reads it, which would score every message twice.
-    return with_position(checkpoint(scores), "position", [F.desc("novelty_score"), *MESSAGE_ID])
+    return with_overall_position(checkpoint(scores), "position", [F.desc("novelty_score"), *MESSAGE_ID])

@@ -18,7 +18,7 @@ from flowsieve.operators.labeling import with_verdict
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import lines_to_parse
 from flowsieve.schemas import MESSAGE, MESSAGE_ID
-from flowsieve.session import checkpoint
+from flowsieve.session import as_table
 from flowsieve.sources.inputs import read_table, stream_table
 from flowsieve.sources.parquet import read_parquet
 from flowsieve.streaming.aggregates import start_hourly_rollup
@@ -63,7 +63,7 @@ def retrain_and_restart_stream(
     is_early = F.col("msg_time") < time_literal(switch_at)
     eras = [
         (read_table(spark, data_dir, "labeled_flows"), messages.where(is_early)),
-        (checkpoint(good_flows(lines_to_parse(spark, data_dir))), messages.where(~is_early)),
+        (as_table(good_flows(lines_to_parse(spark, data_dir))), messages.where(~is_early)),
     ]
 
     site = Deployment.scratch(spark)

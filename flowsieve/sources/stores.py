@@ -133,11 +133,12 @@ class SearchIndex:
         options = {"es.mapping.date.rich": "false", **self.options}
         return conform(self.spark.read.load(self.name, self.source, **options), STORED_FLOW)
 
-    def upsert(self, rows: DataFrame, version: Column) -> None:
-        """Index the newest of the rows for each log id, under that id."""
+    def upsert(self, rows: DataFrame, version: Column | None = None) -> None:
+        """Index rows under their log id. Where an id repeats, ``version`` must say which row is newest."""
         dates = {
             name: F.concat(F.replace(format_millis(F.col(name)), F.lit(" "), F.lit("T")), F.lit("Z"))
             for name in names_of_type(DOCUMENT, "timestamp_ntz")
         }
-        documents = latest_per_key(rows, ["log_id"], version).select(*DOCUMENT).withColumns(dates)
+        newest = rows if version is None else latest_per_key(rows, ["log_id"], version)
+        documents = newest.select(*DOCUMENT).withColumns(dates)
         documents.write.save(self.name, self.source, "append", **{"es.mapping.id": "log_id", **self.options})

@@ -9,13 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.functions.expressions import row_in_task
 from flowsieve.functions.times import as_utc
 from flowsieve.schemas import MESSAGE, Schema
 from flowsieve.sources.files import Folder
 from flowsieve.sources.parquet import read_parquet, stream_parquet
 
-_ROWS_PER_TASK_BITS = 33
-
 
 class Topic(Protocol):
     """A log of keyed messages, seen through the columns of ``schemas.MESSAGE``."""
@@ -74,7 +73,7 @@ class FolderTopic(FolderFeed):
         sent = Observation()
         self.deliver(
             messages.withColumn("msg_partition", F.spark_partition_id())
-            .withColumn("row_in_task", F.monotonically_increasing_id() % (1 << _ROWS_PER_TASK_BITS))
+            .withColumn("row_in_task", row_in_task())
             .join(F.broadcast(ends), "msg_partition", "left")
             .withColumn("msg_offset", F.expr("coalesce(end, 0) + row_in_task"))
             .withColumn("msg_time", as_utc(F.current_timestamp()))

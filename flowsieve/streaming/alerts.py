@@ -39,7 +39,7 @@ def start_alert_outbox(
     """Write a message for the first arrival of this severity under each log id.
 
     Ids that a delivery log ``attempts`` shows as delivered get none. The outbox itself is the
-    memory of alerted ids, so it is shared with the polling service and outlives the checkpoint.
+    memory of alerted ids, so it outlives the checkpoint, and the polling service can take over.
     """
     message = alert_columns(recipient) | {"position": F.lit(None), "poll_no": F.lit(None)}
 

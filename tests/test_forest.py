@@ -8,7 +8,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 
 from flowsieve.jobs.training import train, tune
 from flowsieve.model import registry
@@ -16,8 +19,10 @@ from flowsieve.model.explain import with_reasons
 from flowsieve.model.forest import ForestParams, fit, fit_each
 from flowsieve.model.split import with_split
 from flowsieve.operators.evaluation import overall_metrics
-from flowsieve.schemas import CAPTURE_LINE, FEATURES, FLOW
+from flowsieve.schemas import CAPTURE_LINE, CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES
 from flowsieve.session import small_table
+from flowsieve.sources.topics import FolderFeed
+from flowsieve.streaming.runner import StreamRun
 from tests.builders import SMALL_FOREST, capture, csv_line, flow, frame, training_flows, typical, values
 from tests.faults import fail_once
 
@@ -116,6 +121,34 @@ def test_a_saved_model_scores_as_the_fitted_one(site, noisy_flows, noisy_model):
     assert values(site.models.load().score(noisy_flows), *columns) == values(noisy_model.score(noisy_flows), *columns)
 
 
+def test_a_plain_mllib_pipeline_keeps_its_verdicts(spark, site, noisy_flows):
+    texts = [*CATEGORICAL_FEATURES, "attack_cat"]
+    *indices, target = (f"{name}_number" for name in texts)
+    stages = [
+        StringIndexer(inputCols=texts, outputCols=[*indices, target], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indices], outputCol="features"),
+        RandomForestClassifier(labelCol=target, numTrees=5, seed=1),
+    ]
+    pipeline = Pipeline(stages=stages).fit(noisy_flows)
+    labels = pipeline.stages[0].labelsArray[-1]
+    pipeline.save(site.path("foreign"))
+    registry.save_labels(spark, site.path("labels.json"), labels)
+    site.models.save(registry.load_pipeline(spark, site.path("foreign"), site.path("labels.json")))
+    expected = pipeline.transform(noisy_flows).orderBy("id").collect()
+    assert values(site.models.load().score(noisy_flows), "id", "threat_label", "confidence") == [
+        (row.id, labels[int(row.prediction)], pytest.approx(max(row.probability))) for row in expected
+    ]
+
+
+def test_a_stream_of_flows_can_be_scored(spark, site, model):
+    feed, verdicts = FolderFeed(spark, site.path("flows"), FLOW), []
+    feed.deliver(frame(spark, [typical("DoS")], FLOW))
+    run = StreamRun.until_caught_up(site.checkpoint("scores"))
+    scores = model.score(feed.stream(run.checkpoint))
+    run.for_each_batch(scores, lambda batch, _: verdicts.extend(values(batch, "threat_label"))).awaitTermination()
+    assert verdicts == ["DoS"]
+
+
 def test_a_model_and_its_dictionary_are_replaced_together(site, model, noisy_model, monkeypatch):
     with pytest.raises(FileNotFoundError, match="Train one first"):
         site.models.load()

@@ -13,17 +13,32 @@ from pyspark.sql import functions as F
 from flowsieve.operators import joins
 from flowsieve.operators.balance import spread
 from flowsieve.operators.quantiles import exact_percentiles
-from flowsieve.operators.ranking import block_of, latest_per_key, with_running_total
+from flowsieve.operators.ranking import block_of, latest_per_key, with_overall_position, with_running_total
 from flowsieve.session import small_table
 from tests.builders import values
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """A session that shuffles even a few rows into many tasks, as it would a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_overall_positions_continue_across_tasks(many_tasks):
+    numbered = with_overall_position(many_tasks.range(1000), "position", [F.col("id") % 3, F.desc("id")])
+    in_order = sorted(range(1000), key=lambda number: (number % 3, -number))
+    assert values(numbered, "position", "id") == list(enumerate(in_order, start=1))
+
+
 @pytest.mark.parametrize("given_slices", [False, True])
-def test_running_totals_carry_over_slices(spark, given_slices):
+def test_running_totals_carry_over_slices(many_tasks, given_slices):
     random = Random(1)
     steps = random.sample(range(-(2**18), 2**18), 500)
     rows = [(random.choice("aaab"), step, random.randrange(-5, 9)) for step in steps]
-    table = small_table(spark, rows, {"key": "string", "step": "bigint", "value": "int"})
+    table = small_table(many_tasks, rows, {"key": "string", "step": "bigint", "value": "int"})
     totals = with_running_total(
         table, "total", F.col("value"), ["step"], ["key"], block_of("step") if given_slices else None
     )
@@ -54,13 +69,10 @@ def test_percentiles_are_exact(spark, monkeypatch, broadcast_bytes):
     }
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_hot_key_is_joined_in_many_tasks(many_tasks):
     rows = 4 * joins.MIN_HOT_KEY_ROWS
-    many = session.range(rows).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS event")
-    one = session.range(rows).selectExpr("id AS key", "-id AS detail")
+    many = many_tasks.range(rows).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS event")
+    one = many_tasks.range(rows).selectExpr("id AS key", "-id AS detail")
     joined = joins.join_skewed(many, one, "key", spread_by=F.col("event"))
     assert joined.exceptAll(many.join(one, "key")).isEmpty()
     per_task = values(joined.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
