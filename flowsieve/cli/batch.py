@@ -171,9 +171,9 @@ def index_mapping(site: Deployment, args: Namespace) -> None:
 def adopt(site: Deployment, args: Namespace) -> None:
     """Start new stores from the flows that another system has kept."""
     if args.normal:
-        site.normal.adopt(args.normal)
+        ingestion.adopt_store(args.normal, site.normal)
     if args.harmful:
-        site.harmful.adopt(args.harmful)
+        ingestion.adopt_store(args.harmful, site.harmful)
     if args.from_index:
         print(f"Copied {indexing.import_index(site)} documents.")
 

@@ -15,6 +15,8 @@ from flowsieve.streaming.runner import StreamRun
 
 
 class BringUpReport(NamedTuple):
+    """What became of the published flows, and what the stores hold in the end."""
+
     published: int
     no_proto: int
     incomplete: int

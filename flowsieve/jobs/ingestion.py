@@ -1,4 +1,4 @@
-"""Batch loads of captures and of the retained topic."""
+"""Batch loads of existing stores, of captures and of the retained topic."""
 
 from __future__ import annotations
 
@@ -11,13 +11,22 @@ from flowsieve.model.registry import ModelRegistry
 from flowsieve.operators.balance import spread
 from flowsieve.operators.captures import parse_lines
 from flowsieve.operators.messages import decode, scorable, unscorable
-from flowsieve.schemas import LINE_ID, MESSAGE_ID, OK, REQUIRED_FEATURES
+from flowsieve.schemas import LINE_ID, MESSAGE_ID, OK, REQUIRED_FEATURES, conform
+from flowsieve.sources.files import Folder
 from flowsieve.sources.stores import CaptureTable
 from flowsieve.sources.tables import BatchTable
 
 logger = logging.getLogger(__name__)
 
 
+def adopt_store(location: str, store: BatchTable) -> None:
+    """Start a store from Parquet that lies elsewhere. That cannot be undone, so it is checked first."""
+    if not Folder(store.spark, location).exists():
+        raise FileNotFoundError(f"There is nothing to adopt at {location}")
+    conform(store.spark.read.parquet(location), store.schema)
+    store.adopt(location)
+
+
 def load_captures(lines: DataFrame, captures: CaptureTable) -> int:
     """Type or quarantine the lines that are not loaded yet, and return their number."""
     parsed = parse_lines(captures.lacking(lines, LINE_ID))

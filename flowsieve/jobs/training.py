@@ -15,7 +15,7 @@ from flowsieve.model.registry import ModelRegistry, save_labels
 from flowsieve.model.split import TEST, TRAIN, part, with_split
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.categories import label_changes
-from flowsieve.schemas import LINE_ID
+from flowsieve.schemas import FLOW
 from flowsieve.session import as_table, checkpoint, in_parallel
 
 logger = logging.getLogger(__name__)
@@ -26,6 +26,8 @@ TUNING_GRID = tuple(ForestParams(trees, depth) for trees in (20, 100) for depth
 
 
 class TrainingReport(NamedTuple):
+    """The rows of a training run, and the model's quality on the held-out ones."""
+
     total_rows: int
     complete_rows: int
     train_rows: int
@@ -35,6 +37,8 @@ class TrainingReport(NamedTuple):
 
 
 class Trial(NamedTuple):
+    """One forest of a tuning run, and its quality on the held-out flows."""
+
     num_trees: int
     max_depth: int
     complete_rows: int
@@ -53,7 +57,8 @@ def train(
 
     The label dictionary is saved with the model, and also copied to ``labels_path`` if given.
     """
-    flows = as_table(with_split(good_flows(lines), by=LINE_ID, seed=params.seed))
+    # The file name plays no part in the split, so moving the captures does not change it.
+    flows = as_table(with_split(good_flows(lines), by=["line_no", *FLOW], seed=params.seed))
     total_rows, complete_rows, test_rows = flows.agg(
         F.count("*"), F.count_if(is_complete()), F.count_if(F.col("split_name") == TEST)
     ).first()

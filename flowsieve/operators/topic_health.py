@@ -160,9 +160,8 @@ def hourly_lag(flows: DataFrame) -> DataFrame:
     publisher's clock is ahead; it is counted too, and stays in the statistics.
     """
     lag = seconds_between(parse_instant("producer_timestamp"), F.col("ingestion_time"))
-    lags = flows.select(
-        hour_start("ingestion_time").alias("ingestion_hour"), evaluated_once(lag).alias("lag")
-    )
+    # Three passes follow, which would each parse the sending times again.
+    lags = checkpoint(flows.select(hour_start("ingestion_time").alias("ingestion_hour"), lag.alias("lag")))
     totals = lags.groupBy("ingestion_hour").agg(
         F.count("*").alias("flows"),
         F.count_if(F.col("lag").isNull()).alias("unreadable"),

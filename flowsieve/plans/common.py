@@ -16,14 +16,17 @@ from flowsieve.sources.stores import HarmfulStore, NormalStore
 
 
 def lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture lines, on all cores."""
     return spread(read_table(spark, data_dir, "flow_csv_lines"), LINE_ID)
 
 
 def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages, on all cores."""
     return spread(read_table(spark, data_dir, "flow_messages"), MESSAGE_ID)
 
 
 def decoded_messages(spark: SparkSession, data_dir: str, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
+    """Every message with the given fields decoded."""
     return decode(messages_to_parse(spark, data_dir), fields)
 
 

@@ -7,6 +7,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -86,7 +87,9 @@ class Folder:
     def remember(self, name: str, first_value: Callable[[], Any]) -> Any:
         """Return the value saved under a name, saving ``first_value()`` if there is none."""
         if not self.exists(name):
-            self.publish_json(name, first_value())
+            # If another job is quicker, its value holds.
+            with suppress(FileExistsError):
+                self.publish_json(name, first_value())
         return self.read_json(name)
 
     def latest_version(self) -> tuple[int, Any]:

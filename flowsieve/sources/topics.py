@@ -131,6 +131,7 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Turn what the Kafka connector reads into rows of ``schemas.MESSAGE``."""
     return records.select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
@@ -141,6 +142,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Turn messages into what the Kafka connector writes."""
     return messages.select(
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 def fail_once(monkeypatch: pytest.MonkeyPatch, target: object, method: str) -> None:
@@ -14,3 +15,11 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, target: object, method: str) -> N
         raise ConnectionError("made-up outage")
 
     monkeypatch.setattr(target, method, failing)
+
+
+def lose_executor_data(spark: SparkSession) -> None:
+    """Discard all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached_id, True)

@@ -7,6 +7,7 @@ import pytest
 from flowsieve.jobs import maintenance, reporting, routing
 from flowsieve.jobs.alerting import AlertService
 from flowsieve.jobs.indexing import index_arrivals, sync_index
+from flowsieve.jobs.ingestion import adopt_store
 from flowsieve.operators import labeling
 from flowsieve.schemas import DOCUMENT, LABEL_MAP, PREDICTED_FLOW, STORED_FLOW
 from flowsieve.sources.stores import NormalStore
@@ -49,6 +50,15 @@ def test_a_store_that_another_tool_partitioned_by_protocol_is_readable(spark, tm
     assert values(NormalStore(spark, tmp_path / "old").read(), *STORED_FLOW) == values(flows, *STORED_FLOW)
 
 
+def test_a_wrong_location_is_not_adopted(spark, site):
+    with pytest.raises(FileNotFoundError, match="nothing to adopt"):
+        adopt_store(site.path("mistyped"), site.normal)
+    spark.range(1).write.parquet(site.path("other"))
+    with pytest.raises(ValueError, match="lacks the columns: log_id"):
+        adopt_store(site.path("other"), site.normal)
+    assert not site.normal.exists()
+
+
 def test_overlapping_loads_append_each_arrival_once(spark, site):
     first, second, third = (predicted(number, "Normal", log_id=None) for number in range(3))
     loads = ([first, first, third], [first, second], [second, third])
