@@ -94,7 +94,7 @@ ARRIVALS = f"""
 
 _PATHS = str([f"$.{name}" for name in MESSAGE_FIELDS])
 DECODED = f"""
-    objects AS (
+    objects AS MATERIALIZED (
         SELECT *, json_type(object, {_PATHS}) AS kinds, json_extract_string(object, {_PATHS}) AS texts
         FROM (SELECT *, CASE WHEN json_valid(msg_value) AND regexp_matches(msg_value, '^\\s*[{{]')
                              THEN msg_value END AS object
@@ -110,7 +110,7 @@ DECODED = f"""
 
 _LOST_A_VALUE = " OR ".join(f"{name} IS NULL AND fields[{at}] != ''" for at, name in enumerate(FLOW, 1))
 LINES = f"""
-    split_lines AS (
+    split_lines AS MATERIALIZED (
         SELECT *, [if(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field)
                    FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
         FROM flow_csv_lines WHERE line_no > 1),
