@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from flowsieve.functions.expressions import looked_up
+from flowsieve.functions.expressions import array_sum, looked_up
 from flowsieve.operators.sketches import frequent_values
 from flowsieve.session import SHUFFLE_PARTITIONS
 
@@ -19,15 +20,26 @@ MIN_HOT_KEY_ROWS = 10_000
 _LANES_PER_TASK = 32
 
 
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+        case ArrayType():
+            content = array_sum(F.transform(value, lambda item: _value_bytes(item, kind.elementType)), "bigint")
+        case _:
+            content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("bigint") + 8
+
+
 def _total_bytes(rows: DataFrame) -> Column:
-    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind == "string")
-    fixed_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    row_bytes = sum((F.coalesce(length, F.lit(0)) for length in texts), fixed_bytes)
+    row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in rows.schema), F.lit(8))
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether flat rows are small enough to copy to every executor."""
+    """Measure whether rows are small enough to copy to every executor."""
     return rows.agg(_total_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
 
 
@@ -60,8 +72,15 @@ def _known_keys(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
     return F.broadcast(nearby.join(F.broadcast(wanted), key, "left_semi").distinct())
 
 
-def join_skewed(many: DataFrame, one: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Inner-join rows to the single row of their key, splitting hot keys over many tasks.
+def join_lookup(many: DataFrame, one: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Like ``join_skewed``, but without a shuffle if ``one`` is measured to be small enough to broadcast."""
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), key, how)
+    return join_skewed(many, one, key, spread_by, how)
+
+
+def join_skewed(many: DataFrame, one: DataFrame, key: str, spread_by: Column, how: str = "inner") -> DataFrame:
+    """Inner- or left-join rows to the single row of their key, splitting hot keys over many tasks.
 
     A sketch finds the hot keys, of which there can be at most ``2 / HOT_KEY_SHARE``. Each gets lanes
     in proportion to its rows. These are dealt by the hash of ``spread_by``, and their one partner
@@ -71,11 +90,11 @@ def join_skewed(many: DataFrame, one: DataFrame, key: str, spread_by: Column) ->
     frequent = frequent_values(many.select(digest.alias("digest")), "digest", HOT_KEY_SHARE)
     hot = frequent.where(F.col("estimate") >= MIN_HOT_KEY_ROWS).collect()
     if not hot:
-        return many.join(one, key)
+        return many.join(one, key, how)
 
     all_lanes = _LANES_PER_TASK * int(many.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     lanes = {row.digest: math.ceil(all_lanes * row.estimate / row.total) for row in hot}
     lanes_of_key = F.when(digest.isin(*lanes), looked_up(lanes, digest, "map<bigint,int>")).otherwise(1)
     dealt = many.withColumn("_lane", F.pmod(F.hash(spread_by), lanes_of_key))
     copied = one.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes_of_key - 1)))
-    return dealt.join(copied, [key, "_lane"]).drop("_lane")
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")

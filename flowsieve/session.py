@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import functools
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schemas import Schema, ddl
+from flowsieve.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,6 +34,8 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_applications_with_package: set[str] = set()
+
 
 def build_session(
     app_name: str = "flowsieve", settings: Mapping[str, str] | None = None
@@ -67,6 +73,21 @@ def new_workspace(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/flowsieve-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package although only the submitting machine has it installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # A package that is itself read from an archive came by --py-files, so the executors have it.
+    if context.applicationId in _applications_with_package or not package.is_dir():
+        return
+    content, folder = io.BytesIO(), Folder(spark, new_workspace(spark))
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder.write_bytes("flowsieve.zip", content.getvalue())
+    context.addPyFile(f"{folder.uri()}/flowsieve.zip")
+    _applications_with_package.add(context.applicationId)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where losing an executor cannot change them."""
     context = rows.sparkSession.sparkContext
@@ -78,7 +99,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def as_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for many wide rows, of which later passes need few columns."""
     path = new_workspace(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

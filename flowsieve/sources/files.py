@@ -68,13 +68,16 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._fs.create(self._locate(name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def read_json(self, name: str) -> Any:
         return json.loads(self.read_text(name))
 
