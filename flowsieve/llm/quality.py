@@ -22,6 +22,9 @@ from flowsieve.llm.terms import TERMS, term_vectors
 from flowsieve.session import as_table
 
 ACCEPT_FROM = 0.3
+# A vote weighs its cosine to this power. All texts share common terms, so under plain cosines the few
+# examples of a rare kind of junk would be outvoted by far less similar prose.
+SHARPNESS = 32
 
 # The sample's term products are summed in this many parts on any cluster, so the model is the same on all.
 _FITTING_TASKS = 4
@@ -49,7 +52,7 @@ class QualityModel:
         cosines = vectors @ self.examples.T
         last = max(len(self.labels) - self.neighbours, 0)
         text, example = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None])
-        weights = np.maximum(cosines[text, example], 0)
+        weights = np.maximum(cosines[text, example], 0).astype(np.float64) ** SHARPNESS
         total = np.bincount(text, weights, len(vectors))
         votes = np.bincount(text, weights * self.labels[example], len(vectors))
         return np.divide(votes, total, out=np.zeros(len(vectors)), where=total > 0)
