@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 import math
-import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flowsieve.sources.inputs import TABLES, table_path
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = table_path(data_dir, name)
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
