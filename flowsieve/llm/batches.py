@@ -20,7 +20,10 @@ SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
-Columns = Sequence[pa.Array | np.ndarray | list]
+Values = pa.Array | np.ndarray | list
+Columns = Sequence[Values]
+TextFunction = Callable[[pa.Array], Values]
+"""A function of many texts, with one result for each."""
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -76,21 +79,24 @@ def map_batches(
     return rows.mapInArrow(as_batches, schema)
 
 
-def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array | np.ndarray | list], result_type: str
-) -> Callable[[Column | str], Column]:
-    """Turn a function of many texts, with one result each, into a function of a text column."""
+def in_slices(compute: TextFunction, texts: pa.Array, result_type: pa.DataType) -> pa.Array:
+    """Apply a function to about ``SLICE_BYTES`` of text at a time."""
+    results = [_as_array(compute(texts[run]), result_type) for run in slices(texts)]
+    return pa.chunked_array(results, result_type).combine_chunks()
+
+
+def costly_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """An Arrow UDF, marked so that Catalyst copies it into no filter or expression that uses its result."""
     prepare_workers(spark)
-    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    return F.arrow_udf(compute, result_type).asNondeterministic()
 
-    def in_slices(texts: pa.Array) -> pa.Array:
-        results = [_as_array(compute(texts[run]), arrow_type) for run in slices(texts)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    # The mark keeps Catalyst from copying the costly call into each filter on its result.
-    function = F.arrow_udf(in_slices, result_type).asNondeterministic()
+def text_function(spark: SparkSession, compute: TextFunction, result_type: str) -> Callable[[Column | str], Column]:
+    """Turn a function of many texts into a function of a text column."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+    function = costly_function(spark, lambda texts: in_slices(compute, texts, arrow_type), result_type)
     return lambda column: function(whole_text(column))
 
 
-def _as_array(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
+def _as_array(values: Values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.batches import text_function
+from flowsieve.llm.batches import costly_function, in_slices
+from flowsieve.llm.columns import whole_text
 from flowsieve.llm.spans import GOLDEN, mix, owners, ranges, utf8
+from flowsieve.schemas import ddl
 
 SKETCH_SIZE = 128
 # Unrelated texts of one language share too many shorter phrases.
@@ -119,8 +121,19 @@ def with_fingerprints(docs: DataFrame, columns: Mapping[str, str] | None = None)
     A fingerprint depends on its text alone, all of it, so equal texts have equal ones. Null and
     empty texts share one. A column that has a result's name is replaced, and all others stay.
     """
-    fingerprint = text_function(docs.sparkSession, fingerprint_texts, "string")
-    return docs.withColumns({name: fingerprint(text) for name, text in (columns or {"fingerprint": "text"}).items()})
+    columns = dict(columns or {"fingerprint": "text"})
+
+    def fingerprint(*texts: pa.Array) -> pa.Array:
+        # A text that a batch holds more than once, in whichever columns, is parsed once.
+        distinct = pa.concat_arrays(texts).dictionary_encode()
+        results, rows = in_slices(fingerprint_texts, distinct.dictionary, pa.string()), len(texts[0])
+        fields = [results.take(distinct.indices.slice(at * rows, rows)) for at in range(len(texts))]
+        return pa.StructArray.from_arrays(fields, list(columns))
+
+    function = costly_function(docs.sparkSession, fingerprint, ddl(dict.fromkeys(columns, "string")))
+    others = (F.col(f"`{name}`") for name in docs.columns if name not in columns)
+    fingerprinted = docs.select(*others, F.inline_outer(F.array(function(*map(whole_text, columns.values())))))
+    return fingerprinted.select(*(f"`{name}`" for name in dict.fromkeys([*docs.columns, *columns])))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
