@@ -15,22 +15,26 @@ from flowsieve.session import cached
 
 SHAPE_MEASURES = ("dur", "spkts", "dpkts", "sbytes", "dbytes")
 
+# The tasks that share the distinct points. Like the seed, their number decides the random start.
+PARTITIONS = 8
+
 _MAX_ITERATIONS = 200
 
 
 def fit_centres(
-    rows: DataFrame, count: int, seed: int = 42, tolerance: float = 1e-3
+    rows: DataFrame, count: int, seed: int = 42, tolerance: float = 1e-3, partitions: int = PARTITIONS
 ) -> KMeansModel | None:
     """Run k-means on the arrays in column ``point``; None if there are no rows.
 
     It ends when no centre moves by more than ``tolerance`` times the spread of the points. Equal
     points are merged into one weighted point, and laid out by their values alone, so neither the
-    order of the input nor a recomputed partition changes the random start.
+    order of the input, the cluster nor a recomputed partition changes the random start. Raise
+    ``partitions`` so that each holds a few million points at most.
     """
     points = (
         rows.groupBy("point")
         .agg(F.count("*").alias("weight"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64("point"))
+        .repartition(partitions, F.xxhash64("point"))
         .sortWithinPartitions(F.xxhash64("point"))
         .select(array_to_vector(F.col("point")).alias("features"), "weight")
     )
@@ -51,14 +55,14 @@ def fit_centres(
         return kmeans.fit(points)
 
 
-def cluster_by_shape(flows: DataFrame, count: int = 8, seed: int = 42) -> DataFrame:
+def cluster_by_shape(flows: DataFrame, count: int = 8, seed: int = 42, partitions: int = PARTITIONS) -> DataFrame:
     """Add each flow's nearest ``cluster_id``, that ``centre`` and its ``squared_distance``.
 
     A flow's point is ``ln(1 + x)`` of the shape measures, where a negative or non-finite one is 0.
     """
     coordinates = (F.log1p(F.greatest(finite(F.col(name)), F.lit(0.0))) for name in SHAPE_MEASURES)
     points = flows.withColumn("point", F.array(*coordinates))
-    model = fit_centres(points, count, seed)
+    model = fit_centres(points, count, seed, partitions=partitions)
     # Rounding hides the order in which tasks happened to add up their points.
     centres = [centre.round(10).tolist() for centre in model.clusterCenters()] if model else []
     distances = F.array(

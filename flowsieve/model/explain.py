@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowsieve.functions.expressions import text_at
 from flowsieve.model.forest import ThreatModel
 from flowsieve.schemas import FEATURES
-from flowsieve.session import in_parallel, new_workspace
+from flowsieve.session import new_workspace
 
 
 def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> DataFrame:
@@ -44,17 +44,17 @@ def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> Dat
     )
 
 
-def _nodes(spark: SparkSession, grove: RandomForestClassificationModel) -> pd.DataFrame:
-    """A grove's nodes tree by tree, which MLlib shows to Python only in their saved form."""
+def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> pd.DataFrame:
+    """A forest's nodes tree by tree, which MLlib shows to Python only in their saved form."""
     path = new_workspace(spark)
-    grove.save(path)
+    forest.save(path)
     nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*", "nodeData.split.*").drop("split")
-    return nodes.toArrow().to_pandas().sort_values(["treeID", "id"])
+    return nodes.toArrow().to_pandas().sort_values(["treeID", "id"], ignore_index=True)
 
 
 def _node_arrays(spark: SparkSession, model: ThreatModel) -> dict[str, np.ndarray]:
     """The nodes of all trees as flat arrays. The number of trees and their depth bound the size."""
-    nodes = pd.concat(in_parallel(spark, lambda grove: _nodes(spark, grove), model.groves), ignore_index=True)
+    nodes = _nodes(spark, model.forest)
     root = nodes.index.to_numpy() - nodes["id"].to_numpy()
     is_leaf = nodes["leftChild"].to_numpy() < 0
     on_category = nodes["numCategories"].to_numpy() > 0

@@ -1,17 +1,11 @@
 """The random forest that names the attack category of a flow.
 
-MLlib divides a forest's work by rows, and every task sends histograms of a fixed, large size
-however few rows it has. So each task here gets many rows, and cores that would then stand idle
-share out the trees instead. Trees are independent of each other: each such grove is an ordinary
-MLlib forest, and their votes add up. A training set that fills the cluster makes a single grove.
+The same flows and parameters give the same trees, whatever the cluster and the layout of the files.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import functools
-import itertools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,19 +18,16 @@ from pyspark.sql import functions as F
 from flowsieve.functions.expressions import array_sum, evaluated_once, position_of_max, text_at
 from flowsieve.functions.flows import is_complete
 from flowsieve.functions.verdicts import NORMAL, UNKNOWN
-from flowsieve.operators.categories import commonest
+from flowsieve.operators.categories import vocabulary
 from flowsieve.operators.evaluation import overall_metrics
 from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES
 from flowsieve.session import cached, in_parallel, small_table
 
-MIN_ROWS_PER_TASK = 1 << 17
-# No more than an executor can cache, and quickly recompute if another one is lost.
-MAX_ROWS_PER_TASK = 1 << 21
-MAX_GROVES = 10
-
 # Splits lie midway between two values, so training clamps infinities to where that is finite.
 _LARGEST_FEATURE = 1e300
 _SORTED_FEATURES = 12
+# More copies of one flow than this are learned as this many rows of greater weight.
+_ROWS_PER_FLOW = 1024
 
 
 @dataclass(frozen=True)
@@ -45,6 +36,11 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 200
     seed: int = 42
+    partitions: int = 4
+    """The tasks that share the training rows. Like the seed, their number decides what each tree draws.
+    Every task sends large histograms however few rows it has, so give each a million or so."""
+    max_training_rows: int | None = 4_000_000
+    """Beyond so many complete flows, about as many are drawn by a hash of their content. None takes all."""
     histogram_megabytes: int = 256
     """Memory per task for split statistics. More of it means fewer passes over a large training set."""
 
@@ -60,10 +56,13 @@ class ThreatModel:
     """
 
     encoder: PipelineModel
-    groves: tuple[RandomForestClassificationModel, ...]
+    forest: RandomForestClassificationModel
     labels: tuple[str, ...]
     version: int | None = None
 
+    def __post_init__(self) -> None:
+        self.forest.setRawPredictionCol("_votes").setProbabilityCol("").setPredictionCol("")
+
     def encode(self, flows: DataFrame) -> DataFrame:
         """Add the ``features`` vector that the forest sees."""
         return self.encoder.transform(flows).select(*flows.columns, "features")
@@ -74,15 +73,13 @@ class ThreatModel:
         Adds ``label_index``, its ``threat_label``, that class's probability as ``confidence``, and
         the probability of anything but normal traffic as ``harm_score``.
         """
-        by_grove = (F.unwrap_udt(grove.getRawPredictionCol())["values"] for grove in self.groves)
-        votes = functools.reduce(lambda some, more: F.zip_with(some, more, lambda a, b: a + b), by_grove)
         label_index, all_votes = position_of_max(F.col("_votes")), F.col("_all_votes")
         normal_votes = F.get("_votes", self.labels.index(NORMAL)) if NORMAL in self.labels else F.lit(0.0)
         return (
-            PipelineModel([self.encoder, *self.groves])
+            PipelineModel([self.encoder, self.forest])
             .transform(flows if flows.isStreaming else self._alike_together(flows))
             # Every output derives from one walk through the trees, however it is filtered later.
-            .withColumn("_votes", evaluated_once(votes))
+            .withColumn("_votes", evaluated_once(F.unwrap_udt("_votes")["values"]))
             .withColumn("_all_votes", array_sum(F.col("_votes")))
             .select(
                 *flows.columns,
@@ -105,8 +102,7 @@ class ThreatModel:
 
     @functools.cached_property
     def _ranked_features(self) -> list[tuple[str, float]]:
-        weights = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        shares = zip(FEATURES, (weights / (weights.sum() or 1)).tolist(), strict=True)
+        shares = zip(FEATURES, self.forest.featureImportances.toArray().tolist(), strict=True)
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def _alike_together(self, flows: DataFrame) -> DataFrame:
@@ -128,37 +124,25 @@ def fit(flows: DataFrame, params: ForestParams = STANDARD_FOREST) -> ThreatModel
 
 
 def fit_each(flows: DataFrame, candidates: Sequence[ForestParams]) -> list[ThreatModel]:
-    """Fit several forests to the same flows. Those that differ only in size share their trees.
+    """Fit several forests to the same rows, which the first one's parameters draw and lay out.
 
-    Categories and labels are numbered by their frequency in all the flows, but only complete flows
-    are learned from. A tree can tell ``max_bins`` values of a column apart, so values beyond the
-    commonest share the last index with null and unseen ones.
+    All categories and labels are numbered by their frequency in all the flows, but only complete
+    flows are learned from. The trees treat a category's number as ordered, so a column may have
+    more values than there are bins.
     """
     complete = flows.where(is_complete())
-    rows, cores = complete.count(), flows.sparkSession.sparkContext.defaultParallelism
-    if not rows:
+    if not (rows := complete.count()):
         raise ValueError("No training flow has every numeric feature.")
-    tasks = max(min(cores, math.ceil(rows / MIN_ROWS_PER_TASK)), math.ceil(rows / MAX_ROWS_PER_TASK))
-    side_by_side = min(math.ceil(cores / tasks), MAX_GROVES)
-
-    capacity = min(params.max_bins for params in candidates) - 1
-    vocabulary = commonest(flows, [*CATEGORICAL_FEATURES, "attack_cat"], capacity)
-    labels = vocabulary.pop("attack_cat")
-    indexer = _indexer(vocabulary)
+    values = vocabulary(flows, [*CATEGORICAL_FEATURES, "attack_cat"])
+    labels = values.pop("attack_cat")
+    indexer = _indexer(values)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indexer.getOutputCols()], outputCol="features")
     encoder = PipelineModel([indexer, assembler])
-    encoded = _indexer({"attack_cat": labels}).transform(encoder.transform(_in_fixed_order(complete, tasks)))
-
-    sizes_by_shape: dict[ForestParams, set[int]] = {}
-    for params in candidates:
-        sizes_by_shape.setdefault(_shape(params), set()).add(params.num_trees)
-    with cached(encoded.select("features", "attack_cat_index")) as examples:
-        grown = {shape: _grow(examples, shape, sizes, side_by_side) for shape, sizes in sizes_by_shape.items()}
-    return [ThreatModel(encoder, grown[_shape(params)][params.num_trees], tuple(labels)) for params in candidates]
-
-
-def _shape(params: ForestParams) -> ForestParams:
-    return dataclasses.replace(params, num_trees=0)
+    encoded = _indexer({"attack_cat": labels}).transform(encoder.transform(_laid_out(complete, rows, candidates[0])))
+    # Without the indexer's metadata, MLlib takes every feature for a number.
+    with cached(encoded.select("features", "attack_cat_index", "weight").withMetadata("features", {})) as examples:
+        forests = in_parallel(flows.sparkSession, lambda params: _grow(examples, params), candidates)
+    return [ThreatModel(encoder, forest, tuple(labels)) for forest in forests]
 
 
 def _indexer(values_by_column: dict[str, list[str]]) -> StringIndexerModel:
@@ -168,11 +152,10 @@ def _indexer(values_by_column: dict[str, list[str]]) -> StringIndexerModel:
     return StringIndexerModel.from_arrays_of_labels(values, list(values_by_column), outputs, "keep")
 
 
-def _in_fixed_order(flows: DataFrame, tasks: int) -> DataFrame:
-    """Spread flows evenly over tasks, in an order that is always the same.
+def _laid_out(flows: DataFrame, rows: int, params: ForestParams) -> DataFrame:
+    """Draw, deal and order flows by a hash of their content, since each tree samples rows by position.
 
-    Each tree samples rows by their position in a partition, so a partition that is recomputed
-    after an executor's loss must come back in the same order.
+    Copies of a flow are numbered first, so that even a flood of them is dealt evenly.
     """
     columns = [*FEATURES, "attack_cat"]
     clamped = (
@@ -181,29 +164,28 @@ def _in_fixed_order(flows: DataFrame, tasks: int) -> DataFrame:
         else name
         for name in columns
     )
-    return flows.selectExpr(*clamped).repartition(tasks).sortWithinPartitions(F.xxhash64(*columns))
-
-
-def _grow(
-    examples: DataFrame, shape: ForestParams, sizes: set[int], side_by_side: int
-) -> dict[int, tuple[RandomForestClassificationModel, ...]]:
-    """Grow the largest forest in groves, and return the first groves that make up each size."""
-    even_ends = (math.ceil(max(sizes) * grove / side_by_side) for grove in range(1, side_by_side))
-    ends = sorted({*sizes, *even_ends})
-    classifiers = [
-        RandomForestClassifier(
-            labelCol="attack_cat_index",
-            rawPredictionCol=f"_votes_from_tree_{first_tree}",
-            probabilityCol="",
-            predictionCol="",
-            numTrees=end - first_tree,
-            maxDepth=shape.max_depth,
-            maxBins=shape.max_bins,
-            featureSubsetStrategy="sqrt",
-            seed=shape.seed + first_tree,
-            maxMemoryInMB=max(shape.histogram_megabytes // side_by_side, 1),
-        )
-        for first_tree, end in itertools.pairwise([0, *ends])
-    ]
-    groves = in_parallel(examples.sparkSession, lambda classifier: classifier.fit(examples), classifiers)
-    return {size: tuple(groves[: ends.index(size) + 1]) for size in sizes}
+    return (
+        flows.selectExpr(*clamped)
+        .groupBy(*columns)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence(1, least(copies, {_ROWS_PER_FLOW}))) AS copy")
+        .selectExpr("*", f"(copies - copy) DIV {_ROWS_PER_FLOW} + 1 AS weight")
+        .withColumn("draw", F.xxhash64(*columns, "copy"))
+        .where(F.pmod("draw", F.lit(rows)) < (params.max_training_rows or rows))
+        .repartition(params.partitions, "draw")
+        .sortWithinPartitions("draw")
+    )
+
+
+def _grow(examples: DataFrame, params: ForestParams) -> RandomForestClassificationModel:
+    classifier = RandomForestClassifier(
+        labelCol="attack_cat_index",
+        weightCol="weight",
+        numTrees=params.num_trees,
+        maxDepth=params.max_depth,
+        maxBins=params.max_bins,
+        featureSubsetStrategy="sqrt",
+        seed=params.seed,
+        maxMemoryInMB=params.histogram_megabytes,
+    )
+    return classifier.fit(examples)

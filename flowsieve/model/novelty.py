@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.expressions import array_sum, evaluated_once, position_of_max, text_at
 from flowsieve.functions.flows import finite, is_complete, numeric_features
-from flowsieve.model.clusters import fit_centres
+from flowsieve.model.clusters import PARTITIONS, fit_centres
 from flowsieve.operators.categories import index_categories, with_category_indices
 from flowsieve.schemas import CATEGORICAL_FEATURES, FEATURES
 from flowsieve.session import cached, checkpoint
@@ -25,7 +25,9 @@ VARIANCE_FLOOR = 0.05
 UNSEEN_DEVIATION = 5.0
 
 
-def with_novelty(live: DataFrame, training: DataFrame, prototypes: int = 64, seed: int = 42) -> DataFrame:
+def with_novelty(
+    live: DataFrame, training: DataFrame, prototypes: int = 64, seed: int = 42, partitions: int = PARTITIONS
+) -> DataFrame:
     """Add ``novelty_score`` and the ``oddest_feature`` to uncleaned live flows.
 
     The score is the root mean square of a flow's deviations from its prototype, so traffic like
@@ -35,7 +37,7 @@ def with_novelty(live: DataFrame, training: DataFrame, prototypes: int = 64, see
     complete = training.where(is_complete())
     point = _standardized_point(complete)
     with cached(complete.select(_zero_for_missing(point).alias("point"))) as known_points:
-        model = fit_centres(known_points, prototypes, seed, tolerance=0.05)
+        model = fit_centres(known_points, prototypes, seed, tolerance=0.05, partitions=partitions)
         if model is None:
             raise ValueError("No training flow has every numeric feature.")
         profiles = checkpoint(_profiles(_with_prototype(known_points, model)))

@@ -36,8 +36,7 @@ def load_pipeline(spark: SparkSession, path: str, labels_path: str) -> ThreatMod
     *encoders, forest = PipelineModel.load(path).stages
     if not isinstance(forest, RandomForestClassificationModel) or forest.numFeatures != len(FEATURES):
         raise ValueError(f"The pipeline at {path} does not end in a forest over {len(FEATURES)} features.")
-    grove = forest.setRawPredictionCol("_votes_from_tree_0").setProbabilityCol("").setPredictionCol("")
-    return ThreatModel(PipelineModel(encoders), (grove,), load_labels(spark, labels_path))
+    return ThreatModel(PipelineModel(encoders), forest, load_labels(spark, labels_path))
 
 
 class ModelRegistry:
@@ -54,19 +53,16 @@ class ModelRegistry:
     def save(self, model: ThreatModel) -> int:
         """Make this the current model, and return its version number."""
         name = f"model-{uuid.uuid4().hex}"
-        parts = {"encoder": model.encoder} | {f"groves/{at:03d}": grove for at, grove in enumerate(model.groves)}
+        parts = {"encoder": model.encoder, "forest": model.forest}
         in_parallel(self.spark, lambda part: parts[part].save(self.folder / f"{name}/{part}"), list(parts))
         save_labels(self.spark, self.folder / f"{name}/labels.json", model.labels)
-        version = self.folder.latest_version()[0] + 1
-        self.folder.publish_version(version, name)
-        return version
+        return self.folder.publish_next_version(name)
 
     def load(self) -> ThreatModel:
         version, name = self.folder.latest_version()
         if name is None:
             raise FileNotFoundError(f"There is no model at {self.folder.path}. Train one first.")
-        groves = (f"groves/{grove}" for grove in self.folder.names(f"{name}/groves"))
-        kinds = {"encoder": PipelineModel} | dict.fromkeys(groves, RandomForestClassificationModel)
+        kinds = {"encoder": PipelineModel, "forest": RandomForestClassificationModel}
         parts = in_parallel(self.spark, lambda part: kinds[part].load(self.folder / f"{name}/{part}"), list(kinds))
         labels = load_labels(self.spark, self.folder / f"{name}/labels.json")
-        return ThreatModel(parts[0], tuple(parts[1:]), labels, version)
+        return ThreatModel(*parts, labels, version)

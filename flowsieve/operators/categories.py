@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.flows import numeric_features
-from flowsieve.operators.joins import fits_broadcast
-from flowsieve.operators.ranking import top_per_group, with_position
+from flowsieve.operators.joins import broadcast_if_small
+from flowsieve.operators.ranking import with_position
 from flowsieve.operators.topic_health import sightings
 from flowsieve.schemas import CATEGORICAL_FEATURES
 from flowsieve.session import checkpoint
 
+MAX_VOCABULARY = 1_000_000
+
 
 def _values(flows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     return flows.unpivot(list(keep), list(columns), "column_name", "category")
@@ -27,12 +29,13 @@ def _by_frequency() -> list[Column]:
     return [F.desc("flows"), F.asc("category")]
 
 
-def commonest(flows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[str]]:
-    """Fetch each column's ``count`` most frequent non-null values, in the order of their index."""
-    counts = _counts(flows, columns).where(F.col("category").isNotNull())
-    leaders = top_per_group(counts, ["column_name"], _by_frequency(), count).collect()
-    leaders.sort(key=lambda row: row.position)
-    return {name: [row.category for row in leaders if row.column_name == name] for name in columns}
+def vocabulary(flows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Fetch all non-null values of each column, in the order in which ``index_categories`` numbers them."""
+    counts = _counts(flows, columns).where(F.col("category").isNotNull()).take(MAX_VOCABULARY + 1)
+    if len(counts) > MAX_VOCABULARY:
+        raise ValueError(f"{', '.join(columns)} have over {MAX_VOCABULARY} values, too many for a model to carry.")
+    counts.sort(key=lambda row: (-row.flows, row.category))
+    return {name: [row.category for row in counts if row.column_name == name] for name in columns}
 
 
 def index_categories(flows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -60,14 +63,13 @@ def index_categories(flows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEAT
 def with_category_indices(flows: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``<column>_index`` for each categorical feature; null where the index lacks the value.
 
-    An index too large to broadcast is joined by shuffle, where adaptive execution splits the
-    partitions of dominant values.
+    A column with too many values to broadcast is joined by shuffle, where adaptive execution splits
+    the partitions of dominant values.
     """
-    is_small = fits_broadcast(index)
     for name in CATEGORICAL_FEATURES:
         codes = index.where(F.col("column_name") == name)
         codes = codes.selectExpr(f"category AS {name}", f"category_index AS {name}_index")
-        flows = flows.join(F.broadcast(codes) if is_small else codes, name, "left")
+        flows = flows.join(broadcast_if_small(codes), name, "left")
     return flows
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import functools
 import json
 import posixpath
@@ -13,6 +14,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def last_number(is_taken: Callable[[int], bool]) -> int:
+    """The last of the numbers 1, 2, 3 and so on that is taken, or 0, found in few probes and without a listing."""
+    beyond = 1
+    while is_taken(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda number: not is_taken(number)) - 1
+
+
 class Folder:
     """A location on HDFS, an object store or a local disk. It need not exist yet."""
 
@@ -97,12 +106,17 @@ class Folder:
 
     def latest_version(self) -> tuple[int, Any]:
         """The number and value of the newest version published here, or ``(0, None)``."""
-        names = self.names("versions")
-        return (int(names[-1]), self.read_json(f"versions/{names[-1]}")) if names else (0, None)
+        number = last_number(lambda number: self.exists(f"versions/{number:010d}"))
+        return number, self.read_json(f"versions/{number:010d}") if number else None
 
     def publish_version(self, number: int, value: Any) -> None:
         self.publish_json(f"versions/{number:010d}", value)
 
+    def publish_next_version(self, value: Any) -> int:
+        """Publish a value as the newest version, and return its number."""
+        self.publish_version(number := self.latest_version()[0] + 1, value)
+        return number
+
 
 def read_file(spark: SparkSession, path: str) -> str:
     parent, name = posixpath.split(path)

@@ -22,15 +22,14 @@ def test_positions_stay_the_same(spark):
 
 def test_the_same_trees_grow_from_recomputed_examples(spark, small_dir, monkeypatch):
     def trees():
-        groves = forest.fit(read_table(spark, small_dir, "labeled_flows"), SMALL_FOREST).groves
-        return [grove.toDebugString.replace(grove.uid, "") for grove in groves]
+        fitted = forest.fit(read_table(spark, small_dir, "labeled_flows"), SMALL_FOREST).forest
+        return fitted.toDebugString.replace(fitted.uid, "")
 
     def grow_after_a_loss(examples, *arguments):
         examples.count()
         lose_executor_data(spark)
         return grow(examples, *arguments)
 
-    monkeypatch.setattr(forest, "MAX_ROWS_PER_TASK", 100)
     undisturbed, grow = trees(), forest._grow
     monkeypatch.setattr(forest, "_grow", grow_after_a_loss)
     assert trees() == undisturbed
