@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from flowsieve import schemas
 from flowsieve.model.registry import ModelRegistry
 from flowsieve.session import new_workspace
+from flowsieve.sources.bookmarks import Bookmark
 from flowsieve.sources.files import Folder
 from flowsieve.sources.reporting import ParquetRollupTable, RollupTable
-from flowsieve.sources.stores import CaptureTable, HarmfulStore, NormalStore, RejectedFlows, SearchIndex
-from flowsieve.sources.tables import BatchTable, Bookmark, KeyedTable
+from flowsieve.sources.stores import CaptureTable, HarmfulStore, NormalStore, Outbox, RejectedFlows, SearchIndex
+from flowsieve.sources.tables import BatchTable, FollowedTable, KeyedTable
 from flowsieve.sources.topics import FolderTopic, Topic
 from flowsieve.streaming.aggregates import AttackBursts, HarmfulShare
 from flowsieve.streaming.alerts import OverdueAlerts
@@ -29,7 +30,7 @@ class Deployment:
     topic: Topic
     models: ModelRegistry
     captures: CaptureTable
-    verdicts: BatchTable
+    verdicts: FollowedTable
     """Every verdict of the classifying stream, with its message and model version."""
     normal: NormalStore
     harmful: HarmfulStore
@@ -39,7 +40,7 @@ class Deployment:
     """Messages that got no verdict."""
     rejected_flows: RejectedFlows
     scores: BatchTable
-    outbox: BatchTable
+    outbox: Outbox
     rollup: RollupTable
     rejected_groups: BatchTable
     """Hourly totals that the reporting table cannot hold."""
@@ -59,14 +60,14 @@ class Deployment:
             "topic": FolderTopic(spark, f"{root}/topic"),
             "models": ModelRegistry(spark, f"{root}/models"),
             "captures": CaptureTable(spark, f"{root}/captures"),
-            "verdicts": table("verdicts", schemas.VERDICT),
+            "verdicts": FollowedTable(spark, f"{root}/verdicts", schemas.VERDICT),
             "normal": NormalStore(spark, f"{root}/normal"),
             "harmful": HarmfulStore(spark, f"{root}/harmful"),
             "documents": KeyedTable(spark, f"{root}/documents", schemas.DOCUMENT, ["log_id"]),
             "quarantine": table("quarantine", schemas.QUARANTINED_MESSAGE),
             "rejected_flows": RejectedFlows(spark, f"{root}/rejected_flows"),
             "scores": table("scores", schemas.MESSAGE_SCORE),
-            "outbox": table("outbox", schemas.ALERT),
+            "outbox": Outbox(spark, f"{root}/outbox"),
             "rollup": ParquetRollupTable(spark, f"{root}/rollup"),
             "rejected_groups": table("rejected_groups", schemas.ROLLUP),
             "harmful_share": HarmfulShare(spark, f"{root}/harmful_share"),
@@ -87,6 +88,10 @@ class Deployment:
         """Where a stream keeps its progress."""
         return self.path(f"checkpoints/{stream}")
 
+    def status(self, job: str) -> Folder:
+        """Where a long job says how far it is; the latest version is the current one."""
+        return Folder(self.spark, self.path(f"status/{job}"))
+
     def bookmark(self, job: str) -> Bookmark:
         """Where an incremental batch job keeps its progress."""
         return Bookmark(self.spark, self.path(f"bookmarks/{job}"))

@@ -12,14 +12,14 @@ from flowsieve.deployment import Deployment
 from flowsieve.operators.labeling import arrival_order, with_mapping_status
 from flowsieve.schemas import ARRIVAL, OK, STORED_FLOW, conform
 from flowsieve.session import cached, checkpoint
-from flowsieve.sources.tables import Snapshot, oldest_version
 
 logger = logging.getLogger(__name__)
 
 
 class IndexReport(NamedTuple):
     indexed: int
-    set_aside: int
+    bad_dates: int
+    """Those of them that were indexed without their unreadable sending time."""
 
 
 def index_arrivals(site: Deployment, arrivals: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def index_arrivals(site: Deployment, arrivals: DataFrame) -> DataFrame:
     Returns them all with ``producer_time`` and ``status``. Fails if a mapped column is missing.
     """
     checked = checkpoint(with_mapping_status(conform(arrivals, ARRIVAL | STORED_FLOW).where("is_harmful")))
-    site.documents.upsert(_as_documents(checked), arrival_order())
+    site.documents.upsert(_as_documents(checked.where(F.col("status") == OK)), arrival_order())
     site.rejected_flows.append_new(checked.where(F.col("status") != OK), ARRIVAL)
     return checked
 
@@ -37,21 +37,22 @@ def sync_index(site: Deployment) -> IndexReport:
     """Index the documents of the harmful store that are new or have changed since the last run.
 
     The index follows the store instead of the stream, so it also learns of alerts and regrading,
-    and its outage never holds up the classifier.
+    and its outage never holds up the classifier. A sending time that is no date is indexed as null,
+    so that no outdated document stays searchable, and the flow is noted in ``rejected_flows``.
     """
     bookmark, now = site.bookmark("index"), site.harmful.snapshot()
-    new_writes = now.writes - bookmark.read().get("harmful", Snapshot()).writes
-    if not new_writes:
+    then = bookmark.read()["harmful"]
+    if then.writes == now.writes:
         return IndexReport(0, 0)
-    changed = site.harmful.scan(now)
-    if new_writes != now.writes:
-        changed = changed.join(site.harmful.load(new_writes), "log_id", "left_semi")
+    changed = site.harmful.read(now)
+    if then.writes:
+        changed = changed.join(checkpoint(site.harmful.changed(then, now, F.col("log_id"))), "log_id", "left_semi")
     unfit = F.col("status") != OK
     with cached(with_mapping_status(changed)) as checked:
-        report = IndexReport(*checked.agg(F.count_if(~unfit), F.count_if(unfit)).first())
+        report = IndexReport(*checked.agg(F.count("*"), F.count_if(unfit)).first())
         if report.indexed:
             site.documents.upsert(_as_documents(checked))
-        if report.set_aside:
+        if report.bad_dates:
             site.rejected_flows.append_new(checked.where(unfit), ["log_id", "ingestion_time"])
     bookmark.save({"harmful": now})
     logger.info("Synchronized the search index: %s", report)
@@ -60,8 +61,8 @@ def sync_index(site: Deployment) -> IndexReport:
 
 def import_index(site: Deployment) -> int:
     """Copy the index's documents into the harmful store, where they yield to any classified flow."""
-    return site.harmful.upsert(site.documents.read(), oldest_version())
+    return site.harmful.append(site.documents.read().dropDuplicates(["log_id"]))
 
 
 def _as_documents(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("status") == OK).withColumn("producer_timestamp", F.col("producer_time"))
+    return checked.withColumn("producer_timestamp", F.col("producer_time"))

@@ -39,15 +39,15 @@ def compact_normal(store: NormalStore, whole: bool = False) -> CompactionReport:
     settled = before._replace(batches=())
 
     def without_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*store.schema).agg(F.min("arrival_no").alias("arrival_no"))
+        return rows.select(*store.schema).distinct()
 
     def without_settled_copies(rows: DataFrame) -> DataFrame:
         # Copies share their ingestion time, so only that stretch of the history is read.
         first, last = rows.agg(F.min("ingestion_time"), F.max("ingestion_time")).first()
         nearby = store.read(settled).where(F.col("ingestion_time").between(time_literal(first), time_literal(last)))
-        distinct = without_copies(rows).select(whole_row(store.schema), "arrival_no")
+        distinct = without_copies(rows).select(whole_row(store.schema))
         known = nearby.select(whole_row(store.schema)).distinct()
-        return distinct.join(known, "row", "left_anti").select("row.*", "arrival_no")
+        return distinct.join(known, "row", "left_anti").select("row.*")
 
     old_rows = store.read(before)
     if whole:

@@ -72,10 +72,11 @@ def refresh_changed_hours(site: Deployment) -> list[datetime]:
     """
     site.rollup.create()
     bookmark, now = site.bookmark("rollup"), store_snapshots(site)
-    hours = _changed_hours(site, dict.fromkeys(now, Snapshot()) | bookmark.read(), now)
+    hours = _changed_hours(site, bookmark.read(), now)
     if hours:
         touched = is_one_of("rollup_hour", hours)
-        flows = stored_flows(site, now).where(_covering_ranges(hours))
+        normal = site.normal.read_days({hour.date() for hour in hours}, now["normal"])
+        flows = normal.union(site.harmful.read(now["harmful"])).where(_covering_ranges(hours))
         totals = checkpoint(hourly_totals(flows).where(touched))
         # A group that has emptied is upserted without events, which removes it.
         reported = site.rollup.read().where(touched).select(*ROLLUP_KEY)
@@ -83,24 +84,19 @@ def refresh_changed_hours(site: Deployment) -> list[datetime]:
         site.rollup.upsert(changes.fillna({"total_events": 0}))
         refused = totals.where(key_problem().isNotNull())
         site.rejected_groups.rewrite(lambda groups: groups.where(~touched).union(refused))
-        bookmark.save(now)
+    bookmark.save(now)
     logger.info("Refreshed %d hours of the reporting table.", len(hours))
     return hours
 
 
 def _changed_hours(site: Deployment, then: dict[str, Snapshot], now: dict[str, Snapshot]) -> list[datetime]:
-    """The hours of rows written or compacted since, and of the documents that they replaced.
-
-    The calendar bounds their number: a year has under 9,000.
-    """
-    normal_writes, harmful_writes = (then[name].writes ^ now[name].writes for name in ("normal", "harmful"))
-    if not normal_writes and not harmful_writes:
-        return []
-    harmful = site.harmful.load(harmful_writes)
-    replaced = site.harmful.read(then["harmful"]).join(harmful, "log_id", "left_semi")
-    hour = hour_start("ingestion_time")
-    hours = site.normal.load(normal_writes).select(hour).union(harmful.select(hour)).union(replaced.select(hour))
-    return sorted(start for (start,) in hours.distinct().dropna().collect())
+    """The hours in which a row was added, replaced or removed. A year has under 9,000 of them."""
+    hours = set()
+    for name, store in (("normal", site.normal), ("harmful", site.harmful)):
+        if then[name].writes != now[name].writes:
+            changed = store.changed(then[name], now[name], hour_start("ingestion_time").alias("hour"))
+            hours.update(hour for (hour,) in changed.dropna().collect())
+    return sorted(hours)
 
 
 def _covering_ranges(hours: list[datetime]) -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
 from flowsieve.operators.labeling import arrival_order
-from flowsieve.schemas import ARRIVAL
-from flowsieve.session import cached
+from flowsieve.operators.versions import content_digest
+from flowsieve.schemas import ARRIVAL, STORED_FLOW
+from flowsieve.session import cached, in_parallel
+from flowsieve.streaming.runner import stream_of
 
 logger = logging.getLogger(__name__)
 
@@ -35,24 +37,34 @@ def _lacks_id() -> Column:
     return F.col("is_harmful") & F.col("log_id").isNull()
 
 
-def _count(flows: DataFrame) -> RoutingCounts:
-    counts = flows.agg(F.count_if(_is_normal()), F.count_if("is_harmful"), F.count_if(_lacks_id()))
-    return RoutingCounts(*counts.first())
+def routing_aggregates() -> list[Column]:
+    """The aggregates that give the fields of ``RoutingCounts``."""
+    kinds = (_is_normal(), F.col("is_harmful"), _lacks_id())
+    return [F.count_if(kind).alias(name) for kind, name in zip(kinds, RoutingCounts._fields, strict=True)]
 
 
 def _without_id(flows: DataFrame) -> DataFrame:
     return flows.where(_lacks_id()).withColumn("status", F.lit("no_id"))
 
 
-def route_batch(site: Deployment, flows: DataFrame, version: Column, batch: str) -> RoutingCounts:
+def _name_and_count(load: DataFrame) -> tuple[str, RoutingCounts]:
+    """Name a load by its content, so that it is known again when it is repeated."""
+    digest, *counts = load.agg(F.sum(content_digest(load)), *routing_aggregates()).first()
+    return f"load_{digest}", RoutingCounts(*counts)
+
+
+def route_batch(
+    site: Deployment, flows: DataFrame, order: Column, batch: str, counts: RoutingCounts | None = None
+) -> RoutingCounts:
     """Store one micro-batch. Each write is named after it, so a replay does only what is left."""
-    counts = _count(flows)
-    if counts.normal:
-        site.normal.append(flows.where(_is_normal()), batch)
-    if counts.harmful > counts.without_id:
-        site.harmful.upsert(flows.where(_is_keyed()), version, batch)
-    if counts.without_id:
-        site.rejected_flows.append(_without_id(flows), batch)
+    counts = counts or RoutingCounts(*flows.agg(*routing_aggregates()).first())
+    keyed = counts.harmful - counts.without_id
+    writes = (
+        (counts.normal, lambda: site.normal.append(flows.where(_is_normal()), batch)),
+        (keyed, lambda: site.harmful.upsert(flows.where(_is_keyed()), order, batch, stream_of(batch))),
+        (counts.without_id, lambda: site.rejected_flows.append(_without_id(flows), batch)),
+    )
+    in_parallel(site.spark, lambda write: write(), [write for rows, write in writes if rows])
     logger.info("Routed batch %s: %s", batch, counts)
     return counts
 
@@ -60,24 +72,29 @@ def route_batch(site: Deployment, flows: DataFrame, version: Column, batch: str)
 def append_normal(site: Deployment, arrivals: DataFrame) -> int:
     """Append the normal arrivals that the store has not seen, and return their number.
 
-    The store remembers arrival numbers, so loads may be repeated or overlap.
+    A repeated load is known by its name. The store also remembers arrival numbers, so loads may overlap.
     """
-    return site.normal.append_new(arrivals.where(_is_normal()), ARRIVAL)
+    with cached(arrivals.where(_is_normal()).select(*ARRIVAL, *STORED_FLOW)) as normal:
+        load, counts = _name_and_count(normal)
+        if not counts.normal or site.normal.has_batch(load):
+            return 0
+        return site.normal.append(site.normal.unseen(normal), load)
 
 
 def upsert_harmful(site: Deployment, arrivals: DataFrame) -> DataFrame:
-    """Merge harmful arrivals into their store, where the last one of a log id wins.
+    """Merge harmful arrivals into their store, where the last one of a log id replaces whatever is stored.
 
-    Returns each ``log_id`` that came in, with ``inserted`` or ``replaced`` as ``merge_action``.
+    Returns each ``log_id`` that was written, with ``inserted`` or ``replaced`` as ``merge_action``.
+    A load that has been merged before writes none, and so undoes nothing that happened since.
     """
     site.harmful.create()
     before = site.harmful.snapshot()
-    with cached(arrivals.where("is_harmful")) as harmful:
-        counts = _count(harmful)
-        if counts.harmful > counts.without_id:
-            site.harmful.upsert(harmful.where(_is_keyed()), arrival_order())
+    with cached(arrivals.where("is_harmful").select(*ARRIVAL, *STORED_FLOW)) as harmful:
+        load, counts = _name_and_count(harmful)
         if counts.without_id:
             site.rejected_flows.append_new(_without_id(harmful), ARRIVAL)
-    incoming = arrivals.where(_is_keyed()).select("log_id").distinct()
+        has_keys = counts.harmful > counts.without_id
+        written = has_keys and site.harmful.upsert(harmful.where(_is_keyed()), arrival_order(), load)
+    merged = site.harmful.read_batch(load) if written else site.harmful.load([])
     stored = site.harmful.read(before).select("log_id", F.lit("replaced").alias("merge_action"))
-    return incoming.join(stored, "log_id", "left").fillna({"merge_action": "inserted"})
+    return merged.select("log_id").join(stored, "log_id", "left").fillna({"merge_action": "inserted"})

@@ -97,8 +97,7 @@ def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEARCH_INDEX_SYNC_SQL = f"""
     SELECT * EXCLUDE (sent) REPLACE (date_trunc('millisecond', make_timestamp(sent)) AS producer_timestamp)
-    FROM (SELECT *, {sql.PRODUCER_MICROS} AS sent FROM harmful_logs) h
-    WHERE sent IS NOT NULL OR h.producer_timestamp IS NULL
+    FROM (SELECT *, {sql.PRODUCER_MICROS} AS sent FROM harmful_logs)
 """
 
 

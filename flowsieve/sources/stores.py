@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import format_millis
+from flowsieve.operators.joins import without_keys
 from flowsieve.operators.ranking import latest_per_key
+from flowsieve.operators.versions import VERSION, VERSION_TYPE
 from flowsieve.schemas import (
+    ALERT,
     ARRIVAL,
     CAPTURE_LINE,
     DOCUMENT,
@@ -21,7 +25,8 @@ from flowsieve.schemas import (
     conform,
     names_of_type,
 )
-from flowsieve.sources.tables import BatchTable, KeyedTable
+from flowsieve.sources.bookmarks import Bookmark
+from flowsieve.sources.tables import BatchTable, KeyedTable, Snapshot
 
 COMMON_PROTOCOLS = ("tcp", "udp")
 
@@ -46,14 +51,31 @@ def proto_key(proto: Column) -> Column:
     return F.when(proto.rlike(r"\A[a-z][a-z0-9_.-]{0,63}\z"), proto).otherwise(digest)
 
 
+def _day() -> Column:
+    return F.col("ingestion_time").cast("date")
+
+
 class NormalStore(BatchTable):
-    """Flows judged normal: append-only Parquet, partitioned by protocol."""
+    """Flows judged normal: append-only Parquet, partitioned by protocol, and the common protocols by day."""
 
-    partition_by = ("proto_key",)
-    bookkeeping = ARRIVAL | {"proto_key": "string"}
+    partition_by = ("proto_key", "day")
+    bookkeeping = ARRIVAL | {"proto_key": "string", "day": "date"}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, STORED_FLOW)
+        self.compacted_arrivals = BatchTable(spark, self.folder / "compacted_arrivals", ARRIVAL)
+        """The arrival numbers of compacted rows, kept apart because compaction removes copies."""
+
+    def unseen(self, arrivals: DataFrame) -> DataFrame:
+        """Keep the arrivals whose number has never been appended."""
+        if batches := self.snapshot().batches:
+            arrivals = without_keys(arrivals, self.load(batches), ARRIVAL)
+        return self.compacted_arrivals.lacking(arrivals, ARRIVAL)
+
+    def read_days(self, days: Collection[date], snapshot: Snapshot | None = None) -> DataFrame:
+        """The flows ingested on some days. The common protocols' other days are not opened."""
+        in_their_folders = F.col("day").isNull() | F.col("day").isin(*days)
+        return self.scan(snapshot).where(in_their_folders & _day().isin(*days)).select(*self.schema)
 
     def read_protocol(self, proto: str | None) -> DataFrame:
         """The flows of one protocol, read from its folders alone."""
@@ -62,18 +84,22 @@ class NormalStore(BatchTable):
         return self.scan().where(in_its_folder & F.col("proto").eqNullSafe(wanted)).select(*self.schema)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each rare protocol in one file, and cut the common ones into stretches of time.
+        """Gather each folder's rows in one task, unless adaptive execution finds them too many for one.
 
-        All tasks thus write about as much, and a reader of a few hours skips most files. The input
-        split ends the sort key, so that even a flood of identical rows is divided.
+        A rare protocol is not divided by day, which would only multiply its tiny files.
         """
+        day = F.when(F.col("proto").isin(*COMMON_PROTOCOLS), _day())
         return (
-            rows.withColumns({"proto_key": proto_key(F.col("proto")), "_split": F.spark_partition_id()})
-            .repartitionByRange("proto_key", "ingestion_time", "id", "_split")
-            .drop("_split")
-            .sortWithinPartitions("proto_key", "ingestion_time")
+            rows.withColumns({"proto_key": proto_key(F.col("proto")), "day": day})
+            .hint("rebalance", *self.partition_by)
+            .sortWithinPartitions(*self.partition_by, "ingestion_time")
         )
 
+    def _publish(self, before: Snapshot, base: Sequence[str], folded: Sequence[str] = ()) -> None:
+        if before.batches:
+            self.compacted_arrivals.append(self.load(before.batches).select(*ARRIVAL).dropna().hint("rebalance"))
+        super()._publish(before, base, folded)
+
     def _open(self, paths: tuple[str, ...]) -> DataFrame:
         """Scan the common protocols apart: among many tiny files, Spark packs the large ones together."""
         flows, is_common = super()._open(paths), F.col("proto_key").isin(*COMMON_PROTOCOLS)
@@ -87,6 +113,27 @@ class HarmfulStore(KeyedTable):
         super().__init__(spark, path, STORED_FLOW, key=["log_id"])
 
 
+class Outbox(BatchTable):
+    """Alert messages for a mailer to take. Beside them lies, per severity, the backlog of pending documents."""
+
+    bookkeeping = {VERSION: VERSION_TYPE}
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, ALERT)
+
+    def backlog(self, severity: str) -> BatchTable:
+        columns = STORED_FLOW | self.bookkeeping | {"has_message": "boolean"}
+        return BatchTable(self.spark, self.folder / f"_backlogs/{severity}/documents", columns)
+
+    def bookmark(self, severity: str) -> Bookmark:
+        """Which writes to the store and to the outbox a backlog reflects."""
+        return Bookmark(self.spark, self.folder / f"_backlogs/{severity}/bookmark")
+
+    def obsolete_paths(self, still_read: Collection[str] = ()) -> list[str]:
+        backlogs = map(self.backlog, self.folder.names("_backlogs"))
+        return super().obsolete_paths(still_read) + [path for table in backlogs for path in table.obsolete_paths()]
+
+
 class RejectedFlows(BatchTable):
     """Harmful flows that a keyed store cannot take, with the reason as ``status``."""
 
@@ -133,12 +180,12 @@ class SearchIndex:
         options = {"es.mapping.date.rich": "false", **self.options}
         return conform(self.spark.read.load(self.name, self.source, **options), STORED_FLOW)
 
-    def upsert(self, rows: DataFrame, version: Column | None = None) -> None:
-        """Index rows under their log id. Where an id repeats, ``version`` must say which row is newest."""
+    def upsert(self, rows: DataFrame, order: Column | None = None) -> None:
+        """Index rows under their log id. Where an id repeats, ``order`` must say which row is newest."""
         dates = {
             name: F.concat(F.replace(format_millis(F.col(name)), F.lit(" "), F.lit("T")), F.lit("Z"))
             for name in names_of_type(DOCUMENT, "timestamp_ntz")
         }
-        newest = rows if version is None else latest_per_key(rows, ["log_id"], version)
+        newest = rows if order is None else latest_per_key(rows, ["log_id"], order)
         documents = newest.select(*DOCUMENT).withColumns(dates)
         documents.write.save(self.name, self.source, "append", **{"es.mapping.id": "log_id", **self.options})

@@ -3,13 +3,13 @@
 Spark's own append doubles the rows of a retried job, and its overwrite deletes before it writes.
 Here every write goes to a new folder, and counts only once a small file names it::
 
-    _definition.json      columns and key
-    data/write=<id>/      one write's Parquet files, never changed
-    batches/<name>@<id>   an appended batch; its name makes a repeated append a no-op
-    versions/<number>     a rewrite, and the batches that it covers
+    data/write=<id>/     one write's Parquet files, never changed
+    names/<batch>        the write of a named batch, which makes a repeated append a no-op
+    open/<id>            an append that readers include; it moves to merged/ when it is rewritten
+    versions/<number>    the writes that a rewrite has left
 
-Readers therefore never see half a write, and a DataFrame keeps showing the table as it was when
-it was read. Nothing is ever deleted here; ``obsolete_paths`` lists what retention may expire.
+Only ``open`` is ever listed. Readers never see half a write, and a DataFrame keeps showing the table
+as it was when it was read. Nothing is deleted here; ``obsolete_paths`` lists what may expire.
 """
 
 from __future__ import annotations
@@ -18,31 +18,26 @@ import functools
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.operators.joins import without_keys
+from flowsieve.operators.joins import broadcast_if_small, without_keys
 from flowsieve.operators.ranking import latest_per_key
+from flowsieve.operators.versions import VERSION, VERSION_TYPE, differing, oldest_version, row_version, unbeaten
 from flowsieve.schemas import Schema, conform, ddl
 from flowsieve.session import cached
 from flowsieve.sources.files import Folder
 from flowsieve.sources.parquet import read_parquet, stream_parquet
 
-VERSION = "row_version"
-
-_DEFINITION = "_definition.json"
+_DEFINITION = "_table.json"
 _WRITE = "data/write="
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def oldest_version() -> Column:
-    """The version of a row that any other row of its key replaces."""
-    return F.lit([-(2**63)])
-
-
 class Snapshot(NamedTuple):
     """The writes that make up a table at one moment."""
 
@@ -52,8 +47,6 @@ class Snapshot(NamedTuple):
     folded: Sequence[str] = ()
     """Later rewrites of batches alone."""
     batches: Sequence[str] = ()
-    covered: Sequence[str] = ()
-    """Batches whose rows have gone into a rewrite."""
 
     @property
     def additions(self) -> list[str]:
@@ -102,11 +95,11 @@ class BatchTable:
     def snapshot(self) -> Snapshot:
         if self._is_plain_parquet():
             return Snapshot(base=[self.folder.uri()])
+        # Listed first, the appends include those that a rewrite is just now taking in.
+        appended = [_WRITE + name for name in self.folder.names("open")]
         number, version = self.folder.latest_version()
-        rewritten = Snapshot(number, **(version or {}))
-        batches = set(self._batches().values())
-        covered = batches.intersection(rewritten.covered)
-        return rewritten._replace(batches=sorted(batches - covered), covered=sorted(covered))
+        base, folded, covered = version or ([], [], [])
+        return Snapshot(number, base, folded, sorted(set(appended).difference(covered)))
 
     def scan(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows with their bookkeeping columns, now or as they were in a snapshot."""
@@ -116,10 +109,12 @@ class BatchTable:
         """The rows; none if the table does not exist."""
         return self.scan(snapshot).select(*self.schema)
 
+    def has_batch(self, batch: str) -> bool:
+        return bool(self._writes_of(batch))
+
     def read_batch(self, batch: str) -> DataFrame:
         """The rows appended under a name; none if there were none."""
-        write = self._batches().get(batch)
-        return self.load([write] if write else []).select(*self.schema)
+        return self.load(self._writes_of(batch)).select(*self.schema)
 
     def load(self, writes: Collection[str]) -> DataFrame:
         """The rows in some writes of a snapshot, as they were written."""
@@ -132,19 +127,18 @@ class BatchTable:
             parts.append(self._open_again(own))
         return functools.reduce(lambda a, b: a.union(b), (part.selectExpr(*self._columns) for part in parts))
 
-    def stream(self) -> DataFrame:
-        """Follow what is appended to an unpartitioned table. An append that was retried may come twice."""
-        self.create()
-        return stream_parquet(self.spark, self.folder / f"{_WRITE}append-*", self.schema)
+    def changed(self, then: Snapshot, now: Snapshot, group: Column) -> DataFrame:
+        """The values of ``group`` whose rows differ between two snapshots. A mere compaction changes none."""
+        gone, new = self.load(then.writes - now.writes), self.load(now.writes - then.writes)
+        return differing(gone.select(*self.schema), new.select(*self.schema), group)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows, unless a batch of this name is already in. Return how many were added."""
-        if batch is not None and batch in self._batches():
+        if batch is not None and self.has_batch(batch):
             return 0
-        write, count = self._write(rows, "append")
-        if count:
-            write_id = write.removeprefix(_WRITE)
-            self.folder.write_text(f"batches/{batch or write_id}@{write_id}", "")
+        write = f"{_WRITE}append-{uuid.uuid4().hex}"
+        if count := self._write(rows, self._draft(write)):
+            self._show(write if batch is None else self.folder.remember(f"names/{batch}", lambda: write))
         return count
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
@@ -169,39 +163,52 @@ class BatchTable:
 
     def fold(self, transform: Transform = lambda rows: rows) -> int:
         """Rewrite only the batches since the last rewrite, so the cost does not grow with history."""
-        before = self.snapshot()
+        before, write = self.snapshot(), f"{_WRITE}fold-{uuid.uuid4().hex}"
         if not before.batches:
             return 0
-        write, count = self._write(transform(self.scan(Snapshot(batches=before.batches))), "fold")
+        count = self._write(transform(self.scan(Snapshot(batches=before.batches))), write)
         self._publish(before, before.base, [*before.folded, write])
         return count
 
     def obsolete_paths(self, still_read: Collection[str] = ()) -> list[str]:
-        """List what no new reader needs, sparing the writes in ``still_read``.
+        """List the writes that no new reader needs, sparing those in ``still_read``.
 
         Expire a path only once it is older than any running job and any batch that awaits a replay.
         """
-        now = self.snapshot()
-        unused = {f"data/{name}" for name in self.folder.names("data")} - now.writes - set(still_read)
-        covered = {write.removeprefix(_WRITE) for write in now.covered}
-        markers = (name for name in self.folder.names("batches") if name.rpartition("@")[2] in covered)
-        return [self.folder / name for name in (*sorted(unused), *(f"batches/{name}" for name in markers))]
+        unused = {f"data/{name}" for name in self.folder.names("data")} - self.snapshot().writes - set(still_read)
+        return [self.folder / write for write in sorted(unused)]
 
     def _is_plain_parquet(self) -> bool:
         return not self.folder.exists(_DEFINITION) and bool(self.folder.names())
 
-    def _batches(self) -> dict[str, str]:
-        markers = (name.rpartition("@") for name in self.folder.names("batches"))
-        return {batch: _WRITE + write_id for batch, _, write_id in markers}
+    def _writes_of(self, batch: str) -> list[str]:
+        """A batch counts from when it has its name. If its job stopped right then, this shows it to readers."""
+        if not self.folder.exists(f"names/{batch}"):
+            return []
+        self._show(write := self.folder.read_json(f"names/{batch}"))
+        return [write]
+
+    def _draft(self, write: str) -> str:
+        """Where an append's files lie until it counts."""
+        return write
+
+    def _show(self, write: str) -> None:
+        marker = write.removeprefix(_WRITE)
+        if not self.folder.exists(f"open/{marker}") and not self.folder.exists(f"merged/{marker}"):
+            self.folder.write_text(f"open/{marker}", "")
 
     def _rewrite(self, before: Snapshot, rows: DataFrame) -> int:
-        write, count = self._write(rows, "rewrite")
+        write = f"{_WRITE}rewrite-{uuid.uuid4().hex}"
+        count = self._write(rows, write)
         self._publish(before, base=[write])
         return count
 
     def _publish(self, before: Snapshot, base: Sequence[str], folded: Sequence[str] = ()) -> None:
-        version = {"base": base, "folded": folded, "covered": [*before.covered, *before.batches]}
-        self.folder.publish_version(before.version + 1, version)
+        # The last version hides the appends that it covers. They leave the listing before it is superseded.
+        *_, covered = self.folder.latest_version()[1] or [[]]
+        for marker in set(self.folder.names("open")).intersection(write.removeprefix(_WRITE) for write in covered):
+            self.folder.move(f"open/{marker}", f"merged/{marker}")
+        self.folder.publish_version(before.version + 1, [base, folded, before.batches])
 
     def _open(self, paths: tuple[str, ...]) -> DataFrame:
         return self.spark.read.schema(ddl(self._columns)).option("basePath", self.folder / "data").parquet(*paths)
@@ -210,84 +217,94 @@ class BatchTable:
         """Distribute rows over the files of a write."""
         return rows
 
-    def _write(self, rows: DataFrame, purpose: str) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, location: str) -> int:
         self.create()
-        present = set(rows.columns)
+        present, written = set(rows.columns), Observation()
         kept = {name: kind for name, kind in self.bookkeeping.items() if name in present}
-        arranged = self._arrange(conform(rows, {**self.schema, **kept}))
-        write, written = f"{_WRITE}{purpose}-{uuid.uuid4().hex}", Observation()
-        observed = arranged.observe(written, F.count("*").alias("rows"))
-        observed.write.parquet(self.folder / write, partitionBy=list(self.partition_by))
-        return write, written.get["rows"]
+        observed = self._arrange(conform(rows, {**self.schema, **kept})).observe(written, F.count("*").alias("rows"))
+        observed.write.parquet(self.folder / location, partitionBy=list(self.partition_by))
+        return written.get["rows"]
 
 
-class KeyedTable(BatchTable):
-    """A table with one row per key, in which the row with the greatest version wins.
+class FollowedTable(BatchTable):
+    """An unpartitioned table whose appends a stream can follow, since they move into its view once they count."""
 
-    An upsert only appends, so its cost does not grow with the table, and upserts may be repeated
-    or arrive in any order. Reading merges the batches; ``rewrite`` makes that merge permanent.
-    """
+    def stream(self) -> DataFrame:
+        """Every appended row once, also if its batch failed and was replayed. Rewrites do not show."""
+        self.create()
+        return stream_parquet(self.spark, self.folder / f"{_WRITE}append-*", self.schema)
+
+    def _draft(self, write: str) -> str:
+        return write.replace("append-", "draft-")
 
-    bookkeeping = {VERSION: "array<bigint>"}
+    def _show(self, write: str) -> None:
+        if self.folder.exists(self._draft(write)):
+            self.folder.move(self._draft(write), write)
+        super()._show(write)
+
+
+class KeyedTable(BatchTable):
+    """A table with one row per key. An upsert only appends; reading merges, and ``rewrite`` makes that last."""
+
+    bookkeeping = {VERSION: VERSION_TYPE}
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, version: Column | None = None, batch: str | None = None) -> int:
-        """Insert or replace whole rows, and return the number of their keys.
+    def upsert(
+        self, rows: DataFrame, order: Column | None = None, batch: str | None = None, writer: str | None = None
+    ) -> int:
+        """Insert whole rows or replace the stored ones, and return the number of their keys.
 
-        ``version`` is an integer array. Without one the clock decides, and keys must not repeat.
+        Where a key repeats, the greatest ``order``, an integer array, wins. Consecutive upserts of
+        one named ``writer``, such as a stream, count as a single one, so they may come in any order.
         """
-        if version is None:
-            return self.append(rows.withColumn(VERSION, F.lit([time.time_ns()])), batch)
-        versioned = rows.select(*self.schema, version.alias(VERSION))
-        return self.append(latest_per_key(versioned, self.key, VERSION), batch)
+        turns = Folder(self.spark, self.folder / "_turns")
+        turn, last_writer = turns.latest_version()
+        if (writer is None or writer != last_writer) and not (batch and self.has_batch(batch)):
+            turn += 1
+            # Two writers that start at the same moment share a turn.
+            with suppress(FileExistsError):
+                turns.publish_version(turn, writer)
+        versioned = rows.select(*self.schema, row_version(turn, F.lit([0]) if order is None else order))
+        return self.append(versioned if order is None else latest_per_key(versioned, self.key, VERSION), batch)
 
     def revise(self, rows: DataFrame) -> int:
         """Write back rows of ``scan`` with changed values.
 
         A revision beats the row that it was made from, but no row that replaced it meanwhile.
         """
-        return self.append(rows.withColumn(VERSION, F.array_append(VERSION, time.time_ns())))
+        revisions = F.array_append(f"{VERSION}.revisions", time.time_ns())
+        return self.append(rows.withColumn(VERSION, F.col(VERSION).withField("revisions", revisions)))
 
     def scan(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """Changed keys are decided on keys and versions alone, so a reader's filters reach the base's files."""
         snapshot = snapshot or self.snapshot()
         if not snapshot.additions:
             return self.load(snapshot.base)
         changes = self.load(snapshot.additions)
         if len(snapshot.additions) > 1:
             changes = latest_per_key(changes, self.key, VERSION)
-        return self._merge(self.load(snapshot.base), changes) if snapshot.base else changes
+        if not snapshot.base:
+            return changes
+        base = self.load(snapshot.base)
+        contested = base.join(changes.select(*self.key), self.key, "left_semi")
+        return unbeaten(changes, contested, self.key).union(unbeaten(base, changes, self.key, loses_ties=True))
 
     def load(self, writes: Collection[str]) -> DataFrame:
         return super().load(writes).withColumn(VERSION, F.coalesce(VERSION, oldest_version()))
 
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Decide the changed keys on keys and versions alone.
-
-        A reader's filters thus reach the files of the base, which is not shuffled as long as Spark
-        can broadcast the changed keys.
-        """
-        changed = changes.select(*self.key, F.col(VERSION).alias("_changed_at"))
-        outdated = base.join(changed, self.key).where(F.col(VERSION) > F.col("_changed_at"))
-        kept = base.join(changed, self.key, "left").where(f"({VERSION} <= _changed_at) IS NOT TRUE")
-        return changes.join(outdated.select(*self.key), self.key, "left_anti").unionByName(
-            kept.drop("_changed_at")
-        )
-
-
-class Bookmark:
-    """How far a job has worked through some tables, so that its next run reads only what is new."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.folder = Folder(spark, path)
-
-    def read(self) -> dict[str, Snapshot]:
-        """The snapshots that were saved last, by table name; none before the first run."""
-        _, saved = self.folder.latest_version()
-        return {name: Snapshot(**fields) for name, fields in (saved or {}).items()}
-
-    def save(self, snapshots: dict[str, Snapshot]) -> None:
-        saved = {name: snapshot._replace(covered=())._asdict() for name, snapshot in snapshots.items()}
-        self.folder.publish_version(self.folder.latest_version()[0] + 1, saved)
+    def changed(self, then: Snapshot, now: Snapshot, group: Column) -> DataFrame:
+        touched = broadcast_if_small(self.load(then.writes ^ now.writes).select(*self.key))
+        old, new = (self.load(snapshot.writes).join(touched, self.key, "left_semi") for snapshot in (then, now))
+        return differing(latest_per_key(old, self.key, VERSION), latest_per_key(new, self.key, VERSION), group)
+
+    def current(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+        """Keep the rows of ``load`` that a snapshot shows. Files older than all of them are skipped."""
+        (least,) = rows.agg(F.min(VERSION)).first()
+        if least is None:
+            return rows.limit(0)
+        turn, lead = F.col(f"{VERSION}.turn"), F.col(f"{VERSION}.lead")
+        rivals = super().load(snapshot.writes).where((turn > least.turn) | (turn == least.turn) & (lead >= least.lead))
+        return unbeaten(rows, rivals, self.key).dropDuplicates(self.key)

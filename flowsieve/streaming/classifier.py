@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,13 @@ from flowsieve.deployment import Deployment
 from flowsieve.functions.expressions import evaluated_once
 from flowsieve.functions.flows import is_scorable
 from flowsieve.functions.verdicts import verdict_columns
-from flowsieve.jobs.routing import route_batch
+from flowsieve.jobs.routing import RoutingCounts, route_batch, routing_aggregates
 from flowsieve.operators.balance import spread
 from flowsieve.operators.labeling import arrival_order, message_order
 from flowsieve.operators.messages import decode, scorable, unscorable
+from flowsieve.operators.versions import VERSION
 from flowsieve.schemas import MESSAGE_ID, STORED_FLOW
-from flowsieve.sources.tables import VERSION
+from flowsieve.session import cached
 from flowsieve.streaming.runner import StreamRun
 
 _MAX_PARTITIONS = 1 << 20
@@ -31,28 +32,32 @@ def start_classifier(site: Deployment, messages: DataFrame, run: StreamRun) -> S
     model = site.models.load()
     verdict = verdict_columns() | {"model_version": F.lit(model.version)}
 
-    def decoded(batch: DataFrame) -> DataFrame:
+    def judge(flows: DataFrame, batch: str) -> None:
+        seen = Observation()
+        verdicts = model.score(scorable(flows)).withColumns(verdict).observe(seen, *routing_aggregates())
+        # A replayed batch writes no verdicts, so routing has to count the saved ones.
+        counts = RoutingCounts(**seen.get) if site.verdicts.append(verdicts, batch) else None
+        route_batch(site, site.verdicts.read_batch(batch), message_order(), batch, counts)
+
+    def classify(arrived: DataFrame, batch: str) -> None:
         # Only the quarantine needs the raw text, so the cached batch does without it for the rest.
         text_if_needed = evaluated_once(F.when(~is_scorable(), F.col("msg_value")))
-        return decode(spread(batch, MESSAGE_ID)).withColumn("msg_value", text_if_needed)
-
-    def classify(flows: DataFrame, batch: str) -> None:
-        scored, set_aside = flows.agg(F.count_if(is_scorable()), F.count_if(~is_scorable())).first()
-        if set_aside:
-            site.quarantine.append(unscorable(flows), batch)
-        if scored:
-            site.verdicts.append(model.score(scorable(flows)).withColumns(verdict), batch)
-            route_batch(site, site.verdicts.read_batch(batch), message_order(), batch)
+        with cached(decode(spread(arrived, MESSAGE_ID)).withColumn("msg_value", text_if_needed)) as flows:
+            scored, set_aside = flows.agg(F.count_if(is_scorable()), F.count_if(~is_scorable())).first()
+            if set_aside:
+                site.quarantine.append(unscorable(flows), batch)
+            if scored:
+                judge(flows, batch)
 
-    return run.for_each_batch(messages, classify, prepare=decoded)
+    return run.for_every_batch(messages, classify)
 
 
 def verdicts_with_fate(site: Deployment) -> DataFrame:
     """Every verdict of the classifier, with ``is_stored``: whether a store holds that flow now."""
-    # A document's version is the time, partition and offset of the message that it came from.
+    # A document's order is the time, partition and offset of the message that it came from.
     kept = site.harmful.scan().select(
-        F.get(VERSION, 1).alias("msg_partition"),
-        F.get(VERSION, 2).alias("msg_offset"),
+        F.get(f"{VERSION}.rest", 0).alias("msg_partition"),
+        F.get(f"{VERSION}.rest", 1).alias("msg_offset"),
         F.lit(True).alias("is_document"),
     )
     is_stored = ~F.col("is_harmful") | F.col("is_document").isNotNull()
@@ -63,7 +68,7 @@ def verdicts_with_fate(site: Deployment) -> DataFrame:
 def classified_arrivals(site: Deployment) -> DataFrame:
     """The classifier's verdicts as a stream of arrivals, which the other streams can follow.
 
-    An arrival is a stored flow with an ``arrival_no`` that only its replayed copies share.
+    An arrival is a stored flow with an ``arrival_no`` of its own.
     """
     arrival_no = F.col("msg_offset") * _MAX_PARTITIONS + F.col("msg_partition")
     return site.verdicts.stream().select(arrival_no.alias("arrival_no"), *STORED_FLOW)
@@ -71,7 +76,9 @@ def classified_arrivals(site: Deployment) -> DataFrame:
 
 def start_router(site: Deployment, arrivals: DataFrame, run: StreamRun) -> StreamingQuery:
     """Route a stream of arrivals that were classified elsewhere, each once however late it is replayed."""
-    return run.for_each_batch(
-        run.drop_copies(arrivals.select("arrival_no", *STORED_FLOW), "arrival_no"),
-        lambda flows, batch: route_batch(site, flows, arrival_order(), batch),
-    )
+
+    def route(flows: DataFrame, batch: str) -> None:
+        with cached(flows):
+            route_batch(site, flows, arrival_order(), batch)
+
+    return run.for_every_batch(run.drop_copies(arrivals.select("arrival_no", *STORED_FLOW), "arrival_no"), route)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +26,21 @@ def start_archiver(messages: DataFrame, path: str, run: StreamRun) -> StreamingQ
     return _start_copy(decode(messages).select(*ARCHIVED_MESSAGE), path, run)
 
 
+def _thin_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a key that lie close together, without a shuffle.
+
+    Spark's streaming deduplication shuffles every row to its key's state. This plays the
+    part of a partial aggregation, so that a flood of copies does not land on one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
 def start_retry_filter(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep one message for each pair of key and value, dropping a publisher's retries.
 
@@ -30,4 +49,4 @@ def start_retry_filter(messages: DataFrame, path: str, run: StreamRun) -> Stream
     """
     pair = F.to_json(F.struct("msg_key", "msg_value"))
     digested = messages.select(*MESSAGE, F.unhex(F.sha2(pair, 256)).alias("digest"))
-    return _start_copy(run.drop_copies(digested, "digest").drop("digest"), path, run)
+    return _start_copy(run.drop_copies(_thin_copies(digested, "digest"), "digest").drop("digest"), path, run)

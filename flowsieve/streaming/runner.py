@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,19 +27,9 @@ _STATE_DEFAULTS = {
 }
 
 
-def thin_copies(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the copies of a key that lie close together, without a shuffle.
-
-    Spark's streaming deduplication and joins shuffle every row to its key's state. This plays the
-    part of a partial aggregation, so that a flood of copies does not land on one task.
-    """
-
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), value_set=keys))
-
-    return stream.mapInArrow(first_of_each, stream.schema)
+def stream_of(batch: str) -> str:
+    """The part of a micro-batch's name that all batches of its stream share."""
+    return batch.partition("-")[0]
 
 
 @dataclass(frozen=True)
@@ -74,14 +62,10 @@ class StreamRun:
             for name in unset:
                 spark.conf.unset(name)
 
-    def for_each_batch(
-        self,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, str], object],
-        output_mode: str = "append",
-        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    def for_every_batch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Pass each micro-batch that has rows to ``handle``, prepared and cached, with its name.
+        """Pass every micro-batch with its name to ``handle``, which must read all of it.
 
         A replayed batch keeps its name. A stream with another checkpoint never uses it, although
         its batch ids also start at 0.
@@ -90,12 +74,26 @@ class StreamRun:
         stream_id = Folder(spark, self.checkpoint).remember("stream_id", lambda: uuid.uuid4().hex[:12])
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, f"{stream_id}-{batch_id:010d}")
+
+        return self.start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+
+    def for_each_batch(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, str], object],
+        output_mode: str = "append",
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        """Like ``for_every_batch``, but only for the micro-batches that have rows, prepared and cached."""
+
+        def if_any(batch: DataFrame, name: str) -> None:
             with cached(prepare(batch)) as rows:
                 # Counting reads every partition, which stateful operators need in order to commit.
                 if rows.count():
-                    handle(rows, f"{stream_id}-{batch_id:010d}")
+                    handle(rows, name)
 
-        return self.start(spark, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        return self.for_every_batch(stream, if_any, output_mode)
 
     def with_read_time(self, stream: DataFrame, name: str) -> DataFrame:
         """Stamp rows with the time they are read, by which ``forget_after`` expires their state."""
@@ -104,7 +102,6 @@ class StreamRun:
 
     def drop_copies(self, stream: DataFrame, key: str) -> DataFrame:
         """Keep the first row of each key, across batches and restarts."""
-        thinned = thin_copies(stream, key)
         if self.forget_after is None:
-            return thinned.dropDuplicates([key])
-        return self.with_read_time(thinned, "_read_at").dropDuplicatesWithinWatermark([key]).drop("_read_at")
+            return stream.dropDuplicates([key])
+        return self.with_read_time(stream, "_read_at").dropDuplicatesWithinWatermark([key]).drop("_read_at")

@@ -9,7 +9,7 @@ from flowsieve.jobs.alerting import AlertService
 from flowsieve.jobs.indexing import index_arrivals, sync_index
 from flowsieve.jobs.ingestion import adopt_store
 from flowsieve.operators import labeling
-from flowsieve.schemas import DOCUMENT, LABEL_MAP, PREDICTED_FLOW, STORED_FLOW
+from flowsieve.schemas import DOCUMENT, LABEL_MAP, MESSAGE_ID, PREDICTED_FLOW, STORED_FLOW
 from flowsieve.sources.stores import NormalStore
 from tests import builders
 from tests.builders import at, frame, harmful, normal, predicted, values
@@ -89,6 +89,23 @@ def test_merging_again_leaves_the_same_store(spark, site):
         assert values(site.rejected_flows.read(), "id", "status") == [(4, "no_id")]
 
 
+def test_each_writer_replaces_what_the_last_one_left_and_replays_change_nothing(spark, site):
+    def classify(label, batch):
+        flow = frame(spark, [harmful("a", threat_label=label, msg_partition=0, msg_offset=1)], MESSAGE_ID | STORED_FLOW)
+        routing.route_batch(site, flow, labeling.message_order(), batch)
+        return values(site.harmful.read(), "threat_label")
+
+    def merge(number, label):
+        actions = routing.upsert_harmful(site, arrivals(spark, predicted(number, label, log_id="a")))
+        return values(actions, "merge_action") + values(site.harmful.read(), "threat_label")
+
+    assert classify("Fuzzers", "stream-1") == ["Fuzzers"]
+    assert merge(9, "Worms") == ["replaced", "Worms"]
+    assert merge(1, "DoS") == ["replaced", "DoS"]
+    assert merge(9, "Worms") == classify("Fuzzers", "stream-1") == ["DoS"]
+    assert classify("Generic", "stream-2") == ["Generic"]
+
+
 def test_compaction_removes_copies_also_of_rows_compacted_earlier(spark, site):
     def append(*ids):
         site.normal.append(frame(spark, [normal(id=number, log_id=None) for number in ids], STORED_FLOW))
@@ -103,10 +120,20 @@ def test_compaction_removes_copies_also_of_rows_compacted_earlier(spark, site):
 
 
 def test_a_compacted_store_still_knows_its_arrivals(spark, site):
-    flows = arrivals(spark, predicted(1, "Normal"))
-    routing.append_normal(site, flows)
-    maintenance.compact_all(site)
-    assert routing.append_normal(site, flows) == 0
+    first, equal_row = (predicted(number, "Normal", id=0, log_id="same") for number in (1, 2))
+    assert routing.append_normal(site, arrivals(spark, first, equal_row)) == 2
+    assert maintenance.compact_all(site).rows_after == 1
+    assert [routing.append_normal(site, arrivals(spark, *load)) for load in ([first, equal_row], [equal_row])] == [0, 0]
+
+
+def test_compaction_gives_incremental_jobs_nothing_to_do(spark, site):
+    site.normal.append(frame(spark, [normal()], STORED_FLOW))
+    for label in ("Worms", "DoS"):
+        site.harmful.upsert(frame(spark, [harmful("1", threat_label=label)], STORED_FLOW))
+    assert (sync_index(site), reporting.refresh_changed_hours(site)) == ((1, 0), [at()])
+    for whole in (False, True):
+        maintenance.compact_all(site, whole)
+        assert (sync_index(site), reporting.refresh_changed_hours(site)) == ((0, 0), [])
 
 
 def test_files_become_obsolete_only_after_incremental_jobs_have_passed_them(spark, site):
@@ -145,8 +172,15 @@ def test_only_flows_that_fit_the_mapping_become_documents(spark, site):
 def test_the_index_follows_changes_to_the_store(spark, site):
     documents = [harmful("1"), harmful("2", severity="LOW"), harmful("3", producer_timestamp="")]
     site.harmful.replace(frame(spark, documents, STORED_FLOW))
-    assert [sync_index(site), sync_index(site)] == [(2, 1), (0, 0)]
+    assert [sync_index(site), sync_index(site)] == [(3, 1), (0, 0)]
     AlertService(site.harmful, site.outbox).poll()
-    assert sync_index(site) == (1, 1)
-    assert values(site.documents.read(), "log_id", "alerted") == [("1", True), ("2", False)]
+    assert sync_index(site) == (2, 1)
+    assert values(site.documents.read(), "log_id", "alerted") == [("1", True), ("2", False), ("3", True)]
     assert values(site.rejected_flows.read(), "log_id") == ["3"]
+
+
+def test_a_replacement_with_a_bad_date_leaves_no_stale_document(spark, site):
+    for document in (harmful("1"), harmful("1", threat_label="Worms", producer_timestamp="yesterday")):
+        site.harmful.upsert(frame(spark, [document], STORED_FLOW))
+        sync_index(site)
+    assert values(site.documents.read(), "threat_label", "producer_timestamp") == [("Worms", None)]

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowsieve.session import small_table
-from flowsieve.sources.tables import BatchTable, KeyedTable
+from flowsieve.sources.files import Folder, last_number
+from flowsieve.sources.tables import BatchTable, FollowedTable, KeyedTable
 from flowsieve.streaming.runner import StreamRun
 from tests.builders import values
+from tests.faults import fail_once
 
 SCHEMA = {"key": "string", "number": "bigint"}
 
@@ -26,6 +26,11 @@ def table(spark, tmp_path):
     return BatchTable(spark, tmp_path / "table", SCHEMA)
 
 
+@pytest.fixture
+def followed(spark, tmp_path):
+    return FollowedTable(spark, tmp_path / "followed", SCHEMA)
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
     return KeyedTable(spark, tmp_path / "keyed", SCHEMA, ["key"])
@@ -91,19 +96,53 @@ def test_obsolete_paths_hold_nothing_that_is_still_read(table, rows):
     table.fold()
     table.append(rows(b=2))
     obsolete = table.obsolete_paths()
-    assert [Path(path).parent.name for path in obsolete] == ["data", "batches"]
+    assert obsolete == [table.folder / folded_write]
     assert not [file for file in table.read().inputFiles() for path in obsolete if path in file]
-    assert table.obsolete_paths(still_read=[folded_write]) == obsolete[1:]
+    assert table.obsolete_paths(still_read=[folded_write]) == []
+
+
+def new_rows_in_stream(table):
+    seen, run = [], StreamRun.until_caught_up(f"{table.folder.path}-checkpoint")
+    run.for_each_batch(table.stream(), lambda batch, _: seen.extend(batch.collect())).awaitTermination()
+    return seen
 
 
-def test_a_stream_sees_appended_rows_but_not_their_rewrites(table, rows, tmp_path):
-    seen, run = [], StreamRun.until_caught_up(str(tmp_path / "checkpoint"))
-    for change in (table.create, lambda: table.append(rows(a=1)), table.fold, lambda: table.append(rows(b=2))):
+def test_a_stream_sees_appended_rows_but_not_their_rewrites(followed, rows):
+    changes = (followed.create, lambda: followed.append(rows(a=1)), followed.fold, lambda: followed.append(rows(b=2)))
+    seen = []
+    for change in changes:
         change()
-        run.for_each_batch(table.stream(), lambda batch, _: seen.extend(batch.collect())).awaitTermination()
+        seen += new_rows_in_stream(followed)
     assert seen == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize(("failing_step", "number"), [("publish_json", 2), ("_show", 1)])
+def test_a_stream_sees_a_failed_and_replayed_batch_once(followed, rows, monkeypatch, failing_step, number):
+    followed.create()
+    fail_once(monkeypatch, followed if failing_step == "_show" else followed.folder, failing_step)
+    with pytest.raises(ConnectionError):
+        followed.append(rows(a=1), "batch")
+    assert new_rows_in_stream(followed) == content(followed) == []
+    followed.append(rows(a=2), "batch")
+    assert new_rows_in_stream(followed) == content(followed) == [("a", number)]
+
+
+def test_writing_lists_nothing_and_reading_only_recent_batches(keyed, rows, monkeypatch):
+    for number in range(3):
+        with monkeypatch.context() as patched:
+            keyed.create()
+            patched.delattr(Folder, "names")
+            keyed.upsert(rows(a=number), batch=f"batch {number}")
+        keyed.fold()
+    assert len(keyed.folder.names("open")) == 1
+    assert keyed.upsert(rows(a=0), batch="batch 0") == 0
+    assert content(keyed) == [("a", 2)]
+
+
+def test_the_last_number_is_found_without_a_listing():
+    assert [last_number(range(1, last + 1).__contains__) for last in range(40)] == list(range(40))
+
+
 def test_a_table_keeps_its_definition(spark, table, rows):
     table.create()
     with pytest.raises(ValueError, match="other columns"):
@@ -125,11 +164,11 @@ def test_plain_parquet_is_adopted_but_never_written(spark, tmp_path, keyed, rows
 
 
 @pytest.mark.parametrize("between", ["snapshot", "fold", "rewrite"])
-def test_the_greatest_version_wins_in_any_order(keyed, rows, between):
-    keyed.upsert(rows(a=5, b=1).union(rows(a=4)), F.array("number"))
+def test_within_one_writer_the_greatest_order_wins_whenever_it_comes(keyed, rows, between):
+    keyed.upsert(rows(a=5, b=1).union(rows(a=4)), F.array("number"), writer="stream")
     getattr(keyed, between)()
-    keyed.upsert(rows(a=3, b=2, c=1), F.array("number"))
-    keyed.upsert(rows(b=2), F.array("number"))
+    keyed.upsert(rows(a=3, b=2, c=1), F.array("number"), writer="stream")
+    keyed.upsert(rows(b=2), F.array("number"), writer="stream")
     assert content(keyed) == [("a", 5), ("b", 2), ("c", 1)]
 
 
