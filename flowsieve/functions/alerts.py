@@ -23,7 +23,6 @@ BODY_CAPTIONS = (
 CAPTION_WIDTH = 15
 
 DELIVERED_OUTCOMES = ("sent", "logged")
-MAX_MAIL_BYTES = 1 << 20
 
 
 def alert_subject() -> Column:
@@ -44,19 +43,19 @@ def alert_body() -> Column:
 
 
 def alert_columns(recipient: str | None) -> dict[str, Column]:
-    """The message for a stored flow: queued as mail if there is a recipient, else only logged."""
+    """The message for a stored flow: queued as mail if it has a recipient and can be sent, else only logged."""
+    is_mail = F.lit(bool(recipient)) & ~is_unsendable()
     return {
         "subject": alert_subject(),
         "body": alert_body(),
-        "delivery": F.lit("queue" if recipient else "log"),
-        "recipient": F.lit(recipient or None).cast("string"),
+        "delivery": F.when(is_mail, "queue").otherwise("log"),
+        "recipient": F.when(is_mail, F.lit(recipient)).cast("string"),
     }
 
 
 def is_unsendable() -> Column:
-    """Whether a queued message is too large for mail, or its subject would forge mail headers."""
-    broken = F.col("subject").rlike(r"[\r\n]") | (F.octet_length("body") > MAX_MAIL_BYTES)
-    return (F.col("delivery") == "queue") & broken
+    """Whether a stored flow's subject would forge mail headers. A message's size is the mailer's concern."""
+    return alert_subject().rlike(r"[\r\n]")
 
 
 def is_delivery() -> Column:

@@ -1,8 +1,9 @@
 """Turn pending harmful documents into alert messages.
 
 Messages go to an outbox table, from which a mailer takes them. The outbox is written first and
-holds a log id at most once; documents are marked afterwards. So a stop between the two writes
-neither loses nor repeats an alert, and neither does a flow that is sent again.
+documents are marked afterwards, so a stop between the two writes neither loses nor repeats an alert.
+The pending documents are kept as a backlog, which each poll updates from what was written since the
+last. So a poll's cost follows the backlog and the new traffic, not the history.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from flowsieve.functions.verdicts import ALERT_SEVERITY, is_pending
 from flowsieve.operators.deliveries import with_delivery_time
 from flowsieve.operators.joins import with_keys
 from flowsieve.operators.ranking import with_overall_position
+from flowsieve.operators.versions import VERSION, unbeaten
 from flowsieve.session import cached, checkpoint
-from flowsieve.sources.stores import HarmfulStore
-from flowsieve.sources.tables import BatchTable
+from flowsieve.sources.files import last_number
+from flowsieve.sources.stores import HarmfulStore, Outbox
+from flowsieve.sources.tables import Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -37,21 +40,25 @@ class AlertService:
     """Alerts the documents of exactly one severity. Without a recipient, messages are only logged."""
 
     store: HarmfulStore
-    outbox: BatchTable
+    outbox: Outbox
     severity: str = ALERT_SEVERITY
     poll_size: int = POLL_SIZE
     recipient: str | None = None
+    alert_replacements: bool = False
+    """Whether a document is alerted although an earlier one with its log id was. If not, an id is alerted once."""
 
     def poll(self, whole_backlog: bool = False) -> int:
         """Alert the oldest ``poll_size`` pending documents, or all. Return how many."""
         if not self.store.exists():
             logger.info("There is no harmful store yet, and so nothing to alert.")
             return 0
-        with cached(self.pending()) as pending:
-            if pending.isEmpty():
-                return 0
-            written = self.write_messages(pending, whole_backlog)
-            self.mark_alerted(pending)
+        pending = self.backlog()
+        if pending.isEmpty():
+            return 0
+        before = self.outbox.snapshot()
+        written = self.write_messages(pending, whole_backlog)
+        messages = self.outbox.load(self.outbox.snapshot().writes - before.writes)
+        self.store.revise(self._noting(pending, messages).where("has_message").withColumn("alerted", F.lit(True)))
         logger.info("Processed %d alerts.", written)
         return written
 
@@ -70,42 +77,69 @@ class AlertService:
             except Exception:
                 logger.exception("The poll failed; its alerts stay pending.")
 
-    def pending(self) -> DataFrame:
-        """The documents that wait for their alert."""
-        return self.store.scan().where(is_pending(self.severity))
-
-    def write_messages(self, pending: DataFrame, whole_backlog: bool = False) -> int:
+    def pending(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The documents that wait for their alert, found by a scan of the whole store."""
+        return self.store.scan(snapshot).where(is_pending(self.severity))
+
+    def backlog(self) -> DataFrame:
+        """The same documents from the updated backlog, each with whether the outbox ``has_message`` for it."""
+        backlog, bookmark = self.outbox.backlog(self.severity), self.outbox.bookmark(self.severity)
+        then, now = bookmark.read(), {"store": self.store.snapshot(), "outbox": self.outbox.snapshot()}
+        if then == now:
+            return backlog.read()
+        changes = self.store.load(now["store"].writes - then["store"].writes)
+        if then["store"].base == now["store"].base:
+            arrived = self.store.current(changes.where(is_pending(self.severity)), now["store"])
+            waiting = unbeaten(backlog.read(), changes, self.store.key, loses_ties=True)
+        else:
+            arrived, waiting = self.pending(now["store"]), backlog.load([])
+        waiting = self._noting(waiting, self.outbox.load(now["outbox"].writes - then["outbox"].writes))
+        with cached(arrived.withColumn("has_message", F.lit(False))) as arrived:
+            if now["outbox"].writes and not arrived.isEmpty():
+                arrived = self._noting(arrived, with_keys(arrived, self.outbox.scan(now["outbox"]), self._key))
+            backlog.replace(waiting.unionByName(arrived).hint("rebalance"))
+        bookmark.save(now)
+        return backlog.read()
+
+    def write_messages(self, backlog: DataFrame, whole_backlog: bool = False) -> int:
         """Append messages to the outbox, oldest first, continuing its positions and poll numbers.
 
         A whole backlog is numbered and written by all executors at once, not poll by poll.
         """
-        due = self._sendable(self.outbox.lacking(pending, ["log_id"]))
+        due = self._sendable(backlog.where(~F.col("has_message")))
         if whole_backlog:
             numbered = with_overall_position(due, "position", _OLDEST_FIRST)
         else:
             oldest = due.orderBy(*_OLDEST_FIRST).limit(self.poll_size)
             numbered = oldest.withColumn("position", F.row_number().over(Window.orderBy(*_OLDEST_FIRST)))
-        last_position, last_poll = self.outbox.read().agg(F.max("position"), F.max("poll_no")).first()
+        last_cycle = last_number(lambda cycle: self.outbox.has_batch(f"cycle-{cycle}"))
+        last = self.outbox.read_batch(f"cycle-{last_cycle}")
+        last_position, last_poll = last.agg(F.max("position"), F.max("poll_no")).first() if last_cycle else (0, 0)
         numbers = {
-            "position": F.col("position").cast("bigint") + (last_position or 0),
-            "poll_no": F.expr(f"(position - 1) div {self.poll_size} + 1") + (last_poll or 0),
+            "position": F.col("position").cast("bigint") + last_position,
+            "poll_no": F.expr(f"(position - 1) div {self.poll_size} + 1") + last_poll,
             "arrival_no": F.lit(None),
         }
-        return self.outbox.append(numbered.withColumns(numbers | alert_columns(self.recipient)))
+        messages = numbered.withColumns(numbers | alert_columns(self.recipient))
+        return self.outbox.append(messages, f"cycle-{last_cycle + 1}")
+
+    @property
+    def _key(self) -> list[str]:
+        return ["log_id", VERSION] if self.alert_replacements else ["log_id"]
 
-    def mark_alerted(self, pending: DataFrame) -> int:
-        """Set ``alerted`` on the pending documents whose message is in the outbox."""
-        done = with_keys(pending, self.outbox.read(), ["log_id"])
-        return self.store.revise(done.withColumn("alerted", F.lit(True)))
+    def _noting(self, documents: DataFrame, messages: DataFrame) -> DataFrame:
+        """Set ``has_message`` on the documents that one of these messages tells about."""
+        told = messages.select(*self._key, F.lit(True).alias("is_told")).distinct()
+        has_message = F.col("has_message") | F.col("is_told").isNotNull()
+        return documents.join(told, self._key, "left").withColumn("has_message", has_message).drop("is_told")
 
     def _sendable(self, documents: DataFrame) -> DataFrame:
         """Leave out what cannot be mailed before the oldest are picked, so that it blocks nothing."""
         if not self.recipient:
             return documents
-        messages = documents.withColumns(alert_columns(self.recipient))
-        if unsendable := messages.where(is_unsendable()).count():
+        if unsendable := documents.where(is_unsendable()).count():
             logger.error("%d alerts cannot be mailed and stay pending.", unsendable)
-        return messages.where(~is_unsendable()).select(*documents.columns)
+        return documents.where(~is_unsendable())
 
 
 def mark_delivered(store: HarmfulStore, attempts: DataFrame) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.functions.alerts import alert_columns, is_delivery, is_unsendable
-from flowsieve.functions.times import interval, time_cell, time_literal
+from flowsieve.functions.alerts import alert_columns, is_delivery
+from flowsieve.functions.times import interval, time_literal
 from flowsieve.functions.verdicts import ALERT_SEVERITY
 from flowsieve.operators.joins import without_keys
-from flowsieve.operators.ranking import latest_per_key
-from flowsieve.session import cached
+from flowsieve.operators.ranking import latest_per_key, with_running_total
 from flowsieve.sources.tables import BatchTable
-from flowsieve.streaming.runner import StreamRun, thin_copies
+from flowsieve.streaming.runner import StreamRun
 
 ALERT_DEADLINE = timedelta(minutes=5)
 
@@ -25,12 +25,14 @@ _WATCHED = {
     "deadline": "timestamp_ntz",
     "threat_label": "string",
 }
-_WATCH_EVENT = _WATCHED | {"attempt_id": "bigint", "delivered": "boolean"}
+_WATCH_EVENT = _WATCHED | {"attempt_id": "bigint", "attempted_at": "timestamp_ntz", "delivered": "boolean"}
+# A failed attempt weighs 1, and a delivery more than any number of them.
+_DELIVERY_WEIGHT = 10**15
 
 
 def start_alert_outbox(
     arrivals: DataFrame,
-    attempts: DataFrame | None,
+    read_attempts: Callable[[], DataFrame] | None,
     outbox: BatchTable,
     run: StreamRun,
     severity: str = ALERT_SEVERITY,
@@ -38,26 +40,29 @@ def start_alert_outbox(
 ) -> StreamingQuery:
     """Write a message for the first arrival of this severity under each log id.
 
-    Ids that a delivery log ``attempts`` shows as delivered get none. The outbox itself is the
-    memory of alerted ids, so it outlives the checkpoint, and the polling service can take over.
+    Ids that the delivery log shows as delivered get none; ``read_attempts`` reads it anew for each
+    batch. The outbox itself is the memory of alerted ids, so it outlives the checkpoint, and the
+    polling service can take over.
     """
     message = alert_columns(recipient) | {"position": F.lit(None), "poll_no": F.lit(None)}
 
+    def earliest(flows: DataFrame) -> DataFrame:
+        return latest_per_key(flows, ["log_id"], -F.col("arrival_no"))
+
     def raise_alerts(flows: DataFrame, batch: str) -> None:
-        with cached(latest_per_key(flows, ["log_id"], -F.col("arrival_no"))) as earliest:
-            new = outbox.lacking(earliest, ["log_id"])
-            if attempts is not None:
-                new = without_keys(new, attempts.where(is_delivery()), ["log_id"])
-            outbox.append(new.withColumns(message).where(~is_unsendable()), batch)
+        new = outbox.lacking(flows, ["log_id"])
+        if read_attempts:
+            new = without_keys(new, read_attempts().where(is_delivery()), ["log_id"])
+        outbox.append(new.withColumns(message), batch)
 
     qualifies = (F.col("severity") == severity) & F.col("log_id").isNotNull()
-    return run.for_each_batch(arrivals.where(qualifies), raise_alerts)
+    return run.for_each_batch(arrivals.where(qualifies), raise_alerts, prepare=earliest)
 
 
 class OverdueAlerts:
     """High-severity flows that had no delivery between their ingestion and a deadline.
 
-    The stream logs each such flow, and each attempt that fell within its deadline. Either side may
+    The stream merges such flows and all attempts into one log, and keeps no state. Either side may
     run ahead by any amount, since ``read`` judges from the log and nothing is emitted on a timer.
     """
 
@@ -71,40 +76,30 @@ class OverdueAlerts:
             .withColumn("deadline", F.col("ingestion_time") + interval(self.deadline))
             .select(*_WATCHED)
         )
-        events = watched.unionByName(self._timely_attempts(watched, attempts, run), allowMissingColumns=True)
-        return run.for_each_batch(events, self.table.append)
-
-    def _timely_attempts(self, watched: DataFrame, attempts: DataFrame, run: StreamRun) -> DataFrame:
-        """Join on log id and time cell, which spreads the attempts of a much-used id over time."""
-        first_cell = time_cell(F.col("ingestion_time"), self.deadline)
-        flows = watched.withColumn("cell", F.explode(F.array(first_cell, first_cell + 1)))
-        tries = attempts.select(
-            F.col("log_id").alias("attempted_id"),
-            time_cell(F.col("attempted_at"), self.deadline).alias("attempt_cell"),
-            "attempt_id",
-            "attempted_at",
-            is_delivery().alias("delivered"),
-        ).transform(thin_copies, "attempt_id")
-        matches = F.expr(
-            "attempted_id = log_id AND attempt_cell = cell AND attempted_at BETWEEN ingestion_time AND deadline"
-        )
-        if run.forget_after is not None:
-            flows, tries = run.with_read_time(flows, "flow_read"), run.with_read_time(tries, "try_read")
-            memory = interval(run.forget_after)
-            matches &= F.col("try_read").between(F.col("flow_read") - memory, F.col("flow_read") + memory)
-        return flows.join(tries, matches).select(*_WATCH_EVENT)
-
-    def read(self, as_of: datetime | None = None) -> DataFrame:
-        """The flows without a timely delivery; with ``as_of``, only those whose time is up."""
+        tries = attempts.select("log_id", "attempt_id", "attempted_at", is_delivery().alias("delivered"))
+        return run.for_each_batch(watched.unionByName(tries, allowMissingColumns=True), self.table.append)
+
+    def read(self, as_of: datetime | None = None, since: datetime = datetime.min) -> DataFrame:
+        """The flows ingested ``since`` a time without a timely delivery; with ``as_of``, those whose time is up.
+
+        Flows and attempts are never paired. Both lie on one time line per log id, and a flow's
+        attempts are the difference of a running total between its two ends. The line is cut into
+        even slices, so a much-used id takes linear work and many tasks.
+        """
         events = self.table.read()
+        flows = events.where(F.col("ingestion_time") >= time_literal(since)).select(*_WATCHED).distinct()
         if as_of is not None:
-            events = events.where(F.col("deadline") < time_literal(as_of))
+            flows = flows.where(F.col("deadline") < time_literal(as_of))
+        weight = F.when(F.col("delivered"), _DELIVERY_WEIGHT).otherwise(1).cast("decimal(27)")
+        tries = events.where(F.col("attempted_at") >= time_literal(since)).distinct()
+        ends = flows.selectExpr("*", "stack(2, ingestion_time, -1, deadline, 1) AS (at, side)", "0 AS weight")
+        tries = tries.withColumns({"at": F.col("attempted_at"), "side": F.lit(0), "weight": weight})
+        line = ends.unionByName(tries, allowMissingColumns=True)
         return (
-            events.groupBy(*_WATCHED)
-            .agg(
-                F.bool_or("delivered").alias("delivered"),
-                F.count_distinct("attempt_id").alias("failed_attempts"),
-            )
-            .where("delivered IS NOT TRUE")
-            .drop("delivered")
+            with_running_total(line, "total", F.col("weight"), ["log_id", "at", "side", "attempt_id"])
+            .where("side != 0")
+            .groupBy(*_WATCHED)
+            .agg(F.sum(F.col("side") * F.col("total")).alias("weight"))
+            .where(F.col("weight") < _DELIVERY_WEIGHT)
+            .select(*_WATCHED, F.col("weight").cast("bigint").alias("failed_attempts"))
         )

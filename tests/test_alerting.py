@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve.jobs.alerting import AlertService, mark_delivered
 from flowsieve.schemas import ALERT_ATTEMPT, STORED_FLOW
@@ -94,6 +95,45 @@ def test_a_flow_that_is_sent_again_is_not_alerted_again(site):
         assert alerted_ids(site) == ["1"]
 
 
+def test_a_huge_message_is_still_queued(site):
+    store(site, harmful("1", service="x" * (1 << 20)))
+    AlertService(site.harmful, site.outbox, recipient="soc@example.org").poll()
+    assert values(site.outbox.read(), "log_id", "delivery") == [("1", "queue")]
+
+
+def test_the_backlog_follows_replacements_late_rows_and_compaction(site):
+    def stream(*documents):
+        site.harmful.upsert(frame(site.spark, documents, STORED_FLOW), F.array("id"), writer="stream")
+
+    service = AlertService(site.harmful, site.outbox, poll_size=1)
+    stream(harmful("a"), harmful("downgraded"), harmful("waits"), harmful("newer", id=5, severity="LOW"))
+    service.poll()
+    stream(harmful("downgraded", id=2, severity="LOW"), harmful("newer", id=4), harmful("new"))
+    for compact in (site.harmful.snapshot, site.harmful.fold, site.harmful.rewrite):
+        compact()
+        assert values(service.backlog(), "log_id") == values(service.pending(), "log_id") == ["new", "waits"]
+
+
+def test_later_polls_take_no_more_jobs_and_do_not_read_the_history(spark, site, monkeypatch):
+    def noting(load):
+        return lambda writes: opened.update(writes) or load(writes)
+
+    store(site, *(harmful(str(number)) for number in range(20)))
+    history, service = site.harmful.snapshot().writes, AlertService(site.harmful, site.outbox, poll_size=1)
+    service.poll()
+    for table in (site.harmful, site.outbox):
+        monkeypatch.setattr(table, "load", noting(table.load))
+    costs = set()
+    for number in range(6):
+        opened, group = set(), f"poll {number} of {site.root}"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        assert service.poll() == 1
+        assert not opened & history
+        costs.add((len(opened), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(costs) == 1
+
+
 def test_only_a_delivery_since_ingestion_marks_a_document(site):
     store(site, harmful("timely"), harmful("earlier"), harmful("tried"))
     log = [attempt(1, "timely", "logged"), attempt(2, "earlier", "sent", at(seconds=-1)), attempt(3, "tried", "failed")]
