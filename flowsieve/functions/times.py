@@ -49,6 +49,16 @@ def as_utc(instant: Column) -> Column:
     return time_literal(_EPOCH) + interval(_MICROSECOND) * F.unix_micros(instant)
 
 
+def clock_time() -> Column:
+    """The time at which each row passes, where ``current_timestamp`` is one time for a whole query."""
+    return as_utc(F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp_ltz"))
+
+
+def format_instant(time: Column) -> Column:
+    """Write a time in ISO 8601, with the offset ``+00:00``."""
+    return F.concat(F.replace(time.cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))
+
+
 def at_hour(day: Column, hour: Column) -> Column:
     """The start of the given hour of a date."""
     return day.cast("timestamp_ntz") + interval(timedelta(hours=1)) * hour

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsieve.operators.captures import good_flows, to_messages, with_row_index
+from flowsieve.schemas import LINE_ID
 from flowsieve.session import as_table
+from flowsieve.sources.files import Folder
 from flowsieve.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
+# Each instalment is a Spark job, so a very long pass reports after each hundredth instead of more often.
+MAX_INSTALMENTS = 100
+
 
 class Progress(NamedTuple):
     sent: int
@@ -24,30 +31,64 @@ class Progress(NamedTuple):
     """Flows in the captures, and so messages per pass."""
 
 
-def _prepare(lines: DataFrame) -> tuple[DataFrame, int]:
-    flows = as_table(good_flows(lines))
-    return with_row_index(flows), flows.count()
+def publish(lines: DataFrame, topic: Topic, report_every: int | None = None, status: Folder | None = None) -> Progress:
+    """Send every good capture line once, keyed by its position in its file and stamped as it is sent.
 
+    With ``report_every``, the pass goes out in instalments of about so many messages, and progress
+    is logged after each. The latest version in ``status`` says the same, and how the run has ended.
+    """
+    return _send(lines, topic, [None], report_every, status)
 
-def publish(lines: DataFrame, topic: Topic, sent_at: datetime | None = None) -> Progress:
-    """Send every good capture line once, keyed by its position in its file."""
-    flows, total = _prepare(lines)
-    sent = topic.publish(to_messages(flows, sent_at or datetime.now(timezone.utc)))
-    logger.info("Sent %d of %d flows.", sent, total)
-    return Progress(sent, total)
+
+def publish_passes(
+    lines: DataFrame,
+    topic: Topic,
+    pass_times: Iterable[datetime],
+    report_every: int | None = None,
+    status: Folder | None = None,
+) -> Progress:
+    """Send the captures once per time in ``pass_times``, with keys and sending times that name that second."""
+    return _send(lines, topic, _distinct_seconds(pass_times), report_every, status)
 
 
-def publish_passes(lines: DataFrame, topic: Topic, pass_times: Iterable[datetime]) -> Progress:
-    """Send the captures once per time in ``pass_times``, with keys that name that second."""
-    flows, total = _prepare(lines)
-    sent, last_time = 0, None
-    for pass_no, pass_time in enumerate(pass_times, start=1):
-        sent_at = pass_time.replace(microsecond=0)
-        if last_time is not None and sent_at <= last_time:
+def _distinct_seconds(pass_times: Iterable[datetime]) -> Iterator[datetime]:
+    last = None
+    for second in (pass_time.replace(microsecond=0) for pass_time in pass_times):
+        if last is not None and second <= last:
             raise ValueError("Each pass needs a later second than the last, or their keys collide.")
-        sent += topic.publish(to_messages(flows, sent_at, pass_no))
-        last_time = sent_at
-        logger.info("Pass %d is done: %d messages sent so far.", pass_no, sent)
+        yield (last := second)
+
+
+def _instalments(lines: DataFrame, size: int | None) -> tuple[list[DataFrame], int]:
+    """Parse the captures once. Return their numbered flows in parts of about this size, and how many they are."""
+    count = min(max(math.ceil(lines.count() / size), 1), MAX_INSTALMENTS) if size else 1
+    dealt = good_flows(lines).withColumn("instalment", F.pmod(F.hash(*LINE_ID), count))
+    flows = as_table(dealt, partition_by=["instalment"] if count > 1 else [])
+    indexed = with_row_index(flows)
+    return [indexed.where(F.col("instalment") == number) for number in range(count)], flows.count()
+
+
+def _send(
+    lines: DataFrame, topic: Topic, passes: Iterable[datetime | None], report_every: int | None, status: Folder | None
+) -> Progress:
+    sent = total = 0
+
+    def report(state: str, error: str | None = None) -> None:
+        logger.info("Publishing is %s: %d messages sent, %d per pass.", state, sent, total)
+        if status:
+            status.publish_next_version({"state": state, "sent": sent, "total": total, "error": error})
+
+    try:
+        instalments, total = _instalments(lines, report_every)
+        report("running")
+        for pass_no, pass_time in enumerate(passes, start=1):
+            for flows in instalments:
+                sent += topic.publish(to_messages(flows, pass_time, pass_no))
+                report("running")
+    except Exception as error:
+        report("failed", str(error))
+        raise
+    report("finished")
     return Progress(sent, total)
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from flowsieve.functions.expressions import evaluated_apart, evaluated_once, text_at
 from flowsieve.functions.flow_csv import TYPES_BY_WIDTH, is_well_formed, narrowest_type, split_fields, typed_field
 from flowsieve.functions.flow_json import encode_flow
-from flowsieve.functions.times import in_utc
+from flowsieve.functions.times import clock_time, format_instant, in_utc, parse_instant
 from flowsieve.operators.joins import broadcast_if_small
-from flowsieve.operators.ranking import block_of, with_position
+from flowsieve.operators.ranking import block_of, with_overall_position, with_running_total
 from flowsieve.schemas import CAPTURE_LINE, FLOW, LINE_ID, OK, names_of_type
+from flowsieve.session import as_table, checkpoint
 
 
 def _split_data_lines(lines: DataFrame) -> DataFrame:
@@ -88,23 +89,54 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def with_row_index(flows: DataFrame) -> DataFrame:
-    """Number each file's flows from 0 in line order, as ``row_index``."""
-    return with_position(flows, "row_index", ["line_no"], ["file_name"], block_of("line_no"), first=0)
+    """Number each file's flows from 0 in line order, as ``row_index``.
+
+    A bitmap per 64 lines says which of them are flows. While the bitmaps are few enough to be
+    broadcast, the flows themselves stay where they are.
+    """
+    placed = flows.withColumn("_block", F.shiftright("line_no", 6))
+    bitmaps = placed.groupBy("file_name", "_block").agg(F.expr("bit_or(shiftleft(1L, line_no & 63)) AS _flows"))
+    totals = with_running_total(bitmaps, "_total", F.bit_count("_flows"), ["_block"], ["file_name"], block_of("_block"))
+    row_index = F.expr("_total - bit_count(shiftrightunsigned(_flows, line_no & 63))")
+    numbered = placed.join(broadcast_if_small(checkpoint(totals)), ["file_name", "_block"])
+    return numbered.select(*flows.columns, row_index.alias("row_index"))
 
 
-def to_messages(indexed_flows: DataFrame, sent_at: datetime, pass_no: int | None = None) -> DataFrame:
+def to_messages(indexed_flows: DataFrame, pass_time: datetime | None = None, pass_no: int = 1) -> DataFrame:
     """Encode flows as messages keyed by log id, with their file, line and pass as headers.
 
-    The log id is the row index. In a numbered pass it is ``<row index>-<Unix second>``, so that
-    flows sent again at another time do not replace the earlier ones in the harmful store.
+    The log id is the row index, and each message is stamped as it is encoded. With a ``pass_time``,
+    that is the stamp and the id is ``<row index>-<Unix second>``, so that flows sent again at
+    another time do not replace the earlier ones in the harmful store.
     """
-    sent_at = in_utc(sent_at)
-    log_id = F.col("row_index")
-    if pass_no is not None:
-        log_id = F.concat(log_id.cast("string"), F.lit(f"-{int(sent_at.timestamp())}"))
-    headers = f"map('file_name', file_name, 'line_no', string(line_no), 'pass_no', '{pass_no or 1}')"
-    return indexed_flows.select(
+    log_id, sent_at = F.col("row_index"), format_instant(clock_time())
+    if pass_time is not None:
+        pass_time = in_utc(pass_time)
+        log_id = F.concat(log_id.cast("string"), F.lit(f"-{int(pass_time.timestamp())}"))
+        sent_at = F.lit(pass_time.isoformat())
+    headers = f"map('file_name', file_name, 'line_no', string(line_no), 'pass_no', '{pass_no}')"
+    return indexed_flows.withColumn("_sent_at", sent_at).select(
         log_id.cast("string").alias("msg_key"),
-        encode_flow(log_id, F.lit(sent_at.isoformat())).alias("msg_value"),
+        encode_flow(log_id, F.col("_sent_at")).alias("msg_value"),
         F.expr(headers).alias("msg_headers"),
     )
+
+
+def sending_progress(published: DataFrame, every: int) -> DataFrame:
+    """Order decoded messages by sending time, and describe each run of ``every`` of them, and the last few."""
+    times = as_table(published.select(parse_instant("producer_timestamp").alias("sent_at")))
+    total = F.lit(times.count()).cast("bigint")
+    return (
+        with_overall_position(times, "position", ["sent_at"])
+        .groupBy(F.expr(f"(position - 1) DIV {every}").alias("mark"))
+        .agg(
+            F.max("position").alias("sent"),
+            total.alias("total"),
+            (F.max("position") == total).alias("finished"),
+            F.count("*").alias("messages"),
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count_distinct("sent_at").alias("distinct_times"),
+        )
+        .drop("mark")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowsieve.deployment import Deployment
 from flowsieve.jobs.ingestion import load_captures
 from flowsieve.jobs.publishing import publish, publish_passes
-from flowsieve.operators.captures import infer_types
+from flowsieve.operators.captures import infer_types, sending_progress
 from flowsieve.operators.messages import decode
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import lines_to_parse
@@ -82,6 +82,13 @@ def publish_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(topic, fields).select(*LINE_ID, "msg_key", "msg_value", *fields)
 
 
+def publish_progress_report(spark: SparkSession, data_dir: str, every: int = 5_000) -> DataFrame:
+    """When each 5,000 messages of a publishing pass went out, by the sending time that each message carries."""
+    site = Deployment.scratch(spark)
+    publish(lines_to_parse(spark, data_dir), site.topic, every, site.status("publish"))
+    return sending_progress(decode(site.topic.read(), ["producer_timestamp"]), every)
+
+
 def publish_replay_loop(
     spark: SparkSession, data_dir: str, pass_times: Sequence[datetime] = REPLAY_TIMES
 ) -> DataFrame:

@@ -96,10 +96,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
+def as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for many wide rows, of which later passes need few columns."""
     path = new_workspace(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

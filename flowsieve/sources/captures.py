@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowsieve.operators.ranking import with_position
+from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.schemas import CAPTURE_LINE
+from flowsieve.session import checkpoint
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or pattern of captures as ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is still read in parallel: each split numbers its own lines, and adds the number
-    of lines in the splits before it.
+    of lines in the splits before it. Only these totals are shuffled.
     """
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        # By default splits follow the number of executors, which may change between the two passes.
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     try:
         text = spark.read.text(path)
     except AnalysisException as error:
@@ -28,5 +34,13 @@ def read_capture_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_position(lines, "line_no", ["read_order"], ["file_name"], F.col("split_start"))
-    return numbered.select(*CAPTURE_LINE)
+    split = ["file_name", "split_start"]
+    splits = lines.groupBy(*split).agg(F.min("read_order").alias("first"), F.count("*").alias("lines"))
+    up_to_here = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    splits = checkpoint(splits.withColumn("lines_before", up_to_here - F.col("lines")))
+
+    in_split = F.col("read_order") - F.col("first") + 1
+    line_no = F.when(in_split.between(1, F.col("lines")), F.col("lines_before") + in_split).otherwise(
+        F.raise_error("The captures, or the settings that split them, changed while they were read.")
+    )
+    return lines.join(broadcast_if_small(splits), split, "left").withColumn("line_no", line_no).select(*CAPTURE_LINE)

@@ -9,12 +9,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import row_in_task
-from flowsieve.functions.times import as_utc
-from flowsieve.schemas import MESSAGE, Schema
+from flowsieve.functions.expressions import looked_up, row_in_task
+from flowsieve.functions.times import as_utc, clock_time
+from flowsieve.schemas import MESSAGE, MESSAGE_ID, Schema, ddl
 from flowsieve.sources.files import Folder
 from flowsieve.sources.parquet import read_parquet, stream_parquet
 
+# A backlog is worked off in micro-batches of this size. That delays messages, and drops none.
+MESSAGES_PER_CORE_AND_TRIGGER = 100_000
+
 
 class Topic(Protocol):
     """A log of keyed messages, seen through the columns of ``schemas.MESSAGE``."""
@@ -51,12 +54,12 @@ class FolderFeed:
         self.folder.create()
         return read_parquet(self.spark, self.folder.path, self._schema).drop("delivery")
 
-    def stream(self, checkpoint: str, from_latest: bool = False, max_files: int | None = None) -> DataFrame:
+    def stream(self, checkpoint: str, from_latest: bool = False) -> DataFrame:
         self.folder.create()
         first_delivery = Folder(self.spark, checkpoint).remember(
             "first_delivery", lambda: self._next_delivery() if from_latest else 0
         )
-        rows = stream_parquet(self.spark, self.folder.path, self._schema, max_files)
+        rows = stream_parquet(self.spark, self.folder.path, self._schema)
         return rows.where(F.col("delivery") >= first_delivery).drop("delivery")
 
 
@@ -68,24 +71,31 @@ class FolderTopic(FolderFeed):
 
     def publish(self, messages: DataFrame) -> int:
         """Each writing task appends to its own partition, so a hot key needs no shuffle."""
-        # One row per partition, so no more rows than a publisher ever had tasks.
-        ends = self.read().groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
+        end = F.coalesce(looked_up(self._end_offsets(), F.col("msg_partition"), "map<int,bigint>"), F.lit(0))
         sent = Observation()
         self.deliver(
             messages.withColumn("msg_partition", F.spark_partition_id())
-            .withColumn("row_in_task", row_in_task())
-            .join(F.broadcast(ends), "msg_partition", "left")
-            .withColumn("msg_offset", F.expr("coalesce(end, 0) + row_in_task"))
-            .withColumn("msg_time", as_utc(F.current_timestamp()))
+            .withColumn("msg_offset", end + row_in_task())
+            .withColumn("msg_time", clock_time())
             .select(*MESSAGE, "msg_headers")
             .observe(sent, F.count("*").alias("messages"))
         )
+        self._end_offsets()
         return sent.get["messages"]
 
-    def arrivals(self) -> DataFrame:
-        """How many ``messages`` became readable at each ``published_at``."""
-        published_at = F.col("_metadata.file_modification_time").alias("published_at")
-        return self.read().groupBy(published_at).agg(F.count("*").alias("messages"))
+    def _end_offsets(self) -> dict[int, int]:
+        """The next offset of each partition. They are noted, so that no delivery is read for them twice."""
+        notes, deliveries = Folder(self.spark, self.folder / "_offsets"), self._next_delivery()
+        noted, ends = notes.latest_version()[1] or (0, [])
+        ends = dict(ends)
+        if noted < deliveries:
+            paths = (self.folder / f"delivery={number}" for number in range(noted, deliveries))
+            unnoted = self.spark.read.schema(ddl(MESSAGE_ID)).parquet(*paths)
+            # One row per partition, so no more rows than a publisher ever had tasks.
+            for partition, last in unnoted.groupBy("msg_partition").agg(F.max("msg_offset")).collect():
+                ends[partition] = max(ends.get(partition, 0), last + 1)
+            notes.publish_next_version([deliveries, list(ends.items())])
+        return ends
 
 
 @dataclass(frozen=True)
@@ -107,6 +117,10 @@ class KafkaTopic:
             **self.options,
         }
 
+    def stream_options(self, from_latest: bool = False) -> dict[str, str]:
+        batch_size = MESSAGES_PER_CORE_AND_TRIGGER * self.spark.sparkContext.defaultParallelism
+        return {"maxOffsetsPerTrigger": str(batch_size), **self.reader_options(from_latest)}
+
     def writer_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -126,8 +140,7 @@ class KafkaTopic:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()))
 
     def stream(self, checkpoint: str, from_latest: bool = False) -> DataFrame:
-        options = self.reader_options(from_latest)
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.stream_options(from_latest)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import csv
 import json
 import math
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from flowsieve.operators.captures import good_flows, parse_lines
 from flowsieve.operators.messages import decode
 from flowsieve.operators.topic_health import offset_gaps
 from flowsieve.plans import common_sql
-from flowsieve.plans.captures import publish_flow_messages
+from flowsieve.plans.captures import publish_flow_messages, publish_progress_report
 from flowsieve.schemas import CAPTURE_LINE, FLOW, MESSAGE_FIELDS
 from flowsieve.sources.captures import read_capture_lines
 from tests.builders import HEADER, START, capture, csv_line, flow, frame, values
@@ -111,3 +112,42 @@ def test_passes_continue_the_offsets_and_never_share_a_key(spark, site):
 def test_two_passes_in_one_second_are_refused(spark, site):
     with pytest.raises(ValueError, match="later second"):
         publish_passes(lines_of(spark, csv_line(flow())), site.topic, [START, START + timedelta(milliseconds=5)])
+
+
+def test_a_pass_reads_no_earlier_delivery(spark, site):
+    lines = lines_of(spark, csv_line(flow()))
+    publish(lines, site.topic)
+    for file in Path(site.topic.folder.path).glob("delivery=0/*.parquet"):
+        # Made-up damage, on which any read would fail.
+        file.write_text("this is not Parquet")
+    publish(lines, site.topic)
+    assert values(spark.read.parquet(site.topic.folder / "delivery=1"), "msg_offset") == [1]
+
+
+def test_progress_shows_during_a_pass_and_a_failure_is_recorded(spark, site, monkeypatch):
+    def failing_on_the_third(messages):
+        states.append(status.latest_version()[1])
+        if len(states) == 3:
+            raise ConnectionError("made-up outage")
+        return send(messages)
+
+    states, status, send = [], site.status("publish"), site.topic.publish
+    monkeypatch.setattr(site.topic, "publish", failing_on_the_third)
+    with pytest.raises(ConnectionError):
+        publish(lines_of(spark, *[csv_line(flow())] * 80), site.topic, report_every=30, status=status)
+    assert 0 == states[0]["sent"] < states[1]["sent"] < states[2]["sent"] < states[2]["total"] == 80
+    assert status.latest_version()[1] == states[2] | {"state": "failed", "error": "made-up outage"}
+
+
+def test_sending_times_advance_during_a_pass(spark, medium_dir):
+    began = datetime.now(timezone.utc).replace(tzinfo=None)
+    marks = publish_progress_report(spark, medium_dir, every=600).orderBy("sent").collect()
+    total = run_sql(medium_dir, f"WITH {common_sql.LINES} SELECT line_no FROM good_lines").num_rows
+    assert [mark[:4] for mark in marks] == [
+        (600, total, False, 600),
+        (1200, total, False, 600),
+        (total, total, True, total - 1200),
+    ]
+    times = [began, *(time for mark in marks for time in mark[4:6]), datetime.now(timezone.utc).replace(tzinfo=None)]
+    assert times == sorted(times)
+    assert all(mark.distinct_times > mark.messages / 2 for mark in marks)

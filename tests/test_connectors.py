@@ -32,6 +32,7 @@ def test_kafka_options_can_be_overridden(spark):
     topic = KafkaTopic(spark, "broker:9092", "flows", {"failOnDataLoss": "true"})
     expected = {"subscribe": "flows", "startingOffsets": "latest", "failOnDataLoss": "true"}
     assert topic.reader_options(from_latest=True).items() >= expected.items()
+    assert int(topic.stream_options()["maxOffsetsPerTrigger"]) > 0
     assert topic.writer_options().items() >= {"topic": "flows", "kafka.acks": "all"}.items()
 
 

@@ -7,13 +7,16 @@ import re
 import pytest
 
 from flowsieve.jobs.alerting import AlertService
-from flowsieve.operators.captures import good_flows
+from flowsieve.operators.captures import good_flows, with_row_index
 from flowsieve.operators.messages import scorable
 from flowsieve.plans import catalog
 from flowsieve.plans.common import arrivals, decoded_messages, lines_to_parse, site_with_stores
 from flowsieve.schemas import STORED_FLOW
+from flowsieve.sources.captures import read_capture_lines
+from flowsieve.sources.inputs import stream_table
 from flowsieve.sources.stores import NormalStore
-from tests.builders import frame, harmful, normal
+from flowsieve.streaming.runner import StreamRun
+from tests.builders import HEADER, at, csv_line, flow, frame, harmful, normal, values
 
 # HotSpot never compiles a longer method.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -41,7 +44,7 @@ def test_filtered_verdicts_parse_and_score_each_message_once_in_the_jvm(session,
     verdicts = model.score(scorable(decoded_messages(session, small_dir)))
     plan = explained(verdicts.where("threat_label != 'Normal' AND confidence > 0.5"))
     assert plan.count("from_json(") == 1
-    assert plan.count("unwrap_udt(") == len(model.groves)
+    assert plan.count("unwrap_udt(") == 1
     assert "Python" not in plan
 
 
@@ -90,6 +93,26 @@ def test_one_protocol_is_read_from_its_own_folder(session, tmp_path, explained):
     assert re.search(r"PartitionFilters: .*proto_key#\d+ = gre", explained(store.read_protocol("gre")))
 
 
+def test_a_day_is_read_from_its_own_folders(session, tmp_path, explained):
+    store = NormalStore(session, tmp_path / "normal")
+    flows = [normal(proto=proto, ingestion_time=at(days=day)) for proto in ("tcp", "gre") for day in (0, 1)]
+    store.append(frame(session, flows, STORED_FLOW))
+    first_day = store.read_days([at().date()])
+    assert values(first_day, "proto", "ingestion_time") == [("gre", at()), ("tcp", at())]
+    assert re.search(r"PartitionFilters: .*day#\d+ = 2025-03-09", explained(first_day))
+
+
+def test_capture_lines_and_their_flows_are_numbered_without_a_shuffle(session, tmp_path, explained):
+    (tmp_path / "capture.csv").write_text("\n".join([HEADER, csv_line(flow())]))
+    numbered = with_row_index(good_flows(read_capture_lines(session, str(tmp_path))))
+    assert not re.search(r"\bExchange", explained(numbered))
+
+
+def test_replayed_arrivals_are_dropped_without_python(session, small_dir, explained):
+    arrived = stream_table(session, small_dir, "predicted_flows")
+    assert "Arrow" not in explained(StreamRun("unused").drop_copies(arrived, "arrival_no"))
+
+
 def test_a_flood_of_identical_flows_is_written_by_many_tasks(session, tmp_path):
     one_flow = frame(session, [normal()], STORED_FLOW)
     flood = one_flow.selectExpr("*", "explode(sequence(1, 4000)) AS copy").repartition(8, "copy")
