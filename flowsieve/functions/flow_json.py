@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -10,14 +12,21 @@ from pyspark.sql import functions as F
 from flowsieve.schemas import FLOW, MESSAGE_FIELDS, ddl, names_of_type
 
 _OPTIONS = {"allowSingleQuotes": "false"}
+_DAMAGED = "_damaged"
+
+# Spark's parser takes the quoted "NaN" and "Infinity" for doubles although no other quoted number is one,
+# and it quotes a bare NaN that it copies into a text field. A mark inside the words that were quoted
+# from the start keeps the two apart while parsing, at any depth, and is then taken out again.
+_NON_NUMBERS = ("NaN", "Infinity", "INF")
+_MARK = "\ufdd0"
+_QUOTED_NON_NUMBER = rf'({"|".join(_NON_NUMBERS)})(?=["\\{_MARK}])'
+_MARKED_NON_NUMBER = rf'({"|".join(_NON_NUMBERS)}){_MARK}'
 
 
 def _key_of_type(kind: str) -> str:
     return rf'("(?:{"|".join(names_of_type(MESSAGE_FIELDS, kind))})"\s*:\s*)'
 
 
-_QUOTED_NON_NUMBER = _key_of_type("double") + r'"(?:NaN|[+-]?Infinity|[+-]INF)"'
-_BARE_NAN_AS_TEXT = _key_of_type("string") + "NaN"
 _QUOTED_INFINITY = _key_of_type("double") + '"(-?)Infinity"'
 _INTEGER_AS_FLOAT = r"(:\s*-?\d+)\.0(?=\s*[,}])"
 
@@ -27,20 +36,28 @@ def decode_flow(value: Column, fields: Iterable[str] = MESSAGE_FIELDS) -> Column
 
     Text that is not one well-formed JSON object gives null for every field.
     """
-    schema = ddl({name: MESSAGE_FIELDS[name] for name in fields})
-    return F.from_json(_with_strict_non_numbers(value), schema, _OPTIONS)
+    schema = {name: MESSAGE_FIELDS[name] for name in fields}
+    has_non_number = functools.reduce(operator.or_, map(value.contains, _NON_NUMBERS))
+    marked = F.when(has_non_number, F.regexp_replace(value, _QUOTED_NON_NUMBER, f"$1{_MARK}")).otherwise(value)
+    parsed = F.from_json(marked, ddl(schema | {_DAMAGED: "string"}), _OPTIONS | {"columnNameOfCorruptRecord": _DAMAGED})
 
+    def checked(flow: Column) -> Column:
+        restored = flow.dropFields(_DAMAGED)
+        for name in names_of_type(schema, "string"):
+            restored = restored.withField(name, _unmarked(flow[name]))
+        # After an error the parser keeps what it has read, so only then is the text looked at again.
+        return F.when(flow[_DAMAGED].isNull() | _is_object(value), restored)
 
-def _with_strict_non_numbers(value: Column) -> Column:
-    """Undo two liberties of Spark's parser, in the few messages that they can affect.
+    return F.transform(F.array(parsed), checked)[0]
 
-    It takes the quoted ``"NaN"`` and ``"Infinity"`` as doubles although no other quoted number
-    is one, and it puts quotes around a bare ``NaN`` that it reads into a text field.
-    """
-    affected = value.contains("NaN") | value.contains("INF") | value.contains("Infinity")
-    strict = F.regexp_replace(value, _QUOTED_NON_NUMBER, "$1null")
-    strict = F.regexp_replace(strict, _BARE_NAN_AS_TEXT, '$1"NaN"')
-    return F.when(affected, strict).otherwise(value)
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(F.replace(text, F.lit('"NaN"'), F.lit("NaN")), _MARKED_NON_NUMBER, "$1")
+    return F.when(text.contains("NaN") | text.contains(_MARK), restored).otherwise(text)
+
+
+def _is_object(value: Column) -> Column:
+    return F.json_object_keys(F.regexp_replace(value, "NaN|Infinity", "0")).isNotNull()
 
 
 def decode_lenient_integers(value: Column) -> Column:
@@ -51,7 +68,7 @@ def decode_lenient_integers(value: Column) -> Column:
 
 def top_level_entries(value: Column) -> Column:
     """Map each top-level key to its value as text; null unless the value is one JSON object."""
-    return F.from_json(value, "map<string,string>", _OPTIONS)
+    return F.when(_is_object(value), F.from_json(value, "map<string,string>", _OPTIONS))
 
 
 def encode_flow(log_id: Column, producer_timestamp: Column) -> Column:

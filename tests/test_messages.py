@@ -51,6 +51,19 @@ def test_a_text_field_takes_the_json_text_of_other_values(spark):
     assert [row.log_id for row in rows] == ["7", "1.5", "true", "NaN", "é\n\"", '"dur": "NaN"']
 
 
+def test_an_object_that_is_cut_off_inside_a_text_field_is_not_an_object(spark):
+    whole = '{"proto":"tcp","service":{"k":[1,{"NaN":NaN}]},"state":"FIN"}'
+    flows = decode(messages_of(spark, *(whole[:length] for length in range(len(whole)))))
+    assert {value for row in flows.select(*MESSAGE_FIELDS).collect() for value in row} == {None}
+    assert set(values(unscorable(flows), "reason")) == {"not_an_object"}
+
+
+def test_nested_values_keep_their_text(spark):
+    nested = ['{"dur":"NaN"}', '{"dur":NaN,"state":NaN}', '["NaN",NaN,"-Infinity","NaN\ufdd0"]']
+    rows = decoded_rows(spark, *(f'{{"dur":"NaN","service":{text},"rate":NaN}}' for text in nested))
+    assert [(row.dur, row.service, math.isnan(row.rate)) for row in rows] == [(None, text, True) for text in nested]
+
+
 def test_cleaning_fills_defaults_once_and_leaves_the_rest(spark):
     gaps = payload(dur=math.nan, spkts=None, rate=-1.0, swin=None, proto="", service=None, state=None, attack_cat=None)
     cleaned = clean(decode(messages_of(spark, gaps, payload(proto=None))))
