@@ -13,9 +13,12 @@ from flowsieve.functions.flows import is_complete
 from flowsieve.model.forest import STANDARD_FOREST, ForestParams, fit, fit_each
 from flowsieve.model.registry import ModelRegistry, save_labels
 from flowsieve.model.split import TEST, TRAIN, part, with_split
+from flowsieve.operators.balance import spread
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.categories import label_changes
-from flowsieve.schemas import FLOW
+from flowsieve.operators.evaluation import verdict_changes
+from flowsieve.operators.messages import decode, scorable
+from flowsieve.schemas import FEATURES, FLOW, MESSAGE_ID
 from flowsieve.session import as_table, checkpoint, in_parallel
 
 logger = logging.getLogger(__name__)
@@ -94,6 +97,17 @@ def tune(flows: DataFrame, models: ModelRegistry, grid: Sequence[ForestParams] =
     ]
 
 
+def compare_models(messages: DataFrame, deployed: ModelRegistry, candidate: ModelRegistry) -> DataFrame:
+    """Judge retained messages by two saved models in one pass, and return ``verdict_changes``. Nothing is changed."""
+    flows = scorable(decode(spread(messages, MESSAGE_ID))).select(*FEATURES, "attack_cat")
+    judged_once = deployed.load().score(flows).select(*flows.columns, F.col("threat_label").alias("old_label"))
+    judged_twice = candidate.load().score(judged_once).withColumnRenamed("threat_label", "new_label")
+    changes = checkpoint(verdict_changes(judged_twice))
+    totals = (f"coalesce(sum(messages) FILTER (WHERE {what}_changed), 0)" for what in ("label", "severity"))
+    logger.info("%d messages would change their label, and %d their severity.", *changes.selectExpr(*totals).first())
+    return changes
+
+
 def refresh_label_dictionary(flows: DataFrame, deployed: DataFrame, labels_path: str) -> DataFrame:
     """Save the dictionary that these training flows would give, and return how it has changed."""
     changes = checkpoint(label_changes(flows, deployed))

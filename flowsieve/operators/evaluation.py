@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.verdicts import ALERT_SEVERITY, LABELS_BY_SEVERITY
+from flowsieve.functions.verdicts import ALERT_SEVERITY, LABELS_BY_SEVERITY, severity_of
 
 
 def _class_pairs(flows: DataFrame) -> DataFrame:
@@ -81,3 +81,45 @@ def underrated(flows: DataFrame) -> DataFrame:
     """Keep the flows whose true category deserves an alert but whose stored severity raises none."""
     deserves_alert = F.col("attack_cat").isin(*LABELS_BY_SEVERITY[ALERT_SEVERITY])
     return flows.where(deserves_alert & (F.col("severity") != ALERT_SEVERITY))
+
+
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """For each cut-off of ``harm_score`` from 0 to 100 percent, the attacks caught and the false alarms.
+
+    The 0/1 ``label`` is the truth. Flows are counted at the highest cut-off that they reach, so the
+    running totals are taken over 101 rows.
+    """
+    score, nearest = F.col("harm_score"), F.round(F.col("harm_score") * 100).cast("int")
+    reached = F.when(score >= nearest / 100, nearest).otherwise(nearest - 1)
+    every_cut_off = scored.sparkSession.range(0, 101, numPartitions=1).selectExpr("int(id)", "int(NULL)")
+    counts = (
+        scored.select(reached.alias("threshold_pct"), "label")
+        .union(every_cut_off)
+        .groupBy("threshold_pct")
+        .agg(F.count_if(F.col("label") == 1).alias("attacks"), F.count_if(F.col("label") == 0).alias("benign"))
+    )
+    return counts.selectExpr(
+        "threshold_pct",
+        "sum(attacks) OVER () AS attack_flows",
+        "sum(benign) OVER () AS normal_flows",
+        "sum(attacks) OVER (ORDER BY threshold_pct DESC) AS caught",
+        "sum(benign) OVER (ORDER BY threshold_pct DESC) AS false_alarms",
+    ).selectExpr(
+        "*",
+        "try_divide(caught, attack_flows) AS detection_rate",
+        "try_divide(false_alarms, normal_flows) AS false_alarm_rate",
+    )
+
+
+def verdict_changes(flows: DataFrame) -> DataFrame:
+    """Count the flows per pair of ``old_label`` and ``new_label``, with what changes and which one is right."""
+    old, new = F.col("old_label"), F.col("new_label")
+    return flows.groupBy(old, new).agg(
+        severity_of(old).alias("old_severity"),
+        severity_of(new).alias("new_severity"),
+        (old != new).alias("label_changed"),
+        (severity_of(old) != severity_of(new)).alias("severity_changed"),
+        F.count("*").alias("messages"),
+        F.count_if(F.col("attack_cat") == old).alias("old_correct"),
+        F.count_if(F.col("attack_cat") == new).alias("new_correct"),
+    )

@@ -10,18 +10,20 @@ from flowsieve.functions.flows import is_complete, is_scorable
 from flowsieve.functions.verdicts import ALERT_SEVERITY, severity_of
 from flowsieve.jobs.bring_up import bring_up
 from flowsieve.jobs.ingestion import backfill_scores
-from flowsieve.jobs.training import train, tune
+from flowsieve.jobs.training import compare_models, train, tune
 from flowsieve.model.clusters import cluster_by_shape
 from flowsieve.model.explain import with_reasons
 from flowsieve.model.forest import fit
 from flowsieve.model.novelty import with_novelty
 from flowsieve.model.split import TRAIN, part, with_split
 from flowsieve.operators.balance import spread
+from flowsieve.operators.captures import good_flows
+from flowsieve.operators.evaluation import threshold_curve
 from flowsieve.operators.messages import scorable
 from flowsieve.operators.ranking import with_overall_position
 from flowsieve.plans.common import decoded_messages, lines_to_parse
 from flowsieve.schemas import MESSAGE_ID
-from flowsieve.session import checkpoint, small_table
+from flowsieve.session import as_table, checkpoint, in_parallel, small_table
 from flowsieve.sources.inputs import read_table
 
 _QUALITY = {"accuracy": "double", "weighted_f1": "double"}
@@ -68,6 +70,23 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, trials, sizes | _QUALITY | {"is_best": "boolean"})
 
 
+def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the retained messages' labels and severities would change under a model retrained on the captures."""
+    deployed, candidate = (Deployment.scratch(spark).models for _ in range(2))
+    sources = {
+        deployed: read_table(spark, data_dir, "labeled_flows"),
+        candidate: as_table(good_flows(lines_to_parse(spark, data_dir))),
+    }
+    in_parallel(spark, lambda models: models.save(fit(sources[models])), list(sources))
+    return compare_models(read_table(spark, data_dir, "flow_messages"), deployed, candidate)
+
+
+def detection_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cut-off of the harm score, how many attacks it would catch and how many false alarms it would raise."""
+    model = fit(read_table(spark, data_dir, "labeled_flows"))
+    return threshold_curve(model.score(scorable(decoded_messages(spark, data_dir))))
+
+
 def explain_alert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message judged high-severity, the five features that spoke most for that verdict."""
     model = fit(read_table(spark, data_dir, "labeled_flows"))

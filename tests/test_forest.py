@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import math
 from random import Random
@@ -12,18 +13,34 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
-from flowsieve.jobs.training import train, tune
+from flowsieve.jobs.training import compare_models, train, tune
+from flowsieve.model import forest as forest_module
 from flowsieve.model import registry
+from flowsieve.model.clusters import cluster_by_shape
 from flowsieve.model.explain import with_reasons
-from flowsieve.model.forest import ForestParams, fit, fit_each
+from flowsieve.model.forest import ForestParams, fit
 from flowsieve.model.split import with_split
+from flowsieve.operators.categories import with_feature_array
 from flowsieve.operators.evaluation import overall_metrics
-from flowsieve.schemas import CAPTURE_LINE, CATEGORICAL_FEATURES, FEATURES, FLOW, NUMERIC_FEATURES
+from flowsieve.schemas import CAPTURE_LINE, CATEGORICAL_FEATURES, FEATURES, FLOW, MESSAGE, NUMERIC_FEATURES
 from flowsieve.session import small_table
+from flowsieve.sources.inputs import read_table
 from flowsieve.sources.topics import FolderFeed
 from flowsieve.streaming.runner import StreamRun
-from tests.builders import SMALL_FOREST, capture, csv_line, flow, frame, training_flows, typical, values
+from tests.builders import (
+    SMALL_FOREST,
+    capture,
+    csv_line,
+    flow,
+    frame,
+    message,
+    payload,
+    training_flows,
+    typical,
+    values,
+)
 from tests.faults import fail_once
 
 
@@ -59,15 +76,61 @@ def test_categories_are_learned_from_features_alone(spark, model):
 
 def test_the_verdict_is_the_vote_of_all_trees(noisy_flows, noisy_model):
     for row in noisy_model.encode(noisy_model.score(noisy_flows.where("id < 5"))).collect():
-        votes = sum(grove.predictRaw(row.features).toArray() for grove in noisy_model.groves)
+        votes = noisy_model.forest.predictRaw(row.features).toArray()
         assert votes.sum() == pytest.approx(30)
         assert (row.label_index, row.confidence) == (votes.argmax(), pytest.approx(votes.max() / 30))
 
 
-def test_a_smaller_forest_shares_the_first_trees_of_a_larger(spark):
-    small, large = fit_each(frame(spark, training_flows(), FLOW), [ForestParams(3, 2), ForestParams(10, 2)])
-    assert [sum(grove.getNumTrees for grove in model.groves) for model in (small, large)] == [3, 10]
-    assert large.groves[: len(small.groves)] == small.groves
+def test_models_do_not_depend_on_the_cluster_or_the_layout(spark, small_dir, monkeypatch):
+    def fitted_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        flows = read_table(session, small_dir, "labeled_flows").repartition(cores)
+        forest = fit(flows, ForestParams(num_trees=10, max_depth=3)).forest
+        centres = values(cluster_by_shape(flows, count=3).select("centre").distinct(), "centre")
+        return forest.toDebugString.replace(forest.uid, ""), forest.featureImportances, centres
+
+    assert fitted_on(2) == fitted_on(5)
+
+
+def test_few_bins_keep_every_label_and_every_category(spark):
+    rows = [flow(id=number, service=f"s{number % 250}", attack_cat=f"c{number % 15}") for number in range(600)]
+    flows = frame(spark, rows, FLOW)
+    model = fit(flows, ForestParams(num_trees=1, max_depth=1, max_bins=8))
+    assert (len(model.labels), model.forest.numClasses) == (15, 16)
+    seen = [vector.toArray().tolist() for _, vector in sorted(model.encode(flows).select("id", "features").collect())]
+    assert seen == [features for _, features in values(with_feature_array(flows, flows), "id", "features")]
+    assert len({features[FEATURES.index("service")] for features in seen}) == 250
+
+
+def test_a_flood_of_copies_keeps_its_weight_and_a_bound_draws_about_so_many_rows(spark, monkeypatch):
+    def noting_weights(examples, params):
+        weights.append(values(examples.groupBy(F.spark_partition_id()).agg(F.sum("weight").alias("sum")), "sum"))
+        return grow(examples, params)
+
+    weights, grow = [], forest_module._grow
+    monkeypatch.setattr(forest_module, "_grow", noting_weights)
+    flood = frame(spark, [flow()], FLOW).selectExpr("*", "explode(sequence(1, 5000)) AS number")
+    fit(flood, ForestParams(1, 1))
+    fit(flood.withColumn("smean", F.col("number")), ForestParams(1, 1, max_training_rows=1000))
+    assert sum(weights[0]) == 5000
+    assert max(weights[0]) < 2000
+    assert sum(weights[1]) == pytest.approx(1000, rel=0.1)
+
+
+def test_two_saved_models_are_compared_by_label_and_left_as_they_are(spark, site, model):
+    candidate = registry.ModelRegistry(spark, site.path("candidate"))
+    site.models.save(model)
+    candidate.save(dataclasses.replace(model, labels=("Normal", "Worms", "DoS")))
+    sent = [message(offset, payload(typical(name))) for offset, name in enumerate(["Normal", "DoS", "DoS", "Fuzzers"])]
+    changes = compare_models(frame(spark, [*sent, message(9, "{}")], MESSAGE), site.models, candidate)
+    assert sorted(changes.collect()) == [
+        ("DoS", "Worms", "HIGH", "HIGH", True, False, 2, 2, 0),
+        ("Fuzzers", "DoS", "LOW", "HIGH", True, True, 1, 1, 0),
+        ("Normal", "Normal", "NONE", "NONE", False, False, 1, 1, 1),
+    ]
+    assert site.models.folder.latest_version()[0] == 1
 
 
 def test_odd_training_flows_are_accepted(spark):
@@ -158,7 +221,7 @@ def test_a_model_and_its_dictionary_are_replaced_together(site, model, noisy_mod
         site.models.save(noisy_model)
     current = site.models.load()
     assert (current.version, current.labels) == (1, model.labels)
-    assert [grove.uid for grove in current.groves] == [grove.uid for grove in model.groves]
+    assert current.forest.uid == model.forest.uid
 
 
 def test_training_warns_of_a_tiny_capture_and_saves_the_dictionary(spark, site, tmp_path, caplog):
@@ -177,7 +240,8 @@ def test_tuning_saves_the_cheapest_of_the_best_forests(spark, site):
         (1, 3, True, True),
         (2, 3, True, False),
     ]
-    assert [(grove.getNumTrees, grove.getMaxDepth()) for grove in site.models.load().groves] == [(1, 3)]
+    saved = site.models.load().forest
+    assert (saved.getNumTrees, saved.getMaxDepth()) == (1, 3)
 
 
 def test_the_split_is_even_and_independent_of_layout(spark):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from flowsieve.jobs.bring_up import bring_up
 from flowsieve.plans import common_sql as sql
-from flowsieve.plans import models, streams
+from flowsieve.plans import features, models, streams
+from flowsieve.plans.common import lines_to_parse
 from flowsieve.schemas import FEATURES, MESSAGE_ID, RECORD
 from tests.comparison import assert_matches_sql, run_sql
 
@@ -117,3 +119,32 @@ def test_bringing_up_accounts_for_every_line(spark, odd_dir):
     report = result.first()
     assert report.normal_rows == report.routed_normal == report.scored - report.routed_harmful
     assert 0 < report.harmful_documents <= report.routed_harmful
+
+
+def test_bringing_up_stores_about_the_true_share_of_attacks_once_per_id(spark, site, medium_dir):
+    report = bring_up(site, lines_to_parse(spark, medium_dir))
+    verdicts = as_pandas(site.verdicts.read())
+    assert report.routed_harmful / report.scored == pytest.approx((verdicts.attack_cat != "Normal").mean(), abs=0.1)
+    assert report.harmful_documents == verdicts[verdicts.is_harmful].log_id.nunique() < report.routed_harmful
+
+
+def test_a_retrained_model_changes_some_verdicts_but_not_many(spark, medium_dir):
+    pairs = as_pandas(models.model_swap_impact(spark, medium_dir))
+    messages = run_sql(medium_dir, f"WITH {sql.DECODED} SELECT msg_offset FROM cleaned WHERE scorable").num_rows
+    assert pairs.messages.sum() == messages
+    assert min(pairs.old_correct.sum(), pairs.new_correct.sum()) >= MIN_QUALITY * messages
+    assert 0 < pairs[pairs.label_changed].messages.sum() <= 0.15 * messages
+
+
+def test_half_the_harm_score_separates_attacks_from_normal_flows(spark, medium_dir):
+    curve = models.detection_threshold_curve(spark, medium_dir).orderBy("threshold_pct").collect()
+    assert (curve[0].caught, curve[0].false_alarms) == (curve[0].attack_flows, curve[0].normal_flows)
+    assert curve[50].detection_rate - curve[50].false_alarm_rate >= 0.75
+
+
+def test_the_split_keeps_every_flow_and_holds_out_a_fifth_of_each_class(spark, medium_dir):
+    result = features.train_test_split(spark, medium_dir)
+    assert_matches_sql(result.drop("split_name"), medium_dir, "FROM labeled_flows")
+    for _, of_class in as_pandas(result).drop_duplicates(keep=False).groupby("attack_cat"):
+        if len(of_class) >= 100:
+            assert (of_class.split_name == "test").mean() == pytest.approx(0.2, abs=0.01 + 2 / len(of_class) ** 0.5)
