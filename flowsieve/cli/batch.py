@@ -11,12 +11,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from flowsieve import plans
-from flowsieve.cli.options import ALERT_OPTIONS, DATA, Commands, attempts_option, option, positive, switch
+from flowsieve.cli.options import DATA, RECIPIENT, SEVERITY, Commands, attempts_option, option, positive, switch
 from flowsieve.deployment import Deployment
 from flowsieve.jobs import alerting, indexing, ingestion, maintenance, publishing, reporting, training
 from flowsieve.jobs.bring_up import bring_up
 from flowsieve.model.forest import STANDARD_FOREST, ForestParams
-from flowsieve.model.registry import load_pipeline
+from flowsieve.model.registry import ModelRegistry, load_pipeline
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.store_audit import by_store, store_summary
 from flowsieve.schemas import ALERT_ATTEMPT
@@ -39,6 +39,8 @@ _FOREST = (
     option("--depth", "greatest depth of a tree", type=positive, default=STANDARD_FOREST.max_depth),
     option("--bins", "split candidates per feature", type=positive, default=STANDARD_FOREST.max_bins),
     option("--seed", "seed of the split and the forest", type=int, default=STANDARD_FOREST.seed),
+    option("--partitions", "tasks that share the training rows", type=positive, default=STANDARD_FOREST.partitions),
+    option("--max-rows", "flows to learn from; 0 takes all", type=int, default=STANDARD_FOREST.max_training_rows),
 )
 
 
@@ -47,7 +49,7 @@ def _lines(site: Deployment, args: Namespace) -> DataFrame:
 
 
 def _forest(args: Namespace) -> ForestParams:
-    return ForestParams(args.trees, args.depth, args.bins, args.seed)
+    return ForestParams(args.trees, args.depth, args.bins, args.seed, args.partitions, args.max_rows or None)
 
 
 def _hand_over(result: DataFrame, args: Namespace) -> None:
@@ -75,6 +77,12 @@ def tune(site: Deployment, args: Namespace) -> None:
     print(*training.tune(as_table(good_flows(_lines(site, args))), site.models), sep="\n")
 
 
+@commands.add("compare-models", option("--candidate", "folder that train --models has filled", required=True), *_OUTPUT)
+def compare_models(site: Deployment, args: Namespace) -> None:
+    """Count the retained messages whose label or severity another model would change."""
+    _hand_over(training.compare_models(site.topic.read(), site.models, ModelRegistry(site.spark, args.candidate)), args)
+
+
 @commands.add("load", _CAPTURES)
 def load(site: Deployment, args: Namespace) -> None:
     """Load captures into the typed flow table, and quarantine the lines that do not fit."""
@@ -86,14 +94,16 @@ def load(site: Deployment, args: Namespace) -> None:
     _CAPTURES,
     option("--passes", "send the captures this many times, each pass with keys of its own", type=positive),
     switch("--loop", "send pass after pass until stopped"),
+    option("--report-every", "messages between two reports of progress", type=positive, default=1_000_000),
 )
 def publish(site: Deployment, args: Namespace) -> None:
     """Send the flows of capture files to the topic."""
+    progress = args.report_every, site.status("publish")
     if args.passes or args.loop:
         pass_times = itertools.islice(publishing.wall_clock_seconds(), args.passes)
-        print(publishing.publish_passes(_lines(site, args), site.topic, pass_times))
+        print(publishing.publish_passes(_lines(site, args), site.topic, pass_times, *progress))
     else:
-        print(publishing.publish(_lines(site, args), site.topic))
+        print(publishing.publish(_lines(site, args), site.topic, *progress))
 
 
 @commands.add("backfill")
@@ -128,15 +138,19 @@ def report(site: Deployment, args: Namespace) -> None:
 
 @commands.add(
     "alerts",
-    *ALERT_OPTIONS,
+    SEVERITY,
+    RECIPIENT,
     option("--poll-size", "alerts per poll", type=positive, default=alerting.POLL_SIZE),
     option("--interval", "seconds between polls", type=float, default=alerting.POLL_INTERVAL_SECONDS),
     switch("--whole-backlog", "write all pending alerts in each cycle, numbered in polls"),
+    switch("--replacements", "also alert a flow that replaces one whose log id was alerted"),
     switch("--once", "run one cycle and stop"),
 )
 def alerts(site: Deployment, args: Namespace) -> None:
     """Write an alert to the outbox for each pending harmful flow, oldest first."""
-    service = alerting.AlertService(site.harmful, site.outbox, args.severity, args.poll_size, args.recipient)
+    service = alerting.AlertService(
+        site.harmful, site.outbox, args.severity, args.poll_size, args.recipient, args.replacements
+    )
     if args.once:
         print(f"Processed {service.poll(args.whole_backlog)} alerts.")
     else:
@@ -209,8 +223,10 @@ def obsolete(site: Deployment, args: Namespace) -> None:
 
 @commands.add("status")
 def status(site: Deployment, args: Namespace) -> None:
-    """Show how much each store holds, how fresh it is and how many alerts wait."""
+    """Show how much each store holds, how fresh it is, how many alerts wait and how far publishing is."""
     by_store(store_summary(site.normal.read()), store_summary(site.harmful.read())).show(truncate=False)
+    if last_run := site.status("publish").latest_version()[1]:
+        print(f"Publishing: {json.dumps(last_run)}")
 
 
 @commands.add("sql", option("statement", "for example: SELECT subject FROM outbox WHERE position > 100"), *_OUTPUT)

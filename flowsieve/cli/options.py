@@ -66,10 +66,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 DATA = option("--data", "folder of input tables, each NAME.parquet", required=True)
-ALERT_OPTIONS = (
-    option("--severity", "alert flows of exactly this severity", default=ALERT_SEVERITY),
-    option("--recipient", "queue mail for this address; without one, alerts are only logged"),
-)
+SEVERITY = option("--severity", "alert flows of exactly this severity", default=ALERT_SEVERITY)
+RECIPIENT = option("--recipient", "queue mail for this address; without one, alerts are only logged")
 
 
 def add_site_options(parser: ArgumentParser) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import timedelta
@@ -9,8 +10,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsieve.cli.options import ALERT_OPTIONS, DATA, Commands, Handler, Option, attempts_option, option, switch
+from flowsieve.cli.options import DATA, RECIPIENT, SEVERITY, Commands, Handler, Option, attempts_option, option, switch
 from flowsieve.deployment import Deployment
+from flowsieve.jobs.catch_up import catch_up
 from flowsieve.operators.labeling import with_verdict
 from flowsieve.schemas import ALERT_ATTEMPT, MESSAGE
 from flowsieve.sources.inputs import read_table, stream_table
@@ -82,11 +84,21 @@ def archiver(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuer
     return start_archiver(_topic(site, args, run), site.path("archive"), run)
 
 
+def _predictions(site: Deployment, args: Namespace) -> DataFrame:
+    predictions = stream_table(site.spark, args.data, "predicted_flows")
+    return with_verdict(predictions, read_table(site.spark, args.data, "label_map"))
+
+
 @_stream("router", DATA, _FORGET)
 def router(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Follow a table predicted_flows that another system fills, and route each flow to its store."""
-    predictions = stream_table(site.spark, args.data, "predicted_flows")
-    return start_router(site, with_verdict(predictions, read_table(site.spark, args.data, "label_map")), run)
+    return start_router(site, _predictions(site, args), run)
+
+
+@commands.add("catch-up", DATA, RECIPIENT)
+def route_alert_and_roll_up(site: Deployment, args: Namespace) -> None:
+    """Alert what is pending, route the new rows of predicted_flows, alert again and refresh the rollup."""
+    print(catch_up(site, _predictions(site, args), args.recipient))
 
 
 @_stream("live-rollup", _FORGET)
@@ -95,10 +107,10 @@ def live_rollup(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQ
     return start_hourly_rollup(classified_arrivals(site), site.rollup, run)
 
 
-@_stream("live-alerts", attempts_option(required=False), *ALERT_OPTIONS)
+@_stream("live-alerts", attempts_option(required=False), SEVERITY, RECIPIENT)
 def live_alerts(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Follow the classifier, and write one alert per log id to the outbox."""
-    attempts = read_parquet(site.spark, args.attempts, ALERT_ATTEMPT) if args.attempts else None
+    attempts = functools.partial(read_parquet, site.spark, args.attempts, ALERT_ATTEMPT) if args.attempts else None
     return start_alert_outbox(classified_arrivals(site), attempts, site.outbox, run, args.severity, args.recipient)
 
 
@@ -108,13 +120,13 @@ def harmful_share(site: Deployment, args: Namespace, run: StreamRun) -> Streamin
     return site.harmful_share.start(classified_arrivals(site), run)
 
 
-@_stream("attack-bursts", _FORGET)
+@_stream("attack-bursts")
 def attack_bursts(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Follow the classifier, and group close harmful flows of one kind into incidents."""
-    return site.attack_bursts.start(run.drop_copies(classified_arrivals(site).where("is_harmful"), "arrival_no"), run)
+    return site.attack_bursts.start(classified_arrivals(site).where("is_harmful"), run)
 
 
-@_stream("overdue-alerts", attempts_option(required=True), _FORGET)
+@_stream("overdue-alerts", attempts_option(required=True))
 def overdue_alerts(site: Deployment, args: Namespace, run: StreamRun) -> StreamingQuery:
     """Follow the classifier and the delivery log, and note which alerts went out in time."""
     attempts = stream_parquet(site.spark, args.attempts, ALERT_ATTEMPT)

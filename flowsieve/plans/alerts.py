@@ -10,11 +10,6 @@ from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import site_with_stores
 from flowsieve.sources.inputs import read_table
 
-_PENDING = """
-    pending AS (
-        SELECT *, row_number() OVER (ORDER BY ingestion_time, log_id) AS position
-        FROM harmful_logs WHERE severity = 'HIGH' AND NOT alerted)
-"""
 _DELIVERED = f"""
     documents AS (
         SELECT *, (SELECT min(attempted_at) FROM alert_attempts a
@@ -38,7 +33,7 @@ def alert_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_POLL_SQL = f"""
-    WITH {_PENDING}
+    WITH {sql.PENDING}
     SELECT log_id, position::INT AS position, ingestion_time, {sql.SUBJECT} AS subject,
            concat_ws(chr(10), 'THREAT DETECTED', '',
                rpad('log_id:', 15, ' ') || log_id, rpad('threat_label:', 15, ' ') || threat_label,
@@ -51,28 +46,6 @@ ALERT_POLL_SQL = f"""
 """
 
 
-def alert_service_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox once the backlog is worked off, by a service that took over from a stopped one.
-
-    The first service writes one poll's messages and does not get to mark their flows.
-    """
-    site = site_with_stores(spark, data_dir)
-    stopped = AlertService(site.harmful, site.outbox)
-    stopped.write_messages(stopped.pending())
-    AlertService(site.harmful, site.outbox).poll(whole_backlog=True)
-    return site.outbox.read().select(
-        "log_id", "position", "poll_no", "ingestion_time", "threat_label", "subject"
-    )
-
-
-ALERT_SERVICE_DRAIN_SQL = f"""
-    WITH {_PENDING}
-    SELECT log_id, position, (position + 49) // 50 AS poll_no, ingestion_time, threat_label,
-           {sql.SUBJECT} AS subject
-    FROM pending
-"""
-
-
 def mark_delivered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harmful store after the delivery log was merged in, with what that changed."""
     store = site_with_stores(spark, data_dir).harmful

@@ -133,3 +133,9 @@ def rollup_of(flows: str) -> str:
                sum(dbytes)::DOUBLE AS total_bytes_recv, avg(dur) AS avg_duration
         FROM {flows} WHERE length(proto) <= 32 AND length(threat_label) <= 32 GROUP BY ALL
     """
+
+PENDING = """
+    pending AS (
+        SELECT *, row_number() OVER (ORDER BY ingestion_time, log_id) AS position
+        FROM harmful_logs WHERE severity = 'HIGH' AND NOT alerted)
+"""

@@ -2,53 +2,82 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from datetime import datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from flowsieve.deployment import Deployment
-from flowsieve.functions.times import epoch_micros, time_literal
+from flowsieve.functions.times import hour_start, time_literal
+from flowsieve.jobs.catch_up import catch_up
 from flowsieve.model.forest import fit
 from flowsieve.operators.captures import good_flows
+from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.operators.labeling import with_verdict
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import lines_to_parse
-from flowsieve.schemas import MESSAGE, MESSAGE_ID
+from flowsieve.schemas import MESSAGE, MESSAGE_ID, ROLLUP_KEY
 from flowsieve.session import as_table
-from flowsieve.sources.inputs import read_table, stream_table
+from flowsieve.sources.inputs import read_table, stream_table, table_path
 from flowsieve.sources.parquet import read_parquet
 from flowsieve.streaming.aggregates import start_hourly_rollup
-from flowsieve.streaming.alerts import start_alert_outbox
 from flowsieve.streaming.classifier import start_classifier, verdicts_with_fate
-from flowsieve.streaming.intake import start_archiver, start_retry_filter
-from flowsieve.streaming.progress import ProgressLog
-from flowsieve.streaming.replay import in_stages, replay
+from flowsieve.streaming.intake import start_retry_filter
+from flowsieve.streaming.progress import ProgressLog, file_arrivals
 from flowsieve.streaming.runner import StreamRun
 
 
-def _messages_by_time(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
-    return read_table(spark, data_dir, "flow_messages"), epoch_micros(F.col("msg_time"))
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_verdict(stream_table(spark, data_dir, "predicted_flows"), read_table(spark, data_dir, "label_map"))
 
 
-def _replay_arrivals(
-    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, StreamRun], StreamingQuery]
-) -> None:
-    predictions, label_map = read_table(spark, data_dir, "predicted_flows"), read_table(spark, data_dir, "label_map")
-    replay(predictions, F.col("arrival_no"), lambda stream, run: start(with_verdict(stream, label_map), run))
+def _site_with_model(spark: SparkSession, data_dir: str) -> Deployment:
+    site = Deployment.scratch(spark)
+    site.models.save(fit(read_table(spark, data_dir, "labeled_flows")))
+    return site
 
 
 def stream_classify_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every verdict of the classifying stream, across a restart, and whether a store holds its flow."""
-    site = Deployment.scratch(spark)
-    site.models.save(fit(read_table(spark, data_dir, "labeled_flows")))
-    replay(*_messages_by_time(spark, data_dir), lambda messages, run: start_classifier(site, messages, run))
+    """Every verdict of the classifying stream, and whether a store holds its flow."""
+    site = _site_with_model(spark, data_dir)
+    run = StreamRun.until_caught_up(site.checkpoint("classifier"))
+    start_classifier(site, stream_table(spark, data_dir, "flow_messages"), run).awaitTermination()
     return verdicts_with_fate(site)
 
 
+def route_alert_and_roll_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harmful documents after alerting, routing, alerting again and a rollup have all worked on one store.
+
+    Each has the number of ``alerts`` for its log id, and the ``hour_events`` of its group in the rollup.
+    """
+    site = Deployment.scratch(spark)
+    site.harmful.adopt(table_path(data_dir, "harmful_logs"))
+    catch_up(site, _arrivals(spark, data_dir))
+    alerts = site.outbox.read().groupBy("log_id").agg(F.count("*").alias("alerts"))
+    totals = site.rollup.read().select(*ROLLUP_KEY, F.col("total_events").alias("hour_events"))
+    columns = ("log_id", "id", "ingestion_time", "proto", "threat_label", "severity", "alerted")
+    return (
+        site.harmful.read()
+        .withColumns({"rollup_hour": hour_start("ingestion_time"), "protocol": F.col("proto")})
+        .join(broadcast_if_small(totals), list(ROLLUP_KEY), "left")
+        .join(alerts, "log_id", "left")
+        .select(*columns, F.coalesce("alerts", F.lit(0)).alias("alerts"), "hour_events")
+    )
+
+
+ROUTE_ALERT_AND_ROLL_UP_SQL = f"""
+    WITH {sql.ARRIVALS},
+    incoming AS (SELECT {sql.STORED_COLUMNS} FROM winners),
+    told AS (FROM (FROM harmful_logs UNION ALL FROM incoming) WHERE severity = 'HIGH' AND NOT alerted)
+    SELECT log_id, id, ingestion_time, proto, threat_label, severity, d.alerted OR severity = 'HIGH' AS alerted,
+           (SELECT count(*) FROM told WHERE told.log_id = d.log_id) AS alerts,
+           CASE WHEN length(proto) <= 32 AND length(threat_label) <= 32
+                THEN count(*) OVER (PARTITION BY date_trunc('hour', ingestion_time), proto, threat_label)
+           END AS hour_events
+    FROM (FROM incoming UNION ALL FROM harmful_logs ANTI JOIN incoming USING (log_id)) d
+"""
+
+
 def retrain_and_restart_stream(
     spark: SparkSession, data_dir: str, switch_at: datetime | None = None
 ) -> DataFrame:
@@ -78,46 +107,29 @@ def retrain_and_restart_stream(
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting table as kept current from the stream of predictions, across a restart."""
-    table = Deployment.scratch(spark).rollup
-    _replay_arrivals(spark, data_dir, lambda arrivals, run: start_hourly_rollup(arrivals, table, run))
-    return table.read()
+    """The reporting table as kept current from the stream of predictions."""
+    site = Deployment.scratch(spark)
+    run = StreamRun.until_caught_up(site.checkpoint("live_rollup"))
+    start_hourly_rollup(_arrivals(spark, data_dir), site.rollup, run).awaitTermination()
+    return site.rollup.read()
 
 
 STREAM_HOURLY_ROLLUP_SQL = f"WITH {sql.ARRIVALS} {sql.rollup_of('arrivals')}"
 
 
-def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised from the stream of predictions, one per log id also across a restart."""
-    outbox = Deployment.scratch(spark).outbox
-    attempts = read_table(spark, data_dir, "alert_attempts")
-    _replay_arrivals(spark, data_dir, lambda arrivals, run: start_alert_outbox(arrivals, attempts, outbox, run))
-    return outbox.read().select(
-        "log_id", "arrival_no", "ingestion_time", "threat_label", "proto", "service", "subject"
-    )
-
-
-STREAM_ALERT_OUTBOX_SQL = f"""
-    WITH {sql.ARRIVALS}
-    SELECT log_id, arrival_no, ingestion_time, threat_label, proto, service, {sql.SUBJECT} AS subject
-    FROM arrivals ANTI JOIN (FROM alert_attempts WHERE {sql.IS_DELIVERY}) USING (log_id)
-    WHERE severity = 'HIGH' AND log_id IS NOT NULL
-    QUALIFY arrival_no = min(arrival_no) OVER (PARTITION BY log_id)
-"""
-
-
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic without the copies that publisher retries put on it, also across a restart."""
-    path = Deployment.scratch(spark).path("distinct_messages")
-    replay(*_messages_by_time(spark, data_dir), lambda messages, run: start_retry_filter(messages, path, run))
+    """The topic without the copies that publisher retries put on it."""
+    site = Deployment.scratch(spark)
+    path, run = site.path("distinct_messages"), StreamRun.until_caught_up(site.checkpoint("retry_filter"))
+    start_retry_filter(stream_table(spark, data_dir, "flow_messages"), path, run).awaitTermination()
     return read_parquet(spark, path, MESSAGE).select("msg_key", "msg_value", *MESSAGE_ID, "msg_time")
 
 
 def stream_harmful_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The harmful share of traffic in ten-minute windows that start every minute."""
     site = Deployment.scratch(spark)
-    arrivals = with_verdict(stream_table(spark, data_dir, "predicted_flows"), read_table(spark, data_dir, "label_map"))
-    site.harmful_share.start(arrivals, StreamRun.until_caught_up(site.checkpoint("harmful_share"))).awaitTermination()
+    run = StreamRun.until_caught_up(site.checkpoint("harmful_share"))
+    site.harmful_share.start(_arrivals(spark, data_dir), run).awaitTermination()
     return site.harmful_share.read()
 
 
@@ -175,15 +187,14 @@ STREAM_OVERDUE_ALERTS_SQL = f"""
 """
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Rows, rate, duration and backlog of each trigger while a decoding stream catches up."""
-    site = Deployment.scratch(spark)
-    for messages in in_stages(*_messages_by_time(spark, data_dir), batches):
-        site.topic.deliver(messages)
-    files_per_batch = math.ceil(len(site.topic.read().inputFiles()) / batches)
-
-    run = StreamRun.until_caught_up(site.checkpoint("archiver"))
-    log = ProgressLog(spark, site.path("progress/archiver"))
-    backlog = site.topic.stream(run.checkpoint, max_files=files_per_batch)
-    log.follow(start_archiver(backlog, site.path("archive"), run))
-    return log.report(site.topic.arrivals())
+def stream_progress_report(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Rows, rate, duration and backlog of each trigger while the classifier works off the retained messages.
+
+    A trigger covers decoding, scoring and routing. By default it takes as many files as suit the cluster.
+    """
+    site = _site_with_model(spark, data_dir)
+    log = ProgressLog(spark, site.path("progress/classifier"))
+    messages = stream_table(spark, data_dir, "flow_messages", files_per_trigger)
+    log.follow(start_classifier(site, messages, StreamRun.until_caught_up(site.checkpoint("classifier"))))
+    triggers = log.report(file_arrivals(read_table(spark, data_dir, "flow_messages")))
+    return triggers.select(F.lit("classifier").alias("stream_name"), "*")

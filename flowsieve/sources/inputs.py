@@ -28,10 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a table in place as a stream."""
     # The file source takes a single file only if a pattern selects it.
-    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
+    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name], max_files)
 
 
 def read_stored_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,8 +51,8 @@ class ProgressLog:
     def report(self, arrivals: DataFrame | None = None, pace_seconds: float = TRIGGER_SECONDS) -> DataFrame:
         """One row per micro-batch: rows, rate, duration, and the messages unread when it ended.
 
-        Kafka reports its own backlog. For a folder that is consumed from its beginning, pass the
-        topic's ``arrivals``; otherwise the backlog is null.
+        Kafka reports its own backlog. For a folder that is consumed from its beginning, pass its
+        ``file_arrivals``; otherwise the backlog is null.
         """
         self.folder.create()
         millis = F.col("durationMs")["triggerExecution"]
@@ -79,6 +79,12 @@ class ProgressLog:
         )
 
 
+def file_arrivals(messages: DataFrame) -> DataFrame:
+    """How many ``messages`` of a scan of files became readable at each ``published_at``."""
+    published_at = F.col("_metadata.file_modification_time").alias("published_at")
+    return messages.groupBy(published_at).agg(F.count("*").alias("messages"))
+
+
 def _offset_sum(name: str) -> Column:
     by_partition = F.map_values(F.from_json(F.get("sources", 0)[name], _KAFKA_OFFSETS))
     return array_sum(F.flatten(F.transform(by_partition, F.map_values)), "bigint")

@@ -50,6 +50,7 @@ def test_a_day_in_the_life_of_a_deployment(site, run, tmp_path):
         "routed_harmful=40, normal_rows=60, harmful_documents=40)\n"
     )
     assert "sent=102" in run("publish", "--captures", captures, "--passes", 1)
+    assert '{"state": "finished", "sent": 102, "total": 102' in run("status")
     run("classifier", "--once")
     assert "|102 " in run("progress", "classifier")
     assert "|harmful|80|80|80|" in run("status").replace(" ", "")
@@ -64,6 +65,8 @@ def test_a_day_in_the_life_of_a_deployment(site, run, tmp_path):
     assert run("index") == "IndexReport(indexed=80, set_aside=0)\n"
     assert run("backfill").startswith("Scored 200 messages.")
     assert site.quarantine.read().count() == 4
+    compared = run("compare-models", "--candidate", site.path("models"))
+    assert "|DoS|DoS|HIGH|HIGH|false|false|80|" in compared.replace(" ", "")
     assert run("load", "--captures", captures) == "Loaded 103 new lines.\n"
 
 
@@ -98,6 +101,7 @@ def test_adopted_stores_take_flows_that_were_classified_elsewhere(spark, run, tm
     run("sql", "SELECT * FROM normal UNION ALL SELECT * FROM harmful", "--output", tmp_path / "all", "--format", "json")
     stored = values(spark.read.json(str(tmp_path / "all")), "log_id", "threat_label")
     assert stored == [("1", "Normal"), ("2", "DoS"), ("old", "Normal")]
+    assert run("catch-up", "--data", data_dir) == "CatchUpReport(alerts_before=1, alerts_after=0, rollup_rows=2)\n"
 
 
 def test_a_query_needs_no_deployment(spark, small_dir, tmp_path):

@@ -12,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowsieve import schemas
+from flowsieve.jobs.catch_up import catch_up
 from flowsieve.operators.labeling import with_verdict
 from flowsieve.plans import streams as plans
 from flowsieve.sources.inputs import read_table
 from flowsieve.sources.topics import FolderFeed
 from flowsieve.streaming.aggregates import start_hourly_rollup
+from flowsieve.streaming.alerts import start_alert_outbox
 from flowsieve.streaming.classifier import start_classifier, start_router, verdicts_with_fate
-from flowsieve.streaming.intake import start_archiver
+from flowsieve.streaming.intake import start_archiver, start_retry_filter
 from flowsieve.streaming.progress import ProgressLog
 from flowsieve.streaming.runner import StreamRun
 from tests.builders import LABEL_MAP, at, attempt, frame, harmful, message, payload, predicted, typical, values
@@ -138,6 +140,50 @@ def test_either_side_of_the_alert_watch_may_run_ahead(site, run, stream_of, forg
     assert overdue.read(as_of=at(minutes=4)).isEmpty()
 
 
+def test_a_much_used_id_is_watched_without_pairing_its_flows_and_attempts(site, run, stream_of):
+    flows = [harmful("0", ingestion_time=at(seconds=second)) for second in range(300)]
+    failures = [attempt(second, "0", "failed", at(seconds=second)) for second in range(300)]
+    log = stream_of(schemas.ALERT_ATTEMPT, *failures, attempt(300, "0", "sent", at(seconds=9)))
+    site.overdue_alerts.start(stream_of(schemas.STORED_FLOW, *flows, harmful(None)), log, run).awaitTermination()
+    assert site.overdue_alerts.table.read().count() == 602
+    assert values(site.overdue_alerts.read(), "failed_attempts") == list(range(291))
+
+
+def test_the_alert_stream_loses_no_message_and_heeds_later_deliveries(spark, site, run, arrivals):
+    log = FolderFeed(spark, site.path("attempts"), schemas.ALERT_ATTEMPT)
+    # A made-up attempt to smuggle a mail header into the second flow's subject.
+    label = F.when(F.col("arrival_no") == 2, "DoS\nBcc: someone@example.org").otherwise(F.col("threat_label"))
+    huge = predicted(1, "DoS", service="x" * (1 << 20))
+    flows = arrivals(huge, predicted(2, "DoS")).withColumn("threat_label", label)
+    live = dataclasses.replace(run, trigger_seconds=0.1)
+    query = start_alert_outbox(flows, log.read, site.outbox, live, recipient="soc@example.org")
+    try:
+        query.processAllAvailable()
+        log.deliver(frame(spark, [attempt(1, "3", "sent")], schemas.ALERT_ATTEMPT))
+        arrivals(predicted(3, "DoS"), predicted(4, "DoS"), predicted(5, "DoS", log_id="1"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(site.outbox.read(), "arrival_no", "delivery") == [(1, "queue"), (2, "log"), (4, "queue")]
+
+
+def test_catching_up_alerts_a_replacement_and_a_replay_clears_no_mark(site, arrivals):
+    site.harmful.upsert(frame(site.spark, [harmful("a")], schemas.STORED_FLOW))
+    replacement = predicted(1, "Worms", log_id="a")
+    assert catch_up(site, arrivals(replacement)) == (1, 1, 1)
+    # As if the router had stopped before it noted its batch as done.
+    for commit in Path(site.checkpoint("router"), "commits").iterdir():
+        commit.unlink()
+    assert catch_up(site, arrivals(replacement)) == (0, 0, 1)
+    assert values(site.harmful.read(), "threat_label", "alerted") == [("Worms", True)]
+
+
+def test_a_retry_is_dropped_after_a_restart(spark, site, run, stream_of):
+    for messages in ([message(0, "a"), message(1, "a", msg_key="0")], [message(2, "a", msg_key="0"), message(3, "b")]):
+        start_retry_filter(stream_of(schemas.MESSAGE, *messages), site.path("kept"), run).awaitTermination()
+    assert values(spark.read.parquet(site.path("kept")), "msg_value") == ["a", "b"]
+
+
 def test_a_consumer_skips_only_what_came_before_its_first_start(spark, site, run):
     for offset in range(3):
         site.topic.deliver(frame(spark, [message(offset, None)], schemas.MESSAGE))
@@ -153,9 +199,11 @@ def test_one_message_is_kept_per_key_and_value(spark, odd_dir):
     assert len(kept) == len({row[:2] for row in kept}) == len({row[:2] for row in messages}) < len(messages)
 
 
-def test_the_backlog_falls_by_what_each_trigger_reads(spark, small_dir):
-    unread = read_table(spark, small_dir, "flow_messages").count()
-    triggers = plans.stream_progress_report(spark, small_dir).orderBy("batch_id").collect()
+def test_the_backlog_falls_by_what_each_trigger_reads(spark, odd_dir, model, monkeypatch):
+    monkeypatch.setattr(plans, "fit", lambda _: model)
+    unread = read_table(spark, odd_dir, "flow_messages").count()
+    triggers = plans.stream_progress_report(spark, odd_dir, files_per_trigger=2).orderBy("batch_id").collect()
+    assert {trigger.stream_name for trigger in triggers} == {"classifier"}
     assert len(triggers) > 1
     for trigger in triggers:
         unread -= trigger.input_rows
