@@ -39,8 +39,8 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar
     sponsor sponsored subscribe""".split()
 )
-# A class such as has-sidebar describes the layout around its element.
-_LAYOUT_PREFIXES = ("has-", "no-", "with-")
+# A class such as has-sidebar or tag-cookies describes an element's surroundings or topic, not its role.
+_DESCRIBING_WORDS = frozenset("category has no tag with".split())
 
 # Elements below this depth keep their text but share their ancestor's node, which bounds all recursion.
 _MAX_DEPTH = 64
@@ -83,9 +83,9 @@ class _Open(NamedTuple):
 
 
 @functools.lru_cache(maxsize=4096)
-def _names_furniture(names: str) -> bool:
-    own = (name for name in names.lower().split() if not name.startswith(_LAYOUT_PREFIXES))
-    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(own)))
+def _role_words(names: str) -> frozenset[str]:
+    split = (re.findall("[a-z]+", name) for name in names.lower().split())
+    return frozenset(word for words in split if _DESCRIBING_WORDS.isdisjoint(words) for word in words)
 
 
 class _PageParser(HTMLParser):
@@ -141,9 +141,9 @@ class _PageParser(HTMLParser):
         is_furniture = not is_main and (
             parent.is_furniture
             or tag in _FURNITURE
-            or (tag == "header" and parent.scope != ARTICLE)
             or "hidden" in attributes
-            or _names_furniture(names)
+            or not _FURNITURE_WORDS.isdisjoint(_role_words(names))
+            or (parent.scope == PAGE and "header" in (tag, *_role_words(names)))
         )
         scope = max(parent.scope, ARTICLE if tag == "article" else MAIN if is_main else PAGE)
         node, block_at = parent.node, len(self._stack) if tag in _BLOCKS else parent.block_at

@@ -90,27 +90,29 @@ def _slot_texts(aligned: DataFrame) -> DataFrame:
     )
 
 
-def induce_wrappers(aligned: DataFrame) -> DataFrame:
-    """Per host: the hashes of its ``template`` texts with their slots, and the name of its ``content`` container."""
-    counts = as_table(_slot_texts(aligned)).withColumn("site", F.struct("host", "slot"))
-    texts = counts.where("mark IS NOT NULL")
+def _constant_texts(counts: DataFrame) -> DataFrame:
+    counts = counts.withColumn("site", F.struct("host", "slot"))
     slots = counts.where("mark IS NULL AND slot IS NOT NULL").select("site", F.col("pages").alias("slot_pages"))
     hosts = counts.where("slot IS NULL").select("host", F.col("pages").alias("host_pages"))
-
     pages, mark = F.col("pages"), F.col("mark")
-    repeated = texts.where(pages >= F.when(F.col("scope") == dom.ARTICLE, MIN_PAGES_IN_ARTICLE).otherwise(MIN_PAGES))
-    constants = join_lookup(join_lookup(repeated, slots, "site", mark), hosts, "host", mark).where(
+    enough = F.when(F.col("scope") == dom.ARTICLE, MIN_PAGES_IN_ARTICLE).otherwise(MIN_PAGES)
+    repeated = counts.where(mark.isNotNull() & (pages >= enough))
+    return join_lookup(join_lookup(repeated, slots, "site", mark), hosts, "host", mark).where(
         (pages >= CONSTANT_SHARE * F.col("slot_pages")) & (pages >= MIN_HOST_SHARE * F.col("host_pages"))
     )
 
-    depth = F.regexp_count("slot", F.lit("/"))
-    around = F.transform(F.sequence(F.lit(1), depth), lambda n: F.call_function("substring_index", "slot", F.lit("/"), n))
+
+def induce_wrappers(aligned: DataFrame) -> DataFrame:
+    """Per host: the hashes of its ``template`` texts with their slots, and the name of its ``content`` container."""
+    counts = as_table(_slot_texts(aligned))
+    all_text = counts.where("mark IS NOT NULL").selectExpr("host", "slot", "chars", "NULL AS mark")
+    around = "transform(sequence(1, regexp_count(slot, '/')), depth -> substring_index(slot, '/', depth))"
+    template = F.collect_list(F.when(F.col("container") == "", F.col("mark")))
     containers = as_table(
-        texts.select("host", "slot", "chars")
-        .unionByName(constants.select("host", "slot", (-F.col("chars")).alias("chars"), "mark"), allowMissingColumns=True)
-        .withColumn("container", F.explode(around))
+        all_text.union(_constant_texts(counts).selectExpr("host", "slot", "-chars", "mark"))
+        .withColumn("container", F.explode(F.expr(around)))
         .groupBy("host", "container")
-        .agg(F.sum("chars").alias("varying"), F.collect_list(F.when(F.col("container") == "", mark)).alias("template"))
+        .agg(F.sum("chars").alias("varying"), template.alias("template"))
     )
     whole_pages = containers.where(F.col("container") == "")
     totals = whole_pages.select("host", F.col("varying").alias("total"))
