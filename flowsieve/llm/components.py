@@ -10,8 +10,9 @@ from flowsieve.session import as_table
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node has at most one parent, and no parent has one itself."""
-    roles = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id")).groupBy("id")
-    return roles.agg(F.sum("is_child").alias("parents"), F.min("is_child").alias("leaf")).where("parents > leaf").isEmpty()
+    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "id"))
+    roles = ends.groupBy("id").agg(F.sum("is_child").alias("parents"), F.min("is_child").alias("is_leaf"))
+    return roles.where("parents > is_leaf").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

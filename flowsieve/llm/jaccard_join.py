@@ -5,7 +5,7 @@
    So points are dealt to overlapping cells by their rarest shingles, of which any two linked
    documents must share one, and each cell gets its own tree.
 3. The trees bound overlaps on the points alone, which narrows each cell to its surviving pairs.
-4. Only the texts of those documents are shuffled, and their surviving pairs verified.
+4. The texts of those documents join their cells, where the surviving pairs are verified.
 5. A cell that is too large for a task is first linked within tiles. Whatever that leaves outside
    the cell's largest component then probes every tile, so no link between components is lost.
 
@@ -90,7 +90,7 @@ def _cells(points: DataFrame) -> DataFrame:
 
     A shingle's cell is named by its least holder, so the many shingles of one group make few cells.
     """
-    held = points.where("doc_id IS NOT NULL").select("doc_id", "decisive", F.posexplode("rarest").alias("at", "shingle"))
+    held = points.dropna(subset="doc_id").select("doc_id", "decisive", F.posexplode("rarest").alias("at", "shingle"))
     shared = (
         held.groupBy("shingle")
         .agg(F.min(F.when(F.col("at") < F.col("decisive"), F.col("doc_id"))).alias("cell"), F.count("*").alias("n"))

@@ -67,7 +67,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {capacity}.")
 
     # The plan has some dozens of slots per possible length at most, however many pieces there are.
-    plan = small_table(pieces.sparkSession, list(slots(plan_patterns(histogram))), dict.fromkeys(Slot._fields, "bigint"))
+    planned = list(slots(plan_patterns(histogram)))
+    plan = small_table(pieces.sparkSession, planned, dict.fromkeys(Slot._fields, "bigint"))
     ranked = with_position(rows.withColumn("draw", F.xxhash64("row")), "rank", ["draw"], ["length"], first=0)
     return (
         ranked.join(F.broadcast(plan), "length")

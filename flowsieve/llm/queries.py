@@ -151,14 +151,16 @@ WITH RECURSIVE split AS (
                                                 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER doc, lead(word, 2) OVER doc, lead(word, 3) OVER doc) AS s
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER doc, lead(word, 2) OVER doc, lead(word, 3) OVER doc) AS s
     FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split)
     WINDOW doc AS (PARTITION BY doc_id ORDER BY i) QUALIFY i <= greatest(n - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(s) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (s) GROUP BY ALL)
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (s) GROUP BY ALL)
     JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * shared >= 85 * (x.n_shingles + y.n_shingles - shared)
 ), reach(doc_id, other) AS (

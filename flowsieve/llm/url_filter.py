@@ -99,9 +99,8 @@ def with_features(rows: DataFrame, suffixes: DataFrame, keep: str) -> DataFrame:
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     parts = rows.select(keep, url, url_host(url).alias("host"), url_path(url).alias("path"))
     values = (value.cast("double").alias(name) for name, value in _features(whole_text(url), host, path).items())
-    return join_lookup(parts.withColumn("suffix", _suffix(host)), suffixes, "suffix", F.struct(keep, url), "left").select(
-        *parts.columns, evaluated_once(F.struct(*values)).alias("features")
-    )
+    joined = join_lookup(parts.withColumn("suffix", _suffix(host)), suffixes, "suffix", F.struct(keep, url), "left")
+    return joined.select(*parts.columns, evaluated_once(F.struct(*values)).alias("features"))
 
 
 def label_by_words(urls: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
@@ -141,7 +140,8 @@ def fit_url_model(labelled: DataFrame, max_examples: int = 20_000, trees: int =
         )
     )
     sample = labelled.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
-    examples = checkpoint(with_features(sample, suffixes, "label").select("label", "features.*").repartition(_FITTING_TASKS))
+    described = with_features(sample.repartition(_FITTING_TASKS), suffixes, "label")
+    examples = checkpoint(described.select("label", "features.*"))
     if examples.isEmpty():
         return UrlModel("double('-inf')", suffixes)
     names = examples.columns[1:]

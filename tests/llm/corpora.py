@@ -14,7 +14,8 @@ Document = tuple[int | None, str | None]
 
 # Names that the operators use for their results and intermediate columns.
 CLASHING_NAMES = """row key ids n_tokens n_bytes score predicted length start piece lines dropped locator digest group
-    kept component_id n_shingles cell block label host path rule verdict features blocks fingerprint _metadata""".split()
+    kept component_id n_shingles cell block label host path rule verdict features blocks fingerprint
+    _metadata""".split()
 
 ODD_TEXTS = [
     None,

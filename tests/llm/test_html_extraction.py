@@ -12,7 +12,7 @@ from flowsieve.session import small_table
 from tests.builders import values
 from tests.llm.corpora import prose, with_clashing_columns
 
-MARKUP = st.sampled_from("<p> </p> <div> </div> <b> </b> <li> <td> <nav> </nav> <![ <!-- --> <script> &# ; x < > <br/>".split())
+MARKUP = "<p> </p> <div> </div> <b> </b> <li> <td> <nav> </nav> <![ <!-- --> <script> &# ; x < > <br/>".split()
 
 
 def texts_of(html):
@@ -41,7 +41,7 @@ def test_blocks_are_read_from_broken_markup(html, blocks):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(MARKUP).map("".join))
+@given(st.lists(st.sampled_from(MARKUP)).map("".join))
 def test_any_markup_gives_every_block_a_slot(html):
     outline, blocks = dom.parse_page(html)
     assert all(block.place < len(list(dom.slot_names(outline, outline))) for block in blocks)
@@ -67,7 +67,7 @@ def test_a_wrapper_finds_the_content_where_the_markup_names_nothing(without_broa
             f"<div><h5>Offer number {number}</h5></div>"
         )
 
-    stories = [[f"Title {number}", *(prose(40, 9 * number + at) for at in range(number % 3 + 1))] for number in range(40)]
+    stories = [[f"Title {seed}", *(prose(40, 9 * seed + at) for at in range(seed % 3 + 1))] for seed in range(40)]
     rows = [(number, f"http://NEWS.example/{number}", page(number)) for number in range(40)]
     assert extracted(without_broadcasts, rows) == [(number, " ".join(story)) for number, story in enumerate(stories)]
 

@@ -60,7 +60,8 @@ def test_sequences_hold_exactly_the_pieces_of_odd_documents(spark, codec, tokeni
         expected.update((doc_id, piece, a, tuple(ids[a:b])) for piece, (a, b) in enumerate(itertools.pairwise(cuts)))
 
     placed = place_pieces(cut_pieces(documents(spark, rows), codec, CAPACITY), CAPACITY)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == CAPACITY
     assert expected == Counter(
@@ -70,8 +71,8 @@ def test_sequences_hold_exactly_the_pieces_of_odd_documents(spark, codec, tokeni
 
 
 def test_places_do_not_depend_on_the_partitioning_even_if_one_length_dominates(spark):
-    pieces = with_clashing_columns(spark.range(900).selectExpr("id", "if(id % 3 = 0, 7, id % 60 + 1) AS length", "0 offset"))
-    few, many = (place_pieces(pieces.repartition(tasks), CAPACITY) for tasks in (2, 7))
+    pieces = spark.range(900).selectExpr("id", "if(id % 3 = 0, 7, id % 60 + 1) AS length", "0 AS offset")
+    few, many = (place_pieces(with_clashing_columns(pieces).repartition(tasks), CAPACITY) for tasks in (2, 7))
     places = values(few, "id", "sequence_id", "offset")
     assert values(many, "id", "sequence_id", "offset") == places
     assert len({place[1:] for place in places}) == 900

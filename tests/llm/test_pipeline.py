@@ -12,8 +12,9 @@ from tests.llm.corpora import documents, prose
 def test_each_stage_removes_its_own_cases(spark, medium_dir):
     story, repeated = prose(400), (6, prose(60, 6))
     # Row 2 is deliberately spoiled.
-    rows = [(1, story), (2, "!! ".join(story.upper().split())), (3, story.replace(" ", "\n")), (4, f"{story} One more.")]
-    rows += [(5, prose(60_000, 5)), repeated, repeated, (7, None), (8, ""), (None, prose(60, 9))]
+    rows = [(1, story), (2, "!! ".join(story.upper().split())), (3, story.replace(" ", "\n"))]
+    rows += [(4, f"{story} One more."), (5, prose(60_000, 5)), repeated, repeated]
+    rows += [(7, None), (8, ""), (None, prose(60, 9))]
     docs, survivors = documents(spark, rows), []
     for name, stage in corpus_pipeline.STAGES:
         result = as_table(stage(spark, docs, medium_dir))

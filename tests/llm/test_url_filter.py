@@ -84,11 +84,12 @@ def test_features_of_one_url(spark, trees):
 
 
 def test_the_expression_scores_as_the_fitted_trees_do(spark):
-    rows = spark.range(0, 200, numPartitions=1).selectExpr("id % 7 / 3e9 a", "double(id % 11) b", "int(id % 7 > id % 11) label")
-    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    rows = spark.range(200).selectExpr("id % 7 / 3e9 AS a", "double(id % 11) AS b", "int(id % 7 > id % 11) AS label")
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows.coalesce(1))
     fitted = GBTClassifier(maxIter=3, maxDepth=2).fit(vectors)
     log_odds = F.expr(url_filter.log_odds_sql(fitted, ["a", "b"]))
-    both = fitted.transform(vectors).withColumn("features", F.struct("a", "b")).select("probability", log_odds).collect()
+    scored = fitted.transform(vectors).withColumn("features", F.struct("a", "b"))
+    both = scored.select("probability", log_odds).collect()
     assert [1 / (1 + math.exp(-odds)) for _, odds in both] == pytest.approx([chances[1] for chances, _ in both])
 
 
