@@ -7,6 +7,8 @@ give no rows out.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.llm.exact_dedup import drop_exact_copies
@@ -15,7 +17,7 @@ from flowsieve.llm.jaccard_join import drop_near_duplicates
 from flowsieve.llm.quality import drop_low_quality
 from flowsieve.llm.queries import packing_manifest, quality_model, read_table
 from flowsieve.operators.balance import spread
-from flowsieve.session import as_table
+from flowsieve.session import as_table, build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
