@@ -190,6 +190,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     No token is added, but a special token that is spelled out in a text gets its own id. A null or
     empty text has no ids, and a null ``doc_id`` stays null. Of equal ranks the leftmost merges first.
+    Texts and words of any length are encoded whole. Other columns are ignored; no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 

@@ -119,7 +119,8 @@ def with_fingerprints(docs: DataFrame, columns: Mapping[str, str] | None = None)
     """Add fingerprints to every row, without a shuffle: ``fingerprint`` of ``text``, or as ``columns`` maps them.
 
     A fingerprint depends on its text alone, all of it, so equal texts have equal ones. Null and
-    empty texts share one. A column that has a result's name is replaced, and all others stay.
+    empty texts share one. A column that has a result's name is replaced, and all others stay, null
+    or not. Repeated rows stay repeated, and no rows give no rows.
     """
     columns = dict(columns or {"fingerprint": "text"})
 

@@ -163,7 +163,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded and white space becomes one space. Null or empty HTML gives an
     empty text. Pages with equal content count once, so repeated rows make nothing a template. A page
     whose URL is null or has no host is judged by its markup alone. Of equally common outlines, the
-    last in text order is the host's pivot.
+    last in text order is the host's pivot. Pages of any length are read whole, and a null ``page_id``
+    stays null. Other columns are ignored, and no rows give no rows.
     """
     aligned = align_pages(pages)
     return apply_wrappers(aligned, as_table(induce_wrappers(aligned)))

@@ -188,8 +188,9 @@ def near_duplicate_groups(
 
     A pair exactly on the threshold links. A text without words, null included, links with nothing.
     Rows that share a ``doc_id`` are one document with the links of them all. A row without a
-    ``doc_id`` links with nothing, and its component is null. ``tile_shingles`` bounds a task's
-    memory and changes no result.
+    ``doc_id`` links with nothing, and its component is null. Texts of any length are compared whole.
+    Other columns are ignored, and no rows give no rows. ``tile_shingles`` bounds a task's memory and
+    changes no result.
     """
     texts = _texts(docs)
 

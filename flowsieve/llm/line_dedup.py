@@ -79,6 +79,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes:
     A-Z in lower case. A key of at least ``min_chars`` code points that two documents hold stays only
     in the one of least ``doc_id``, as often as it stands there. A null or empty text is one empty
     line. Rows that share a ``doc_id`` are one document, and rows without any are one that comes last.
+    Texts and lines of any length count whole. Other columns are ignored; no rows give no rows.
     """
     if min_chars < 1:
         raise ValueError("Empty lines cannot be deduplicated: min_chars must be at least 1.")

@@ -32,6 +32,7 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian 32-bit
     numbers. Only a document's first piece can be shorter than the capacity. A null or empty text is
     the separator alone, a null ``doc_id`` stays null, and a repeated row gives its pieces again.
+    Other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
@@ -54,7 +55,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are dealt in the
     order of a hash of their columns, so the result does not depend on the partitioning. Repeated
-    rows get a place each. A length that is null or not from 1 to ``capacity`` is an error.
+    rows get a place each. A length that is null or not from 1 to ``capacity`` is an error. Columns
+    that have the two results' names are replaced, and no rows give no rows.
     """
     others = pieces.drop("sequence_id", "offset")
     rows = as_table(others.select(F.col("length").cast("bigint"), F.struct("*").alias("row")))

@@ -130,7 +130,11 @@ def quality_score(spark: SparkSession, model: QualityModel, text: Column | str =
 
 
 def score_documents(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
-    """Return ``doc_id``, ``score`` and ``predicted`` (1 from ``accept_from`` on) for every row, repeated ones too."""
+    """Return ``doc_id``, ``score`` and ``predicted`` (1 from ``accept_from`` on) for every row, repeated ones too.
+
+    Every word of a text counts, however long it is, and a null or empty text scores 0. A null
+    ``doc_id`` stays null. Other columns are ignored, and no rows give no rows.
+    """
     scored = docs.select("doc_id", quality_score(docs.sparkSession, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= accept_from).cast("int"))
 

@@ -71,6 +71,7 @@ def count_tokens(docs: DataFrame, model_path: str, chunk_chars: int = 16_384, ov
     ``n_tokens`` is what the SentencePiece BPE model gives for the whole ``text``, without begin or
     end token, whatever the chunk size. A null or empty text has 0, and a null ``doc_id`` stays null.
     Texts of up to ``chunk_chars`` bytes are counted where they are read; only longer ones shuffle.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")

@@ -167,7 +167,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), bl
 
     The longest fitting rule decides, and of equally long ones a blocking one. Where none fits,
     ``rule`` is null and the trees' score decides. A URL that is null or lacks ``://`` has an empty
-    host and path, and is scored like any other. Repeated rows get the same verdict.
+    host and path, and is scored like any other. Repeated rows get the same verdict, and a null
+    ``page_id`` stays null. URLs of any length count whole. Other columns are ignored; no rows give no rows.
     """
     rule = _fitting_rule(rules, F.col("host"), F.col("path"))
     learned = F.when(F.col("block_score") >= block_from, BLOCK).otherwise(ALLOW)
