@@ -9,7 +9,7 @@ are read and compared byte by byte, so that not even a hash collision can merge
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flowsieve.functions.expressions import evaluated_once
 from flowsieve.llm.columns import whole_text
 from flowsieve.operators.joins import broadcast_if_small, join_lookup, join_skewed
+from flowsieve.schemas import ddl
 from flowsieve.session import as_table, new_workspace
-from flowsieve.sources.parquet import read_parquet, stream_parquet
+from flowsieve.sources.parquet import read_parquet
 from flowsieve.sources.tables import BatchTable
 from flowsieve.streaming.runner import StreamRun
 
@@ -49,6 +50,11 @@ def _by_id() -> list[Column]:
     return [F.col("doc_id").isNull().alias("lacks_id"), F.col("doc_id"), F.col("locator")]
 
 
+def _file_names(files: DataFrame) -> list[str]:
+    """These are no more than Spark itself lists for any scan of the source."""
+    return [name for (name,) in files.distinct().collect()]
+
+
 class ExactDeduplicator:
     """Follows the Parquet files at ``source`` (``doc_id``, ``text``), which may grow but must not change.
 
@@ -64,16 +70,21 @@ class ExactDeduplicator:
         """Per document, the first one with its digest; and its text, if the bytes of the two differ."""
 
     def start(self, trigger_seconds: float | None = None) -> StreamingQuery:
-        """Start the stream. Without a trigger it stops when it has read the files that are there."""
+        """Start the stream. Without a trigger it stops when it has read the files that are there.
+
+        A micro-batch takes all new files, however many. It reads each earlier file at most once for
+        the originals of its hits, so a backlog in many small batches would only cost more.
+        """
         parent, name = posixpath.split(self.source)
         # The file source takes a single file only if a pattern selects it.
-        arrivals = self._digested(stream_parquet(self.spark, posixpath.join(parent, f"{{{name}}}"), _SOURCE))
+        files = self.spark.readStream.schema(ddl(_SOURCE)).parquet(posixpath.join(parent, f"{{{name}}}"))
         # A later micro-batch has a later time, so the first holder of a digest stays its holder.
         claim = F.struct(F.current_timestamp().alias("seen_at"), *_by_id(), "text_sha256")
         # Aggregating before the shuffle lets a flood of copies reach the state as one row per task. The
         # entry per file tells each micro-batch which files it has read.
         state = (
-            arrivals.select("digest", F.col("locator.file").alias("file"), claim.alias("claim"))
+            self._digested(files)
+            .select("digest", F.col("locator.file").alias("file"), claim.alias("claim"))
             .groupingSets([["digest"], ["file"]], "digest", "file")
             .agg(F.min("claim").alias("first"), F.count("*").alias("sightings"))
         )
@@ -89,6 +100,7 @@ class ExactDeduplicator:
 
         Of equal texts exactly one row is kept, whenever it arrived: that of the least ``doc_id``,
         where null comes last, and of repeated rows the first. A null text equals the empty one.
+        Texts of any length are compared whole. Other columns are ignored; no rows give no rows.
         """
         group = F.struct("first_locator", "colliding_text")
         verdicts = self.verdicts.read().withColumn("group", group)
@@ -112,10 +124,8 @@ class ExactDeduplicator:
         hashed = texts.withColumn("text_sha256", evaluated_once(F.sha2("text", 256)))
         return hashed.withColumn("digest", F.unhex(F.left("text_sha256", F.lit(2 * self.digest_bytes))))
 
-    def _read(self, files: DataFrame) -> DataFrame:
-        """The source's rows in some of its files. Their names are no more than Spark lists for any scan."""
-        names: Sequence[str] = [name for (name,) in files.distinct().collect()]
-        return read_parquet(self.spark, self.source, _SOURCE).where(F.col("_metadata.file_path").isin(names))
+    def _read(self, files: Collection[str]) -> DataFrame:
+        return read_parquet(self.spark, self.source, _SOURCE).where(F.col("_metadata.file_path").isin(*files))
 
     def _judge(self, changed: DataFrame, batch: str) -> None:
         """Record a verdict for each document of a micro-batch, given the entries of the state that it touched."""
@@ -124,11 +134,16 @@ class ExactDeduplicator:
         new = entries.where("sightings = 1").select("first.doc_id", "first.locator", "first.text_sha256", *first)
         hits = entries.where("sightings > 1").select("digest", *first)
 
-        holders = self._read(hits.select("first_locator.file")).select(_locator().alias("first_locator"), "text")
-        holders = holders.join(broadcast_if_small(hits), "first_locator").withColumn("first_text", normalised())
-        arrivals = self._digested(self._read(changed.where(F.col("digest").isNull()).select("file")))
-        repeats = join_lookup(arrivals, hits.select("digest"), "digest", F.col("locator"))
-        compared = join_skewed(as_table(repeats), holders.drop("text"), "digest", F.col("locator"))
+        new_files = _file_names(changed.where(F.col("digest").isNull()).select("file"))
+        repeats = as_table(join_lookup(self._digested(self._read(new_files)), hits, "digest", F.col("locator")))
+        originals = repeats.where("locator = first_locator").select("digest", "text")
+        earlier_hits = hits.where(~F.col("first_locator.file").isin(*new_files))
+        if earlier_files := _file_names(earlier_hits.select("first_locator.file")):
+            earlier = self._read(earlier_files).select(_locator().alias("first_locator"), "text")
+            located = earlier.join(broadcast_if_small(earlier_hits), "first_locator")
+            originals = originals.union(located.select("digest", normalised()))
+
+        compared = join_skewed(repeats, originals.toDF("digest", "first_text"), "digest", F.col("locator"))
         compared = compared.withColumn("colliding_text", F.when(F.col("text") != F.col("first_text"), F.col("text")))
         self.verdicts.append(compared.select(*_VERDICT).unionByName(new, allowMissingColumns=True), batch)
 
