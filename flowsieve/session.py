@@ -79,12 +79,12 @@ def ship_package(spark: SparkSession) -> None:
     # A package that is itself read from an archive came by --py-files, so the executors have it.
     if context.applicationId in _applications_with_package or not package.is_dir():
         return
-    content, folder = io.BytesIO(), Folder(spark, new_workspace(spark))
+    content, folder, name = io.BytesIO(), Folder(spark, shared_folder(spark)), f"flowsieve-{uuid.uuid4().hex}.zip"
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder.write_bytes("flowsieve.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri()}/flowsieve.zip")
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.uri()}/{name}")
     _applications_with_package.add(context.applicationId)
 
 

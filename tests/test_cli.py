@@ -62,7 +62,7 @@ def test_a_day_in_the_life_of_a_deployment(site, run, tmp_path):
     assert run("rollup", "--incremental").startswith("Refreshed")
     assert f"{site.root}/normal/data/" in run("obsolete")
     assert run("regrade") == "Regraded 0 documents.\n"
-    assert run("index") == "IndexReport(indexed=80, set_aside=0)\n"
+    assert run("index") == "IndexReport(indexed=80, bad_dates=0)\n"
     assert run("backfill").startswith("Scored 200 messages.")
     assert site.quarantine.read().count() == 4
     compared = run("compare-models", "--candidate", site.path("models"))

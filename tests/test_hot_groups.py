@@ -92,6 +92,16 @@ def test_rows_are_divided_by_whether_a_history_has_their_key(spark, monkeypatch,
 def test_long_text_counts_against_the_broadcast_limit(spark):
     assert joins.fits_broadcast(spark.range(40).selectExpr("string(id) AS text"))
     assert not joins.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000) AS text"))
+    assert not joins.fits_broadcast(spark.range(40).selectExpr("array(struct(repeat('x', 1000000))) AS nested"))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_a_left_lookup_keeps_the_rows_without_a_partner(many_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    many = many_tasks.range(3 * joins.MIN_HOT_KEY_ROWS).selectExpr("nullif(id % 3, 2) AS key", "id")
+    joined = joins.join_lookup(many, many_tasks.sql("SELECT 0L AS key, 'found' AS detail"), "key", F.col("id"), "left")
+    counts = values(joined.groupBy("key", "detail").count(), "key", "detail", "count")
+    assert counts == [(*pair, joins.MIN_HOT_KEY_ROWS) for pair in [(None, None), (0, "found"), (1, None)]]
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from flowsieve.session import CHECKPOINT_DIR, cached, checkpoint, new_workspace, shared_folder
+from flowsieve.session import CHECKPOINT_DIR, cached, checkpoint, new_workspace, shared_folder, ship_package
 
 
 def test_checkpoints_and_workspaces_lie_in_the_configured_folder(spark):
@@ -30,3 +31,11 @@ def test_a_cache_is_released_also_after_an_error(spark):
     with pytest.raises(KeyError), cached(rows):
         raise KeyError
     assert not rows.is_cached
+
+
+def test_the_package_reaches_executors_once_through_the_shared_folder(spark):
+    for _ in range(2):
+        ship_package(spark)
+    (archive,) = Path(spark.conf.get(CHECKPOINT_DIR)).glob("*.zip")
+    assert "flowsieve/session.py" in zipfile.ZipFile(archive).namelist()
+    assert [file for file in spark.sparkContext.listFiles if file.endswith(archive.name)]
