@@ -19,13 +19,16 @@ class CatchUpReport(NamedTuple):
     rollup_rows: int
 
 
-def catch_up(site: Deployment, arrivals: DataFrame, recipient: str | None = None) -> CatchUpReport:
+def catch_up(
+    site: Deployment, arrivals: DataFrame, recipient: str | None = None, harmful_only: bool = False
+) -> CatchUpReport:
     """Alert the backlog, route a stream of arrivals to its end, alert again and refresh the reporting table.
 
     Alerting comes first, so that no pending document is replaced untold. A replacement is another
-    flow and gets its own alert. Running this again repeats nothing and clears no mark.
+    flow and gets its own alert. Running this again repeats nothing and clears no mark. With
+    ``harmful_only``, the reporting table leaves out the normal store.
     """
     service = AlertService(site.harmful, site.outbox, recipient=recipient, alert_replacements=True)
     before = service.poll(whole_backlog=True)
     start_router(site, arrivals, StreamRun.until_caught_up(site.checkpoint("router"))).awaitTermination()
-    return CatchUpReport(before, service.poll(whole_backlog=True), refresh_rollup(site).rows_written)
+    return CatchUpReport(before, service.poll(whole_backlog=True), refresh_rollup(site, harmful_only).rows_written)

@@ -50,10 +50,10 @@ def stored_flows(site: Deployment, snapshots: dict[str, Snapshot] | None = None)
     return site.normal.read(snapshots["normal"]).union(site.harmful.read(snapshots["harmful"]))
 
 
-def refresh_rollup(site: Deployment) -> RollupReport:
+def refresh_rollup(site: Deployment, harmful_only: bool = False) -> RollupReport:
     """Replace the reporting table by the totals of all history. Without flows it stays as it is."""
     site.rollup.create()
-    now = store_snapshots(site)
+    now = store_snapshots(site) | ({"normal": Snapshot()} if harmful_only else {})
     totals = checkpoint(hourly_totals(stored_flows(site, now)))
     if totals.isEmpty():
         logger.info("Both stores are empty; the reporting table is unchanged.")

@@ -52,7 +52,7 @@ def route_alert_and_roll_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     site = Deployment.scratch(spark)
     site.harmful.adopt(table_path(data_dir, "harmful_logs"))
-    catch_up(site, _arrivals(spark, data_dir))
+    catch_up(site, _arrivals(spark, data_dir), harmful_only=True)
     alerts = site.outbox.read().groupBy("log_id").agg(F.count("*").alias("alerts"))
     totals = site.rollup.read().select(*ROLLUP_KEY, F.col("total_events").alias("hour_events"))
     columns = ("log_id", "id", "ingestion_time", "proto", "threat_label", "severity", "alerted")
