@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -9,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import looked_up, row_in_task
+from flowsieve.functions.expressions import row_in_task
 from flowsieve.functions.times import as_utc, clock_time
 from flowsieve.schemas import MESSAGE, MESSAGE_ID, Schema, ddl
 from flowsieve.sources.files import Folder
@@ -71,11 +72,11 @@ class FolderTopic(FolderFeed):
 
     def publish(self, messages: DataFrame) -> int:
         """Each writing task appends to its own partition, so a hot key needs no shuffle."""
-        end = F.coalesce(looked_up(self._end_offsets(), F.col("msg_partition"), "map<int,bigint>"), F.lit(0))
+        ends = F.from_json(F.lit(json.dumps(self._end_offsets())), "array<bigint>")
         sent = Observation()
         self.deliver(
             messages.withColumn("msg_partition", F.spark_partition_id())
-            .withColumn("msg_offset", end + row_in_task())
+            .withColumn("msg_offset", F.coalesce(F.get(ends, "msg_partition"), F.lit(0)) + row_in_task())
             .withColumn("msg_time", clock_time())
             .select(*MESSAGE, "msg_headers")
             .observe(sent, F.count("*").alias("messages"))
@@ -83,18 +84,18 @@ class FolderTopic(FolderFeed):
         self._end_offsets()
         return sent.get["messages"]
 
-    def _end_offsets(self) -> dict[int, int]:
+    def _end_offsets(self) -> list[int]:
         """The next offset of each partition. They are noted, so that no delivery is read for them twice."""
         notes, deliveries = Folder(self.spark, self.folder / "_offsets"), self._next_delivery()
         noted, ends = notes.latest_version()[1] or (0, [])
-        ends = dict(ends)
         if noted < deliveries:
             paths = (self.folder / f"delivery={number}" for number in range(noted, deliveries))
             unnoted = self.spark.read.schema(ddl(MESSAGE_ID)).parquet(*paths)
             # One row per partition, so no more rows than a publisher ever had tasks.
             for partition, last in unnoted.groupBy("msg_partition").agg(F.max("msg_offset")).collect():
-                ends[partition] = max(ends.get(partition, 0), last + 1)
-            notes.publish_next_version([deliveries, list(ends.items())])
+                ends += [0] * (partition + 1 - len(ends))
+                ends[partition] = max(ends[partition], last + 1)
+            notes.publish_next_version([deliveries, ends])
         return ends
 
 
