@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.deployment import Deployment
+from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.operators.labeling import arrival_order, with_mapping_status
 from flowsieve.schemas import ARRIVAL, OK, STORED_FLOW, conform
 from flowsieve.session import cached, checkpoint
@@ -46,7 +47,8 @@ def sync_index(site: Deployment) -> IndexReport:
         return IndexReport(0, 0)
     changed = site.harmful.read(now)
     if then.writes:
-        changed = changed.join(checkpoint(site.harmful.changed(then, now, F.col("log_id"))), "log_id", "left_semi")
+        changed_ids = checkpoint(site.harmful.changed(then, now, F.col("log_id")).toDF("log_id"))
+        changed = changed.join(broadcast_if_small(changed_ids), "log_id", "left_semi")
     unfit = F.col("status") != OK
     with cached(with_mapping_status(changed)) as checked:
         report = IndexReport(*checked.agg(F.count("*"), F.count_if(unfit)).first())

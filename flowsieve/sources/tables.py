@@ -296,9 +296,12 @@ class KeyedTable(BatchTable):
         return super().load(writes).withColumn(VERSION, F.coalesce(VERSION, oldest_version()))
 
     def changed(self, then: Snapshot, now: Snapshot, group: Column) -> DataFrame:
+        def digests(rows: DataFrame) -> DataFrame:
+            narrow = rows.select(*self.key, VERSION, group.alias("group"), content_digest(rows).alias("digest"))
+            return latest_per_key(narrow.join(touched, self.key, "left_semi"), self.key, VERSION)
+
         touched = broadcast_if_small(self.load(then.writes ^ now.writes).select(*self.key))
-        old, new = (self.load(snapshot.writes).join(touched, self.key, "left_semi") for snapshot in (then, now))
-        return differing(latest_per_key(old, self.key, VERSION), latest_per_key(new, self.key, VERSION), group)
+        return differing(digests(self.load(then.writes)), digests(self.load(now.writes)), F.col("group"))
 
     def current(self, rows: DataFrame, snapshot: Snapshot) -> DataFrame:
         """Keep the rows of ``load`` that a snapshot shows. Files older than all of them are skipped."""
