@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve.jobs.bring_up import bring_up
+from flowsieve.model import forest
+from flowsieve.operators.versions import content_digest
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans import features, models, streams
 from flowsieve.plans.common import lines_to_parse
@@ -15,6 +18,22 @@ from tests.comparison import assert_matches_sql, run_sql
 MIN_QUALITY = 0.75
 
 
+@pytest.fixture(scope="module", autouse=True)
+def each_forest_grown_once():
+    """Several queries fit the same forest to the same rows, which always gives the same trees."""
+
+    def remembering(examples, params):
+        key = params, examples.agg(F.sum(content_digest(examples))).first()
+        if key not in grown:
+            grown[key] = grow(examples, params)
+        return grown[key]
+
+    grown, grow = {}, forest._grow
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(forest, "_grow", remembering)
+        yield
+
+
 def as_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
