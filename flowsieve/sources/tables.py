@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators.joins import broadcast_if_small, without_keys
 from flowsieve.operators.ranking import latest_per_key
-from flowsieve.operators.versions import VERSION, VERSION_TYPE, differing, oldest_version, row_version, unbeaten
+from flowsieve.operators.versions import (
+    VERSION,
+    VERSION_TYPE,
+    content_digest,
+    differing,
+    oldest_version,
+    row_version,
+    unbeaten,
+)
 from flowsieve.schemas import Schema, conform, ddl
 from flowsieve.session import cached
 from flowsieve.sources.files import Folder
