@@ -4,10 +4,14 @@ Deterministic coin tossing cuts a text into phrases of two or three symbols, by
 only at a few neighbours. Each phrase is named by a hash of its symbols, and the names are parsed in
 turn until one is left. Equal substrings therefore get equal names in their interior, at every level
 and wherever they lie. A fingerprint is the last name and the least hashes of the longer phrases.
+
+For the same reason a long text can be parsed window by window, with the result of parsing it at once.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.llm.batches import costly_function, in_slices
+from flowsieve.llm.batches import SLICE_BYTES, costly_function, in_slices
 from flowsieve.llm.columns import whole_text
 from flowsieve.llm.spans import GOLDEN, mix, owners, ranges, utf8
 from flowsieve.schemas import ddl
@@ -29,6 +33,8 @@ MIN_PHRASE_BYTES = 12
 _TOSSES = 4
 # The least of the colours 0, 1 and 2 whose bit is not set in the index.
 _FREE_COLOUR = np.array([0, 1, 0, 2, 0, 1, 0], np.uint8)
+# Whether a phrase begins at a symbol depends on fewer neighbours than this on either side.
+_CONTEXT = 12
 
 
 class Level(NamedTuple):
@@ -44,6 +50,13 @@ class Level(NamedTuple):
     def joined(self, names: np.ndarray, starts: np.ndarray) -> Level:
         return Level(names, self.text[starts], np.add.reduceat(self.n_bytes, starts))
 
+    def only(self, chosen: slice | np.ndarray) -> Level:
+        return Level(*(column[chosen] for column in self))
+
+
+def _bytes_level(data: np.ndarray, lengths: np.ndarray) -> Level:
+    return Level(data.astype(np.uint64), owners(lengths).astype(np.int32), np.ones(len(data), np.int64))
+
 
 def _without_runs(level: Level) -> Level:
     """Name each run of equal symbols as one, since coin tossing needs neighbours that differ."""
@@ -71,26 +84,81 @@ def _three_colours(names: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return colours
 
 
-def _phrases(level: Level) -> Level:
-    """Begin a phrase at each text's start and each peak of the colours, and name it by its symbols."""
+def _phrase_starts(level: Level) -> np.ndarray:
+    """A phrase begins at each text's start and at each peak of the colours."""
     opens = level.opens_text()
     colours = _three_colours(level.names, np.flatnonzero(opens))
     peaks = (colours > np.roll(colours, 1)) & (colours > np.roll(colours, -1))
-    starts = np.flatnonzero(opens | (peaks & ~np.roll(opens, 1) & ~np.roll(opens, -1)))
-    place = ranges(1, np.diff(starts, append=len(opens))).astype(np.uint64)
+    return np.flatnonzero(opens | (peaks & ~np.roll(opens, 1) & ~np.roll(opens, -1)))
+
+
+def _phrases(level: Level, starts: np.ndarray) -> Level:
+    """Name each phrase by its symbols."""
+    place = ranges(1, np.diff(starts, append=len(level.names))).astype(np.uint64)
     return level.joined(np.add.reduceat(mix(level.names ^ (place << np.uint64(56))), starts), starts)
 
 
-def parse(texts: pa.Array) -> Iterator[Level]:
-    """Yield the levels above the bytes. A text takes part up to the level at which it is one phrase."""
+class _GrowingLevel:
+    """One level of a text that arrives in windows. It holds back the phrases that later symbols could change."""
+
+    def __init__(self) -> None:
+        self.n_phrases = 0
+        self._held: Level | None = None
+        self._settled = 0
+        self._last_symbol = None
+
+    def extend(self, symbols: Level, is_last: bool) -> Level:
+        """Take the next symbols, and return the phrases that are now certain."""
+        runs, first = self._after_held(symbols), self._settled
+        starts, length = _phrase_starts(runs), len(runs.names)
+        end = length if is_last else int(starts[starts < length - _CONTEXT].max(initial=first))
+        starts = starts[(starts >= first) & (starts < end)]
+        self._settled = min(end, _CONTEXT)
+        self._held, self._last_symbol = runs.only(np.arange(end - self._settled, length)), symbols.names[-1]
+        self.n_phrases += len(starts)
+        return _phrases(runs.only(slice(first, end)), starts - first)
+
+    def _after_held(self, symbols: Level) -> Level:
+        runs, held = _without_runs(symbols), self._held
+        if held is None:
+            return runs
+        if symbols.names[0] == self._last_symbol:
+            # The last run goes on.
+            runs.names[:1] += held.names[-1:] - symbols.names[:1] + GOLDEN
+            runs.n_bytes[0] += held.n_bytes[-1]
+            held = held.only(slice(-1))
+        return Level(*map(np.concatenate, zip(held, runs)))
+
+
+def _parse_in_windows(data: np.ndarray, window_bytes: int) -> Iterator[Level]:
+    levels: dict[int, _GrowingLevel] = defaultdict(_GrowingLevel)
+    for start in range(0, len(data), window_bytes):
+        window, is_last = data[start : start + window_bytes], start + window_bytes >= len(data)
+        symbols = _bytes_level(window, np.array([len(window)]))
+        for depth in itertools.count():
+            symbols = levels[depth].extend(symbols, is_last)
+            yield symbols
+            if not len(symbols.names) or (is_last and levels[depth].n_phrases == 1):
+                break
+
+
+def parse(texts: pa.Array, window_bytes: int = SLICE_BYTES) -> Iterator[Level]:
+    """Yield the levels above the bytes. A text takes part up to the level at which it is one phrase.
+
+    The levels of a single text of more than ``window_bytes`` come in parts, and its root comes last.
+    """
     data, bounds = utf8(texts)
-    level = Level(data.astype(np.uint64), owners(np.diff(bounds)).astype(np.int32), np.ones(len(data), np.int64))
+    if len(texts) == 1 and len(data) > window_bytes:
+        yield from _parse_in_windows(data, window_bytes)
+        return
+    level = _bytes_level(data, np.diff(bounds))
     while len(level.names):
-        level = _phrases(_without_runs(level))
+        level = _without_runs(level)
+        level = _phrases(level, _phrase_starts(level))
         yield level
         opens = level.opens_text()
         if (finished := opens & np.roll(opens, -1)).any():
-            level = Level(*(column[~finished] for column in level))
+            level = level.only(~finished)
 
 
 def fingerprint_texts(texts: pa.Array) -> list[str]:

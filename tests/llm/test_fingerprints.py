@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -44,6 +46,30 @@ def test_a_fingerprint_depends_on_its_text_alone_and_tells_texts_apart(texts):
     assert len(set(together)) == len(set(texts))
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=25)
+@given(st.lists(st.tuples(st.text("abc", min_size=1), st.integers(1, 60)), max_size=12), st.integers(1, 300))
+def test_parsing_in_windows_gives_the_same_phrases_and_root(repeated, window_bytes):
+    def phrases(levels):
+        found = [phrase for level in levels for phrase in zip(level.names.tolist(), level.n_bytes.tolist())]
+        return sorted(found), found[-1]
+
+    text = pa.array([prose(20) + "".join(unit * times + prose(times % 7, times) for unit, times in repeated)])
+    assert phrases(parse(text, window_bytes)) == phrases(parse(text))
+
+
+def test_a_very_long_text_takes_little_more_memory_than_its_windows():
+    def peak_bytes(copies):
+        texts = pa.array([prose(2_000) * copies])
+        tracemalloc.start()
+        try:
+            fingerprint_texts(texts)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(1_000) < 1.5 * peak_bytes(200)
+
+
 def test_likeness_follows_the_shared_share(spark):
     first, second, third, other = (prose(1_500, seed) for seed in range(4))
     whole = first + second + third
