@@ -2,6 +2,7 @@
 
 All bits of a hash lie in one 64-bit word. A bit enters the second filter when it is set in the first
 for the second time, whether by one task or by two, so a repeated hash is never missed.
+Filters that are too large for one machine are built in parts, and probed by a join.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flowsieve.llm.batches import Columns, map_batches
-from flowsieve.llm.spans import mix
+from flowsieve.operators.joins import join_skewed
 
-_BITS_PER_HASH = 5
+# A hash sets five bits of its word. These fields of the hash, of six bits each, say which.
+_BIT_FIELDS = (34, 40, 46, 52, 58)
 # Filters are merged in shards of this many words, so that no task reads every other task's whole filter.
 _SHARD_WORDS = 1 << 10
+_WORDS_PER_BATCH = 1 << 18
 
 
 def filter_words(bits: int) -> int:
@@ -26,11 +30,15 @@ def filter_words(bits: int) -> int:
 
 
 def _places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    draws, masks = mix(hashes), np.zeros(len(hashes), np.uint64)
-    for _ in range(_BITS_PER_HASH):
-        masks |= np.uint64(1) << (draws & np.uint64(63))
-        draws >>= np.uint64(6)
-    return (hashes % np.uint64(words)).astype(np.int64), masks
+    masks = np.zeros(len(hashes), np.uint64)
+    for field in _BIT_FIELDS:
+        masks |= np.uint64(1) << (hashes >> np.uint64(field) & np.uint64(63))
+    return hashes.view(np.int64) % words, masks
+
+
+def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
+    distinct, counts = np.unique(hashes, return_counts=True)
+    return np.concatenate([distinct, distinct[counts > 1]])
 
 
 def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -41,8 +49,7 @@ def may_contain(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def add(once: np.ndarray, twice: np.ndarray, hashes: np.ndarray) -> None:
     """Note hashes in both filters. Those that fall on the same word take turns, so each sees the others."""
-    distinct, counts = np.unique(hashes, return_counts=True)
-    words, masks = _places(np.concatenate([distinct, distinct[counts > 1]]), len(once))
+    words, masks = _places(_at_most_twice(hashes), len(once))
     while len(words):
         word, turn = np.unique(words, return_index=True)
         twice[word] |= once[word] & masks[turn]
@@ -80,3 +87,31 @@ def twice_seen_filter(
     for shard, bits in zip(shards["shard"].to_pylist(), shards["bits"]):
         whole[shard] = np.frombuffer(bits.as_buffer(), np.uint64)
     return whole.ravel()
+
+
+def keep_twice_seen(rows: DataFrame, words: int, part_words: int, spread_by: Column) -> DataFrame:
+    """Keep the rows whose ``hash`` may come more than once, by filters that no machine holds whole.
+
+    Each task fills ``part_words`` of both filters. The second one becomes a table of its words, and
+    the rows of a hot hash join theirs in many tasks, to which they are dealt by ``spread_by``.
+    """
+    parts = -(-words // part_words)
+    word = F.pmod("hash", F.lit(parts * part_words))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((_at_most_twice(batch["hash"].to_numpy()),) for batch in batches)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        (once, twice), part = np.zeros((2, part_words), np.uint64), 0
+        for batch in batches:
+            part = batch["part"][0].as_py()
+            add(once, twice, batch["hash"].to_numpy().view(np.uint64))
+        for first in range(0, part_words, _WORDS_PER_BATCH):
+            used = first + np.flatnonzero(twice[first : first + _WORDS_PER_BATCH])
+            yield part * part_words + used, twice[used].view(np.int64)
+
+    hashes = map_batches(rows.select("hash"), thin, "hash bigint").withColumn("part", (word / part_words).cast("int"))
+    seen_twice = map_batches(hashes.repartitionById(parts, "part"), fill, "word bigint, bits bigint")
+    has_bits = " AND ".join(f"bit_get(bits, int(shiftright(hash, {field}) & 63)) = 1" for field in _BIT_FIELDS)
+    probed = join_skewed(rows.withColumn("word", word), seen_twice, "word", spread_by)
+    return probed.where(has_bits).select(rows.columns)

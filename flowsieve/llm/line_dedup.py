@@ -3,11 +3,14 @@
 A first pass fills two Bloom filters with the hashes of all lines. A second pass lets only the lines
 that the twice-seen filter suspects into the shuffle, where their full text confirms the repeat and
 the least ``doc_id`` is chosen to keep it. A false suspicion costs a shuffled line and nothing else.
+
+The filters grow with the corpus. While they are small, the twice-seen one is broadcast to the lines.
+Beyond that they stay in parts on the executors, and the lines' hashes are sent to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +30,10 @@ from flowsieve.session import as_table
 _WHITE_SPACE = " \t\n\v\f\r"
 # About one line in a hundred is then suspected wrongly.
 _FILTER_BITS_PER_LINE = 12
+# A filter with this many times its lines suspects a fifth of them, which still costs less than probing by a join.
+_MAX_OVERLOAD = 3
+
+_ROW = "row struct<doc_id: bigint, text_hash: bigint>"
 
 
 class _Keys(NamedTuple):
@@ -48,28 +55,55 @@ def _line_keys(texts: pa.Array, min_chars: int) -> _Keys:
     return _Keys(owners(counts)[long], ranges(0, counts)[long], keys, span_hashes(data, bounds[:-1], bounds[1:]))
 
 
-def suspected_repeats(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = 64 << 20) -> DataFrame:
-    """The lines whose key may occur twice, as ``row`` (a ``row_key``), ``line`` (from 0) and ``key``.
+def _chosen_lines(
+    texts: DataFrame, min_chars: int, choose: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The lines that a function of a batch and of its lines' hashes marks."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            keys = _line_keys(batch["text"], min_chars)
+            found = np.flatnonzero(choose(batch, keys.hashes))
+            yield batch["row"].take(keys.row[found]), keys.line[found], keys.key.take(found)
+
+    return map_batches(texts, chosen, f"{_ROW}, line int, key string")
 
-    The filters are sized for the number of lines, but to no more than ``max_filter_bytes``, which
-    bounds the broadcast. Fuller filters suspect more lines, at worst all, and never miss a repeat.
-    """
-    texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
-    lines = texts.agg(F.sum(F.array_size(F.split("text", "\n")))).first()[0] or 0
-    words = bloom.filter_words(min(lines * _FILTER_BITS_PER_LINE, 8 * max_filter_bytes))
 
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _suspects_by_broadcast(texts: DataFrame, min_chars: int, words: int) -> DataFrame:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (_line_keys(batch["text"], min_chars).hashes for batch in text_batches(batches))
 
-    seen_twice = docs.sparkSession.sparkContext.broadcast(bloom.twice_seen_filter(texts.select("text"), hashes, words))
+    seen_twice = texts.sparkSession.sparkContext.broadcast(bloom.twice_seen_filter(texts.select("text"), hashed, words))
+    return _chosen_lines(texts, min_chars, lambda _, hashes: bloom.may_contain(seen_twice.value, hashes))
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _suspects_by_join(texts: DataFrame, min_chars: int, words: int, part_words: int) -> DataFrame:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_batches(batches):
             keys = _line_keys(batch["text"], min_chars)
-            found = np.flatnonzero(bloom.may_contain(seen_twice.value, keys.hashes))
-            yield batch["row"].take(keys.row[found]), keys.line[found], keys.key.take(found)
+            yield batch["row"].take(keys.row), keys.hashes.view(np.int64)
+
+    def is_listed(batch: pa.RecordBatch, hashes: np.ndarray) -> np.ndarray:
+        return np.isin(hashes, batch["hashes"].flatten().to_numpy().view(np.uint64))
 
-    return map_batches(texts, suspects, "row struct<doc_id: bigint, text_hash: bigint>, line int, key string")
+    probes = as_table(map_batches(texts, hashed, f"{_ROW}, hash bigint"))
+    suspected = bloom.keep_twice_seen(probes, words, part_words, F.col("row"))
+    listed = suspected.groupBy("row").agg(F.collect_set("hash").alias("hashes"))
+    return _chosen_lines(texts.join(listed, "row"), min_chars, is_listed)
+
+
+def suspected_repeats(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = 64 << 20) -> DataFrame:
+    """The lines whose key may occur twice, as ``row`` (a ``row_key``), ``line`` (from 0) and ``key``.
+
+    The filters are sized for the number of lines and never miss a repeat. ``max_filter_bytes`` bounds
+    how much of each is broadcast or held by one task.
+    """
+    texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
+    lines = texts.agg(F.sum(F.array_size(F.split("text", "\n")))).first()[0] or 0
+    words, max_words = bloom.filter_words(lines * _FILTER_BITS_PER_LINE), bloom.filter_words(8 * max_filter_bytes)
+    if words <= _MAX_OVERLOAD * max_words:
+        return _suspects_by_broadcast(texts, min_chars, min(words, max_words))
+    return _suspects_by_join(texts, min_chars, words, max_words)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_bytes: int = 64 << 20) -> DataFrame:

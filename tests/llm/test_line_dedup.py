@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from flowsieve.llm import bloom
 from flowsieve.llm.line_dedup import drop_repeated_lines, suspected_repeats
@@ -49,6 +50,13 @@ def test_few_lines_but_the_repeated_ones_are_shuffled(spark):
     assert len(suspects) < 200
 
 
+def test_filters_in_parts_suspect_few_lines_however_little_a_task_may_hold(spark):
+    rows = [(number, numbered_lines(1000 * number, 1001)) for number in range(60)]
+    suspects = Counter(values(suspected_repeats(documents(spark, rows), max_filter_bytes=1), "key"))
+    assert all(suspects[f"line number {1000 * number}"] == 2 for number in range(1, 60))
+    assert suspects.total() < 0.02 * 60_000
+
+
 def test_odd_rows_and_keys(spark):
     rows = odd_documents(
         "All rights reserved\nall rights reserved\nninechars\nÉÉÉÉÉÉÉÉÉÉ\n😀😀😀😀😀😀😀😀😀",
@@ -60,10 +68,12 @@ def test_odd_rows_and_keys(spark):
     assert Counter(drop_repeated_lines(documents(spark, rows)).collect()) == brute_force(rows)
 
 
-def test_saturated_filters_a_hot_line_and_a_very_long_text(without_broadcasts):
+@pytest.mark.parametrize("max_filter_bytes", [1 << 16, 1], ids=["overloaded", "in parts"])
+def test_small_filters_a_hot_line_and_a_very_long_text(without_broadcasts, max_filter_bytes):
     rows = [(number, f"a line that all share\nown line {number:05d}") for number in range(300)]
     rows += [(-1, numbered_lines(0, 60_000)), (500, numbered_lines(30_000, 60_000))]
-    result = drop_repeated_lines(documents(without_broadcasts, rows), max_filter_bytes=1)
+    rows += odd_documents("A line that all share", "A TEXT WITHOUT AN ID")
+    result = drop_repeated_lines(documents(without_broadcasts, rows), max_filter_bytes=max_filter_bytes)
     assert Counter(result.collect()) == brute_force(rows)
 
 
