@@ -7,8 +7,8 @@ documents with all of them, so the neighbours are exact and the corpus is never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from flowsieve.llm.terms import TERMS, term_vectors
 from flowsieve.session import as_table
 
 ACCEPT_FROM = 0.3
-# A vote weighs its cosine to this power. All texts share common terms, so under plain cosines the few
-# examples of a rare kind of junk would be outvoted by far less similar prose.
-SHARPNESS = 32
+# A vote weighs its cosine to one of these powers. All texts share common terms, so under plain cosines
+# the few examples of a rare kind of junk can be outvoted by far less similar prose.
+SHARPNESSES = (1, 2, 4, 8, 16, 32, 64, 128)
 
 # The sample's term products are summed in this many parts on any cluster, so the model is the same on all.
 _FITTING_TASKS = 4
@@ -39,23 +39,42 @@ class QualityModel:
     examples: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: int = 1
+    """The power of its cosine by which a neighbour's vote is weighted."""
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The mean label of each text's nearest examples, weighted by their cosine similarity."""
         if not len(self.labels):
             return np.ones(len(texts))
-        vectors = _embed(term_vectors(texts), self.projection)
-        rows = max(1, _BLOCK_PRODUCTS // len(self.labels))
-        return np.concatenate([self._vote(vectors[at : at + rows]) for at in range(0, len(vectors), rows)])
-
-    def _vote(self, vectors: np.ndarray) -> np.ndarray:
-        cosines = vectors @ self.examples.T
+        blocks = self._blocks(_embed(term_vectors(texts), self.projection))
+        return np.concatenate([self._vote(block @ self.examples.T, [self.sharpness])[0] for block in blocks])
+
+    def left_out_errors(self, examples: np.ndarray) -> np.ndarray:
+        """For each of ``SHARPNESSES``, the squared error of these examples when only the others vote on each."""
+        errors = np.zeros(len(SHARPNESSES))
+        for block in self._blocks(examples):
+            cosines = self.examples[block] @ self.examples.T
+            cosines[np.arange(len(block)), block] = -np.inf
+            errors += np.square(self._vote(cosines, SHARPNESSES) - self.labels[block]).sum(axis=1)
+        return errors
+
+    def _blocks(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        size = max(1, _BLOCK_PRODUCTS // len(self.labels))
+        return (rows[at : at + size] for at in range(0, len(rows), size))
+
+    def _vote(self, cosines: np.ndarray, sharpnesses: Sequence[int]) -> np.ndarray:
+        """From the cosines of some texts with all examples, one row of scores per sharpness."""
         last = max(len(self.labels) - self.neighbours, 0)
-        text, example = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None])
-        weights = np.maximum(cosines[text, example], 0).astype(np.float64) ** SHARPNESS
-        total = np.bincount(text, weights, len(vectors))
-        votes = np.bincount(text, weights * self.labels[example], len(vectors))
-        return np.divide(votes, total, out=np.zeros(len(vectors)), where=total > 0)
+        nearest = np.partition(cosines, last, axis=1)[:, last:]
+        text, example = np.nonzero(cosines >= np.maximum(nearest[:, :1], np.finfo(cosines.dtype).tiny))
+        # Measured against the nearest neighbour, the weights cannot all vanish under a high power.
+        closeness = cosines[text, example].astype(np.float64) / nearest.max(axis=1)[text]
+        scores = np.zeros((len(sharpnesses), len(cosines)))
+        for row, sharpness in zip(scores, sharpnesses):
+            weights = closeness**sharpness
+            total = np.bincount(text, weights, len(row))
+            np.divide(np.bincount(text, weights * self.labels[example], len(row)), total, out=row, where=total > 0)
+        return scores
 
 
 def _embed(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
@@ -98,6 +117,19 @@ def _latent_axes(examples: DataFrame, dimensions: int) -> np.ndarray:
     return np.ascontiguousarray(axes[:, ::-1][:, :dimensions], np.float32)
 
 
+def _best_sharpness(spark: SparkSession, model: QualityModel) -> int:
+    """Leave-one-out validation on the model's own examples. Of equally good powers the lowest wins."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def validate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ((list(SHARPNESSES), shared.value.left_out_errors(batch["id"].to_numpy())) for batch in batches)
+
+    examples = spark.range(len(model.labels), numPartitions=_FITTING_TASKS)
+    errors = map_batches(examples, validate, "sharpness int, error double").groupBy("sharpness")
+    best = errors.agg(F.round(F.sum("error"), 6).alias("error")).orderBy("error", "sharpness").first()
+    return best.sharpness if best else model.sharpness
+
+
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 16_384, dimensions: int = 48, neighbours: int = 15
 ) -> QualityModel:
@@ -105,7 +137,8 @@ def fit_quality_model(
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their id. That bounds
     the model at ``4 * max_examples * (dimensions + 1)`` bytes beside its projection. Labels that are
-    null or have no document are ignored, and several labels of one document are averaged.
+    null or have no document are ignored, and several labels of one document are averaged. How
+    sharply similarity weighs a vote is learned from the same examples, by leaving each out in turn.
     """
     examples = as_table(_labelled_terms(docs, labels.select("doc_id", "quality"), max_examples))
     projection = _latent_axes(examples, dimensions)
@@ -116,7 +149,8 @@ def fit_quality_model(
 
     latent = map_batches(examples, embed, "doc_id bigint, label float, vector array<float>").toArrow().sort_by("doc_id")
     vectors = as_matrix(latent["vector"].combine_chunks(), projection.shape[1])
-    return QualityModel(projection, vectors, latent["label"].to_numpy(), neighbours)
+    model = QualityModel(projection, vectors, latent["label"].to_numpy(), neighbours)
+    return replace(model, sharpness=_best_sharpness(docs.sparkSession, model))
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column | str = "text") -> Column:

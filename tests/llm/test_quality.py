@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -38,24 +40,40 @@ def test_each_labelled_document_is_one_example(voters):
     assert voters.labels.tolist() == [0, 1] * 60 + [0.5]
 
 
-def test_blocked_votes_equal_a_brute_force_search(voters, monkeypatch):
+@pytest.mark.parametrize("sharpness", [1, 32])
+def test_blocked_votes_equal_a_brute_force_search(voters, monkeypatch, sharpness):
     monkeypatch.setattr(quality, "_BLOCK_PRODUCTS", 500)
     texts = pa.array([f"{prose(10 * share, share)} {junk(share)}" for share in range(1, 20)])
     expected = []
     for vector in term_vectors(texts) @ voters.projection:
         nearest = sorted(zip(voters.examples @ vector / np.linalg.norm(vector), voters.labels), reverse=True)[:5]
         cosines, labels = np.array(nearest).T
-        expected.append(np.average(labels, weights=cosines**quality.SHARPNESS))
-    assert voters.score(texts) == pytest.approx(expected, abs=1e-4)
+        expected.append(np.average(labels, weights=cosines**sharpness))
+    assert replace(voters, sharpness=sharpness).score(texts) == pytest.approx(expected, abs=1e-4)
     assert min(expected) < 0.3 < max(expected)
 
 
 def test_one_close_example_outweighs_many_distant_ones(voters):
     chosen = [0, *range(1, 40, 2)]
-    few = quality.QualityModel(voters.projection, voters.examples[chosen], voters.labels[chosen], neighbours=15)
+    few = replace(voters, examples=voters.examples[chosen], labels=voters.labels[chosen], neighbours=15, sharpness=32)
     assert few.score(pa.array([junk(300)]))[0] < quality.ACCEPT_FROM
 
 
+def test_an_example_does_not_vote_on_itself(voters):
+    rivals = replace(voters, examples=voters.examples[[1, 3]], labels=np.array([0, 1]))
+    assert rivals.left_out_errors(np.arange(2)).tolist() == [2] * len(quality.SHARPNESSES)
+
+
+def test_rare_junk_sharpens_the_vote_and_noisy_labels_do_not(spark):
+    def fitted(label_of):
+        return quality.fit_quality_model(docs, small_table(spark, [(at, label_of(at)) for at in range(62)], LABEL))
+
+    docs = documents(spark, enumerate([*(prose(80, seed) for seed in range(60)), junk(1), junk(4)]))
+    rare, noisy = fitted(lambda at: int(at < 60)), fitted(lambda at: at % 2)
+    assert rare.sharpness > noisy.sharpness
+    assert (rare.score(pa.array([junk(301), prose(80, 301)])) >= quality.ACCEPT_FROM).tolist() == [False, True]
+
+
 def test_examples_that_tie_all_vote(voters):
     tied = quality.QualityModel(voters.projection, voters.examples[[1, 1, 1, 1]], np.array([1, 0, 0, 0]), neighbours=1)
     assert tied.score(pa.array([prose(80, 1)])) == pytest.approx([0.25])
