@@ -20,6 +20,7 @@ _BLOCKS = _CONTAINERS.union(
     "address aside blockquote caption dd dialog dl dt fieldset figcaption figure footer form".split(),
     "h1 h2 h3 h4 h5 h6 header hr li menu nav ol p pre summary table th tr ul".split(),
 )
+_WRAPPERS = frozenset("article div form".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _FURNITURE = frozenset(
     "aside button dialog footer form iframe menu nav noscript script select style svg template textarea title".split()
@@ -35,12 +36,15 @@ _IMPLIED_ENDS = {
 }
 # Words by which a class, id or role names something other than the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo related share sidebar
-    sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies footer gdpr masthead menu nav navbar navigation newsletter notice pagination
+    popup promo related replies share sidebar sponsor sponsored subscribe""".split()
 )
 # A class such as has-sidebar or tag-cookies describes an element's surroundings or topic, not its role.
 _DESCRIBING_WORDS = frozenset("category has no tag with".split())
+# Words for the top of a page, whose heading names the site and not an article.
+_HEADER_WORDS = frozenset("banner header masthead nav navbar".split())
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements below this depth keep their text but share their ancestor's node, which bounds all recursion.
 _MAX_DEPTH = 64
@@ -77,27 +81,50 @@ class _Open(NamedTuple):
     node: _Node
     is_furniture: bool
     in_link: bool
-    scope: int
+    in_main: bool
+    article: int
+    """The number of the innermost article element, or 0 outside any."""
     block_at: int
     """Where on the stack the innermost block-level element lies."""
+    doubtful: tuple[int, ...]
+    """The numbers of the enclosing elements that pass for furniture, but may wrap the whole page."""
+
+    @property
+    def is_headline(self) -> bool:
+        return self.node.label.startswith("h1")
 
 
 @functools.lru_cache(maxsize=4096)
 def _role_words(names: str) -> frozenset[str]:
-    split = (re.findall("[a-z]+", name) for name in names.lower().split())
+    hyphenated = re.sub("(?<=[a-z])(?=[A-Z][a-z])", "-", names).lower()
+    split = (re.findall("[a-z]+", name) for name in hyphenated.split())
     return frozenset(word for words in split if _DESCRIBING_WORDS.isdisjoint(words) for word in words)
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = attributes.get("style")
+    return "hidden" in attributes or bool(style and _INVISIBLE_STYLE.search(style))
+
+
 class _PageParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, spared: tuple[int, ...] = ()) -> None:
         super().__init__(convert_charrefs=True)
         self.root = _Node("")
-        self.blocks: list[tuple[_Node, str, bool, int]] = []
-        self._stack = [_Open("", self.root, False, False, PAGE, 0)]
+        self.blocks: list[tuple[_Open, str, bool]] = []
+        self.around_headline: tuple[int, ...] = ()
+        """The doubtful furniture around the first headline that has any."""
+        self._spared, self._elements = spared, 0
+        self._stack = [_Open("", self.root, False, False, False, 0, 0, ())]
         self._open_tags: Counter[tuple[str, int]] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
+    def read(self, html: str) -> _PageParser:
+        self.feed(html)
+        self.close()
+        self.end_block()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_block()
@@ -125,8 +152,7 @@ class _PageParser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._stack[-1]
-            self.blocks.append((element.node, text, 2 * self._link_chars > len(text), element.scope))
+            self.blocks.append((self._stack[-1], text, 2 * self._link_chars > len(text)))
         self._pieces, self._link_chars = [], 0
 
     @staticmethod
@@ -137,20 +163,26 @@ class _PageParser(HTMLParser):
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._stack[-1]
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        is_main = tag == "main" or attributes.get("role") == "main"
-        is_furniture = not is_main and (
-            parent.is_furniture
-            or tag in _FURNITURE
-            or "hidden" in attributes
-            or not _FURNITURE_WORDS.isdisjoint(_role_words(names))
-            or (parent.scope == PAGE and "header" in (tag, *_role_words(names)))
+        self._elements += 1
+        words, is_main = _role_words(names), tag == "main" or attributes.get("role") == "main"
+        is_named = self._elements not in self._spared and (
+            tag in _FURNITURE
+            or not _FURNITURE_WORDS.isdisjoint(words)
+            or (not parent.in_main and not parent.article and (tag == "header" or "header" in words))
         )
-        scope = max(parent.scope, ARTICLE if tag == "article" else MAIN if is_main else PAGE)
+        is_furniture = not is_main and (parent.is_furniture or is_named or _is_hidden(attributes))
+        doubtful = parent.doubtful
+        if is_named and tag in _WRAPPERS and _HEADER_WORDS.isdisjoint(words) and len(doubtful) < _MAX_DEPTH:
+            doubtful = (*doubtful, self._elements)
+        if tag == "h1":
+            self.around_headline = self.around_headline or doubtful
         node, block_at = parent.node, len(self._stack) if tag in _BLOCKS else parent.block_at
         if tag in _BLOCKS and not is_furniture and node.depth < _MAX_DEPTH:
             node = _Node(":".join([tag, *re.findall("[A-Za-z_-]+", names)[:1]]), node.depth + 1)
             parent.node.children.append(node)
-        self._stack.append(_Open(tag, node, is_furniture, parent.in_link or "href" in attributes, scope, block_at))
+        in_link, in_main = parent.in_link or "href" in attributes, parent.in_main or is_main
+        article = self._elements if tag == "article" else parent.article
+        self._stack.append(_Open(tag, node, is_furniture, in_link, in_main, article, block_at, doubtful))
         self._open_tags[self._reach(tag, block_at)] += 1
 
     def _close_from(self, at: int) -> None:
@@ -167,16 +199,30 @@ def _outline(nodes: list[_Node], places: Iterator[int]) -> Outline:
     return nodes[0].label, tuple(_outline(alike, places) for alike in kinds.values())
 
 
+def _main_articles(elements: list[_Open]) -> set[int]:
+    """The articles with a headline and more text, or else the only one. Others are teasers or comments."""
+    headed = {element.article for element in elements if element.is_headline} - {0}
+    filled = {element.article for element in elements if not element.is_headline} - {0}
+    return headed & filled if len(headed | filled) > 1 else headed | filled
+
+
 def parse_page(html: str) -> tuple[Outline, list[Block]]:
-    """A page's outline and its blocks in order, without what the markup declares to be furniture."""
-    parser = _PageParser()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    outline = _outline([parser.root], itertools.count())
+    """A page's outline and its blocks in order, without what the markup declares to be furniture.
+
+    If nothing but links is left, a form or a misleading class around the headline counts as plain layout.
+    """
+    page = _PageParser().read(html)
+    if page.around_headline and all(is_link for _, _, is_link in page.blocks):
+        page = _PageParser(spared=page.around_headline).read(html)
+    outline = _outline([page.root], itertools.count())
+    articles = _main_articles([element for element, _, _ in page.blocks])
+
+    def scope(element: _Open) -> int:
+        return ARTICLE if element.article in articles else MAIN if element.in_main else PAGE
+
     return outline, [
-        Block(node.place, text, is_link, node.label.startswith("h1"), scope)
-        for node, text, is_link, scope in parser.blocks
+        Block(element.node.place, text, is_link, element.is_headline, scope(element))
+        for element, text, is_link in page.blocks
     ]
 
 

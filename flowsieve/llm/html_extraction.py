@@ -2,7 +2,8 @@
 
 Every page is aligned by simple tree matching with its host's commonest outline, which gives the
 same slot name to corresponding nodes. Spark then counts, over all pages, which texts stand in which
-slot. Constant ones are the template, and the container with most of the varying text is the content.
+slot. Constant ones are the template, and the container with most of the varying text is the content,
+unless a smaller one has the headline and a good part of it.
 Since pages meet only in aggregations, a host of any size is spread over all tasks.
 
 Menus, adverts and comments vary from page to page as well. They go by what their markup declares,
@@ -34,6 +35,8 @@ MIN_HOST_SHARE = 0.05
 MIN_PAGES, MIN_PAGES_IN_ARTICLE = 2, 4
 # The content is the innermost container with this share of the host's varying text.
 CONTENT_SHARE = 2 / 3
+# Beside a varying headline this share suffices, so that long comments do not pass for the content.
+HEADED_SHARE = 1 / 3
 
 _PARSED = """page_id bigint, url string, host string, outline string,
     blocks array<struct<place: int, text: string, is_link: boolean, is_headline: boolean, scope: int>>"""
@@ -77,16 +80,18 @@ def _slot_texts(aligned: DataFrame) -> DataFrame:
         "host",
         "page",
         "scope",
+        "is_headline",
         F.get("slots", "place").alias("slot"),
         F.xxhash64(F.get("slots", "place"), "text").alias("mark"),
         F.when(F.col("is_link"), 0).otherwise(F.length("text")).alias("chars"),
     )
     levels = [["host", "page"], ["host", "page", "slot"], ["host", "page", "slot", "mark"]]
+    roles = [F.max(role).alias(role) for role in ("scope", "is_headline")]
     return (
         marks.groupingSets(levels, *levels[-1])
-        .agg(F.max("chars").alias("chars"), F.max("scope").alias("scope"))
+        .agg(F.max("chars").alias("chars"), *roles)
         .groupBy("host", "slot", "mark")
-        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.max("scope").alias("scope"))
+        .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"), *roles)
     )
 
 
@@ -102,27 +107,36 @@ def _constant_texts(counts: DataFrame) -> DataFrame:
     )
 
 
+def _contents(containers: DataFrame) -> DataFrame:
+    """Choose each host's ``content`` by its containers' shares of the ``total`` varying text."""
+
+    def innermost(qualifies: Column) -> Column:
+        return F.concat(F.max(F.when(qualifies, F.col("container"))), F.lit("/"))
+
+    varying, headlines, total = F.col("varying"), F.col("headlines"), F.col("total")
+    fullest = innermost(varying >= CONTENT_SHARE * total)
+    headed = innermost((headlines > 0) & (varying - headlines >= HEADED_SHARE * total))
+    content = F.when(~fullest.startswith(headed), headed).otherwise(fullest)
+    return containers.groupBy("host").agg(content.alias("content"))
+
+
 def induce_wrappers(aligned: DataFrame) -> DataFrame:
     """Per host: the hashes of its ``template`` texts with their slots, and the name of its ``content`` container."""
     counts = as_table(_slot_texts(aligned))
-    all_text = counts.where("mark IS NOT NULL").selectExpr("host", "slot", "chars", "NULL AS mark")
+    all_text = counts.where("mark IS NOT NULL").selectExpr("host", "slot", "is_headline", "chars", "NULL AS mark")
     around = "transform(sequence(1, regexp_count(slot, '/')), depth -> substring_index(slot, '/', depth))"
     template = F.collect_list(F.when(F.col("container") == "", F.col("mark")))
+    headlines = F.sum(F.when(F.col("is_headline"), F.col("chars")))
     containers = as_table(
-        all_text.union(_constant_texts(counts).selectExpr("host", "slot", "-chars", "mark"))
+        all_text.union(_constant_texts(counts).selectExpr("host", "slot", "is_headline", "-chars", "mark"))
         .withColumn("container", F.explode(F.expr(around)))
         .groupBy("host", "container")
-        .agg(F.sum("chars").alias("varying"), template.alias("template"))
+        .agg(F.sum("chars").alias("varying"), headlines.alias("headlines"), template.alias("template"))
     )
     whole_pages = containers.where(F.col("container") == "")
     totals = whole_pages.select("host", F.col("varying").alias("total"))
-    return (
-        join_lookup(containers, totals, "host", F.col("container"))
-        .where(F.col("varying") >= CONTENT_SHARE * F.col("total"))
-        .groupBy("host")
-        .agg(F.concat(F.max("container"), F.lit("/")).alias("content"))
-        .join(whole_pages.select("host", "template"), "host")
-    )
+    contents = _contents(join_lookup(containers, totals, "host", F.col("container")))
+    return contents.join(whole_pages.select("host", "template"), "host")
 
 
 def apply_wrappers(aligned: DataFrame, wrappers: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ def extracted(spark, rows):
         ('<p>a<span class="ad-slot">x<span>y</span>z</span>b</p><div id="comments"><article>c</article></div>', ["ab"]),
         ('<div class="has-sidebar"><b><p>one</b> two</p></div><aside>x</aside><p hidden>y</p>', ["one two"]),
         ("<form><nav>menu</nav><main><p>inside a form</main></form>", ["inside a form"]),
+        ('<div class="cookieBar">x</div><p style="color: red; DISPLAY: none">y</p><p class="hasSidebar">z', ["z"]),
+        ('<form><nav>a</nav><div class="sidebar-left"><h1>b</h1>c<p class="ad">d</div></form>', ["b", "c"]),
+        ('<div id="masthead"><h1>The Daily Example</h1></div><form>Search</form>', []),
         pytest.param("<div>" * 5_000 + "deep", ["deep"], id="deep"),
     ],
 )
@@ -72,6 +75,23 @@ def test_a_wrapper_finds_the_content_where_the_markup_names_nothing(without_broa
     assert extracted(without_broadcasts, rows) == [(number, " ".join(story)) for number, story in enumerate(stories)]
 
 
+def test_unnamed_comments_and_teasers_go_even_if_they_outweigh_the_story(spark):
+    layouts = [
+        "<div><div>{story}</div><div><div><b>Reader</b><p>{first}</div><div><b>Reader</b><p>{second}</div></div></div>",
+        "<div>{story}</div><div><article><p>{first}</article><article><p>{second}</article></div>",
+        "<article>{story}<div><article><p>{first}</article></div></article><article><p>{second}</article>",
+        "<table><tr><td><p>{first}<td>{story}<td><h4>{second}</h4></table>",
+    ]
+    rows, expected = [], []
+    for number in range(5 * len(layouts)):
+        site, title, body = number % len(layouts), f"Title {number}", prose(90, number)
+        others = {"first": prose(55, 100 + number), "second": prose(55, 200 + number)}
+        html = layouts[site].format(story=f"<h1>{title}</h1><p>{body}</p>", **others)
+        rows.append((number, f"http://site{site}.example/{number}", html))
+        expected.append((number, f"{title} {body}"))
+    assert extracted(spark, rows) == expected
+
+
 def test_odd_pages(spark):
     long = [prose(100, seed) for seed in range(2_000)]
     copied = "<nav>menu</nav><div><p>One story, twice.</p></div>"
