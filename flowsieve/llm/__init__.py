@@ -2,6 +2,6 @@
 
 Each takes and returns DataFrames. It reads only the columns that its docstring names, so further
 columns may have any name. A null text counts as empty, and every text is processed whole, for
-which a Python worker needs a few dozen bytes per byte of the longest one.
+which a Python worker needs up to a few dozen bytes per byte of the longest one.
 ``queries`` applies the operators to the tables of a data folder.
 """

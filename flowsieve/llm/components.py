@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.operators.joins import join_lookup
 from flowsieve.session import as_table
 
 
@@ -20,14 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The least node of a component has no row. Edges point from a node to a smaller parent. Each step
     ties a node's parents to the least of them, and then lets every edge skip a generation, so a path
-    shrinks by half. The only hot key, a large star's centre, meets a plain join that Spark splits.
+    shrinks by half. A large star's centre is a hot key of both joins, and is salted.
     """
     first, second = (F.col(name) for name in links.columns)
     pointed = links.where(first != second).select(F.greatest(first, second), F.least(first, second))
     edges = as_table(pointed.toDF("node", "parent").distinct())
     while not _is_forest_of_stars(edges):
         least = as_table(edges.groupBy("node").agg(F.min("parent").alias("least")))
-        ties = edges.join(least, "node").where("parent != least").select("parent", "least")
-        skipping = least.union(ties).toDF("node", "parent").join(least.toDF("parent", "grandparent"), "parent", "left")
+        ties = join_lookup(edges, least, "node", F.col("parent")).where("parent != least").select("parent", "least")
+        tied = least.union(ties).toDF("node", "parent")
+        skipping = join_lookup(tied, least.toDF("parent", "grandparent"), "parent", F.col("node"), "left")
         edges = as_table(skipping.select("node", F.coalesce("grandparent", "parent").alias("parent")).distinct())
     return edges.toDF("node", "component")

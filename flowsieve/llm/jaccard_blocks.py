@@ -50,7 +50,7 @@ class Block:
     """The documents of one block, and the tree over those that are indexed."""
 
     def __init__(self, rows: pa.RecordBatch, similarity: Similarity) -> None:
-        self.similarity, self.sets = similarity, None
+        self.rows, self.similarity, self.sets = rows, similarity, None
         if "text" in rows.schema.names:
             describe = functools.cache(self._describe)
             self.sets, points = zip(*map(describe, rows["text"].cast(pa.large_binary()).to_pylist()))
@@ -88,10 +88,10 @@ class Block:
         return np.stack([self.labels, labels])[:, self.labels != labels]
 
     def link_counts(self) -> np.ndarray:
-        """Pairs of a probing document's label and the number of indexed ones that it links with."""
-        others = ((probe, self._candidates(probe)) for probe in self.probing)
+        """Pairs of a probing text's label and the ``copies`` of the indexed ones that it links with, its own too."""
+        copies = self.rows["copies"].to_pylist()
         counts = [
-            sum(self._links(probe, other) for other in candidates[self.labels[candidates] != self.labels[probe]])
-            for probe, candidates in others
+            sum(copies[other] for other in self._candidates(probe).tolist() if self._links(probe, other))
+            for probe in self.probing
         ]
         return np.array([self.labels[self.probing], counts], np.int64)

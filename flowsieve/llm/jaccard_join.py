@@ -206,21 +206,42 @@ def near_duplicate_groups(
     return _with_component(points.select("doc_id", "n_shingles"), components)
 
 
+def _linked_texts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct texts of each document that links with another, with their ``digest`` and its group as ``cell``."""
+    sizes = groups.groupBy(F.col("component_id").alias("cell"), "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    linked = sizes.where("cell != doc_id")
+    roots = sizes.join(linked.select(F.col("cell").alias("doc_id")).distinct(), "doc_id")
+    texts = _texts(docs).join(broadcast_if_small(as_table(linked.unionByName(roots))), "doc_id")
+    return as_table(texts.withColumn("digest", F.sha2("text", 256)).dropDuplicates(["doc_id", "digest"]))
+
+
 def with_link_counts(
     docs: DataFrame, groups: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Add to the result of ``near_duplicate_groups`` each document's ``n_links`` with other documents.
 
-    No pairs are written, but every link is verified, so the work grows with the square of a group.
+    Equal texts are compared as one that counts for them all. No pairs are written, but every link
+    between different texts is verified, so the work grows with the square of their number in a group.
+    A document with several texts counts once for each, and gets the count of its best linked one.
     """
-    sizes = groups.groupBy(F.col("component_id").alias("cell"), "doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
-    linked = sizes.where("cell != doc_id")
-    roots = sizes.join(linked.select(F.col("cell").alias("doc_id")).distinct(), "doc_id")
-    members = _with_tiles(as_table(linked.unionByName(roots)), F.col("n_shingles"), tile_shingles)
+    holders = _linked_texts(docs, groups)
+    shared = (F.first(name).alias(name) for name in ("cell", "n_shingles", "text"))
+    distinct = holders.groupBy("digest").agg(*shared, F.count("*").alias("copies"))
+    variants = as_table(distinct.withColumn("doc_id", F.monotonically_increasing_id()))
+
+    members = _with_tiles(variants.select("cell", "doc_id", "n_shingles"), F.col("n_shingles"), tile_shingles)
     seats = broadcast_if_small(_seats_across_tiles(members, "doc_id", F.lit(True), tile_shingles))
-    counts = _in_blocks(_texts(docs).join(seats, "doc_id"), similarity, Block.link_counts)
-    totals = counts.groupBy(F.col("label").alias("doc_id")).agg(F.sum("value").alias("n_links"))
-    return groups.join(totals, "doc_id", "left").fillna({"n_links": 0})
+    seated = variants.select("doc_id", "text", "copies").join(seats, "doc_id")
+    totals = (
+        _in_blocks(seated, similarity, Block.link_counts)
+        .groupBy(F.col("label").alias("doc_id"))
+        .agg((F.sum("value") - 1).alias("n_links"))
+        .join(variants, "doc_id")
+        .select("digest", "n_links")
+    )
+    counted = join_lookup(holders.select("doc_id", "digest"), as_table(totals), "digest", F.col("doc_id"))
+    per_document = counted.groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
+    return groups.join(per_document, "doc_id", "left").fillna({"n_links": 0})
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve.llm import jaccard_join
 from flowsieve.llm.components import connected_components
@@ -89,6 +90,11 @@ def test_near_copies_take_about_one_comparison_each(monkeypatch):
     assert len(compared) == 199
 
 
+def test_the_centre_of_a_star_may_be_a_hot_key(without_broadcasts):
+    star = without_broadcasts.range(500).selectExpr("id", "500L AS centre")
+    assert dict(connected_components(star).collect()) == dict.fromkeys(range(1, 501), 0)
+
+
 def test_components_of_a_long_path_and_of_a_star_around_its_greatest_node(spark):
     path = Random(9).sample(range(60), 60)
     links = [*itertools.pairwise(path), *((200, leaf) for leaf in range(100, 201)), (300, 300), (None, 5)]
@@ -110,6 +116,16 @@ def test_tiny_tiles_lose_no_link(without_broadcasts, tangled_texts, monkeypatch)
     assert sorted(counted.collect()) == brute_force(tangled_texts, STRICT)
 
 
+def test_the_links_of_a_flood_of_copies_are_counted_without_comparing_them(spark):
+    story, copies = prose(40), 50_000
+    flood = spark.range(copies).select(F.col("id").alias("doc_id"), F.lit(story).alias("text"))
+    others = documents(spark, [(-1, f"{story} more"), (-1, f"{story} more"), (-2, f"{story} more a b c d e f")])
+    docs = flood.union(others.select("doc_id", "text"))
+    groups = docs.selectExpr("doc_id", "44L AS n_shingles", "-2L AS component_id")
+    counted = jaccard_join.with_link_counts(docs, groups, STRICT)
+    assert dict(counted.groupBy("n_links").count().collect()) == {copies: copies, copies + 1: 2, 1: 1}
+
+
 def test_the_threshold_itself_very_long_texts_and_odd_ids(spark):
     def counting(name, shingles):
         return " ".join(f"{name}{number}" for number in range(shingles + 3))
