@@ -7,9 +7,11 @@
 3. The trees bound overlaps on the points alone, which narrows each cell to its surviving pairs.
 4. The texts of those documents join their cells, where the surviving pairs are verified.
 5. A cell that is too large for a task is first linked within tiles. Whatever that leaves outside
-   the cell's largest component then probes every tile, so no link between components is lost.
+   the cell's largest component then probes the other tiles, so no link between components is lost.
 
-A block returns one row per document at most, never its pairs.
+Every link has an end that anchors its cell, by holding the cell's shingle among its very rarest.
+Documents that merely quote a common passage are no anchors, so a large cell does not compare them
+with each other. A block returns one row per document at most, never its pairs.
 """
 
 from __future__ import annotations
@@ -86,18 +88,20 @@ def _points(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cells(points: DataFrame) -> DataFrame:
-    """Rows of ``cell`` and ``doc_id``, such that every linked pair shares a cell.
+    """Rows of ``cell``, ``doc_id`` and ``anchor``, such that every linked pair shares a cell that one of them anchors.
 
     A shingle's cell is named by its least holder, so the many shingles of one group make few cells.
     """
-    held = points.dropna(subset="doc_id").select("doc_id", "decisive", F.posexplode("rarest").alias("at", "shingle"))
+    placed = points.dropna(subset="doc_id").select("doc_id", "decisive", F.posexplode("rarest").alias("at", "shingle"))
+    held = placed.select("doc_id", "shingle", (F.col("at") < F.col("decisive")).alias("anchor"))
     shared = (
         held.groupBy("shingle")
-        .agg(F.min(F.when(F.col("at") < F.col("decisive"), F.col("doc_id"))).alias("cell"), F.count("*").alias("n"))
+        .agg(F.min(F.when(F.col("anchor"), F.col("doc_id"))).alias("cell"), F.count("*").alias("n"))
         .where("n > 1 AND cell IS NOT NULL")
         .drop("n")
     )
-    return as_table(join_skewed(held, as_table(shared), "shingle", F.col("doc_id")).select("cell", "doc_id").distinct())
+    members = join_skewed(held, as_table(shared), "shingle", F.col("doc_id"))
+    return as_table(members.groupBy("cell", "doc_id").agg(F.bool_or("anchor").alias("anchor")))
 
 
 def _n_tiles(shingles: Column, tile_shingles: int) -> Column:
@@ -114,7 +118,7 @@ def _with_tiles(members: DataFrame, shingles: Column, tile_shingles: int) -> Dat
     return join_lookup(members, as_table(large), "cell", F.col("doc_id"), "left").fillna({"tiles": 1})
 
 
-def _seats(members: DataFrame, block: Column, label: str, indexed: bool = True, probing: bool = True) -> DataFrame:
+def _seats(members: DataFrame, block: Column, label: str, indexed: bool, probing: Column | bool) -> DataFrame:
     roles = (F.lit(indexed).alias("indexed"), F.lit(probing).alias("probing"))
     return members.select("doc_id", block.alias("block"), F.col(label).alias("label"), *roles)
 
@@ -133,11 +137,12 @@ def _in_blocks(seated: DataFrame, similarity: Similarity, work: Callable[[Block]
 def _narrowed(cells: DataFrame, points: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Replace each cell whose points fit one tile by the groups that its surviving pairs connect."""
     members = _with_tiles(cells, F.lit(0), tile_shingles)
-    seats = _seats(members.where("tiles = 1"), F.col("cell"), "doc_id")
+    seats = _seats(members.where("tiles = 1"), F.col("cell"), "doc_id", indexed=True, probing=F.col("anchor"))
     survivors = _in_blocks(seats.join(points.select("doc_id", "counts"), "doc_id"), similarity, Block.merged_labels)
-    groups = survivors.select(F.col("value").alias("cell"), F.explode(F.array("label", "value")).alias("doc_id"))
-    narrowed = groups.union(members.where("tiles > 1").select("cell", "doc_id")).distinct()
-    sizes = narrowed.join(points, "doc_id").groupBy("cell", "doc_id").agg(F.sum("n_shingles").alias("n_shingles"))
+    groups = survivors.selectExpr("value AS cell", "explode(array(label, value)) AS doc_id", "true AS anchor")
+    narrowed = groups.union(members.where("tiles > 1").select(groups.columns)).groupBy("cell", "doc_id")
+    sized = narrowed.agg(F.bool_or("anchor").alias("anchor")).join(points, "doc_id")
+    sizes = sized.groupBy(groups.columns).agg(F.sum("n_shingles").alias("n_shingles"))
     return _with_tiles(as_table(sizes), F.col("n_shingles"), tile_shingles)
 
 
@@ -146,21 +151,25 @@ def _seats_within_tiles(members: DataFrame) -> DataFrame:
     own = _tile("tiles")
     visited = F.when(F.pmod(F.hash("doc_id"), 4) == 0, F.floor(own / 4)).otherwise(own)
     seated = members.withColumn("tile", F.explode(F.array_distinct(F.array(own, visited))))
-    return _seats(seated, F.xxhash64("cell", "tile"), "doc_id")
+    return _seats(seated, F.xxhash64("cell", "tile"), "doc_id", indexed=True, probing=F.col("anchor"))
 
 
-def _seats_across_tiles(members: DataFrame, label: str, probes: Column, tile_shingles: int) -> DataFrame:
-    """Divide the probing members into parties of a tile's size, and seat each party with each tile of its cell."""
-    parties = members.where(probes).groupBy("cell").agg(_n_tiles(F.col("n_shingles"), tile_shingles).alias("parties"))
-    members = join_lookup(members, as_table(parties), "cell", F.col("doc_id"))
+def _seats_across_tiles(hosts: DataFrame, guests: DataFrame, label: str, tile_shingles: int) -> DataFrame:
+    """Divide each cell's hosts into tiles and its probing guests into parties, and seat each party with each tile."""
+
+    def counted(members: DataFrame, count: str) -> DataFrame:
+        return members.groupBy("cell").agg(_n_tiles(F.col("n_shingles"), tile_shingles).alias(count))
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    hosts = members.withColumn("tile", _tile("tiles")).withColumn("party", each("parties"))
-    guests = members.where(probes).withColumn("party", _tile("parties")).withColumn("tile", each("tiles"))
+    grids = as_table(counted(hosts, "tiles").join(counted(guests, "parties"), "cell"))
+    hosts, guests = (join_lookup(members, grids, "cell", F.col("doc_id")) for members in (hosts, guests))
+    hosts = hosts.withColumn("tile", _tile("tiles")).withColumn("party", each("parties"))
+    guests = guests.withColumn("party", _tile("parties")).withColumn("tile", each("tiles"))
     block = F.xxhash64("cell", "tile", "party")
-    return as_table(_seats(hosts, block, label, probing=False).union(_seats(guests, block, label, indexed=False)))
+    indexed = _seats(hosts, block, label, indexed=True, probing=False)
+    return as_table(indexed.union(_seats(guests, block, label, indexed=False, probing=True)))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -169,12 +178,19 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _straggler_seats(members: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
-    """A link between two components has an end outside the cell's largest, so only those members probe."""
-    labelled = as_table(_with_component(members, components))
+    """A link between two components has an end outside the cell's largest, so only those members probe.
+
+    The anchors among them visit all members. That leaves the others only the largest component's anchors.
+    """
+    labelled = as_table(_with_component(members.drop("tiles"), components))
     sizes = labelled.groupBy("cell", "component_id").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component_id")).component_id.alias("largest"))
     labelled = join_lookup(labelled, as_table(largest), "cell", F.col("doc_id"))
-    return _seats_across_tiles(labelled, "component_id", F.col("component_id") != F.col("largest"), tile_shingles)
+    anchor, straggles = F.col("anchor"), F.col("component_id") != F.col("largest")
+    visited_by = F.when(anchor & ~straggles, F.lit([True, False])).otherwise(F.lit([True]))
+    hosts = labelled.withColumn("visitor", F.explode(visited_by)).withColumn("cell", F.xxhash64("cell", "visitor"))
+    guests = labelled.where(straggles).withColumn("cell", F.xxhash64("cell", "anchor"))
+    return _seats_across_tiles(hosts, guests, "component_id", tile_shingles)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -229,8 +245,8 @@ def with_link_counts(
     distinct = holders.groupBy("digest").agg(*shared, F.count("*").alias("copies"))
     variants = as_table(distinct.withColumn("doc_id", F.monotonically_increasing_id()))
 
-    members = _with_tiles(variants.select("cell", "doc_id", "n_shingles"), F.col("n_shingles"), tile_shingles)
-    seats = broadcast_if_small(_seats_across_tiles(members, "doc_id", F.lit(True), tile_shingles))
+    members = variants.select("cell", "doc_id", "n_shingles")
+    seats = broadcast_if_small(_seats_across_tiles(members, members, "doc_id", tile_shingles))
     seated = variants.select("doc_id", "text", "copies").join(seats, "doc_id")
     totals = (
         _in_blocks(seated, similarity, Block.link_counts)

@@ -116,6 +116,19 @@ def test_tiny_tiles_lose_no_link(without_broadcasts, tangled_texts, monkeypatch)
     assert sorted(counted.collect()) == brute_force(tangled_texts, STRICT)
 
 
+def test_documents_that_only_quote_a_passage_do_not_visit_each_other(spark, monkeypatch):
+    def quoting(number, own_words):
+        return " ".join([*(f"shared{at}" for at in range(100)), *(f"own{number}x{at}" for at in range(own_words))])
+
+    # The first text links with the twenty that add 10 words. Those that add 14 just miss it and each other.
+    texts = [quoting(number, own_words) for number, own_words in enumerate([7, *[10] * 20, *[14] * 300])]
+    seated, seats = [], jaccard_join._straggler_seats
+    monkeypatch.setattr(jaccard_join, "_straggler_seats", lambda *given: seated.append(seats(*given)) or seated[-1])
+    groups = jaccard_join.near_duplicate_groups(documents(spark, enumerate(texts)), STRICT, tile_shingles=6_000)
+    assert sorted(groups.collect()) == [row[:3] for row in brute_force(texts, STRICT)]
+    assert seated[0].count() < 3 * len(texts)
+
+
 def test_the_links_of_a_flood_of_copies_are_counted_without_comparing_them(spark):
     story, copies = prose(40), 50_000
     flood = spark.range(copies).select(F.col("id").alias("doc_id"), F.lit(story).alias("text"))
