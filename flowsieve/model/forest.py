@@ -6,16 +6,17 @@ The same flows and parameters give the same trees, whatever the cluster and the
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import array_sum, evaluated_once, position_of_max, text_at
+from flowsieve.functions.expressions import array_sum, evaluated_apart, evaluated_once, position_of_max, text_at
 from flowsieve.functions.flows import is_complete
 from flowsieve.functions.verdicts import NORMAL, UNKNOWN
 from flowsieve.operators.categories import vocabulary
@@ -28,6 +29,14 @@ _LARGEST_FEATURE = 1e300
 _SORTED_FEATURES = 12
 # More copies of one flow than this are learned as this many rows of greater weight.
 _ROWS_PER_FLOW = 1024
+# Every task sends gigabytes of histograms however few rows it has, so it takes this many rows
+# before another four tasks are worth their cost.
+_FEW_ROWS = 800_000
+_FEWEST_TASKS = 4
+# A dozen tasks fill executors of two, three, four or six cores evenly.
+_TASK_STEP = 12
+# MLlib keeps some 700 bytes per row for a hundred trees, so a task's rows stay under a gigabyte.
+_MOST_ROWS_PER_TASK = 1_400_000
 
 
 @dataclass(frozen=True)
@@ -36,14 +45,20 @@ class ForestParams:
     max_depth: int = 10
     max_bins: int = 200
     seed: int = 42
-    partitions: int = 4
+    partitions: int | None = None
     """The tasks that share the training rows. Like the seed, their number decides what each tree draws.
-    Every task sends large histograms however few rows it has, so give each a million or so."""
+    None lets it grow with the rows; the cluster has no say in it."""
     max_training_rows: int | None = 4_000_000
     """Beyond so many complete flows, about as many are drawn by a hash of their content. None takes all."""
     histogram_megabytes: int = 256
     """Memory per task for split statistics. More of it means fewer passes over a large training set."""
 
+    def tasks_for(self, rows: int) -> int:
+        """How many tasks share so many training rows."""
+        worthwhile = _FEWEST_TASKS * math.ceil(rows / _FEW_ROWS)
+        enough = _TASK_STEP * math.ceil(rows / (_TASK_STEP * _MOST_ROWS_PER_TASK))
+        return self.partitions or min(worthwhile, enough)
+
 
 STANDARD_FOREST = ForestParams()
 
@@ -155,8 +170,10 @@ def _indexer(values_by_column: dict[str, list[str]]) -> StringIndexerModel:
 def _laid_out(flows: DataFrame, rows: int, params: ForestParams) -> DataFrame:
     """Draw, deal and order flows by a hash of their content, since each tree samples rows by position.
 
-    Copies of a flow are numbered first, so that even a flood of them is dealt evenly.
+    Copies of a flow are numbered first, so that even a flood of them is dealt evenly. Among many rows,
+    alike ones are put side by side: they update the same histograms, which then stay in the processor's cache.
     """
+    drawn = min(rows, params.max_training_rows or rows)
     columns = [*FEATURES, "attack_cat"]
     clamped = (
         f"greatest(least({name}, {_LARGEST_FEATURE}), -{_LARGEST_FEATURE}) AS {name}"
@@ -164,17 +181,25 @@ def _laid_out(flows: DataFrame, rows: int, params: ForestParams) -> DataFrame:
         else name
         for name in columns
     )
-    return (
+    dealt = (
         flows.selectExpr(*clamped)
         .groupBy(*columns)
         .agg(F.count("*").alias("copies"))
         .selectExpr("*", f"explode(sequence(1, least(copies, {_ROWS_PER_FLOW}))) AS copy")
         .selectExpr("*", f"(copies - copy) DIV {_ROWS_PER_FLOW} + 1 AS weight")
         .withColumn("draw", F.xxhash64(*columns, "copy"))
-        .where(F.pmod("draw", F.lit(rows)) < (params.max_training_rows or rows))
-        .repartition(params.partitions, "draw")
-        .sortWithinPartitions("draw")
+        .where(F.pmod("draw", F.lit(rows)) < drawn)
+        .repartition(params.tasks_for(drawn), "draw")
     )
+    if drawn <= _FEW_ROWS:
+        return dealt.sortWithinPartitions("draw")
+    return dealt.withColumn("kind", evaluated_apart(_kind())).sortWithinPartitions("kind", "draw").drop("kind")
+
+
+def _kind() -> Column:
+    """A text that begins alike for alike flows: their class, their categories and the magnitude of each number."""
+    magnitudes = (F.expr(f"floor(log10(abs(double({name})) + 1))") for name in NUMERIC_FEATURES)
+    return F.concat_ws(",", "attack_cat", *CATEGORICAL_FEATURES, *magnitudes)
 
 
 def _grow(examples: DataFrame, params: ForestParams) -> RandomForestClassificationModel:

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from flowsieve.deployment import Deployment
 from flowsieve.functions.times import hour_start, time_literal
 from flowsieve.jobs.catch_up import catch_up
-from flowsieve.model.forest import fit
+from flowsieve.model.forest import ThreatModel, fit
 from flowsieve.operators.captures import good_flows
 from flowsieve.operators.joins import broadcast_if_small
 from flowsieve.operators.labeling import with_verdict
 from flowsieve.plans import common_sql as sql
 from flowsieve.plans.common import lines_to_parse
 from flowsieve.schemas import MESSAGE, MESSAGE_ID, ROLLUP_KEY
-from flowsieve.session import as_table
+from flowsieve.session import as_table, in_parallel
 from flowsieve.sources.inputs import read_table, stream_table, table_path
 from flowsieve.sources.parquet import read_parquet
 from flowsieve.streaming.aggregates import start_hourly_rollup
@@ -90,17 +90,20 @@ def retrain_and_restart_stream(
         newest = messages.agg(F.max("msg_time")).first()[0] or datetime.min
         switch_at = datetime.combine(newest.date(), time.min)
     is_early = F.col("msg_time") < time_literal(switch_at)
-    eras = [
-        (read_table(spark, data_dir, "labeled_flows"), messages.where(is_early)),
-        (as_table(good_flows(lines_to_parse(spark, data_dir))), messages.where(~is_early)),
-    ]
-
-    site = Deployment.scratch(spark)
+    site = _site_with_model(spark, data_dir)
     run = StreamRun.until_caught_up(site.checkpoint("classifier"))
-    for training_flows, arrived in eras:
-        site.models.save(fit(training_flows))
+
+    def classify(arrived: DataFrame) -> None:
         site.topic.deliver(arrived)
         start_classifier(site, site.topic.stream(run.checkpoint), run).awaitTermination()
+
+    def retrain() -> ThreatModel:
+        return fit(as_table(good_flows(lines_to_parse(spark, data_dir))))
+
+    # Training leaves cores idle after each of its passes, which the running stream takes up.
+    _, retrained = in_parallel(spark, lambda job: job(), [lambda: classify(messages.where(is_early)), retrain])
+    site.models.save(retrained)
+    classify(messages.where(~is_early))
     return site.verdicts.read().selectExpr(
         *MESSAGE_ID, "model_version AS model_no", "attack_cat", "label_index", "threat_label"
     )
