@@ -160,6 +160,14 @@ def fit_each(flows: DataFrame, candidates: Sequence[ForestParams]) -> list[Threa
     return [ThreatModel(encoder, forest, tuple(labels)) for forest in forests]
 
 
+def forests_at_once(spark: SparkSession, rows: int) -> int:
+    """How many forests of so many training rows the cluster should grow side by side.
+
+    Each keeps its own copy of the rows, and would reread in every pass what does not fit in memory.
+    """
+    return max(_MOST_ROWS_PER_TASK * spark.sparkContext.defaultParallelism // max(rows, 1), 1)
+
+
 def _indexer(values_by_column: dict[str, list[str]]) -> StringIndexerModel:
     # An indexer needs at least one value, even for a column that holds only nulls.
     values = [values or [UNKNOWN] for values in values_by_column.values()]

@@ -13,7 +13,7 @@ from flowsieve.jobs.ingestion import backfill_scores
 from flowsieve.jobs.training import compare_models, train, tune
 from flowsieve.model.clusters import cluster_by_shape
 from flowsieve.model.explain import with_reasons
-from flowsieve.model.forest import fit
+from flowsieve.model.forest import fit, forests_at_once
 from flowsieve.model.novelty import with_novelty
 from flowsieve.model.split import TRAIN, part, with_split
 from flowsieve.operators.balance import spread
@@ -77,7 +77,8 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         deployed: read_table(spark, data_dir, "labeled_flows"),
         candidate: as_table(good_flows(lines_to_parse(spark, data_dir))),
     }
-    in_parallel(spark, lambda models: models.save(fit(sources[models])), list(sources))
+    at_once = forests_at_once(spark, max(flows.count() for flows in sources.values()))
+    in_parallel(spark, lambda models: models.save(fit(sources[models])), list(sources), at_once)
     return compare_models(read_table(spark, data_dir, "flow_messages"), deployed, candidate)
 
 

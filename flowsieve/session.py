@@ -119,9 +119,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run a few independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], at_once: int | None = None
+) -> list[Result]:
+    """Run a few independent Spark actions side by side, by default all at once, and return their results in order."""
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [action.result() for action in running]
 

@@ -4,24 +4,54 @@ from __future__ import annotations
 
 import itertools
 import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.model import forest
 from flowsieve.model.forest import STANDARD_FOREST, ForestParams, fit
-from flowsieve.plans import streams
+from flowsieve.plans import models, streams
 from flowsieve.schemas import FLOW
-from tests.builders import SMALL_FOREST, at, frame, message, payload, training_flows, typical, values, write_tables
+from tests.builders import (
+    SMALL_FOREST,
+    at,
+    capture,
+    csv_line,
+    frame,
+    message,
+    payload,
+    training_flows,
+    typical,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
 def many_flows(spark, monkeypatch):
     """120 flows, which pass for a large training set."""
-    monkeypatch.setattr(forest, "_FEW_ROWS", 100, raising=False)
+    monkeypatch.setattr(forest, "_FEW_ROWS", 100)
     return frame(spark, training_flows(), FLOW)
 
 
+@pytest.fixture
+def growing_together(model, monkeypatch):
+    """For each forest, how many grew at the same time, on a cluster whose cores have room for a single row."""
+
+    def slowly(*_):
+        growing.append(None)
+        time.sleep(2)
+        counts.append(len(growing))
+        growing.pop()
+        return model.forest
+
+    growing, counts = [], []
+    monkeypatch.setattr(forest, "_MOST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(forest, "_grow", slowly)
+    return counts
+
+
 def test_tasks_grow_with_the_rows_unless_their_number_is_given():
     sizes = (1, 800_000, 1_000_000, 2_500_000, 15_000_000, 100_000_000)
     assert [STANDARD_FOREST.tasks_for(rows) for rows in sizes] == [4, 4, 8, 12, 12, 72]
@@ -59,3 +89,14 @@ def test_the_stream_runs_under_the_old_model_while_the_new_one_is_trained(spark,
     sent = [message(day, payload(typical("Normal")), msg_time=at(days=day)) for day in range(2)]
     verdicts = streams.retrain_and_restart_stream(spark, write_tables(tmp_path, flow_messages=sent))
     assert values(verdicts, "msg_offset", "model_no") == [(0, 1), (1, 2)]
+
+
+def test_two_models_that_each_fill_the_cluster_are_trained_in_turn(spark, tmp_path, growing_together):
+    tables = write_tables(
+        tmp_path,
+        labeled_flows=training_flows(),
+        flow_csv_lines=capture("a.csv", map(csv_line, training_flows())),
+        flow_messages=[message(0, payload(typical("DoS")))],
+    )
+    assert values(models.model_swap_impact(spark, tables), "old_label", "new_label", "messages") == [("DoS", "DoS", 1)]
+    assert growing_together == [1, 1]
