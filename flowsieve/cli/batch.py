@@ -40,7 +40,7 @@ _FOREST = (
     option("--bins", "split candidates per feature", type=positive, default=STANDARD_FOREST.max_bins),
     option("--seed", "seed of the split and the forest", type=int, default=STANDARD_FOREST.seed),
     option("--partitions", "tasks that share the training rows; by default they grow with the rows", type=positive),
-    option("--max-rows", "flows to learn from; 0 takes all", type=int, default=STANDARD_FOREST.max_training_rows),
+    option("--max-rows", "flows to learn from; by default, or with 0, all of them", type=int),
 )
 
 

@@ -48,7 +48,7 @@ class ForestParams:
     partitions: int | None = None
     """The tasks that share the training rows. Like the seed, their number decides what each tree draws.
     None lets it grow with the rows; the cluster has no say in it."""
-    max_training_rows: int | None = 4_000_000
+    max_training_rows: int | None = None
     """Beyond so many complete flows, about as many are drawn by a hash of their content. None takes all."""
     histogram_megabytes: int = 256
     """Memory per task for split statistics. More of it means fewer passes over a large training set."""

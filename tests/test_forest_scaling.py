@@ -100,3 +100,8 @@ def test_two_models_that_each_fill_the_cluster_are_trained_in_turn(spark, tmp_pa
     )
     assert values(models.model_swap_impact(spark, tables), "old_label", "new_label", "messages") == [("DoS", "DoS", 1)]
     assert growing_together == [1, 1]
+
+
+def test_no_flow_of_a_huge_training_set_is_left_out(spark):
+    some_of_them = frame(spark, training_flows(), FLOW)
+    assert sum(values(forest._laid_out(some_of_them, 15_000_000, STANDARD_FOREST), "weight")) == 120
