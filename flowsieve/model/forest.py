@@ -154,9 +154,10 @@ def fit_each(flows: DataFrame, candidates: Sequence[ForestParams]) -> list[Threa
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indexer.getOutputCols()], outputCol="features")
     encoder = PipelineModel([indexer, assembler])
     encoded = _indexer({"attack_cat": labels}).transform(encoder.transform(_laid_out(complete, rows, candidates[0])))
+    at_once = forests_at_once(flows.sparkSession, rows)
     # Without the indexer's metadata, MLlib takes every feature for a number.
     with cached(encoded.select("features", "attack_cat_index", "weight").withMetadata("features", {})) as examples:
-        forests = in_parallel(flows.sparkSession, lambda params: _grow(examples, params), candidates)
+        forests = in_parallel(flows.sparkSession, lambda params: _grow(examples, params), candidates, at_once)
     return [ThreatModel(encoder, forest, tuple(labels)) for forest in forests]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.model import forest
-from flowsieve.model.forest import STANDARD_FOREST, ForestParams, fit
+from flowsieve.model.forest import STANDARD_FOREST, ForestParams, fit, fit_each
 from flowsieve.plans import models, streams
 from flowsieve.schemas import FLOW
 from tests.builders import (
@@ -105,3 +105,8 @@ def test_two_models_that_each_fill_the_cluster_are_trained_in_turn(spark, tmp_pa
 def test_no_flow_of_a_huge_training_set_is_left_out(spark):
     some_of_them = frame(spark, training_flows(), FLOW)
     assert sum(values(forest._laid_out(some_of_them, 15_000_000, STANDARD_FOREST), "weight")) == 120
+
+
+def test_candidates_that_each_fill_the_cluster_are_grown_in_turn(spark, growing_together):
+    fit_each(frame(spark, training_flows(), FLOW), [ForestParams(trees, 1) for trees in (1, 2, 3)])
+    assert growing_together == [1, 1, 1]
