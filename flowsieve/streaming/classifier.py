@@ -61,8 +61,11 @@ def verdicts_with_fate(site: Deployment) -> DataFrame:
         F.lit(True).alias("is_document"),
     )
     is_stored = ~F.col("is_harmful") | F.col("is_document").isNotNull()
-    verdicts = site.verdicts.read().join(kept, list(MESSAGE_ID), "left")
-    return verdicts.select(*MESSAGE_ID, *STORED_FLOW, is_stored.alias("is_stored"))
+    verdicts = site.verdicts.read()
+    # Normal flows are always stored, so they are spared the join's shuffle and sort.
+    harmful = verdicts.where("is_harmful").join(kept, list(MESSAGE_ID), "left")
+    fates = harmful.unionByName(verdicts.where("NOT is_harmful"), allowMissingColumns=True)
+    return fates.select(*MESSAGE_ID, *STORED_FLOW, is_stored.alias("is_stored"))
 
 
 def classified_arrivals(site: Deployment) -> DataFrame:
