@@ -22,7 +22,7 @@ from flowsieve.operators.evaluation import threshold_curve
 from flowsieve.operators.messages import scorable
 from flowsieve.operators.ranking import with_overall_position
 from flowsieve.plans.common import decoded_messages, lines_to_parse
-from flowsieve.schemas import MESSAGE_ID
+from flowsieve.schemas import FEATURES, MESSAGE_ID
 from flowsieve.session import as_table, checkpoint, in_parallel, small_table
 from flowsieve.sources.inputs import read_table
 
@@ -85,7 +85,7 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cut-off of the harm score, how many attacks it would catch and how many false alarms it would raise."""
     model = fit(read_table(spark, data_dir, "labeled_flows"))
-    return threshold_curve(model.score(scorable(decoded_messages(spark, data_dir))))
+    return threshold_curve(model.score(scorable(decoded_messages(spark, data_dir, [*FEATURES, "label"]))))
 
 
 def explain_alert_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from flowsieve.schemas import MESSAGE
+import pytest
+
+from flowsieve.model import forest
+from flowsieve.plans import models
+from flowsieve.schemas import FEATURES, MESSAGE, MESSAGE_FIELDS
 from flowsieve.streaming import classifier
 from flowsieve.streaming.runner import StreamRun
-from tests.builders import frame, message, payload, typical, values
+from tests.builders import frame, message, payload, typical, values, write_tables
 
 
 def messages_of(*categories):
@@ -37,3 +41,18 @@ def test_only_harmful_verdicts_are_joined_with_their_store(spark, site, model, m
     fates = classifier.verdicts_with_fate(site)
     assert values(fates, "msg_offset", "is_stored") == [(0, True), (1, False), (2, True), (3, True)]
     assert values(joined[-1], "msg_offset") == [1, 2]
+
+
+@pytest.fixture
+def scored_fields(monkeypatch):
+    """For each scoring, the fields that were decoded for it."""
+    return note_calls(monkeypatch, forest.ThreatModel, "score", lambda _, flows: MESSAGE_FIELDS.keys() & flows.columns)
+
+
+def test_the_threshold_curve_decodes_only_features_and_truth(spark, model, tmp_path, monkeypatch, scored_fields):
+    monkeypatch.setattr(models, "fit", lambda _: model)
+    # The mistyped id is made up for this test.
+    sent = [*messages_of("Normal"), message(1, payload(typical("DoS"), label=1, id=[1]))]
+    curve = models.detection_threshold_curve(spark, write_tables(tmp_path, flow_messages=sent))
+    assert curve.where("threshold_pct = 50").first() == (50, 1, 1, 1, 0, 1.0, 0.0)
+    assert scored_fields == [{*FEATURES, "label"}]
