@@ -28,7 +28,8 @@ def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> Dat
     Adds ``base_rate``, ``position``, ``feature_name``, ``feature_value`` and ``contribution``.
     """
     credit = _credit_function(verdicts.sparkSession, model, count)
-    values = F.array(*(F.col(name).cast("string") for name in FEATURES))
+    # Unlike an array, ``elt`` formats only the value that it picks.
+    value = F.elt(F.col("feature") + 1, *(F.col(name).cast("string") for name in FEATURES))
     return (
         model.encode(verdicts)
         .withColumn("credit", credit(vector_to_array(F.col("features")), F.col("label_index")))
@@ -38,7 +39,7 @@ def with_reasons(verdicts: DataFrame, model: ThreatModel, count: int = 5) -> Dat
             "credit.base_rate",
             (F.col("rank") + 1).alias("position"),
             text_at(FEATURES, F.col("feature")).alias("feature_name"),
-            F.get(values, "feature").alias("feature_value"),
+            value.alias("feature_value"),
             F.get("credit.contributions", "rank").alias("contribution"),
         )
     )
@@ -65,15 +66,16 @@ def _node_arrays(spark: SparkSession, model: ThreatModel) -> dict[str, np.ndarra
     for row, categories in enumerate(splits[on_category], start=1):
         goes_left[row, categories.astype(int)] = True
     class_counts = np.stack(nodes["impurityStats"])
+    # A leaf leads to itself.
+    children = [np.where(is_leaf, nodes.index, root + nodes[side]) for side in ("rightChild", "leftChild")]
     return {
         "roots": np.unique(root),
-        "feature": nodes["featureIndex"].clip(lower=0).to_numpy(),
+        "feature": nodes["featureIndex"].clip(lower=0).to_numpy(np.intp),
         "threshold": np.array([split[0] if len(split) else 0.0 for split in splits]),
         "category_row": np.cumsum(on_category) * on_category,
         "goes_left": goes_left,
-        # A leaf leads to itself.
-        "left": np.where(is_leaf, nodes.index, root + nodes["leftChild"]),
-        "right": np.where(is_leaf, nodes.index, root + nodes["rightChild"]),
+        # A node's right child stands at twice its number, and its left child next.
+        "children": np.column_stack(children).ravel(),
         "probability": class_counts / np.maximum(class_counts.sum(axis=1, keepdims=True), 1),
     }
 
@@ -84,19 +86,28 @@ def _credit_function(spark: SparkSession, model: ThreatModel, count: int) -> Cal
     @F.pandas_udf("base_rate double, features array<int>, contributions array<double>")
     def credit(features: pd.Series, label_index: pd.Series) -> pd.DataFrame:
         nodes = shared.value
-        values, verdict = np.stack(features.to_numpy()), label_index.to_numpy()
-        flow, probability = np.arange(len(values)), nodes["probability"]
+        verdict, probability = label_index.to_numpy(np.intp), nodes["probability"]
+        # Flat and feature by feature, the values that neighbouring flows need at a node lie side by side.
+        values, flow = np.stack(features.to_numpy()).T.ravel(), np.arange(len(verdict))
+        first_cell, tests_categories = nodes["feature"] * len(flow), len(nodes["goes_left"]) > 1
         credits = np.zeros_like(values)
         for root in nodes["roots"]:
-            here = np.full(len(values), root)
-            while (nodes["left"][here] != here).any():
-                feature, category_row = nodes["feature"][here], nodes["category_row"][here]
-                value, on_category = values[flow, feature], category_row > 0
-                left = value <= nodes["threshold"][here]
-                left[on_category] = nodes["goes_left"][category_row[on_category], value[on_category].astype(int)]
-                there = np.where(left, nodes["left"][here], nodes["right"][here])
-                credits[flow, feature] += probability[there, verdict] - probability[here, verdict]
-                here = there
+            here, before = np.full(len(flow), root), probability[root].take(verdict)
+            while True:
+                cell = first_cell.take(here) + flow
+                value = values.take(cell)
+                left = value <= nodes["threshold"].take(here)
+                if tests_categories:
+                    category_row = nodes["category_row"].take(here)
+                    on_category = category_row > 0
+                    left[on_category] = nodes["goes_left"][category_row[on_category], value[on_category].astype(int)]
+                there = nodes["children"].take(2 * here + left)
+                if np.array_equal(there, here):
+                    break
+                after = probability.take(there * probability.shape[1] + verdict)
+                credits[cell] += after - before
+                here, before = there, after
+        credits = credits.reshape(-1, len(flow)).T
         # A tree that drew no training flow has no probabilities and no vote.
         root_votes = probability[nodes["roots"]].sum(axis=0)
         strongest = np.argsort(-credits, axis=1, kind="stable")[:, :count].astype(np.int32)

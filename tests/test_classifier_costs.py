@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from flowsieve.model import forest
+from flowsieve.model.explain import with_reasons
 from flowsieve.plans import models
-from flowsieve.schemas import FEATURES, MESSAGE, MESSAGE_FIELDS
+from flowsieve.schemas import FEATURES, FLOW, MESSAGE, MESSAGE_FIELDS
 from flowsieve.streaming import classifier
 from flowsieve.streaming.runner import StreamRun
 from tests.builders import frame, message, payload, typical, values, write_tables
@@ -56,3 +57,11 @@ def test_the_threshold_curve_decodes_only_features_and_truth(spark, model, tmp_p
     curve = models.detection_threshold_curve(spark, write_tables(tmp_path, flow_messages=sent))
     assert curve.where("threshold_pct = 50").first() == (50, 1, 1, 1, 0, 1.0, 0.0)
     assert scored_fields == [{*FEATURES, "label"}]
+
+
+def test_a_reason_formats_only_its_own_feature(spark, model, capsys):
+    reasons = with_reasons(model.score(frame(spark, [typical("DoS")], FLOW)), model, count=len(FEATURES))
+    expected = {name: str(typical("DoS")[name]) for name in FEATURES}
+    assert dict(values(reasons, "feature_name", "feature_value")) == expected
+    reasons.select("feature_value").explain()
+    assert "array(cast(dur" not in capsys.readouterr().out
