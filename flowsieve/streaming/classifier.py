@@ -20,6 +20,7 @@ from flowsieve.session import cached
 from flowsieve.streaming.runner import StreamRun
 
 _MAX_PARTITIONS = 1 << 20
+_COMPRESSED_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
 
 def start_classifier(site: Deployment, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -40,6 +41,9 @@ def start_classifier(site: Deployment, messages: DataFrame, run: StreamRun) -> S
         route_batch(site, site.verdicts.read_batch(batch), message_order(), batch, counts)
 
     def classify(arrived: DataFrame, batch: str) -> None:
+        # A batch is bounded and soon dropped, so it is not worth compressing. Its session is the stream's own.
+        settings = arrived.sparkSession.conf
+        settings.set(_COMPRESSED_CACHE, settings.get(_COMPRESSED_CACHE, "false"))
         # Only the quarantine needs the raw text, so the cached batch does without it for the rest.
         text_if_needed = evaluated_once(F.when(~is_scorable(), F.col("msg_value")))
         with cached(decode(spread(arrived, MESSAGE_ID)).withColumn("msg_value", text_if_needed)) as flows:

@@ -65,3 +65,10 @@ def test_a_reason_formats_only_its_own_feature(spark, model, capsys):
     assert dict(values(reasons, "feature_name", "feature_value")) == expected
     reasons.select("feature_value").explain()
     assert "array(cast(dur" not in capsys.readouterr().out
+
+
+def test_batches_are_cached_uncompressed_and_other_jobs_keep_their_setting(spark, site, model, monkeypatch):
+    setting = "spark.sql.inMemoryColumnarStorage.compressed"
+    compressed = note_calls(monkeypatch, classifier, "cached", lambda rows: rows.sparkSession.conf.get(setting))
+    classify(site, model, messages_of("Normal"))
+    assert (compressed, spark.conf.get(setting)) == (["false"], "true")
