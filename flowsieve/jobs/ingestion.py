@@ -11,7 +11,7 @@ from flowsieve.model.registry import ModelRegistry
 from flowsieve.operators.balance import spread
 from flowsieve.operators.captures import parse_lines
 from flowsieve.operators.messages import decode, scorable, unscorable
-from flowsieve.schemas import LINE_ID, MESSAGE_ID, OK, REQUIRED_FEATURES, conform
+from flowsieve.schemas import FEATURES, LINE_ID, MESSAGE_FIELDS, MESSAGE_ID, OK, REQUIRED_FEATURES, conform
 from flowsieve.sources.files import Folder
 from flowsieve.sources.stores import CaptureTable
 from flowsieve.sources.tables import BatchTable
@@ -44,4 +44,6 @@ def quarantine_messages(messages: DataFrame, quarantine: BatchTable) -> dict[str
 
 def backfill_scores(messages: DataFrame, models: ModelRegistry, scores: BatchTable) -> int:
     """Score all messages with the saved model, replacing earlier scores. Return their number."""
-    return scores.replace(models.load().score(scorable(decode(spread(messages, MESSAGE_ID)))))
+    fields = [name for name in MESSAGE_FIELDS if name in FEATURES or name in scores.schema]
+    flows = decode(spread(messages, MESSAGE_ID), fields)
+    return scores.replace(models.load().score(scorable(flows)))

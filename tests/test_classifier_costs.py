@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from flowsieve.jobs.ingestion import backfill_scores
 from flowsieve.model import forest
 from flowsieve.model.explain import with_reasons
 from flowsieve.plans import models
@@ -72,3 +73,10 @@ def test_batches_are_cached_uncompressed_and_other_jobs_keep_their_setting(spark
     compressed = note_calls(monkeypatch, classifier, "cached", lambda rows: rows.sparkSession.conf.get(setting))
     classify(site, model, messages_of("Normal"))
     assert (compressed, spark.conf.get(setting)) == (["false"], "true")
+
+
+def test_a_backfill_decodes_only_features_and_what_it_saves(spark, site, model, scored_fields):
+    site.models.save(model)
+    backfill_scores(frame(spark, messages_of("DoS"), MESSAGE), site.models, site.scores)
+    assert values(site.scores.read(), "log_id", "attack_cat", "threat_label") == [("a", "DoS", "DoS")]
+    assert scored_fields == [{*FEATURES, "log_id", "attack_cat"}]
