@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from flowsieve.deployment import Deployment
 from flowsieve.jobs.publishing import publish
 from flowsieve.jobs.training import train
 from flowsieve.model.forest import STANDARD_FOREST, ForestParams
+from flowsieve.operators.captures import good_flows
+from flowsieve.session import cached
 from flowsieve.streaming.classifier import start_classifier
 from flowsieve.streaming.runner import StreamRun
 
@@ -35,17 +38,19 @@ def bring_up(site: Deployment, lines: DataFrame, params: ForestParams = STANDARD
     """
     site.normal.create()
     site.harmful.create()
-    train(lines, site.models, params)
-
-    run = StreamRun(site.checkpoint("classifier"), trigger_seconds=1)
-    query = start_classifier(site, site.topic.stream(run.checkpoint, from_latest=True), run)
-    try:
-        # A Kafka source settles where "latest" is only in its first trigger.
-        query.processAllAvailable()
-        published = publish(lines, site.topic).sent
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    # Training and publishing both start from these flows. On disk, they leave the memory to the forest.
+    with cached(good_flows(lines), StorageLevel.DISK_ONLY):
+        train(lines, site.models, params)
+
+        run = StreamRun(site.checkpoint("classifier"), trigger_seconds=1)
+        query = start_classifier(site, site.topic.stream(run.checkpoint, from_latest=True), run)
+        try:
+            # A Kafka source settles where "latest" is only in its first trigger.
+            query.processAllAvailable()
+            published = publish(lines, site.topic).sent
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
     set_aside = dict(site.quarantine.read().groupBy("reason").count().collect())
     by_harm = dict(site.verdicts.read().groupBy("is_harmful").count().collect())

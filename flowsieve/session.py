@@ -14,7 +14,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.schemas import Schema, ddl
@@ -107,12 +107,12 @@ def as_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost partitions are recomputed from their lineage."""
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 import pytest
 
+from flowsieve.jobs.bring_up import bring_up
 from flowsieve.jobs.ingestion import backfill_scores
 from flowsieve.model import forest
 from flowsieve.model.explain import with_reasons
 from flowsieve.plans import models
-from flowsieve.schemas import FEATURES, FLOW, MESSAGE, MESSAGE_FIELDS
+from flowsieve.schemas import CAPTURE_LINE, FEATURES, FLOW, MESSAGE, MESSAGE_FIELDS
 from flowsieve.streaming import classifier
 from flowsieve.streaming.runner import StreamRun
-from tests.builders import frame, message, payload, typical, values, write_tables
+from tests.builders import (
+    SMALL_FOREST,
+    capture,
+    csv_line,
+    frame,
+    message,
+    payload,
+    training_flows,
+    typical,
+    values,
+    write_tables,
+)
 
 
 def messages_of(*categories):
@@ -80,3 +92,16 @@ def test_a_backfill_decodes_only_features_and_what_it_saves(spark, site, model,
     backfill_scores(frame(spark, messages_of("DoS"), MESSAGE), site.models, site.scores)
     assert values(site.scores.read(), "log_id", "attack_cat", "threat_label") == [("a", "DoS", "DoS")]
     assert scored_fields == [{*FEATURES, "log_id", "attack_cat"}]
+
+
+def test_bringing_up_reads_each_capture_line_once(spark, site):
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    lines_read = spark.sparkContext.accumulator(0)
+    lines = frame(spark, capture("a.csv", map(csv_line, training_flows())), CAPTURE_LINE)
+    report = bring_up(site, lines.mapInArrow(counting, lines.schema), SMALL_FOREST)
+    assert (report.published, report.routed_normal, report.routed_harmful) == (120, 60, 60)
+    assert lines_read.value == 121
