@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -156,7 +157,10 @@ def fit_each(flows: DataFrame, candidates: Sequence[ForestParams]) -> list[Threa
     encoded = _indexer({"attack_cat": labels}).transform(encoder.transform(_laid_out(complete, rows, candidates[0])))
     at_once = forests_at_once(flows.sparkSession, rows)
     # Without the indexer's metadata, MLlib takes every feature for a number.
-    with cached(encoded.select("features", "attack_cat_index", "weight").withMetadata("features", {})) as examples:
+    examples = encoded.select("features", "attack_cat_index", "weight").withMetadata("features", {})
+    # MLlib reads the examples three times, and its own copy of them in dozens of passes. Rows that are
+    # being read cannot be evicted, so in memory the examples would push that copy out to disk.
+    with cached(examples, StorageLevel.DISK_ONLY):
         forests = in_parallel(flows.sparkSession, lambda params: _grow(examples, params), candidates, at_once)
     return [ThreatModel(encoder, forest, tuple(labels)) for forest in forests]
 

@@ -105,3 +105,10 @@ def test_bringing_up_reads_each_capture_line_once(spark, site):
     report = bring_up(site, lines.mapInArrow(counting, lines.schema), SMALL_FOREST)
     assert (report.published, report.routed_normal, report.routed_harmful) == (120, 60, 60)
     assert lines_read.value == 121
+
+
+def test_the_examples_leave_the_memory_to_the_growing_forest(spark, monkeypatch):
+    levels = note_calls(monkeypatch, forest, "_grow", lambda examples, _: examples.storageLevel)
+    flows = frame(spark, training_flows(), FLOW)
+    assert forest.fit(flows, SMALL_FOREST).evaluate(flows) == (1.0, 1.0)
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
