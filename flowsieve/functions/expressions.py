@@ -30,6 +30,15 @@ def evaluated_apart(value: Column) -> Column:
     return F.explode_outer(F.transform(F.array(F.lit(0)), lambda _: value))
 
 
+def compiled_apart(value: Column) -> Column:
+    """Have a projected expression with dozens of parts compiled in short methods, outside its stage's.
+
+    Spark does so for a projection that has a lambda anywhere, and interprets only the lambda, which here
+    does nothing. Later filters may still copy the expression, unless ``evaluated_once`` stops them.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), value)
+
+
 def row_in_task() -> Column:
     """Number the rows of each task from 0, as they pass."""
     return F.monotonically_increasing_id() % (1 << _ROW_BITS)

@@ -61,9 +61,11 @@ def train(
     The label dictionary is saved with the model, and also copied to ``labels_path`` if given.
     """
     # The file name plays no part in the split, so moving the captures does not change it.
-    flows = as_table(with_split(good_flows(lines), by=["line_no", *FLOW], seed=params.seed))
+    split = with_split(good_flows(lines), by=["line_no", *FLOW], seed=params.seed)
+    # Noting completeness as the flows are written spares the counts a pass over every feature.
+    flows = as_table(split.select(*FEATURES, "attack_cat", "split_name", is_complete().alias("is_complete")))
     total_rows, complete_rows, test_rows = flows.agg(
-        F.count("*"), F.count_if(is_complete()), F.count_if(F.col("split_name") == TEST)
+        F.count("*"), F.count_if("is_complete"), F.count_if(F.col("split_name") == TEST)
     ).first()
     if total_rows < MIN_TRAINING_ROWS:
         logger.warning("Only %d flows to learn from; do not trust this model.", total_rows)

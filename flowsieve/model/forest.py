@@ -17,7 +17,7 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import array_sum, evaluated_apart, evaluated_once, position_of_max, text_at
+from flowsieve.functions.expressions import array_sum, compiled_apart, evaluated_once, position_of_max, text_at
 from flowsieve.functions.flows import is_complete
 from flowsieve.functions.verdicts import NORMAL, UNKNOWN
 from flowsieve.operators.categories import vocabulary
@@ -206,7 +206,7 @@ def _laid_out(flows: DataFrame, rows: int, params: ForestParams) -> DataFrame:
     )
     if drawn <= _FEW_ROWS:
         return dealt.sortWithinPartitions("draw")
-    return dealt.withColumn("kind", evaluated_apart(_kind())).sortWithinPartitions("kind", "draw").drop("kind")
+    return dealt.withColumn("kind", compiled_apart(_kind())).sortWithinPartitions("kind", "draw").drop("kind")
 
 
 def _kind() -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.expressions import evaluated_apart, evaluated_once, text_at
+from flowsieve.functions.expressions import compiled_apart, evaluated_once, text_at
 from flowsieve.functions.flow_csv import TYPES_BY_WIDTH, is_well_formed, narrowest_type, split_fields, typed_field
 from flowsieve.functions.flow_json import encode_flow
 from flowsieve.functions.times import clock_time, format_instant, in_utc, parse_instant
@@ -40,8 +40,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         _split_data_lines(lines)
-        .withColumn("flow", evaluated_apart(F.when(is_well_formed(F.col("line_text"), FLOW.values()), typed)))
-        .withColumn("status", evaluated_apart(status))
+        .withColumn("flow", compiled_apart(F.when(is_well_formed(F.col("line_text"), FLOW.values()), typed)))
+        .select(*CAPTURE_LINE, "flow", compiled_apart(status).alias("status"))
+        .withColumn("status", evaluated_once(F.col("status")))
         .select(*CAPTURE_LINE, "status", F.inline_outer(F.when(F.col("status") == OK, F.array("flow"))))
     )
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from flowsieve.jobs.bring_up import bring_up
 from flowsieve.jobs.ingestion import backfill_scores
+from flowsieve.jobs.training import train
 from flowsieve.model import forest
 from flowsieve.model.explain import with_reasons
+from flowsieve.operators.captures import good_flows
 from flowsieve.plans import models
 from flowsieve.schemas import CAPTURE_LINE, FEATURES, FLOW, MESSAGE, MESSAGE_FIELDS
 from flowsieve.streaming import classifier
@@ -112,3 +116,40 @@ def test_the_examples_leave_the_memory_to_the_growing_forest(spark, monkeypatch)
     flows = frame(spark, training_flows(), FLOW)
     assert forest.fit(flows, SMALL_FOREST).evaluate(flows) == (1.0, 1.0)
     assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
+def steps_calling(function, rows, capsys):
+    """The kind of plan step around each call of a function; ``lambda`` inside one, which Spark interprets."""
+    session, setting = rows.sparkSession, "spark.sql.debug.maxToStringFields"
+    session.conf.set(setting, 1000)
+    rows.explain()
+    session.conf.unset(setting)
+    steps = []
+    for line in capsys.readouterr().out.splitlines():
+        calls = []
+        for token in re.findall(r"\w*\(|\)", line):
+            if token == f"{function}(":
+                steps.append("lambda" if "lambdafunction(" in calls else re.search("[A-Za-z]+", line)[0])
+            calls = calls[:-1] if token == ")" else [*calls, token]
+    return steps
+
+
+def test_each_number_of_a_capture_is_typed_once_by_compiled_code(spark, capsys):
+    flows = good_flows(frame(spark, capture("a.csv", [csv_line(typical("DoS"))]), CAPTURE_LINE))
+    assert flows.select(*FLOW).first().asDict() == typical("DoS")
+    assert steps_calling("try_cast", flows, capsys) == ["Project" for kind in FLOW.values() if kind != "string"]
+
+
+def test_many_flows_are_ordered_by_a_compiled_key(spark, capsys):
+    laid_out = forest._laid_out(frame(spark, training_flows(), FLOW), 1_000_000, forest.STANDARD_FOREST)
+    assert steps_calling("LOG10", laid_out, capsys) == ["Project" for name in FEATURES if FLOW[name] != "string"]
+
+
+def test_a_training_report_counts_flows_without_reading_their_features(spark, site, monkeypatch, capsys):
+    fetched = note_calls(monkeypatch, type(spark.range(0)), "first", lambda rows: rows)
+    lines = capture("a.csv", map(csv_line, [*training_flows(), typical("DoS", dur=None)]))
+    report = train(frame(spark, lines, CAPTURE_LINE), site.models, SMALL_FOREST)
+    assert (report.total_rows, report.complete_rows, report.accuracy) == (121, 120, 1.0)
+    fetched[0].explain("formatted")
+    scans = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert set(scans) == {"split_name:string,is_complete:boolean"}
